@@ -1,0 +1,296 @@
+"""The command line: one subcommand per job. The exit status is 0 only if all of the job succeeded."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfward.errors import InputError, ShelfwardError
+from shelfward.jobs import cycle, daily, load
+from shelfward.jobs.follow_up import Outbox, describe_messages, merge_status_updates
+from shelfward.jobs.questions import QuestionDesk
+from shelfward.jobs.register import RiskRegister
+from shelfward.operators.shipments import SHIPMENT_EXTRACT
+from shelfward.plans.index import all_plans
+from shelfward.policy import LENIENT, STRICT
+from shelfward.runs import Run, utc_now
+from shelfward.session import command_line_session
+from shelfward.sources.catalog import create_database, row_counts
+from shelfward.sources.database import Database
+from shelfward.sources.findings_table import FindingsTable
+from shelfward.sources.reports import ReportFolder
+from shelfward.sources.tables import SupplyTables, catalog_table, parquet_table
+from shelfward.streaming import alerts, extracts, follow_up, visits
+from shelfward.streaming.batches import Feed
+
+log = logging.getLogger("shelfward")
+
+Options = argparse.Namespace
+Command = Callable[[SparkSession, Options], int | None]
+
+# The environment variables that hold the login for --jdbc-url, which keeps it out of the process list.
+LOGIN_VARIABLES = {"user": "SHELFWARD_DB_USER", "password": "SHELFWARD_DB_PASSWORD"}
+STREAMS = ("monitor", "expiry-alerts", "visit-dedup", "monthly-demand", "status", "escalations", "shipments")
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name, and return its exit status."""
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        return options.command(command_line_session(), options) or 0
+    except ShelfwardError as error:
+        log.error("%s", error)
+        return 1
+
+
+def load_command(spark: SparkSession, options: Options) -> int:
+    """Load a folder of CSV extracts, one table per file, and list the tables with their row counts."""
+    create_database(spark, options.database)
+    loads = load.load_folder(spark, options.folder, options.database, options.mode, not options.as_text)
+    summary = load.summarize_loads(load.manifest(spark, loads))
+    summary.show(truncate=False)
+    for table in row_counts(spark, options.database).collect():
+        print(f"{table.table_name}\t{table.row_count}")
+    return summary.first().exit_status
+
+
+def setup_command(spark: SparkSession, options: Options) -> None:
+    """Create the findings table unless it exists, import a history if one is given, and verify it."""
+    findings = _findings(spark, options)
+    if options.history:
+        log.info("imported %d findings", findings.insert(spark.read.parquet(options.history)))
+    findings.describe().show(len(findings.read().columns), truncate=False)
+
+
+def run_command(spark: SparkSession, options: Options) -> None:
+    """Run one monitoring cycle. The same --as-of again finishes or skips that run."""
+    tables, reports = SupplyTables.read(_reader(spark, options)), ReportFolder(spark, options.reports)
+    done = cycle.run_cycle(tables, _findings(spark, options), reports, _run(options), options.policy)
+    print(reports.location(done.run))
+
+
+def run_from_csv_command(spark: SparkSession, options: Options) -> None:
+    """Go from a folder of CSV extracts to stored findings and a report."""
+    findings, reports = _findings(spark, options), ReportFolder(spark, options.reports)
+    done = cycle.run_from_extracts(
+        options.folder, options.database, findings, reports, _run(options), options.policy, _table_names(options)
+    )
+    print(reports.location(done.run))
+
+
+def run_in_database_command(spark: SparkSession, options: Options) -> None:
+    """Run the detectors on the tables of a relational database, and append the findings there."""
+    database = _relational_database(spark, options)
+    cycle.run_in_database(database, _run(options), options.policy, _table_names(options), options.findings_table)
+
+
+def copy_to_database_command(spark: SparkSession, options: Options) -> None:
+    """Copy catalog tables into a relational database, replacing tables of the same names."""
+    database = _relational_database(spark, options)
+    for name in options.tables:
+        log.info("copied %d rows of %s", database.replace(catalog_table(spark, options.database, name), name), name)
+
+
+def daily_command(spark: SparkSession, options: Options) -> int:
+    """Run the cycle at --start and then daily. The same --start again resumes where it stopped."""
+    runs = daily.daily_runs(options.start or utc_now(), options.last_day, options.hour, options.minute)
+    failed = daily.run_all(
+        runs if options.no_wait else daily.when_due(runs),
+        lambda: SupplyTables.read(_reader(spark, options)),
+        _findings(spark, options),
+        ReportFolder(spark, options.reports),
+        options.policy,
+    )
+    return 1 if failed else 0
+
+
+def stream_command(spark: SparkSession, options: Options) -> None:
+    """Process the files that have arrived in a folder; with --every, keep watching it."""
+    feed = Feed(spark, options.incoming, options.output, options.files_per_batch, options.every)
+    read, policy = _reader(spark, options), options.policy
+    clock = utc_now if options.as_of is None else lambda: options.as_of
+    match options.job:
+        case "monitor":
+            outputs = _findings(spark, options), ReportFolder(spark, f"{options.output}/reports")
+            query = alerts.start_monitor(feed, read("allocations"), read("inventory"), *outputs, policy, clock)
+        case "expiry-alerts":
+            query = alerts.start_expiry_alerts(feed, read("inventory"), clock(), policy)
+        case "visit-dedup":
+            query = visits.start_visit_dedup(feed)
+        case "monthly-demand":
+            query = visits.start_monthly_demand(feed, policy)
+        case "status":
+            query = follow_up.start_finding_status(feed)
+        case "escalations":
+            query = follow_up.start_escalations(feed, _findings(spark, options).read(), clock=clock)
+        case _:
+            query = extracts.start_extract_ingest(feed, SHIPMENT_EXTRACT)
+    query.awaitTermination()
+
+
+def merge_status_command(spark: SparkSession, options: Options) -> None:
+    """Merge a Parquet table of email and acknowledgement updates into the findings."""
+    changed = merge_status_updates(_findings(spark, options), spark.read.parquet(options.updates))
+    log.info("%d findings changed", changed)
+
+
+def outbox_command(spark: SparkSession, options: Options) -> None:
+    """Write a message per trial for the last run's unsent findings, and mark them as sent."""
+    messages = Outbox(spark, options.folder).send_latest_run(_findings(spark, options))
+    log.info("the outbox holds %d messages for the last run", describe_messages(messages).count())
+
+
+def register_command(spark: SparkSession, options: Options) -> None:
+    """Merge the runs that it has not seen yet into the risk register."""
+    changed = RiskRegister(spark, options.folder).merge(_findings(spark, options).read(since=options.since))
+    log.info("the register %s", "was updated" if changed else "is up to date")
+
+
+def rebuild_reports_command(spark: SparkSession, options: Options) -> None:
+    """Write the report of every stored run again."""
+    rebuilt = ReportFolder(spark, options.reports).rebuild(_findings(spark, options).read())
+    log.info("rebuilt %d reports", rebuilt.count())
+
+
+def ask_command(spark: SparkSession, options: Options) -> None:
+    """Run a read-only SQL query over the loaded tables."""
+    _deliver(QuestionDesk(spark, options.database).ask(options.sql), options)
+
+
+def query_command(spark: SparkSession, options: Options) -> None:
+    """Run one of the ready-made plans over a folder of Parquet tables."""
+    plan = all_plans()[options.name]
+    arguments = {"as_of": options.as_of or utc_now()}
+    if "as_of" not in inspect.signature(plan).parameters:
+        if options.as_of:
+            raise InputError(f"{options.name} does not depend on --as-of")
+        arguments = {}
+    _deliver(plan(spark, options.data, **arguments), options)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all subcommands."""
+    catalog = argparse.ArgumentParser(add_help=False)
+    catalog.add_argument("--database", default="supply", help="catalog database (default: %(default)s)")
+
+    findings = argparse.ArgumentParser(add_help=False, parents=[catalog])
+    findings.add_argument("--findings-table", default="findings", metavar="NAME")
+    findings.add_argument("--allow-long-text", action="store_true", help="store text over the column widths")
+
+    detectors = argparse.ArgumentParser(add_help=False)
+    for table in SupplyTables._fields:
+        detectors.add_argument(f"--{table}-table", default=table, metavar="NAME")
+    detectors.add_argument(
+        "--lenient",
+        dest="policy",
+        action="store_const",
+        const=LENIENT,
+        default=STRICT,
+        help="treat unreadable quantities and visit dates as missing instead of stopping",
+    )
+
+    inputs = argparse.ArgumentParser(add_help=False, parents=[detectors])
+    inputs.add_argument("--data", metavar="FOLDER", help="read Parquet tables from here, not from the catalog")
+
+    timed = argparse.ArgumentParser(add_help=False)
+    timed.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="in UTC (default: now)")
+
+    reports = argparse.ArgumentParser(add_help=False)
+    reports.add_argument("--reports", required=True, metavar="FOLDER", help="where the JSON reports go")
+
+    jdbc = argparse.ArgumentParser(add_help=False)
+    jdbc.add_argument("--jdbc-url", required=True, help=f"login from ${' and $'.join(LOGIN_VARIABLES.values())}")
+    jdbc.add_argument("--connections", type=int, default=8, help="tasks per table (default: %(default)s)")
+
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
+
+    parser = argparse.ArgumentParser(prog="shelfward", description="Monitor clinical trial supplies.")
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
+        added.set_defaults(command=command)
+        return added
+
+    loader = add("load", load_command, catalog)
+    loader.add_argument("folder")
+    loader.add_argument("--mode", choices=load.LOAD_MODES, default="replace", help="if a table exists")
+    loader.add_argument("--as-text", action="store_true", help="do not infer column types")
+
+    add("setup", setup_command, findings).add_argument("--history", metavar="PARQUET")
+    add("run", run_command, inputs, findings, reports, timed)
+    add("run-from-csv", run_from_csv_command, detectors, findings, reports, timed).add_argument("folder")
+    add("copy-to-database", copy_to_database_command, catalog, jdbc).add_argument("tables", nargs="+")
+    in_database = add("run-in-database", run_in_database_command, detectors, jdbc, timed)
+    in_database.add_argument("--findings-table", default="findings", metavar="NAME")
+
+    each_day = add("daily", daily_command, inputs, findings, reports)
+    each_day.add_argument("--start", type=datetime.fromisoformat, metavar="TIME", help="in UTC (default: now)")
+    each_day.add_argument("--last-day", type=date.fromisoformat, default=date.max, metavar="DATE")
+    each_day.add_argument("--hour", type=int, choices=range(24), default=8, metavar="0-23", help="in UTC")
+    each_day.add_argument("--minute", type=int, choices=range(60), default=0, metavar="0-59")
+    each_day.add_argument("--no-wait", action="store_true", help="make future runs now")
+
+    stream = add("stream", stream_command, inputs, findings, timed)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("incoming", help="folder into which files are delivered")
+    stream.add_argument("output", help="folder for this job's checkpoint and tables")
+    stream.add_argument("--every", metavar="INTERVAL", help='such as "10 minutes"')
+    stream.add_argument("--files-per-batch", type=int, metavar="N")
+
+    add("merge-status", merge_status_command, findings).add_argument("updates")
+    add("outbox", outbox_command, findings).add_argument("folder")
+    register = add("register", register_command, findings)
+    register.add_argument("folder")
+    register.add_argument("--since", type=datetime.fromisoformat, metavar="TIME", help="skip earlier runs")
+    add("rebuild-reports", rebuild_reports_command, findings, reports)
+    add("ask", ask_command, catalog, result).add_argument("sql")
+
+    query = add("query", query_command, timed, result)
+    query.add_argument("name", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("data", help="folder of Parquet tables")
+    return parser
+
+
+def _run(options: Options) -> Run:
+    return Run(options.as_of or utc_now())
+
+
+def _table_names(options: Options) -> dict[str, str]:
+    return {table: getattr(options, f"{table}_table") for table in SupplyTables._fields}
+
+
+def _reader(spark: SparkSession, options: Options) -> Callable[[str], DataFrame]:
+    names = _table_names(options)
+    if options.data:
+        return lambda table: parquet_table(spark, options.data, names[table])
+    return lambda table: catalog_table(spark, options.database, names[table])
+
+
+def _findings(spark: SparkSession, options: Options) -> FindingsTable:
+    create_database(spark, options.database)
+    findings = FindingsTable(spark, options.database, options.findings_table, enforce_widths=not options.allow_long_text)
+    if findings.create():
+        log.info("created the table %s", findings.name)
+    return findings
+
+
+def _relational_database(spark: SparkSession, options: Options) -> Database:
+    login = {key: os.environ[variable] for key, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+    return Database(spark, options.jdbc_url, login, options.connections)
+
+
+def _deliver(rows: DataFrame, options: Options) -> None:
+    if options.save:
+        rows.write.parquet(options.save)
+    else:
+        rows.show(truncate=60)

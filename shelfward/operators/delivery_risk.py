@@ -34,11 +34,13 @@ def late_delivery_risk(orders: DataFrame, sites: DataFrame, timelines: DataFrame
     usual = pinned(_usual_transit(dated.where(is_example), timelines))
     described = lookup(dated, usual, "country").withColumns(features)
 
-    examples = pinned(described.where(is_example).select("late", *features))
-    late, total = examples.agg(F.count_if("late"), F.count("*")).first()
+    # Orders that look alike become one weighted example, so the fit stays small however many there are.
+    examples = pinned(described.where(is_example).groupBy("late", *features).agg(F.count("*").alias("orders")))
+    outcomes = dict(examples.groupBy("late").sum("orders").collect())
+    late, total = outcomes.get(True, 0), sum(outcomes.values())
     risk = F.lit((late + 1) / (total + 2))
     if min(late, total - late) >= MIN_EXAMPLES_PER_OUTCOME:
-        risk = fit_logistic(examples, list(features), "late")
+        risk = fit_logistic(examples, list(features), label="late", weight="orders")
     return described.where(F.col("ordered") >= day_of(cutoff)).select("order_number", "late", risk.alias("late_risk"))
 
 

@@ -20,15 +20,19 @@ def enrollment_by_month(enrollment_rates: DataFrame) -> DataFrame:
     """One count per site and month, from the hand-kept lists of twelve counts.
 
     An unreadable entry does not shift the later months. Of repeated or revised rows the greatest
-    count stands, so they never add up.
+    count stands, so they never add up. They are merged while a site's year is still one row.
     """
-    entries = F.posexplode(F.slice(F.split("monthly_counts", ","), 1, 12)).alias("position", "entry")
+    site_year = ["trial_alias", "country", "site_id", "report_year"]
+    entries = [F.get("entries", month) for month in range(12)]
+    counts = [F.when(entry.rlike(r"\A *[0-9]{1,9} *\z"), entry.try_cast("bigint")) for entry in entries]
     return (
         enrollment_rates.where(F.col("report_year").isNotNull())
-        .select("*", entries)
-        .where(F.col("entry").rlike(r"\A *[0-9]{1,9} *\z"))
-        .groupBy("trial_alias", "country", "site_id", "report_year", (F.col("position") + 1).alias("month_number"))
-        .agg(F.max(F.col("entry").try_cast("bigint")).alias("enrolled"))
+        .withColumn("entries", F.split("monthly_counts", ","))
+        .groupBy(*site_year)
+        .agg(F.array(*map(F.max, counts)).alias("counts"))
+        .select(*site_year, F.posexplode("counts").alias("position", "enrolled"))
+        .select(*site_year, (F.col("position") + 1).alias("month_number"), "enrolled")
+        .where(F.col("enrolled").isNotNull())
     )
 
 

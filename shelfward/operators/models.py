@@ -20,9 +20,11 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: str, weight:
     return _fitted_score(learner, examples, features)
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, weight: str) -> Column:
     """The probability that the boolean ``label`` is true. The examples must have both outcomes."""
-    learner = GeneralizedLinearRegression(family="binomial", labelCol=label, regParam=1e-4, tol=1e-3)
+    learner = GeneralizedLinearRegression(
+        family="binomial", labelCol=label, weightCol=weight, regParam=1e-4, tol=1e-3
+    )
     log_odds = _fitted_score(learner, examples.withColumn(label, F.col(label).cast("double")), features)
     return 1 / (1 + F.exp(-log_odds))
 

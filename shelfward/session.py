@@ -1,0 +1,19 @@
+"""The Spark session of the command line. As a library, the package works with any session."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def command_line_session() -> SparkSession:
+    """The running session, or a new one whose catalog outlives the process.
+
+    Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit`` or Spark's own configuration.
+    """
+    return SparkSession.getActiveSession() or (
+        SparkSession.builder.appName("shelfward")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
+        .enableHiveSupport()
+        .getOrCreate()
+    )

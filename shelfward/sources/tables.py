@@ -22,8 +22,9 @@ def parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
-    """The table ``<database>.<name>`` of the session's catalog."""
+    """The table ``<database>.<name>`` of the catalog, as it is now even if another process reloaded it."""
     try:
+        spark.catalog.refreshTable(f"{database}.{name}")
         return spark.table(f"{database}.{name}")
     except AnalysisException as error:
         raise InputError(f"cannot read table {database}.{name}: {error.getMessage()}") from error

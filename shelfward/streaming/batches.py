@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from shelfward.sources.publishing import PartitionedTable, clustered
+from shelfward.sources.publishing import PartitionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -70,28 +70,25 @@ def upsert_batch(
     """
     if _has_batch(table, batch_id):
         return
-    touched = [row[0] for row in rows.select(partition).distinct().collect()]
-    if table.latest():
+    if table.partitions():
+        touched = {row[0] for row in rows.select(partition).distinct().collect()}
         rows = rows.unionByName(table.read(touched))
-    table.write(clustered(combine(rows), partition), partition, batch_id=batch_id, touched=touched)
+    table.write(combine(rows), partition, batch_id=batch_id)
 
 
 def refresh_derived(
     derived: PartitionedTable, source: PartitionedTable, partition: Column, derive: Transform, basis: str = ""
 ) -> None:
-    """Recompute the partitions of ``derived`` that the last ``upsert_batch`` touched in ``source``.
+    """Recompute the partitions of ``derived`` that have changed in ``source`` since the last refresh.
 
     Rows that ``derive`` no longer gives are deleted. ``basis`` names whatever else it depends on, such
     as the time; when that changes, all partitions are recomputed.
     """
-    state, done = source.notes(), derived.notes()
-    same_basis = done.get("basis") == basis
-    if not state or (same_basis and done["batch_id"] == state["batch_id"]):
-        return
-    only_last_batch_missing = same_basis and done["batch_id"] == state["batch_id"] - 1
-    stale = state["touched"] if only_last_batch_missing else list(state["partitions"])
-    rows = clustered(derive(source.read(stale)), partition)
-    derived.write(rows, partition, emptied=stale, batch_id=state["batch_id"], basis=basis)
+    newest, done = source.latest(), derived.notes()
+    seen = done["source_version"] if done.get("basis") == basis else 0
+    if newest is not None and newest.number > seen:
+        stale = source.partitions(after=seen)
+        derived.write(derive(source.read(stale)), partition, stale, source_version=newest.number, basis=basis)
 
 
 def _has_batch(table: PartitionedTable, batch_id: int) -> bool:
