@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfward.errors import InputError, ShelfwardError
+from shelfward.errors import InputError, LoadError, ShelfwardError
 from shelfward.jobs import cycle, daily, load
 from shelfward.jobs.follow_up import Outbox, describe_messages, merge_status_updates
 from shelfward.jobs.questions import QuestionDesk
@@ -42,7 +42,7 @@ STREAMS = ("monitor", "expiry-alerts", "visit-dedup", "monthly-demand", "status"
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command that the arguments name, and return its exit status."""
     options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=options.log_file)
     log.setLevel(logging.INFO)
     try:
         return options.command(command_line_session(), options) or 0
@@ -54,7 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def load_command(spark: SparkSession, options: Options) -> int:
     """Load a folder of CSV extracts, one table per file, and list the tables with their row counts."""
     create_database(spark, options.database)
-    loads = load.load_folder(spark, options.folder, options.database, options.mode, not options.as_text)
+    rules = load.LoadRules(options.mode, not options.as_text, options.skip_faulty)
+    loads = load.load_folder(spark, options.folder, options.database, rules)
     summary = load.summarize_loads(load.manifest(spark, loads))
     summary.show(truncate=False)
     for table in row_counts(spark, options.database).collect():
@@ -72,7 +73,7 @@ def setup_command(spark: SparkSession, options: Options) -> None:
 
 def run_command(spark: SparkSession, options: Options) -> None:
     """Run one monitoring cycle. The same --as-of again finishes or skips that run."""
-    tables, reports = SupplyTables.read(_reader(spark, options)), ReportFolder(spark, options.reports)
+    tables, reports = _tables(spark, options), ReportFolder(spark, options.reports)
     done = cycle.run_cycle(tables, _findings(spark, options), reports, _run(options), options.policy)
     print(reports.location(done.run))
 
@@ -93,10 +94,13 @@ def run_in_database_command(spark: SparkSession, options: Options) -> None:
 
 
 def copy_to_database_command(spark: SparkSession, options: Options) -> None:
-    """Copy catalog tables into a relational database, replacing tables of the same names."""
+    """Copy catalog tables into a relational database, under the same names."""
     database = _relational_database(spark, options)
+    copy = database.append if options.mode == "append" else database.replace
     for name in options.tables:
-        log.info("copied %d rows of %s", database.replace(catalog_table(spark, options.database, name), name), name)
+        if options.mode == "fail" and database.has_table(name):
+            raise LoadError(f"the database has a table {name} already")
+        log.info("copied %d rows of %s", copy(catalog_table(spark, options.database, name), name), name)
 
 
 def daily_command(spark: SparkSession, options: Options) -> int:
@@ -104,7 +108,7 @@ def daily_command(spark: SparkSession, options: Options) -> int:
     runs = daily.daily_runs(options.start or utc_now(), options.last_day, options.hour, options.minute)
     failed = daily.run_all(
         runs if options.no_wait else daily.when_due(runs),
-        lambda: SupplyTables.read(_reader(spark, options)),
+        lambda: _tables(spark, options),
         _findings(spark, options),
         ReportFolder(spark, options.reports),
         options.policy,
@@ -200,6 +204,9 @@ def build_parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False, parents=[detectors])
     inputs.add_argument("--data", metavar="FOLDER", help="read Parquet tables from here, not from the catalog")
 
+    dates = argparse.ArgumentParser(add_help=False)
+    dates.add_argument("--date-format", metavar="PATTERN", help="also accept dates such as dd/MM/yyyy")
+
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="in UTC (default: now)")
 
@@ -210,10 +217,14 @@ def build_parser() -> argparse.ArgumentParser:
     jdbc.add_argument("--jdbc-url", required=True, help=f"login from ${' and $'.join(LOGIN_VARIABLES.values())}")
     jdbc.add_argument("--connections", type=int, default=8, help="tasks per table (default: %(default)s)")
 
+    modes = argparse.ArgumentParser(add_help=False)
+    modes.add_argument("--mode", choices=load.LOAD_MODES, default="replace", help="if a table exists")
+
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
 
     parser = argparse.ArgumentParser(prog="shelfward", description="Monitor clinical trial supplies.")
+    parser.add_argument("--log-file", metavar="FILE", help="append the log here instead of printing it")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -221,19 +232,19 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    loader = add("load", load_command, catalog)
+    loader = add("load", load_command, catalog, modes)
     loader.add_argument("folder")
-    loader.add_argument("--mode", choices=load.LOAD_MODES, default="replace", help="if a table exists")
     loader.add_argument("--as-text", action="store_true", help="do not infer column types")
+    loader.add_argument("--skip-faulty", action="store_true", help="leave malformed records out")
 
     add("setup", setup_command, findings).add_argument("--history", metavar="PARQUET")
-    add("run", run_command, inputs, findings, reports, timed)
+    add("run", run_command, inputs, dates, findings, reports, timed)
     add("run-from-csv", run_from_csv_command, detectors, findings, reports, timed).add_argument("folder")
-    add("copy-to-database", copy_to_database_command, catalog, jdbc).add_argument("tables", nargs="+")
+    add("copy-to-database", copy_to_database_command, catalog, jdbc, modes).add_argument("tables", nargs="+")
     in_database = add("run-in-database", run_in_database_command, detectors, jdbc, timed)
     in_database.add_argument("--findings-table", default="findings", metavar="NAME")
 
-    each_day = add("daily", daily_command, inputs, findings, reports)
+    each_day = add("daily", daily_command, inputs, dates, findings, reports)
     each_day.add_argument("--start", type=datetime.fromisoformat, metavar="TIME", help="in UTC (default: now)")
     each_day.add_argument("--last-day", type=date.fromisoformat, default=date.max, metavar="DATE")
     each_day.add_argument("--hour", type=int, choices=range(24), default=8, metavar="0-23", help="in UTC")
@@ -276,9 +287,15 @@ def _reader(spark: SparkSession, options: Options) -> Callable[[str], DataFrame]
     return lambda table: catalog_table(spark, options.database, names[table])
 
 
+def _tables(spark: SparkSession, options: Options) -> SupplyTables:
+    tables = SupplyTables.read(_reader(spark, options))
+    return tables.with_date_format(options.date_format) if options.date_format else tables
+
+
 def _findings(spark: SparkSession, options: Options) -> FindingsTable:
     create_database(spark, options.database)
-    findings = FindingsTable(spark, options.database, options.findings_table, enforce_widths=not options.allow_long_text)
+    enforce_widths = not options.allow_long_text
+    findings = FindingsTable(spark, options.database, options.findings_table, enforce_widths=enforce_widths)
     if findings.create():
         log.info("created the table %s", findings.name)
     return findings

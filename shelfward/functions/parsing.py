@@ -11,10 +11,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfward.functions.sql_text import quoted
+
 # Quantities are summed as decimals, so that 0.1 + 0.2 - 0.3 is no stock at all.
 QUANTITY = "decimal(28,6)"
 
-Reader = Callable[[Column | str], Column]
+# A function from the name of a text column to the value that it holds.
+Reader = Callable[[str], Column]
 
 
 def as_column(value: Column | str) -> Column:
@@ -31,42 +34,47 @@ def computed_once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def iso_date(text: Column | str) -> Column:
+def plain_text(column: str) -> Column:
+    """The text as it is."""
+    return F.col(quoted(column))
+
+
+def iso_date_sql(text: str) -> str:
+    """``iso_date`` of a SQL expression, as SQL."""
+    # These checks rule out the looser forms that the cast accepts, more cheaply than a pattern would.
+    return f"""CASE WHEN octet_length({text}) = 10 AND {text} >= '0001'
+                     AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
+                     AND contains('0123456789', substr({text}, 10, 1))
+                    THEN try_cast({text} AS DATE) END"""
+
+
+def iso_date(column: str) -> Column:
     """The date, if the text is exactly ``yyyy-MM-dd`` and names a real day of the years 1 to 9999."""
-    text = as_column(text)
-    # These checks rule out the looser forms that the cast accepts, for less than a regular expression costs.
-    well_formed = (
-        (F.octet_length(text) == 10)
-        & (text >= "0001")
-        & (text.substr(5, 1) == "-")
-        & (text.substr(8, 1) == "-")
-        & text.substr(10, 1).between("0", "9")
-    )
-    return F.when(well_formed, text.try_cast("date"))
-
-
-def dated_from(text: Column | str, first_day: Column) -> Column:
+    return F.expr(iso_date_sql(quoted(column)))
+
+
+def dated_from(column: str, first_day: Column) -> Column:
     """Whether the text is a readable date on or after ``first_day``.
 
     ISO dates sort as text, and a comparison of the raw text lets Parquet skip whole row groups.
     """
-    return (as_column(text) >= first_day.cast("string")) & iso_date(text).isNotNull()
+    return (plain_text(column) >= first_day.cast("string")) & iso_date(column).isNotNull()
 
 
-def dated_until(text: Column | str, last_day: Column) -> Column:
+def dated_until(column: str, last_day: Column) -> Column:
     """Whether the text is a readable date on or before ``last_day``; see ``dated_from``."""
-    return (as_column(text) <= last_day.cast("string")) & iso_date(text).isNotNull()
+    return (plain_text(column) <= last_day.cast("string")) & iso_date(column).isNotNull()
 
 
-def plain_decimal(text: Column | str) -> Column:
+def plain_decimal(column: str) -> Column:
     """The exact number, if the text is an optional minus, up to 18 digits and up to 6 decimals."""
-    text = as_column(text)
+    text = plain_text(column)
     return F.when(text.rlike(r"\A-?[0-9]{1,18}(?:\.[0-9]{1,6})?\z"), text.try_cast(QUANTITY))
 
 
-def whole_number(text: Column | str) -> Column:
+def whole_number(column: str) -> Column:
     """The integer, if the text is an optional minus and up to 18 digits."""
-    text = as_column(text)
+    text = plain_text(column)
     return F.when(text.rlike(r"\A-?[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 

@@ -8,15 +8,14 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfward.jobs.cycle import run_cycle
-from shelfward.operators.report import run_summaries
+from shelfward.operators.report import SUMMARY_FIELDS, run_summaries
 from shelfward.policy import STRICT, Policy
 from shelfward.runs import Run, in_utc, utc_now
 from shelfward.schemas import BIGINT, TEXT, TIMESTAMP, struct_of
 from shelfward.sources.findings_table import FindingsTable
-from shelfward.sources.reports import ReportFolder, Summary
+from shelfward.sources.reports import ReportFolder
 from shelfward.sources.tables import SupplyTables, literal_table
 
 log = logging.getLogger(__name__)
@@ -73,4 +72,4 @@ def run_overview(runs: Iterable[Run], findings: FindingsTable, reports: ReportFo
         struct_of(run_timestamp=TIMESTAMP, run_id=TEXT, reports=BIGINT),
     )
     counted = expected.join(run_summaries(findings.read()), "run_timestamp", "left").fillna(0)
-    return counted.select("run_timestamp", "run_id", *Summary._fields, "reports")
+    return counted.select("run_timestamp", "run_id", *SUMMARY_FIELDS, "reports")

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfward.errors import InputError
+from shelfward.functions.parsing import iso_date_sql
+from shelfward.functions.sql_text import qualified, quoted
 from shelfward.policy import STRICT, Policy
 from shelfward.runs import in_utc
-from shelfward.schemas import quoted
-from shelfward.sources.catalog import qualified, table_names
+from shelfward.sources.catalog import table_names
 
 
 class Question(NamedTuple):
@@ -33,7 +34,7 @@ STANDING_QUESTIONS = (
         "Which holdings have expired but are still marked usable?",
         "inventory",
         "t.lot_number",
-        "t.package_status = 'Usable' AND try_to_date(t.expiration_date, 'yyyy-MM-dd') < :today",
+        f"t.package_status = 'Usable' AND {iso_date_sql('t.expiration_date')} < :today",
     ),
     Question(
         "Which open orders draw on a lot that an inspection rejected?",
@@ -46,14 +47,14 @@ STANDING_QUESTIONS = (
         "Which undelivered orders do sites expect within a week?",
         "distribution_orders",
         "t.order_number",
-        """array_contains(:open_statuses, t.status) AND t.actual_delivery_date IS NULL
-           AND datediff(try_to_date(t.requested_delivery_date, 'yyyy-MM-dd'), :today) BETWEEN 0 AND 7""",
+        f"""array_contains(:open_statuses, t.status) AND t.actual_delivery_date IS NULL
+           AND datediff({iso_date_sql('t.requested_delivery_date')}, :today) BETWEEN 0 AND 7""",
     ),
     Question(
         "Which inspections have waited over 30 days for a decision?",
         "inspection_lots",
         "t.batch_number",
-        "t.usage_decision_code IS NULL AND datediff(:today, try_to_date(t.start_date, 'yyyy-MM-dd')) > 30",
+        f"t.usage_decision_code IS NULL AND datediff(:today, {iso_date_sql('t.start_date')}) > 30",
     ),
     Question(
         "On which shelf-life extensions does an authority have open questions?",
@@ -65,7 +66,7 @@ STANDING_QUESTIONS = (
         "Which visits are booked for a trial that inventory does not know?",
         "visits",
         "t.trial_alias",
-        """try_to_date(t.visit_date, 'yyyy-MM-dd') > :today
+        f"""{iso_date_sql('t.visit_date')} > :today
            AND NOT EXISTS (SELECT 1 FROM inventory i WHERE i.trial_alias = t.trial_alias)""",
     ),
     Question(

@@ -68,11 +68,14 @@ def _usual_transit(deliveries: DataFrame, timelines: DataFrame) -> DataFrame:
         "country", _log_days("delivered").alias("log_days"), F.lit(1).alias("weight")
     )
     quoted = shipping_lead_times(timelines).select(
-        F.col("country_name").alias("country"), F.log1p("mean_days").alias("log_days"), F.lit(QUOTE_WEIGHT).alias("weight")
+        F.col("country_name").alias("country"),
+        F.log1p("mean_days").alias("log_days"),
+        F.lit(QUOTE_WEIGHT).alias("weight"),
     )
     # Summed as decimals, so that the order of the rows cannot change a score.
     total = F.sum(F.col("log_days").cast("decimal(8,6)") * F.col("weight"))
-    return observed.unionByName(quoted).dropna().groupBy("country").agg(safe_ratio(total, F.sum("weight")).alias("usual"))
+    evidence = observed.unionByName(quoted).dropna()
+    return evidence.groupBy("country").agg(safe_ratio(total, F.sum("weight")).alias("usual"))
 
 
 def _features() -> dict[str, Column]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfward.functions.clock import days_until, instant
 from shelfward.functions.parsing import dated_until, iso_date
 from shelfward.operators.expiry import horizon_end
+from shelfward.operators.trial_names import resolve_trial_names
 from shelfward.policy import STRICT, Policy
 from shelfward.scale.joins import lookup
 
@@ -80,6 +81,24 @@ def regulatory_check(markets: DataFrame, submissions: DataFrame) -> DataFrame:
     return lookup(markets, filings, ["trial_alias", "country"]).fillna({"filings": 0, "regulatory_ok": False})
 
 
+def stocked_markets(inventory: DataFrame) -> DataFrame:
+    """Each ``trial_alias`` and ``country`` that inventory names together."""
+    return inventory.select("trial_alias", "country").dropna().distinct()
+
+
+def approvals_hidden_by_spelling(inventory: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The trials and countries whose only approved extension was filed under a retyped trial name.
+
+    A name counts only if it resolves to exactly one known trial.
+    """
+    filings = submissions.withColumnRenamed("clinical_study_v", "raw_name")
+    corrections = resolve_trial_names(filings, inventory).where("candidates = 1 AND raw_name <> trial_alias")
+    corrected = lookup(filings, corrections.selectExpr("raw_name", "trial_alias AS clinical_study_v"), "raw_name")
+    unapproved = regulatory_check(stocked_markets(inventory), submissions).where("NOT regulatory_ok")
+    rechecked = regulatory_check(unapproved.select("trial_alias", "country"), corrected)
+    return rechecked.where("regulatory_ok").select("trial_alias", "country", "evidence", "approved_on")
+
+
 def logistics_check(lots: DataFrame, timelines: DataFrame, as_of: datetime) -> DataFrame:
     """Per lot and country of ``expiring_lots``: whether the days left cover the slowest quoted route."""
     slowest = shipping_lead_times(timelines).selectExpr("country_name AS country", "max_days AS lead_days")

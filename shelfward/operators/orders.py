@@ -82,7 +82,8 @@ def delivery_performance(orders: DataFrame) -> DataFrame:
             iso_date("actual_delivery_date").alias("delivered"),
         )
         .dropna(subset=["ordered", "requested", "delivered"])
-        .groupBy("trial_alias", month_key("ordered").alias("order_month"), F.datediff("delivered", "ordered").alias("days"))
+        .withColumns({"order_month": month_key("ordered"), "days": F.datediff("delivered", "ordered")})
+        .groupBy(*group, "days")
         .agg(F.count("*").alias("orders"), F.count_if(F.col("delivered") <= F.col("requested")).alias("on_time"))
         .withColumn("orders_so_far", F.sum("orders").over(Window.partitionBy(*group).orderBy("days")))
         .withColumn("deliveries", F.sum("orders").over(Window.partitionBy(*group)))

@@ -1,24 +1,29 @@
-"""Disagreements between and within the source tables, which hide alerts or invent them.
-
-Each side is reduced to one row per key before it meets the other.
-"""
+"""Disagreements between and within the source tables, which hide alerts or invent them."""
 
 from __future__ import annotations
 
+from datetime import datetime
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfward.functions.clock import instant
 from shelfward.functions.demand import or_zero
 from shelfward.functions.grading import is_open
 from shelfward.functions.parsing import iso_date, whole_number
-from shelfward.operators.expiry import open_allocations
+from shelfward.operators.expiry import expiring_holdings, open_allocations, with_urgency
 from shelfward.operators.stock import with_quantity
 from shelfward.policy import STRICT, Policy
+from shelfward.scale.joins import fan_out_join, lookup
+
+# Space, tab and no-break space: what gets pasted around a lot number or a status.
+PADDING = " \t\N{NO-BREAK SPACE}"
 
-# Space, tab and no-break space: what gets pasted around a lot number.
-PADDING = " \t "
+
+def tidied(text: Column | str) -> Column:
+    """The text without padding and with its ASCII letters in upper case."""
+    return F.translate(F.btrim(text, F.lit(PADDING)), ascii_lowercase, ascii_uppercase)
 
 
 def allocation_stock_reconciliation(
@@ -31,10 +36,11 @@ def allocation_stock_reconciliation(
         .groupBy("batch_lot")
         .agg(F.count_distinct("order_id").alias("open_orders"), or_zero(F.sum("allocated_qty")).alias("allocated"))
     )
+    stocked = _stock_by_lot(inventory, policy).withColumnRenamed("lot_number", "batch_lot")
     on_hand = F.col("on_hand")
     problem = F.when(on_hand.isNull(), "unknown_lot").when(F.col("allocated") > on_hand, "over_allocated")
     return (
-        reserved.join(_stock_by_lot(inventory, policy).withColumnRenamed("lot_number", "batch_lot"), "batch_lot", "left")
+        reserved.join(stocked, "batch_lot", "left")
         .withColumns({"on_hand": on_hand.cast("double"), "problem": problem})
         .where(F.col("problem").isNotNull())
     )
@@ -65,10 +71,9 @@ def order_status_reconciliation(allocations: DataFrame, orders: DataFrame, polic
 
 def lot_record_conflicts(inventory: DataFrame) -> DataFrame:
     """The lots that inventory spells in several ways or lists with several expiry dates."""
-    lot_key = F.translate(F.btrim("lot_number", F.lit(PADDING)), ascii_lowercase, ascii_uppercase)
     return (
         inventory.where(F.btrim("lot_number", F.lit(PADDING)) != "")
-        .select(lot_key.alias("lot_key"), "lot_number", iso_date("expiration_date").alias("expiry_date"))
+        .select(tidied("lot_number").alias("lot_key"), "lot_number", iso_date("expiration_date").alias("expiry_date"))
         .groupBy("lot_key")
         .agg(
             F.count_distinct("lot_number").alias("spellings"),
@@ -80,6 +85,29 @@ def lot_record_conflicts(inventory: DataFrame) -> DataFrame:
     )
 
 
+def alerts_hidden_by_spelling(
+    allocations: DataFrame, inventory: DataFrame, as_of: datetime, policy: Policy = STRICT
+) -> DataFrame:
+    """The expiry alerts that are missed only because a lot or a status differs in case or padding."""
+    looks_open = tidied("order_status").isin(*(tidied(F.lit(status)) for status in policy.open_statuses))
+    lines = allocations.where(looks_open).select(
+        "order_id",
+        "order_status",
+        F.col("material_component_batch").alias("allocated_lot"),
+        tidied("material_component_batch").alias("lot_key"),
+    )
+    expiring = expiring_holdings(inventory, as_of, policy)
+    spellings = expiring.select("batch_lot").distinct().withColumn("lot_key", tidied("batch_lot"))
+    missed = (
+        lookup(lines, spellings.where("lot_key <> ''"), "lot_key", "inner")
+        .withColumn("lot_misspelt", F.col("allocated_lot") != F.col("batch_lot"))
+        .withColumn("status_misspelt", ~is_open("order_status", policy))
+        .where("lot_misspelt OR status_misspelt")
+        .drop("lot_key")
+    )
+    return with_urgency(fan_out_join(missed, expiring, "batch_lot"), instant(as_of), policy)
+
+
 def gateway_stock_reconciliation(gateway: DataFrame, inventory: DataFrame, policy: Policy = STRICT) -> DataFrame:
     """The lots whose stock in the logistics partner's extract differs from inventory or cannot be true."""
     total = whole_number("Quantity Total")

@@ -6,11 +6,14 @@ with the summary of the whole run and its share of the entries, so that no task
 
 from __future__ import annotations
 
+from datetime import datetime
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfward.functions.clock import iso_timestamp, run_id
+from shelfward.functions.clock import instant, iso_timestamp, run_id
 from shelfward.functions.json_text import json_object
 from shelfward.operators.alerts import BUCKETS, in_bucket, summary_counts
 from shelfward.policy import EXPIRY_ALERT, SEVERITIES, SHORTFALL_PREDICTION
@@ -19,9 +22,24 @@ from shelfward.schemas import BIGINT, DATE, DOUBLE, FINDINGS, TEXT, struct_of
 
 ENTRIES_PER_PAGE = 10_000
 
+
+class Summary(NamedTuple):
+    """The number of alerts in a run, in all and by severity."""
+
+    total_alerts: int
+    critical: int
+    high: int
+    medium: int
+
+    @classmethod
+    def of(cls, alerts: DataFrame) -> Summary:
+        """Count the alerts."""
+        return cls(*alerts.agg(*summary_counts()).first())
+
+
 # The layout of the report: its sections, its summary, and the keys of each type's entries in order.
 SECTIONS = {EXPIRY_ALERT: "expiry_alerts", SHORTFALL_PREDICTION: "shortfall_predictions"}
-SUMMARY_FIELDS = ("total_alerts", "critical", "high", "medium")
+SUMMARY_FIELDS = Summary._fields
 ENTRY_FIELDS = {
     EXPIRY_ALERT: (
         "alert_type",
@@ -60,29 +78,17 @@ def run_summaries(findings: DataFrame) -> DataFrame:
 def report_pages(
     findings: DataFrame, summaries: DataFrame, entries_per_page: int = ENTRIES_PER_PAGE
 ) -> DataFrame:
-    """``run_timestamp`` and a ``page`` struct for each page of the report of each run in ``summaries``.
+    """``run_timestamp`` and a ``page`` struct for each page of the report of each run in ``summaries``."""
+    return _pages(lookup(findings, summaries, "run_timestamp", "inner"), summaries, entries_per_page)
 
-    Findings are dealt to the pages by ``id``, so identical alerts spread like any others. A run
-    without findings gets one page with six empty lists.
-    """
-    pages = F.greatest(F.ceil(F.col("total_alerts") / entries_per_page), F.lit(1))
-    dealt = lookup(findings, summaries, "run_timestamp", "inner").withColumns(
-        {"page_number": F.pmod(F.xxhash64("id"), pages), "details": json_object("details")}
-    )
-    first_pages = summaries.withColumn("page_number", F.lit(0))
-    page = F.struct(
-        run_id("run_timestamp").alias("run_id"),
-        iso_timestamp("run_timestamp").alias("run_timestamp"),
-        F.struct(*SUMMARY_FIELDS).alias("summary"),
-        *(_section(alert_type).alias(name) for alert_type, name in SECTIONS.items()),
-    )
-    return (
-        dealt.unionByName(first_pages, allowMissingColumns=True)
-        .repartition("run_timestamp", "page_number")
-        .groupBy("run_timestamp", "page_number", *SUMMARY_FIELDS)
-        .agg(page.alias("page"))
-        .select("run_timestamp", "page")
-    )
+
+def pages_of_run(
+    findings: DataFrame, at: datetime, summary: Summary, entries_per_page: int = ENTRIES_PER_PAGE
+) -> DataFrame:
+    """``report_pages`` for one run. Without findings it still gets a page, with six empty lists."""
+    heading = {"run_timestamp": instant(at)} | {name: F.lit(count) for name, count in summary._asdict().items()}
+    only_heading = findings.sparkSession.range(1, numPartitions=1).withColumns(heading)
+    return _pages(findings.withColumns(heading), only_heading, entries_per_page)
 
 
 def report_schema() -> T.StructType:
@@ -113,6 +119,28 @@ def report_entries(pages: DataFrame) -> DataFrame:
     )
 
 
+def _pages(findings: DataFrame, summaries: DataFrame, entries_per_page: int) -> DataFrame:
+    """Deal findings that carry their run's summary to pages by ``id``, so that identical ones spread too."""
+    pages = F.greatest(F.ceil(F.col("total_alerts") / entries_per_page), F.lit(1))
+    dealt = findings.withColumns(
+        {"page_number": F.pmod(F.xxhash64("id"), pages), "details": json_object("details")}
+    )
+    first_pages = summaries.withColumn("page_number", F.lit(0))
+    page = F.struct(
+        run_id("run_timestamp").alias("run_id"),
+        iso_timestamp("run_timestamp").alias("run_timestamp"),
+        F.struct(*SUMMARY_FIELDS).alias("summary"),
+        *(_section(alert_type).alias(name) for alert_type, name in SECTIONS.items()),
+    )
+    return (
+        dealt.unionByName(first_pages, allowMissingColumns=True)
+        .repartition("run_timestamp", "page_number")
+        .groupBy("run_timestamp", "page_number", *SUMMARY_FIELDS)
+        .agg(page.alias("page"))
+        .select("run_timestamp", "page")
+    )
+
+
 def _section(alert_type: str) -> Column:
     entry = F.struct(*ENTRY_FIELDS[alert_type])
     return F.struct(

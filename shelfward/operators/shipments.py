@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfward.functions.demand import or_zero
-from shelfward.functions.parsing import as_column, iso_date, whole_number
+from shelfward.functions.parsing import iso_date, plain_text, whole_number
 
 # The extract's columns in file order, each with the function that reads its text.
 SHIPMENT_EXTRACT = {
-    "Trial Alias": as_column,
-    "Site Number": as_column,
-    "Country": as_column,
-    "Shipment (#)": as_column,
-    "Package Description": as_column,
+    "Trial Alias": plain_text,
+    "Site Number": plain_text,
+    "Country": plain_text,
+    "Shipment (#)": plain_text,
+    "Package Description": plain_text,
     "Package Count": whole_number,
     "Request Date": iso_date,
 }

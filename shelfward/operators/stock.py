@@ -66,19 +66,16 @@ def current_stockouts(
     inventory: DataFrame, visits: DataFrame, as_of: datetime, policy: Policy = STRICT
 ) -> DataFrame:
     """The empty positions of trials with recent visits, and what other warehouses hold of the material."""
-    stock = F.col("total_stock")
-    all_warehouses = Window.partitionBy("trial_alias", "material")
-    empty = (
-        net_stock(inventory, policy)
-        .withColumn("elsewhere", F.sum(F.greatest(stock, F.lit(0))).over(all_warehouses))
-        .where(stock <= 0)
-    )
-    return lookup(empty, consumption_rates(visits, as_of, policy), "trial_alias", "inner", nulls_match=True).select(
+    positions, stock, material = net_stock(inventory, policy), F.col("total_stock"), ["trial_alias", "material"]
+    elsewhere = positions.where(stock > 0).groupBy(*material).agg(F.sum(stock).alias("elsewhere"))
+    rates = consumption_rates(visits, as_of, policy)
+    empty = lookup(positions.where(stock <= 0), rates, "trial_alias", "inner", nulls_match=True)
+    return lookup(empty, elsewhere, material, nulls_match=True).select(
         *POSITION,
         stock.cast("double").alias("net_stock"),
         "total_patients",
         "packages_per_week",
-        F.col("elsewhere").cast("double").alias("stock_elsewhere"),
+        or_zero("elsewhere").cast("double").alias("stock_elsewhere"),
     )
 
 
@@ -122,19 +119,15 @@ def country_stock_cover(
         .groupBy("trial_alias", "country")
         .agg(weekly_consumption(safe_ratio(F.count("*"), active_months()), policy).alias("packages_per_week"))
     )
-    by_country = F.when(F.col("country").isNotNull(), F.struct("country", "stock"))
-    materials = (
-        with_quantity(inventory.where(F.col("material_number").isNotNull()), policy)
-        .groupBy("trial_alias", "material_number", "country")
-        .agg(F.sum("quantity").cast("double").alias("stock"))
-        .groupBy("trial_alias", "material_number")
-        .agg(F.map_from_entries(F.collect_list(by_country)).alias("stock_by_country"))
-    )
+    place = ["trial_alias", "country", "material_number"]
+    stock = with_quantity(inventory, policy).groupBy(*place).agg(F.sum("quantity").alias("stock"))
+    materials = inventory.select("trial_alias", "material_number").dropna().distinct()
     weeks = F.col("weeks_of_cover")
     return (
         lookup(materials, demand, "trial_alias", "inner")
-        .withColumn("country_stock", F.greatest(F.try_element_at("stock_by_country", "country"), F.lit(0.0)))
-        .select("trial_alias", "country", "material_number", "country_stock", "packages_per_week")
+        .join(stock, place, "left")
+        .withColumn("country_stock", F.greatest("stock", F.lit(0)).cast("double"))
+        .select(*place, "country_stock", "packages_per_week")
         .withColumn("weeks_of_cover", weeks_of_cover("country_stock", "packages_per_week"))
         .withColumn("severity", F.when(weeks < policy.shortfall_horizon_weeks, shortfall_severity(weeks, policy)))
     )

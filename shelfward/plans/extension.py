@@ -24,10 +24,16 @@ def extension_technical_check(spark: SparkSession, data_dir: str, as_of: datetim
 
 def extension_regulatory_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trial and country with stock, whether an extension is approved, and by which submission."""
-    markets = parquet_table(spark, data_dir, "inventory").select("trial_alias", "country").dropna().distinct()
+    markets = extension.stocked_markets(parquet_table(spark, data_dir, "inventory"))
     return extension.regulatory_check(markets, parquet_table(spark, data_dir, "submissions"))
 
 
+def approvals_hidden_by_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved extensions that the regulatory check misses because the trial's name was retyped."""
+    inventory = parquet_table(spark, data_dir, "inventory")
+    return extension.approvals_hidden_by_spelling(inventory, parquet_table(spark, data_dir, "submissions"))
+
+
 def extension_logistics_check(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """For each expiring lot and country, whether the days left cover the shipping time."""
     timelines = parquet_table(spark, data_dir, "shipping_timelines")

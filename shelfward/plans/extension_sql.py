@@ -1,5 +1,6 @@
 """The results of ``extension`` at the default time, in DuckDB SQL."""
 
+from shelfward.plans.quality_sql import TRIAL_NAME_RESOLUTION
 from shelfward.plans.shared_sql import HELD, HORIZON_END, date_in, days_until
 
 _EXPIRING = f"(WITH {HELD} SELECT * FROM held WHERE lot_number IS NOT NULL AND expiry_date <= {HORIZON_END})"
@@ -30,6 +31,14 @@ LEFT JOIN (
     FROM submissions WHERE type_v = 'Shelf-Life Extension') USING (trial_alias, country)
 GROUP BY 1, 2"""
 
+APPROVALS_HIDDEN_BY_SPELLING = f"""
+SELECT trial_alias, country, evidence, approved_on
+FROM (WITH submissions AS (
+          SELECT s.* REPLACE (n.trial_alias AS clinical_study_v)
+          FROM main.submissions s JOIN ({TRIAL_NAME_RESOLUTION}) n ON raw_name = clinical_study_v AND candidates = 1)
+      FROM ({EXTENSION_REGULATORY_CHECK}) WHERE regulatory_ok)
+ANTI JOIN (FROM ({EXTENSION_REGULATORY_CHECK}) WHERE regulatory_ok) USING (trial_alias, country)"""
+
 EXTENSION_LOGISTICS_CHECK = f"""
 SELECT lot_number, country, {days_until("min(expiry_date)")} AS days_until_expiry, max(max_days) AS lead_days,
        days_until_expiry - lead_days AS slack_days, coalesce(slack_days >= 0, false) AS logistics_ok

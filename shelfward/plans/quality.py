@@ -58,3 +58,10 @@ def order_status_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def lot_record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots that inventory spells in several ways or lists with different expiry dates."""
     return reconciliation.lot_record_conflicts(parquet_table(spark, data_dir, "inventory"))
+
+
+def alerts_hidden_by_spelling(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+    """Expiry alerts that are never raised because a lot or a status differs in case or padding."""
+    allocations = parquet_table(spark, data_dir, "allocations")
+    inventory = parquet_table(spark, data_dir, "inventory")
+    return reconciliation.alerts_hidden_by_spelling(allocations, inventory, as_of, LENIENT)

@@ -1,6 +1,6 @@
 """The results of ``quality`` at the default time, in DuckDB SQL."""
 
-from shelfward.plans.shared_sql import DETECTORS, HELD, OPEN, SEEN, as_double, count_where
+from shelfward.plans.shared_sql import DETECTORS, HELD, OPEN, SEEN, as_double, count_where, days_until, expiry_grade
 
 _LOWER = "'abcdefghijklmnopqrstuvwxyz'"
 _UPPER = _LOWER.upper()
@@ -15,6 +15,10 @@ def _field_count(text: str) -> str:
     return f"(len(string_split({_without_quoted_text(text)}, ',,')) - 2)::INTEGER"
 
 
+def _tidied(text: str) -> str:
+    return f"translate(trim({text}, ' ' || chr(9) || chr(160)), {_LOWER}, {_UPPER})"
+
+
 def _spelling(name: str) -> str:
     unversioned = f"regexp_replace(translate({name}, {_UPPER}, {_LOWER}), '[ _-]v[0-9]+$', '')"
     return f"regexp_replace({unversioned}, '[^a-z0-9]', '', 'g')"
@@ -88,7 +92,15 @@ SELECT *, CASE WHEN open_in_report IS NULL THEN 'not_in_report'
 FROM allocated FULL JOIN reported USING (order_id) WHERE open_in_allocations IS DISTINCT FROM open_in_report"""
 
 LOT_RECORD_CONFLICTS = f"""WITH {HELD}
-SELECT translate(trim(lot_number, ' ' || chr(9) || chr(160)), {_LOWER}, {_UPPER}) AS lot_key,
+SELECT {_tidied("lot_number")} AS lot_key,
        count(DISTINCT lot_number) AS spellings, count(DISTINCT expiry_date) AS expiry_dates,
        min(expiry_date) AS earliest_expiry, max(expiry_date) AS latest_expiry
 FROM held WHERE lot_key <> '' GROUP BY 1 HAVING spellings > 1 OR expiry_dates > 1"""
+
+ALERTS_HIDDEN_BY_SPELLING = f"""WITH {HELD}
+SELECT lot_number AS batch_lot, order_id, order_status, material_component_batch AS allocated_lot,
+       allocated_lot <> batch_lot AS lot_misspelt, order_status NOT IN {OPEN} AS status_misspelt,
+       warehouse_name AS location, expiry_date, {as_double("qty")} AS quantity,
+       {days_until("expiry_date")} AS days_until_expiry, {expiry_grade("days_until_expiry")} AS severity
+FROM allocations JOIN held ON {_tidied("material_component_batch")} = nullif({_tidied("lot_number")}, '')
+WHERE {_tidied("order_status")} IN {OPEN.upper()} AND days_until_expiry <= 90 AND (lot_misspelt OR status_misspelt)"""

@@ -98,11 +98,6 @@ FINDING_UPDATES = struct_of(
 DETECTOR_TABLES = {"allocations": ALLOCATIONS, "inventory": INVENTORY, "visits": VISITS}
 
 
-def quoted(name: str) -> str:
-    """A column or table name in backticks, so that spaces and dots in it are taken literally."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def conform(rows: DataFrame, table: str, *columns: str) -> DataFrame:
     """The rows of one of the ``DETECTOR_TABLES``, with these columns under their declared names and types.
 

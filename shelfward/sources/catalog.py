@@ -9,24 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfward.errors import LoadError
-from shelfward.schemas import BIGINT, INT, TEXT, quoted, struct_of
+from shelfward.functions.sql_text import qualified, quoted, text_literal
+from shelfward.schemas import BIGINT, INT, TEXT, struct_of
 from shelfward.sources.publishing import VersionedFolder
 from shelfward.sources.tables import literal_table
 
 
-def sql_text(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def qualified(database: str, table: str) -> str:
-    """The table's full name, safe to use in SQL."""
-    return f"{quoted(database)}.{quoted(table)}"
-
-
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists. Its tables go to ``location``, or to Spark's warehouse."""
-    where = f" LOCATION {sql_text(location)}" if location else ""
+    where = f" LOCATION {text_literal(location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{where}")
 
 
@@ -41,8 +32,11 @@ def register_parquet_tables(spark: SparkSession, database: str, folder: str, tab
         spark.catalog.createTable(qualified(database, table), f"{folder}/{table}.parquet", "parquet")
 
 
-def replace_table(rows: DataFrame, database: str, table: str) -> None:
-    """Make ``rows`` the content of the table. The old content stays readable until they are written."""
+def replace_table(rows: DataFrame, database: str, table: str, expected_rows: int | None = None) -> None:
+    """Make ``rows`` the content of the table.
+
+    The old content stays in place until they are written and, if ``expected_rows`` is given, counted.
+    """
     spark, name = rows.sparkSession, qualified(database, table)
     exists = spark.catalog.tableExists(name)
     if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -50,8 +44,11 @@ def replace_table(rows: DataFrame, database: str, table: str) -> None:
 
     with VersionedFolder(spark, table_folder(spark, database, table)).next_version() as version:
         rows.write.parquet(version.path)
+        written = spark.read.schema(rows.schema).parquet(version.path)
+        if expected_rows is not None and (count := written.count()) != expected_rows:
+            raise LoadError(f"{count} rows were written for {name}, but {expected_rows} were expected")
     if exists and spark.table(name).dtypes == rows.dtypes:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(version.path)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {text_literal(version.path)}")
         return
     if exists:
         spark.sql(f"DROP TABLE {name}")

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from shelfward.errors import InputError, RefusedFindingsError
 from shelfward.functions.clock import instant, run_key
+from shelfward.functions.sql_text import qualified, text_literal
 from shelfward.runs import Run, utc_now
 from shelfward.scale.ordering import with_row_numbers
 from shelfward.scale.scratch import stored
 from shelfward.schemas import FINDINGS, FINDINGS_WIDTHS
-from shelfward.sources.catalog import qualified, sql_text, table_folder
+from shelfward.sources.catalog import table_folder
 from shelfward.sources.publishing import PARTITION, PartitionedTable, clustered
 
 REQUIRED = ("id", "alert_type")
@@ -65,7 +66,7 @@ class FindingsTable:
         absent = not self.spark.catalog.tableExists(self.name)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({FINDINGS.toDDL()}, run_key STRING) USING parquet "
-            f"PARTITIONED BY (run_key) LOCATION {sql_text(self._runs.path)}"
+            f"PARTITIONED BY (run_key) LOCATION {text_literal(self._runs.path)}"
         )
         expected = [(field.name, field.dataType.simpleString()) for field in FINDINGS] + [("run_key", "string")]
         if self.spark.table(self.name).dtypes != expected:
@@ -122,9 +123,10 @@ class FindingsTable:
         lies in time order and each task meets few runs.
         """
         self._attach_runs()
-        rows = _complete(rows if "id" in rows.columns else self.with_ids(rows)[0])
+        ids_given = "id" in rows.columns
+        rows = _complete(rows if ids_given else self.with_ids(rows)[0])
         key = F.coalesce(run_key("run_timestamp"), F.lit("none"))
-        return self._store(rows.where(~key.isin(list(self._runs.partitions()))), key)
+        return self._store(rows.where(~key.isin(list(self._runs.partitions()))), key, ids_given)
 
     def update(self, source: DataFrame, assignments: Mapping[str, Column], run: Run | None = None) -> int:
         """Set columns of the findings whose ``id`` is in ``source``, and count those that changed.
@@ -170,29 +172,30 @@ class FindingsTable:
             )
         )
 
-    def _store(self, rows: DataFrame, key: Column) -> int:
+    def _store(self, rows: DataFrame, key: Column, ids_given: bool = False) -> int:
         with self._runs.staged(rows, key) as version:
             written = self.spark.read.schema(FINDINGS).parquet(version.path)
-            count, last_id = self._audit(written, version.notes.get("last_id"))
+            count, last_id = self._audit(written, ids_given)
             version.notes["last_id"] = max(last_id or 0, version.notes.get("last_id", 0))
         self._attach_runs()
         return count
 
-    def _audit(self, written: DataFrame, last_id: int | None) -> tuple[int, int | None]:
+    def _audit(self, written: DataFrame, ids_given: bool) -> tuple[int, int | None]:
         """The number of rows and their greatest id, if all of them keep the table's rules."""
         rules = {f"lack {name}": f"{name} IS NULL" for name in (*REQUIRED, "run_timestamp")}
         if self.enforce_widths:
             for name, width in FINDINGS_WIDTHS.items():
                 rules[f"have a {name} of over {width} characters"] = f"length({name}) > {width}"
         offences = (f"count_if({broken})" for broken in rules.values())
-        count, lowest, highest, *offenders = written.selectExpr("count(*)", "min(id)", "max(id)", *offences).first()
+        count, last_id, *offenders = written.selectExpr("count(*)", "max(id)", *offences).first()
         broken = [f"{rows} rows {rule}" for rule, rows in zip(rules, offenders) if rows]
-        may_clash = not broken and count and last_id is not None and lowest <= last_id
-        if may_clash and (taken := written.join(self.read(), "id", "left_semi").count()):
-            broken.append(f"{taken} rows have an id that is taken")
+        if ids_given and count:
+            uses = written.select("id").unionByName(self.read().select("id")).groupBy("id").count()
+            if repeated := uses.where("count > 1").first():
+                broken.append(f"a row has an id that is taken ({repeated.id})")
         if broken:
             raise RefusedFindingsError(f"nothing was stored in {self.name}: {'; '.join(broken)}")
-        return count, highest
+        return count, last_id
 
     def _attach_runs(self) -> None:
         """Point the catalog at the runs that were published since it was last brought up to date."""
@@ -206,7 +209,7 @@ class FindingsTable:
         known = {row[0].removeprefix("run_key=") for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         added = []
         for key, folder in self._runs.partitions(after=attached).items():
-            partition, location = f"PARTITION (run_key = {sql_text(key)})", f"LOCATION {sql_text(folder)}"
+            partition, location = f"PARTITION (run_key = {text_literal(key)})", f"LOCATION {text_literal(folder)}"
             if key in known:
                 self.spark.sql(f"ALTER TABLE {self.name} {partition} SET {location}")
             else:

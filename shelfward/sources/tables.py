@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfward.errors import InputError
+from shelfward.functions.sql_text import qualified
+from shelfward.schemas import conform
 
 
 def parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,8 +26,8 @@ def parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     """The table ``<database>.<name>`` of the catalog, as it is now even if another process reloaded it."""
     try:
-        spark.catalog.refreshTable(f"{database}.{name}")
-        return spark.table(f"{database}.{name}")
+        spark.catalog.refreshTable(qualified(database, name))
+        return spark.table(qualified(database, name))
     except AnalysisException as error:
         raise InputError(f"cannot read table {database}.{name}: {error.getMessage()}") from error
 
@@ -61,3 +63,18 @@ class SupplyTables(NamedTuple):
     ) -> SupplyTables:
         """The tables of a catalog database."""
         return cls.read(lambda name: catalog_table(spark, database, name), names)
+
+    def with_date_format(self, pattern: str) -> SupplyTables:
+        """The tables of a source that writes its dates by a Spark pattern, such as ``dd/MM/yyyy``.
+
+        Dates that fit the pattern become ISO text; all other values stay as they are.
+        """
+
+        def respelt(rows: DataFrame, table: str, column: str) -> DataFrame:
+            day = F.try_to_date(column, pattern).cast("string")
+            return conform(rows, table, column).withColumn(column, F.coalesce(day, column))
+
+        return self._replace(
+            inventory=respelt(self.inventory, "inventory", "expiration_date"),
+            visits=respelt(self.visits, "visits", "visit_date"),
+        )

@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfward.functions.parsing import Reader
-from shelfward.schemas import quoted
 from shelfward.sources.csv_extract import to_rows
 from shelfward.sources.csv_records import join_lines, read_lines
 from shelfward.streaming.batches import Feed, append_batch
@@ -26,7 +24,7 @@ def start_extract_ingest(feed: Feed, schema: Mapping[str, Reader]) -> StreamingQ
 
     def apply(lines: DataFrame, batch_id: int) -> None:
         rows = to_rows(join_lines(lines), list(schema))
-        typed = rows.select(*(read(F.col(quoted(name))).alias(name) for name, read in schema.items()))
+        typed = rows.select(*(read(name).alias(name) for name, read in schema.items()))
         append_batch(feed.table(DELIVERED_ROWS), typed, batch_id)
 
     return feed.start(read_lines(feed.reader(), feed.incoming).writeStream.foreachBatch(apply))

@@ -5,6 +5,7 @@ import pytest
 from shelfward.sources.catalog import create_database
 from shelfward.sources.findings_table import FindingsTable
 from shelfward.sources.reports import ReportFolder
+from tests.odd_tables import write_odd_tables
 from tests.support import AS_IF_LARGE, settings, start_session
 
 
@@ -13,6 +14,16 @@ def spark(tmp_path_factory):
     return start_session(tmp_path_factory.mktemp("warehouse"))
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):

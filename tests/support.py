@@ -7,10 +7,13 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -120,9 +123,10 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The DataFrame has the columns, types and rows that the SQL gives."""
     expected = run_sql(sql, folder)
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    schema, wanted_schema = result.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
+    assert schema == wanted_schema, (schema, wanted_schema)
     found, wanted = rows_of(result), rows_of(expected)
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), (len(found), len(wanted))
     for row, wanted_row in zip(found, wanted):
         assert row == wanted_row or all(map(_same_value, row, wanted_row)), (row, wanted_row)
 
@@ -133,6 +137,30 @@ def _same_value(found, wanted) -> bool:
     return found == wanted
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run the query, and return the physical plan that adaptive execution ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(BaseException):
+    """Stands for the process being killed: no error handler catches it."""
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Run a block that is stopped just before the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stop_or_call(*arguments, **keywords):
+        if next(calls) == call:
+            raise Stopped
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, method, stop_or_call), pytest.raises(Stopped):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
