@@ -9,6 +9,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.errors import InputError, LoadError, ShelfwardError
@@ -46,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return options.command(command_line_session(), options) or 0
-    except ShelfwardError as error:
+    except (ShelfwardError, PySparkException) as error:
         log.error("%s", error)
         return 1
 
