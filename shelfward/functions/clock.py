@@ -60,17 +60,19 @@ def month_key(day: Column | str) -> Column:
 
 def iso_timestamp(timestamp: Column | str) -> Column:
     """``2025-11-13T08:00:00``, followed by six decimals only if the microseconds are not zero."""
-    return F.concat(F.translate(_to_the_second(timestamp), " ", "T"), _microseconds(timestamp, "."))
+    day = utc_date(timestamp).cast("string")
+    return F.concat(day, F.lit("T"), _time_of_day(timestamp, ":"), _microseconds(timestamp, "."))
 
 
 def run_id(timestamp: Column | str) -> Column:
     """``WD-2025-11-13-080000``: the identifier of the run at that time."""
-    return F.concat(F.lit(RUN_ID_PREFIX), F.translate(_to_the_second(timestamp), " :", "-"))
+    return F.concat(F.lit(RUN_ID_PREFIX), utc_date(timestamp).cast("string"), F.lit("-"), _time_of_day(timestamp))
 
 
 def file_stamp(timestamp: Column | str) -> Column:
     """``20251113_080000``: the time as it stands in file names."""
-    return F.translate(_to_the_second(timestamp), " :-", "_")
+    day = F.replace(utc_date(timestamp).cast("string"), F.lit("-"))
+    return F.concat(day, F.lit("_"), _time_of_day(timestamp))
 
 
 def run_key(timestamp: Column | str) -> Column:
@@ -83,10 +85,11 @@ def _date_at(micros: Column) -> Column:
     return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
 
 
-def _to_the_second(timestamp: Column | str) -> Column:
-    zoneless_epoch = F.expr("timestamp_ntz'1970-01-01 00:00:00'")
-    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), zoneless_epoch)
-    return wall_clock.cast("string").substr(1, 19)
+def _time_of_day(timestamp: Column | str, separator: str = "") -> Column:
+    # date_format would print in the session's time zone.
+    seconds = F.pmod(F.unix_micros(timestamp), F.lit(MICROS_PER_DAY)) / MICROS_PER_SECOND
+    fields = (F.floor(seconds / 3600), F.floor(seconds / 60) % 60, F.floor(seconds) % 60)
+    return F.concat_ws(separator, *(F.lpad(field.cast("string"), 2, "0") for field in fields))
 
 
 def _microseconds(timestamp: Column | str, separator: str) -> Column:

@@ -41,7 +41,7 @@ STANDING_QUESTIONS = (
         "allocations",
         "t.order_id",
         """array_contains(:open_statuses, t.order_status) AND t.material_component_batch IN
-           (SELECT batch_number FROM inspection_lots WHERE usage_decision_code = 'C')""",
+           (SELECT DISTINCT batch_number FROM inspection_lots WHERE usage_decision_code = 'C')""",
     ),
     Question(
         "Which undelivered orders do sites expect within a week?",
@@ -67,7 +67,8 @@ STANDING_QUESTIONS = (
         "visits",
         "t.trial_alias",
         f"""{iso_date_sql('t.visit_date')} > :today
-           AND NOT EXISTS (SELECT 1 FROM inventory i WHERE i.trial_alias = t.trial_alias)""",
+           AND NOT EXISTS (SELECT 1 FROM (SELECT DISTINCT trial_alias FROM inventory) i
+                           WHERE i.trial_alias = t.trial_alias)""",
     ),
     Question(
         "Which sites enroll this year in a country without a quoted shipping route?",

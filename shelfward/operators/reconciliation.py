@@ -3,28 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
-from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfward.functions.clock import instant
 from shelfward.functions.demand import or_zero
 from shelfward.functions.grading import is_open
 from shelfward.functions.parsing import iso_date, whole_number
+from shelfward.functions.spelling import tidied, unpadded
 from shelfward.operators.expiry import expiring_holdings, open_allocations, with_urgency
 from shelfward.operators.stock import with_quantity
 from shelfward.policy import STRICT, Policy
 from shelfward.scale.joins import fan_out_join, lookup
 
-# Space, tab and no-break space: what gets pasted around a lot number or a status.
-PADDING = " \t\N{NO-BREAK SPACE}"
-
-
-def tidied(text: Column | str) -> Column:
-    """The text without padding and with its ASCII letters in upper case."""
-    return F.translate(F.btrim(text, F.lit(PADDING)), ascii_lowercase, ascii_uppercase)
-
 
 def allocation_stock_reconciliation(
     allocations: DataFrame, inventory: DataFrame, policy: Policy = STRICT
@@ -72,7 +64,7 @@ def order_status_reconciliation(allocations: DataFrame, orders: DataFrame, polic
 def lot_record_conflicts(inventory: DataFrame) -> DataFrame:
     """The lots that inventory spells in several ways or lists with several expiry dates."""
     return (
-        inventory.where(F.btrim("lot_number", F.lit(PADDING)) != "")
+        inventory.where(unpadded("lot_number") != "")
         .select(tidied("lot_number").alias("lot_key"), "lot_number", iso_date("expiration_date").alias("expiry_date"))
         .groupBy("lot_key")
         .agg(

@@ -120,9 +120,15 @@ def shortfall_alert_columns(now: Column, policy: Policy = STRICT) -> list[Column
     ]
 
 
+def predictions_for_stock(stock: DataFrame, rates: DataFrame, as_of: datetime, policy: Policy = STRICT) -> DataFrame:
+    """The alerts for the positions of ``stock_on_hand`` at these ``consumption_rates``."""
+    short = running_short(with_cover(with_trial_demand(stock, rates), policy), policy)
+    return short.select(*shortfall_alert_columns(instant(as_of), policy))
+
+
 def shortfall_predictions(
     inventory: DataFrame, visits: DataFrame, as_of: datetime, policy: Policy = STRICT
 ) -> DataFrame:
     """One graded alert per position that runs out within the horizon."""
-    short = running_short(stock_cover(inventory, visits, as_of, policy), policy)
-    return short.select(*shortfall_alert_columns(instant(as_of), policy))
+    rates = consumption_rates(visits, as_of, policy)
+    return predictions_for_stock(stock_on_hand(inventory, policy), rates, as_of, policy)

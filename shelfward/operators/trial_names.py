@@ -7,11 +7,10 @@ lists its deletions and an equi-join finds every match.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfward.functions.spelling import plain_spelling
 from shelfward.scale.joins import lookup
 
 # How a typed spelling relates to a known one. A positive number is the position of a wrong character.
@@ -20,12 +19,6 @@ _TYPED_IS_LONGER = -1
 _KNOWN_IS_LONGER = -2
 
 
-def plain_spelling(name: Column | str) -> Column:
-    """Lower-case letters and digits only, less a final version mark: ``Trial_ABC_v2`` is ``trialabc``."""
-    lower_case = F.translate(name, ascii_uppercase, ascii_lowercase)
-    return F.regexp_replace(lower_case, r"[ _-]v[0-9]+\z|[^a-z0-9]", "")
-
-
 def resolve_trial_names(typed: DataFrame, known: DataFrame) -> DataFrame:
     """For each distinct ``raw_name`` in ``typed``, the closest ``trial_alias`` in ``known``.
 

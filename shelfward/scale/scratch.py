@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfward.errors import InputError
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process, not on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -20,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not is_single_process(spark):
             raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfward-"))
     return (configured or context.getCheckpointDir()).rstrip("/")

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import closing
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder within a folder."""
-
-    name: str
-    is_folder: bool
+def literal_path(path: str) -> str:
+    """The path with a backslash before each character that Spark's readers would take as a wildcard."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
 class Files:
@@ -35,12 +33,16 @@ class Files:
         """Whether there is a folder at ``path``."""
         return self._system.isDirectory(self._path(path))
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What lies directly in the folder, in name order; nothing if the folder is absent."""
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of the files and folders directly in the folder; none if it is absent."""
         if not self.is_folder(folder):
             return []
-        statuses = self._system.listStatus(self._path(folder))
-        return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in statuses)
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+
+    def last_names(self, folder: str, pattern: str) -> Iterator[str]:
+        """The names that match a glob pattern, greatest first. Only those that the caller takes are fetched."""
+        statuses = self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+        return (statuses[at].getPath().getName() for at in reversed(range(len(statuses))))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""

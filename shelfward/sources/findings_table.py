@@ -119,14 +119,14 @@ class FindingsTable:
         """Store findings of any number of runs, such as an existing history, and count them.
 
         Missing columns get their ``DEFAULTS`` or null, and given ids are kept. Runs that the table
-        holds already are skipped, so an import can be repeated. Nothing is shuffled, since a history
-        lies in time order and each task meets few runs.
+        holds already are skipped, so an import can be repeated.
         """
         self._attach_runs()
         ids_given = "id" in rows.columns
         rows = _complete(rows if ids_given else self.with_ids(rows)[0])
         key = F.coalesce(run_key("run_timestamp"), F.lit("none"))
-        return self._store(rows.where(~key.isin(list(self._runs.partitions()))), key, ids_given)
+        new_runs = rows.where(~key.isin(list(self._runs.partitions())))
+        return self._store(clustered(new_runs, F.col("run_timestamp")), key, ids_given)
 
     def update(self, source: DataFrame, assignments: Mapping[str, Column], run: Run | None = None) -> int:
         """Set columns of the findings whose ``id`` is in ``source``, and count those that changed.

@@ -9,7 +9,6 @@ one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -23,6 +22,7 @@ from shelfward.sources.tables import literal_table
 
 MARKER = "_PUBLISHED"
 PARTITION = "partition_key"
+_DIGITS = 8
 
 
 class Version(NamedTuple):
@@ -34,7 +34,7 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """An output whose current content is the newest published one of ``v000001``, ``v000002``, ..."""
+    """An output whose current content is the newest published one of ``v00000001``, ``v00000002``, ..."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -43,7 +43,7 @@ class VersionedFolder:
 
     def published(self) -> Iterator[Version]:
         """The finished versions, newest first."""
-        for number in reversed(self._numbers()):
+        for number in self._numbers():
             marker = f"{self._folder(number)}/{MARKER}"
             if self.files.exists(marker):
                 yield Version(number, self._folder(number), json.loads(self.files.read_text(marker)))
@@ -68,19 +68,19 @@ class VersionedFolder:
     def next_version(self) -> Iterator[Version]:
         """An unused folder and a copy of the current notes, published if the block ends without error."""
         before = self.latest()
-        number = max(self._numbers(), default=0) + 1
+        number = next(self._numbers(), 0) + 1
         version = Version(number, self._folder(number), dict(before.notes if before else {}))
         yield version
         if self.latest() != before:
             raise ConcurrentWriteError(f"another job published to {self.path} in the meantime; run again")
         self.files.write_text(f"{version.path}/{MARKER}", json.dumps(version.notes))
 
-    def _numbers(self) -> list[int]:
-        names = (entry.name for entry in self.files.entries(self.path))
-        return sorted(int(name[1:]) for name in names if re.fullmatch("v[0-9]+", name))
+    def _numbers(self) -> Iterator[int]:
+        """The numbers of all version folders, finished or not, newest first."""
+        return (int(name[1:]) for name in self.files.last_names(self.path, "v" + _DIGITS * "[0-9]"))
 
     def _folder(self, number: int) -> str:
-        return f"{self.path}/v{number:06d}"
+        return f"{self.path}/v{number:0{_DIGITS}d}"
 
 
 class PartitionedTable(VersionedFolder):
@@ -91,6 +91,12 @@ class PartitionedTable(VersionedFolder):
         written_in = self.notes().get("partitions", {})
         return {key: f"{self._folder(at)}/{PARTITION}={key}" for key, at in written_in.items() if at > after}
 
+    def superseded(self) -> list[str]:
+        """The older versions that the table no longer needs, for a retention job to expire."""
+        current = self.current()
+        needed = set(current.notes["partitions"].values())
+        return [self._folder(number) for number in self._numbers() if number < current.number and number not in needed]
+
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """The current rows of all partitions, or ``only`` of some."""
         schema = T.StructType.fromJson(self.current().notes["schema"])
@@ -113,7 +119,7 @@ class PartitionedTable(VersionedFolder):
         """Like ``write``, but the block can check the written files first, and raise to withhold them."""
         with self.next_version() as version:
             rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(version.path)
-            folders = (entry.name for entry in self.files.entries(version.path) if entry.is_folder)
+            folders = self.files.names(version.path)
             written = {name.partition("=")[2]: version.number for name in folders if "=" in name}
             kept = {key: at for key, at in version.notes.get("partitions", {}).items() if key not in emptied}
             version.notes.update(partitions=kept | written, schema=rows.drop(PARTITION).schema.jsonValue())

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfward.jobs.cycle import run_cycle
-from shelfward.operators.expiry import alerts_on_holdings, expiring_holdings
+from shelfward.functions.parsing import iso_date, stop_if_unreadable
+from shelfward.jobs.cycle import store_and_report
+from shelfward.operators.alerts import union_alerts
+from shelfward.operators.expiry import alerts_on_holdings, expiring_holdings, expiry_alerts
+from shelfward.operators.shortfall import consumption_rates, predictions_for_stock, stock_on_hand
 from shelfward.policy import STRICT, Policy
 from shelfward.runs import Run, utc_now
 from shelfward.scale.scratch import stored
 from shelfward.schemas import ALLOCATIONS, VISITS
 from shelfward.sources.findings_table import FindingsTable
 from shelfward.sources.reports import ReportFolder
-from shelfward.sources.tables import SupplyTables
 from shelfward.streaming.batches import Feed, append_batch
 
 EXPIRY_ALERTS = "expiry_alerts"
@@ -44,14 +49,32 @@ def start_monitor(
 ) -> StreamingQuery:
     """After each batch of visits, run the monitoring cycle on all visits received so far.
 
-    The time of the run is stored with the batch, so that a replayed batch is a retry of the same run.
+    Stock is summed once and expiry alerts are found once a day, since visits change neither. A batch is
+    checked before it is kept, so later runs can skip the files from before the lookback unread. The
+    time of its run is kept with it, which makes a replayed batch a retry of the same run.
     """
+    findings.create()
+    stock = stored(stock_on_hand(inventory, policy))
+
+    @lru_cache(maxsize=1)
+    def expiring_by(midnight: datetime) -> DataFrame:
+        return stored(expiry_alerts(allocations, inventory, midnight, policy))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         received = feed.table(RECEIVED_VISITS)
         append_batch(received, batch, batch_id, run=Run(clock(), f"batch{batch_id:09d}").key)
-        tables = SupplyTables(allocations, inventory, received.read())
-        run_cycle(tables, findings, reports, Run.from_key(received.notes()["run"]), policy)
+        run = Run.from_key(received.notes()["run"])
+        rates = consumption_rates(received.read(), run.at, replace(policy, strict=False))
+        short = predictions_for_stock(stock, rates, run.at, policy)
+        store_and_report(union_alerts(expiring_by(_next_midnight(run.at)), short), findings, reports, run)
 
     visits = feed.parquet(VISITS).select("trial_alias", "patient", "visit_date")
+    if policy.strict:
+        visits = visits.withColumn("visit_date", stop_if_unreadable("visit_date", iso_date, F.col("visit_date")))
     return feed.start(visits.writeStream.foreachBatch(apply))
+
+
+def _next_midnight(moment: datetime) -> datetime:
+    """Days until expiry are floored, so all runs up to and including this time count the same."""
+    midnight = moment.replace(hour=0, minute=0, second=0, microsecond=0)
+    return midnight if midnight == moment else midnight + timedelta(days=1)

@@ -7,7 +7,7 @@ the number of its batch, so a batch that Spark replays after a failure is recogn
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
 
@@ -71,24 +71,31 @@ def upsert_batch(
     if _has_batch(table, batch_id):
         return
     if table.partitions():
-        touched = {row[0] for row in rows.select(partition).distinct().collect()}
-        rows = rows.unionByName(table.read(touched))
+        rows = rows.unionByName(table.read(partitions_of(rows, partition)))
     table.write(combine(rows), partition, batch_id=batch_id)
 
 
 def refresh_derived(
-    derived: PartitionedTable, source: PartitionedTable, partition: Column, derive: Transform, basis: str = ""
+    derived: PartitionedTable,
+    source: PartitionedTable,
+    partition: Column,
+    derive: Transform,
+    also: Collection[str] = (),
+    **notes: Any,
 ) -> None:
-    """Recompute the partitions of ``derived`` that have changed in ``source`` since the last refresh.
+    """Recompute the partitions of ``derived`` that changed in ``source`` since the last refresh.
 
-    Rows that ``derive`` no longer gives are deleted. ``basis`` names whatever else it depends on, such
-    as the time; when that changes, all partitions are recomputed.
+    Those in ``also`` are recomputed in any case. Rows that ``derive`` no longer gives are deleted.
     """
-    newest, done = source.latest(), derived.notes()
-    seen = done["source_version"] if done.get("basis") == basis else 0
-    if newest is not None and newest.number > seen:
-        stale = source.partitions(after=seen)
-        derived.write(derive(source.read(stale)), partition, stale, source_version=newest.number, basis=basis)
+    newest, seen = source.current().number, derived.notes().get("source_version", 0)
+    if newest > seen or also:
+        stale = {*source.partitions(after=seen), *also}
+        derived.write(derive(source.read(stale)), partition, stale, source_version=newest, **notes)
+
+
+def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
+    """The partitions that the rows fall into."""
+    return {row[0] for row in rows.select(partition).distinct().collect()}
 
 
 def _has_batch(table: PartitionedTable, batch_id: int) -> bool:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfward.functions.clock import instant
 from shelfward.operators.follow_up import (
     critical_findings,
     finding_status,
@@ -17,9 +19,9 @@ from shelfward.operators.follow_up import (
     unanswered,
     usable_updates,
 )
-from shelfward.runs import utc_now
+from shelfward.runs import in_utc, utc_now
 from shelfward.schemas import FINDING_UPDATES
-from shelfward.streaming.batches import Feed, refresh_derived, upsert_batch
+from shelfward.streaming.batches import Feed, partitions_of, refresh_derived, upsert_batch
 
 STATUS = "status"
 DISTINCT_UPDATES = "distinct_updates"
@@ -57,25 +59,25 @@ def start_escalations(
     """Keep ``ESCALATIONS`` at the critical findings not acknowledged within ``allowed`` of their email.
 
     A timely acknowledgement that arrives late withdraws the escalation. Deadlines are checked against
-    ``clock`` at every start and after every batch.
+    ``clock`` at every start and after every batch. A different ``allowed`` needs an output of its own.
     """
-    critical = critical_findings(findings)
+    responses, escalations = feed.table(FIRST_RESPONSES), feed.table(ESCALATIONS)
 
     def refresh() -> None:
-        now = clock()
-        refresh_derived(
-            feed.table(ESCALATIONS),
-            feed.table(FIRST_RESPONSES),
-            _id_range(),
-            lambda responses: unanswered(responses, critical, now, allowed),
-            basis=f"{allowed} before {now.isoformat()}",
-        )
+        now, fell_due = in_utc(clock()), set()
+        checked = datetime.fromisoformat(escalations.notes().get("checked", now.isoformat()))
+        if checked != now:
+            emailed = F.col("emailed_at").between(*(instant(time - allowed) for time in sorted([checked, now])))
+            fell_due = partitions_of(responses.read().where(emailed), _id_range())
+        escalate = partial(unanswered, critical=critical_findings(findings), as_of=now, allowed=allowed)
+        refresh_derived(escalations, responses, _id_range(), escalate, fell_due, checked=now.isoformat())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(feed.table(FIRST_RESPONSES), batch, batch_id, _id_range(), first_responses)
+        upsert_batch(responses, batch, batch_id, _id_range(), first_responses)
         refresh()
 
-    refresh()
+    if responses.latest():
+        refresh()
     return feed.start(response_times(feed.parquet(FINDING_UPDATES)).writeStream.foreachBatch(apply))
 
 

@@ -70,6 +70,7 @@ def test_a_late_visit_corrects_its_month(feed):
     deliver(feed, schemas.VISITS, visit(day="2024-01-31"), visit("T", "P2", "2024-01-01"))
     run_with_failure(lambda: visits.start_monthly_demand(feed))
     assert rows_of(feed.table(visits.MONTHLY_DEMAND).read()) == [(None, "2025-11", 1, 0, 2), ("T", "2024-01", 3, 2, 6)]
+    assert [Path(folder).name for folder in feed.table(visits.MONTHLY_DEMAND).superseded()] == ["v00000002"]
 
 
 def test_an_older_update_never_overwrites_a_newer_one(feed):
@@ -136,6 +137,22 @@ def test_the_monitor_makes_one_run_per_batch_even_if_it_is_replayed_later(spark,
     assert rows_of(findings.read_run(last), *expected.columns) == rows_of(expected)
 
 
+def test_a_strict_monitor_keeps_no_batch_with_an_unreadable_date(spark, feed, findings, reports):
+    deliver(feed, schemas.VISITS, visit(), visit(day="TBD"))
+    with pytest.raises(StreamingQueryException, match="unreadable visit_date"):
+        alerts.start_monitor(feed, *supply(spark)[:2], findings, reports).awaitTermination()
+    assert (feed.table(alerts.RECEIVED_VISITS).partitions(), reports.runs()) == ({}, [])
+
+
+def test_a_running_monitor_counts_expiry_down_from_day_to_day(spark, feed, findings, reports):
+    tables = supply(spark, [allocation()], [holding(expires="2025-12-14")])
+    times = iter([NOW, NOW + 16 * HOUR, NOW + 17 * HOUR])
+    for _ in range(3):
+        deliver(feed, schemas.VISITS, visit())
+    alerts.start_monitor(feed, *tables[:2], findings, reports, clock=times.__next__).awaitTermination()
+    assert rows_of(findings.read(), "id", "days_until_expiry") == [(1, 30), (2, 30), (3, 29)]
+
+
 def test_each_delivered_file_is_loaded_once(feed):
     def deliver_csv(name, *records):
         Path(feed.incoming, name).write_text("\n".join([",".join(SHIPMENT_EXTRACT), *records]) + "\n")
