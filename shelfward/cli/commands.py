@@ -1,27 +1,24 @@
-"""The command line: one subcommand per job. The exit status is 0 only if all of the job succeeded."""
+"""What each subcommand does. Its docstring is its help text, and it may return an exit status."""
 
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from collections.abc import Callable
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfward.errors import InputError, LoadError, ShelfwardError
+from shelfward.cli.parameters import plan_arguments
+from shelfward.errors import LoadError
 from shelfward.jobs import cycle, daily, load
 from shelfward.jobs.follow_up import Outbox, describe_messages, merge_status_updates
 from shelfward.jobs.questions import QuestionDesk
 from shelfward.jobs.register import RiskRegister
+from shelfward.operators.history import search
 from shelfward.operators.shipments import SHIPMENT_EXTRACT
 from shelfward.plans.index import all_plans
-from shelfward.policy import LENIENT, STRICT
 from shelfward.runs import Run, utc_now
-from shelfward.session import command_line_session
 from shelfward.sources.catalog import create_database, row_counts
 from shelfward.sources.database import Database
 from shelfward.sources.findings_table import FindingsTable
@@ -30,7 +27,7 @@ from shelfward.sources.tables import SupplyTables, catalog_table, parquet_table
 from shelfward.streaming import alerts, extracts, follow_up, visits
 from shelfward.streaming.batches import Feed
 
-log = logging.getLogger("shelfward")
+log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int | None]
@@ -40,18 +37,6 @@ LOGIN_VARIABLES = {"user": "SHELFWARD_DB_USER", "password": "SHELFWARD_DB_PASSWO
 STREAMS = ("monitor", "expiry-alerts", "visit-dedup", "monthly-demand", "status", "escalations", "shipments")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the command that the arguments name, and return its exit status."""
-    options = build_parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=options.log_file)
-    log.setLevel(logging.INFO)
-    try:
-        return options.command(command_line_session(), options) or 0
-    except (ShelfwardError, PySparkException) as error:
-        log.error("%s", error)
-        return 1
-
-
 def load_command(spark: SparkSession, options: Options) -> int:
     """Load a folder of CSV extracts, one table per file, and list the tables with their row counts."""
     create_database(spark, options.database)
@@ -141,6 +126,12 @@ def stream_command(spark: SparkSession, options: Options) -> None:
     query.awaitTermination()
 
 
+def search_command(spark: SparkSession, options: Options) -> None:
+    """Search the stored findings. Only the runs in the time range are read."""
+    filters = {name: getattr(options, name) for name in ("alert_type", "severities", "trial", "acknowledged")}
+    _deliver(search(_findings(spark, options).read(options.since, options.until), **filters), options)
+
+
 def merge_status_command(spark: SparkSession, options: Options) -> None:
     """Merge a Parquet table of email and acknowledgement updates into the findings."""
     changed = merge_status_updates(_findings(spark, options), spark.read.parquet(options.updates))
@@ -173,104 +164,7 @@ def ask_command(spark: SparkSession, options: Options) -> None:
 def query_command(spark: SparkSession, options: Options) -> None:
     """Run one of the ready-made plans over a folder of Parquet tables."""
     plan = all_plans()[options.name]
-    arguments = {"as_of": options.as_of or utc_now()}
-    if "as_of" not in inspect.signature(plan).parameters:
-        if options.as_of:
-            raise InputError(f"{options.name} does not depend on --as-of")
-        arguments = {}
-    _deliver(plan(spark, options.data, **arguments), options)
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
-    catalog = argparse.ArgumentParser(add_help=False)
-    catalog.add_argument("--database", default="supply", help="catalog database (default: %(default)s)")
-
-    findings = argparse.ArgumentParser(add_help=False, parents=[catalog])
-    findings.add_argument("--findings-table", default="findings", metavar="NAME")
-    findings.add_argument("--allow-long-text", action="store_true", help="store text over the column widths")
-
-    detectors = argparse.ArgumentParser(add_help=False)
-    for table in SupplyTables._fields:
-        detectors.add_argument(f"--{table}-table", default=table, metavar="NAME")
-    detectors.add_argument(
-        "--lenient",
-        dest="policy",
-        action="store_const",
-        const=LENIENT,
-        default=STRICT,
-        help="treat unreadable quantities and visit dates as missing instead of stopping",
-    )
-
-    inputs = argparse.ArgumentParser(add_help=False, parents=[detectors])
-    inputs.add_argument("--data", metavar="FOLDER", help="read Parquet tables from here, not from the catalog")
-
-    dates = argparse.ArgumentParser(add_help=False)
-    dates.add_argument("--date-format", metavar="PATTERN", help="also accept dates such as dd/MM/yyyy")
-
-    timed = argparse.ArgumentParser(add_help=False)
-    timed.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="in UTC (default: now)")
-
-    reports = argparse.ArgumentParser(add_help=False)
-    reports.add_argument("--reports", required=True, metavar="FOLDER", help="where the JSON reports go")
-
-    jdbc = argparse.ArgumentParser(add_help=False)
-    jdbc.add_argument("--jdbc-url", required=True, help=f"login from ${' and $'.join(LOGIN_VARIABLES.values())}")
-    jdbc.add_argument("--connections", type=int, default=8, help="tasks per table (default: %(default)s)")
-
-    modes = argparse.ArgumentParser(add_help=False)
-    modes.add_argument("--mode", choices=load.LOAD_MODES, default="replace", help="if a table exists")
-
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
-
-    parser = argparse.ArgumentParser(prog="shelfward", description="Monitor clinical trial supplies.")
-    parser.add_argument("--log-file", metavar="FILE", help="append the log here instead of printing it")
-    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
-        added.set_defaults(command=command)
-        return added
-
-    loader = add("load", load_command, catalog, modes)
-    loader.add_argument("folder")
-    loader.add_argument("--as-text", action="store_true", help="do not infer column types")
-    loader.add_argument("--skip-faulty", action="store_true", help="leave malformed records out")
-
-    add("setup", setup_command, findings).add_argument("--history", metavar="PARQUET")
-    add("run", run_command, inputs, dates, findings, reports, timed)
-    add("run-from-csv", run_from_csv_command, detectors, findings, reports, timed).add_argument("folder")
-    add("copy-to-database", copy_to_database_command, catalog, jdbc, modes).add_argument("tables", nargs="+")
-    in_database = add("run-in-database", run_in_database_command, detectors, jdbc, timed)
-    in_database.add_argument("--findings-table", default="findings", metavar="NAME")
-
-    each_day = add("daily", daily_command, inputs, dates, findings, reports)
-    each_day.add_argument("--start", type=datetime.fromisoformat, metavar="TIME", help="in UTC (default: now)")
-    each_day.add_argument("--last-day", type=date.fromisoformat, default=date.max, metavar="DATE")
-    each_day.add_argument("--hour", type=int, choices=range(24), default=8, metavar="0-23", help="in UTC")
-    each_day.add_argument("--minute", type=int, choices=range(60), default=0, metavar="0-59")
-    each_day.add_argument("--no-wait", action="store_true", help="make future runs now")
-
-    stream = add("stream", stream_command, inputs, findings, timed)
-    stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("incoming", help="folder into which files are delivered")
-    stream.add_argument("output", help="folder for this job's checkpoint and tables")
-    stream.add_argument("--every", metavar="INTERVAL", help='such as "10 minutes"')
-    stream.add_argument("--files-per-batch", type=int, metavar="N")
-
-    add("merge-status", merge_status_command, findings).add_argument("updates")
-    add("outbox", outbox_command, findings).add_argument("folder")
-    register = add("register", register_command, findings)
-    register.add_argument("folder")
-    register.add_argument("--since", type=datetime.fromisoformat, metavar="TIME", help="skip earlier runs")
-    add("rebuild-reports", rebuild_reports_command, findings, reports)
-    add("ask", ask_command, catalog, result).add_argument("sql")
-
-    query = add("query", query_command, timed, result)
-    query.add_argument("name", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("data", help="folder of Parquet tables")
-    return parser
+    _deliver(plan(spark, options.data, **plan_arguments(plan, options.parameters)), options)
 
 
 def _run(options: Options) -> Run:
@@ -311,4 +205,4 @@ def _deliver(rows: DataFrame, options: Options) -> None:
     if options.save:
         rows.write.parquet(options.save)
     else:
-        rows.show(truncate=60)
+        rows.show(options.show, truncate=False)

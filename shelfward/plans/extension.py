@@ -40,10 +40,13 @@ def extension_logistics_check(spark: SparkSession, data_dir: str, as_of: datetim
     return extension.logistics_check(_expiring_lots(spark, data_dir, as_of), timelines, as_of)
 
 
-def extension_verdicts(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
-    """For each expiring lot and country, whether its shelf life can be extended, and why."""
+def extension_verdicts(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME, lot: str | None = None
+) -> DataFrame:
+    """For each expiring lot and country, or just for one ``lot``, whether its shelf life can be extended."""
+    lots = _expiring_lots(spark, data_dir, as_of)
     return extension.extension_verdicts(
-        _expiring_lots(spark, data_dir, as_of),
+        lots if lot is None else lots.where(lots.lot_number == lot),
         parquet_table(spark, data_dir, "inspection_lots"),
         parquet_table(spark, data_dir, "submissions"),
         parquet_table(spark, data_dir, "shipping_timelines"),

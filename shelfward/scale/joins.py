@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfward.scale.scratch import stored
+from shelfward.scale.scratch import pinned, stored
 
 PARTNERS_PER_SLICE = 256
 
@@ -47,7 +47,8 @@ def fan_out_join(
 
     slices = stored(crowded.select(key, F.ceil(F.col("count") / partners_per_slice).alias("_slices")))
     slice_count = F.coalesce("_slices", F.lit(1))
-    # The salt comes from the row's content, so that a recomputed task sends each row the same way.
-    salted = lookup(right, slices, key).withColumn("_slice", F.pmod(F.xxhash64(*right.columns), slice_count))
+    # Salting by position parts identical rows too. The checkpoint keeps a recomputed task from changing it.
+    placed = pinned(right.withColumn("_slice", F.xxhash64(F.monotonically_increasing_id())))
+    salted = lookup(placed, slices, key).withColumn("_slice", F.pmod("_slice", slice_count))
     copied = lookup(left, slices, key).withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
     return copied.drop("_slices").join(salted.drop("_slices").hint("merge"), [key, "_slice"]).drop("_slice")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfward.errors import LoadError
 from shelfward.functions.sql_text import qualified, quoted, text_literal
 from shelfward.schemas import BIGINT, INT, TEXT, struct_of
-from shelfward.sources.publishing import VersionedFolder
+from shelfward.sources.publishing import PartitionedTable, VersionedFolder
 from shelfward.sources.tables import literal_table
 
 
@@ -41,6 +41,7 @@ def replace_table(rows: DataFrame, database: str, table: str, expected_rows: int
     exists = spark.catalog.tableExists(name)
     if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise LoadError(f"{name} is not an external table, so replacing it would destroy it; drop it first")
+    _refuse_if_kept_by_a_job(spark, database, table)
 
     with VersionedFolder(spark, table_folder(spark, database, table)).next_version() as version:
         rows.write.parquet(version.path)
@@ -55,6 +56,17 @@ def replace_table(rows: DataFrame, database: str, table: str, expected_rows: int
     spark.catalog.createTable(name, version.path, "parquet", rows.schema)
 
 
+def append_to_table(rows: DataFrame, database: str, table: str) -> None:
+    """Add rows to the table by column name. Columns that they lack are null."""
+    spark, name = rows.sparkSession, qualified(database, table)
+    _refuse_if_kept_by_a_job(spark, database, table)
+    in_table_order = [
+        F.col(quoted(field.name)) if field.name in rows.columns else F.lit(None).cast(field.dataType)
+        for field in spark.table(name).schema
+    ]
+    rows.select(*in_table_order).write.insertInto(name)
+
+
 def table_names(spark: SparkSession, database: str) -> DataFrame:
     """The database's tables in name order, without the session's temporary views."""
     listed = spark.sql(f"SHOW TABLES IN {quoted(database)}").where(~F.col("isTemporary"))
@@ -73,3 +85,8 @@ def row_counts(spark: SparkSession, database: str) -> DataFrame:
     if not counts:
         return literal_table(spark, [], struct_of(table_name=TEXT, position=INT, row_count=BIGINT))
     return reduce(DataFrame.unionByName, counts)
+
+
+def _refuse_if_kept_by_a_job(spark: SparkSession, database: str, table: str) -> None:
+    if PartitionedTable(spark, table_folder(spark, database, table)).partitions():
+        raise LoadError(f"{qualified(database, table)} holds the runs of a job and cannot be loaded into")

@@ -2,7 +2,7 @@
 
 It is a catalog table with one partition per run. A run's files are written and checked out of sight
 and only then attached to the table, so a run is stored whole or not at all, and an update rewrites
-only the runs that it changes.
+only the runs that it changes. If a job dies while it attaches them, the next one finishes that.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,13 @@ DEFAULTS = {
 _ATTACHED = "shelfward.attached_version"
 
 
+class Appended(NamedTuple):
+    """How many findings an append ``saved``, and the run's ``alerts``, which need no detecting again."""
+
+    saved: int
+    alerts: DataFrame
+
+
 class FindingsTable:
     """The table ``<database>.<table>``, with its files in ``path`` or else in the database's folder.
 
@@ -96,24 +104,15 @@ class FindingsTable:
         """Whether the findings of this run are stored."""
         return run.key in self._runs.partitions()
 
-    def append_run(self, alerts: DataFrame, run: Run) -> int:
-        """Store the alerts as the findings of ``run`` and count them. A retry stores nothing and gives 0."""
+    def append_run(self, alerts: DataFrame, run: Run) -> Appended:
+        """Store the alerts as the findings of ``run``. A retry stores nothing, nor does a run without alerts."""
         self._attach_runs()
         if self.holds(run):
-            return 0
-        numbered, count = self.with_ids(alerts)
-        return self.store_run(numbered, run) if count else 0
-
-    def with_ids(self, alerts: DataFrame) -> tuple[DataFrame, int]:
-        """The alerts, computed once, under the next free ids; and their number."""
-        numbered, count = with_row_numbers(alerts, "id")
-        return numbered.withColumn("id", F.col("id") + self._runs.notes().get("last_id", 0)), count
-
-    def store_run(self, findings: DataFrame, run: Run) -> int:
-        """Store the result of ``with_ids`` as a run that the table does not hold yet."""
-        if self.holds(run):
-            raise RefusedFindingsError(f"run {run.key} is stored already")
-        return self._store(_complete(findings.withColumn("run_timestamp", instant(run.at))), F.lit(run.key))
+            return Appended(0, self.read_run(run))
+        numbered, count = self._with_ids(alerts)
+        if count:
+            self._store(_complete(numbered.withColumn("run_timestamp", instant(run.at))), F.lit(run.key))
+        return Appended(count, numbered)
 
     def insert(self, rows: DataFrame) -> int:
         """Store findings of any number of runs, such as an existing history, and count them.
@@ -123,7 +122,7 @@ class FindingsTable:
         """
         self._attach_runs()
         ids_given = "id" in rows.columns
-        rows = _complete(rows if ids_given else self.with_ids(rows)[0])
+        rows = _complete(rows if ids_given else self._with_ids(rows)[0])
         key = F.coalesce(run_key("run_timestamp"), F.lit("none"))
         new_runs = rows.where(~key.isin(list(self._runs.partitions())))
         return self._store(clustered(new_runs, F.col("run_timestamp")), key, ids_given)
@@ -172,6 +171,11 @@ class FindingsTable:
             )
         )
 
+    def _with_ids(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows, computed once, under the next free ids; and their number."""
+        numbered, count = with_row_numbers(rows, "id")
+        return numbered.withColumn("id", F.col("id") + self._runs.notes().get("last_id", 0)), count
+
     def _store(self, rows: DataFrame, key: Column, ids_given: bool = False) -> int:
         with self._runs.staged(rows, key) as version:
             written = self.spark.read.schema(FINDINGS).parquet(version.path)

@@ -5,7 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from shelfward.cli import main
+from shelfward.cli.parameters import plan_arguments
 from shelfward.jobs.register import RiskRegister
+from shelfward.plans.history import findings_lookup
 from shelfward.schemas import FINDING_UPDATES
 from shelfward.sources.database import Database, DatabaseFindings
 from shelfward.sources.publishing import PartitionedTable
@@ -52,6 +54,8 @@ def test_a_day_of_operation(spark, database, tmp_path, capsys):
         (4, "20251114_060000", False, True),
     ]
 
+    assert run("search", "--until", "2025-11-14", "--no-acknowledged", "--save", tmp_path / "found") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "found")), "id") == [(2,)]
     assert run("register", tmp_path / "register") == 0
     assert rows_of(RiskRegister(spark, str(tmp_path / "register")).read(), "runs_seen") == [(2,), (2,)]
     assert run("rebuild-reports", "--reports", tmp_path / "rebuilt") == 0
@@ -74,6 +78,12 @@ def test_a_failed_file_or_missing_folder_gives_a_failure_status(spark, database,
 
 
 def test_a_plan_runs_by_name(spark, capsys):
-    assert main(["query", "expiry_alerts", data_folder("sf0.001"), "--as-of", "2025-11-13T08:00"]) == 0
+    assert main(["query", "expiry_alerts", data_folder("sf0.001"), "as_of=2025-11-13T08:00"]) == 0
     assert "EXPIRY_ALERT" in capsys.readouterr().out
-    assert main(["query", "stock_by_location", data_folder("sf0.001"), "--as-of", "2025-11-13"]) == 1
+    assert main(["query", "stock_by_location", data_folder("sf0.001"), "as_of=2025-11-13"]) == 1
+
+
+def test_plan_parameters_get_their_declared_types():
+    settings = ["since=2025-11-13T08:00Z", "trial=", "severities=HIGH,MEDIUM", "acknowledged=false"]
+    expected = {"since": NOW, "trial": None, "severities": ("HIGH", "MEDIUM"), "acknowledged": False}
+    assert plan_arguments(findings_lookup, settings) == expected

@@ -175,3 +175,10 @@ def test_a_table_that_owns_its_files_is_never_replaced(spark, write, database):
     spark.range(3).write.saveAsTable(f"{database}.owned")
     assert "not an external table" in load.load_file(spark, write("owned.csv", "a\n1\n"), database).error
     assert spark.table(f"{database}.owned").count() == 3
+
+
+@pytest.mark.parametrize("mode", ["replace", "append"])
+def test_an_extract_cannot_take_the_place_of_the_findings(spark, write, database, findings, mode):
+    findings.insert(table(spark, "alert_type string", [["EXPIRY_ALERT"]]))
+    assert not load.load_file(spark, write("findings.csv", "id\n7\n"), database, load.LoadRules(mode)).loaded
+    assert rows_of(findings.read(), "id") == [(1,)]

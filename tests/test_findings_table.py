@@ -64,9 +64,9 @@ def test_one_bad_row_refuses_the_whole_write(spark, findings, bad_row, complaint
 
 def test_every_run_is_stored_again_but_a_retry_is_not(spark, findings):
     findings.insert(table(spark, FINDINGS, [finding(40, NOW - timedelta(days=1))]))
-    assert findings.append_run(alerts(spark, 3).repartition(2), Run(NOW)) == 3
-    assert findings.append_run(alerts(spark, 3), Run(NOW)) == 0
-    assert findings.append_run(alerts(spark, 1), Run(TOMORROW)) == 1
+    assert findings.append_run(alerts(spark, 3).repartition(2), Run(NOW)).saved == 3
+    assert findings.append_run(alerts(spark, 3), Run(NOW)).saved == 0
+    assert findings.append_run(alerts(spark, 1), Run(TOMORROW)).saved == 1
     assert rows_of(findings.read(since=NOW), "id", "run_timestamp") == [(41, NOW), (42, NOW), (43, NOW), (44, TOMORROW)]
     assert rows_of(findings.read(until=NOW), "id") == [(40,)]
     assert findings.latest_run() == Run(TOMORROW)
@@ -74,7 +74,7 @@ def test_every_run_is_stored_again_but_a_retry_is_not(spark, findings):
 
 def test_a_run_without_alerts_writes_nothing(spark, findings, tmp_path):
     before = set(tmp_path.rglob("*"))
-    assert findings.append_run(alerts(spark, 0), Run(NOW)) == 0
+    assert findings.append_run(alerts(spark, 0), Run(NOW)).saved == 0
     assert set(tmp_path.rglob("*")) == before
 
 
@@ -82,7 +82,7 @@ def test_an_interrupted_append_shows_nothing_and_can_be_retried(spark, findings)
     with stopped_at(Files, "write_text"):
         findings.append_run(alerts(spark, 2), Run(NOW))
     assert findings.read().count() == 0
-    assert findings.append_run(alerts(spark, 2), Run(NOW)) == 2
+    assert findings.append_run(alerts(spark, 2), Run(NOW)).saved == 2
     assert rows_of(findings.read(), "id") == [(1,), (2,)]
 
 

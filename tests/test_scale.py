@@ -44,7 +44,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, as_if_large)
 def test_fan_out_join_keeps_every_pair_and_spreads_a_crowded_key(spark, as_if_large):
     keys = ["hot"] * 200 + ["few", "few", None, None]
     left = table(spark, "key string, a int", [(key, at // 2) for at, key in enumerate([*keys, "left only"])])
-    right = table(spark, "key string, b int", [(key, at // 2) for at, key in enumerate([*keys, "right only"])])
+    right = table(spark, "key string, b int", [(key, at // 190) for at, key in enumerate([*keys, "right only"])])
     joined = fan_out_join(left, right, "key", partners_per_slice=4)
 
     assert rows_of(joined) == rows_of(left.join(right, "key"))
