@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date, datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -47,11 +48,14 @@ def run_all(
 ) -> list[Run]:
     """Complete each run that has no report yet, on freshly read tables, and return those that failed.
 
-    The report is the last thing a run writes, so it is the only record of progress that is needed.
+    The report is the last thing a run writes, so it is the only record of progress that is needed. A
+    run that was stopped before its report is finished first, whether or not it is among ``runs``.
     A failure is logged and does not stop later runs; calling again retries it.
     """
+    last_stored = findings.latest_run()
+    interrupted = [last_stored] if last_stored and not reports.summary(last_stored) else []
     failed = []
-    for run in runs:
+    for run in chain(interrupted, (run for run in runs if run not in interrupted)):
         if reports.summary(run):
             log.info("run %s is finished already", run.run_id)
             continue

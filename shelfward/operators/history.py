@@ -77,20 +77,30 @@ def run_trend(findings: DataFrame) -> DataFrame:
 
 
 def findings_by_order(findings: DataFrame) -> DataFrame:
-    """How often and how long each order was flagged, from the JSON details of the expiry findings."""
+    """How often and how long each order was flagged, from the JSON details of the expiry findings.
+
+    Run after run stores the same details, so they are grouped first and each text is parsed once.
+    """
     flagged = (
         findings.where(F.col("alert_type") == EXPIRY_ALERT)
+        .groupBy("details", "batch_lot")
+        .agg(
+            F.count("*").alias("findings"),
+            F.collect_set("run_timestamp").alias("run_times"),
+            F.max(F.struct("run_timestamp", "id")).alias("latest"),
+        )
         .withColumn("parsed", computed_once(json_object("details")))
         .withColumns({key: string_field("parsed", key) for key in ("order_id", "order_status")})
         .where(F.col("order_id").isNotNull())
+        .select("*", F.posexplode("run_times").alias("place", "run_time"))
     )
     return flagged.groupBy("order_id").agg(
-        F.count("*").alias("findings"),
+        F.sum(F.when(F.col("place") == 0, F.col("findings"))).alias("findings"),
         F.count_distinct("batch_lot").alias("lots"),
-        F.count_distinct("run_timestamp").alias("runs"),
-        F.min("run_timestamp").alias("first_run"),
-        F.max("run_timestamp").alias("last_run"),
-        F.max(F.struct("run_timestamp", "id", "order_status"))["order_status"].alias("last_status"),
+        F.count_distinct("run_time").alias("runs"),
+        F.min("run_time").alias("first_run"),
+        F.max("run_time").alias("last_run"),
+        F.max(F.struct("latest", "order_status"))["order_status"].alias("last_status"),
     )
 
 

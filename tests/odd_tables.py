@@ -17,13 +17,14 @@ TYPED_TRIALS = [*TRIALS, "st_2_ab_v2", "ST 2 AC", "ST2ABB", "T2AB", "st2aaab", "
 LOTS = [f"L{number}" for number in range(40)] + ["l1", " L1", "L2 ", "\tl2", "", "é", "É", "\U0001f600", "～"]
 ORDERS = [f"O{number}" for number in range(150)] + ["", "o1", "\U0001f600", "～"]
 WAREHOUSES = ["North", "north", "South", "East, Dock \"2\"", "West\r\nAnnex", "治験", "～", "\U0001f600", " ", "null"]
-DESCRIPTIONS = ["Tablets", "Vial 5%s \\", " padded ", "lone\rreturn", "\U0001f600" * 501]
+DESCRIPTIONS = ["Tablets", "Vial 5%s \\", " padded ", "lone\rreturn\0\u2028", "\U0001f600" * 501]
 MATERIALS = ["M1", "M2", "M3", "m1"]
 COUNTRIES = ["Aland", "Borduria", "aland", "Côte", ""]
 SITES = ["S1", "S2", "S3", "S4"]
 STATUSES = ["Released", "In Progress", "Created", "Completed", "Closed", "released", "Created "]
 QUANTITIES = [
     *("0", "1", "2", "5", "20", "40", "79", "80", "300", "2.5", "0.1", "0.2", "-0.3", "-5", "-90", "007", "0.000001"),
+    *("999999999999999999", "-999999999999999998.999999", "9007199254740993"),
     *("1,200", "12 EA", "+5", " 5", "5\n", "5.", ".5", "1e3", "0.1234567", "٣", "", "1" * 19),
 ]
 BAD_DATES = [

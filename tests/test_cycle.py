@@ -63,7 +63,7 @@ def test_daily_runs_survive_a_failure_and_a_stop(tables, findings, reports, capl
         with stopped_at(ReportFolder, "write"):
             daily.run_all(THREE_RUNS, lambda: next(readings), findings, reports)
         assert "run WD-2025-11-13-080000 failed" in caplog.text
-        assert daily.run_all(THREE_RUNS, lambda: tables, findings, reports) == []
+        assert daily.run_all([THREE_RUNS[0], THREE_RUNS[2]], lambda: tables, findings, reports) == []
         assert "run WD-2025-11-15-080000: 2 alerts (1 critical, 1 high, 0 medium)" in caplog.text
 
     overview = daily.run_overview(THREE_RUNS, findings, reports)
