@@ -7,19 +7,16 @@ the number of its batch, so a batch that Spark replays after a failure is recogn
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from shelfward.sources.publishing import PartitionedTable
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -54,49 +51,12 @@ class Feed:
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
 
 
+def has_batch(table: PartitionedTable, batch_id: int) -> bool:
+    """Whether the batch has been applied to the table."""
+    return table.notes().get("batch_id", -1) >= batch_id
+
+
 def append_batch(table: PartitionedTable, rows: DataFrame, batch_id: int, **notes: Any) -> None:
     """Add the batch to the table as a partition of its own."""
-    if not _has_batch(table, batch_id):
+    if not has_batch(table, batch_id):
         table.write(rows, F.lit(str(batch_id)), batch_id=batch_id, **notes)
-
-
-def upsert_batch(
-    table: PartitionedTable, rows: DataFrame, batch_id: int, partition: Column, combine: Transform
-) -> None:
-    """Merge the batch into the partitions that it touches, and leave the others unread.
-
-    ``combine`` reduces rows to one per key, and must give the same whether it sees them at once or in
-    stages. ``partition`` depends only on the key and has a modest number of values.
-    """
-    if _has_batch(table, batch_id):
-        return
-    if table.partitions():
-        rows = rows.unionByName(table.read(partitions_of(rows, partition)))
-    table.write(combine(rows), partition, batch_id=batch_id)
-
-
-def refresh_derived(
-    derived: PartitionedTable,
-    source: PartitionedTable,
-    partition: Column,
-    derive: Transform,
-    also: Collection[str] = (),
-    **notes: Any,
-) -> None:
-    """Recompute the partitions of ``derived`` that changed in ``source`` since the last refresh.
-
-    Those in ``also`` are recomputed in any case. Rows that ``derive`` no longer gives are deleted.
-    """
-    newest, seen = source.current().number, derived.notes().get("source_version", 0)
-    if newest > seen or also:
-        stale = {*source.partitions(after=seen), *also}
-        derived.write(derive(source.read(stale)), partition, stale, source_version=newest, **notes)
-
-
-def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
-    """The partitions that the rows fall into."""
-    return {row[0] for row in rows.select(partition).distinct().collect()}
-
-
-def _has_batch(table: PartitionedTable, batch_id: int) -> bool:
-    return table.notes().get("batch_id", -1) >= batch_id

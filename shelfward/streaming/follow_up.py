@@ -14,19 +14,17 @@ from shelfward.functions.clock import instant
 from shelfward.operators.follow_up import (
     critical_findings,
     finding_status,
-    first_responses,
     response_times,
     unanswered,
     usable_updates,
 )
 from shelfward.runs import in_utc, utc_now
 from shelfward.schemas import FINDING_UPDATES
-from shelfward.streaming.batches import Feed, partitions_of, refresh_derived, upsert_batch
+from shelfward.streaming.batches import Feed
+from shelfward.streaming.upserts import KeyedTable, partitions_of, refresh_derived
 
 STATUS = "status"
-DISTINCT_UPDATES = "distinct_updates"
 ESCALATIONS = "escalations"
-FIRST_RESPONSES = "first_responses"
 
 # Updates mostly concern recent findings, so partitions by ranges of ids confine a batch to a few.
 ID_RANGE_BITS = 20
@@ -36,16 +34,17 @@ ID_RANGES = 1024
 def start_finding_status(feed: Feed) -> StreamingQuery:
     """Keep each finding's email and acknowledgement state current in ``STATUS``.
 
-    The state is derived from all of a finding's ``DISTINCT_UPDATES``, so an update that arrives late
+    The state is derived from all of a finding's distinct updates, so an update that arrives late
     or twice cannot overwrite a newer one.
     """
+    distinct_updates = KeyedTable(feed.table("distinct_updates"), FINDING_UPDATES.names, _id_range())
 
     def status(updates: DataFrame) -> DataFrame:
         return finding_status(updates).drop("acknowledged_at", "decided")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(feed.table(DISTINCT_UPDATES), batch, batch_id, _id_range(), lambda rows: rows.distinct())
-        refresh_derived(feed.table(STATUS), feed.table(DISTINCT_UPDATES), _id_range(), status)
+        distinct_updates.upsert(batch, batch_id)
+        refresh_derived(feed.table(STATUS), distinct_updates, status)
 
     return feed.start(usable_updates(feed.parquet(FINDING_UPDATES)).writeStream.foreachBatch(apply))
 
@@ -61,7 +60,9 @@ def start_escalations(
     A timely acknowledgement that arrives late withdraws the escalation. Deadlines are checked against
     ``clock`` at every start and after every batch. A different ``allowed`` needs an output of its own.
     """
-    responses, escalations = feed.table(FIRST_RESPONSES), feed.table(ESCALATIONS)
+    earliest = {"emailed_at": F.min, "answered_at": F.min}
+    responses = KeyedTable(feed.table("first_responses"), ["finding_id"], _id_range(), earliest)
+    escalations = feed.table(ESCALATIONS)
 
     def refresh() -> None:
         now, fell_due = in_utc(clock()), set()
@@ -70,13 +71,13 @@ def start_escalations(
             emailed = F.col("emailed_at").between(*(instant(time - allowed) for time in sorted([checked, now])))
             fell_due = partitions_of(responses.read().where(emailed), _id_range())
         escalate = partial(unanswered, critical=critical_findings(findings), as_of=now, allowed=allowed)
-        refresh_derived(escalations, responses, _id_range(), escalate, fell_due, checked=now.isoformat())
+        refresh_derived(escalations, responses, escalate, fell_due, checked=now.isoformat())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(responses, batch, batch_id, _id_range(), first_responses)
+        responses.upsert(batch, batch_id)
         refresh()
 
-    if responses.latest():
+    if responses.storage.latest():
         refresh()
     return feed.start(response_times(feed.parquet(FINDING_UPDATES)).writeStream.foreachBatch(apply))
 

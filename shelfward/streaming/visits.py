@@ -9,19 +9,32 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfward.functions.clock import month_key
 from shelfward.functions.parsing import iso_date
 from shelfward.policy import STRICT, Policy
+from shelfward.scale.scratch import pinned
 from shelfward.schemas import VISITS
-from shelfward.streaming.batches import Feed, append_batch, refresh_derived, upsert_batch
+from shelfward.streaming.batches import Feed, append_batch
+from shelfward.streaming.upserts import KeyedTable
 
-UNIQUE_VISITS = "unique_visits"
 QUARANTINE = "quarantine"
-MONTHLY_DEMAND = "monthly_demand"
-PATIENT_MONTHS = "patient_months"
+
+
+def unique_visits(feed: Feed) -> KeyedTable:
+    """One row per trial, patient and day, with how often and when it was reported."""
+    merge = {"reports": F.sum, "first_reported": F.min, "last_reported": F.max}
+    keys = ["trial_alias", "patient", "visit_date"]
+    return KeyedTable(feed.table("unique_visits"), keys, month_key("visit_date"), merge)
+
+
+def monthly_demand(feed: Feed) -> KeyedTable:
+    """One row per trial and month, with its visits, distinct patients and packages."""
+    merge = {"visit_count": F.sum, "patients": F.max, "packages": F.sum}
+    year = F.col("visit_month").substr(1, 4)
+    return KeyedTable(feed.table("monthly_demand"), ["trial_alias", "visit_month"], year, merge)
 
 
 def start_visit_dedup(feed: Feed) -> StreamingQuery:
-    """Keep ``UNIQUE_VISITS`` at one row per trial, patient and day, however late a repeat comes.
+    """Keep ``unique_visits`` current, however late a repeat comes.
 
-    Rows that do not identify a visit go to ``QUARANTINE`` with the reason.
+    Rows that do not identify a visit go to the table ``QUARANTINE`` with the reason.
     """
     reason = (
         F.when(F.col("trial_alias").isNull(), "missing trial_alias")
@@ -29,50 +42,35 @@ def start_visit_dedup(feed: Feed) -> StreamingQuery:
         .when(iso_date("visit_date").isNull(), "missing or unreadable visit_date")
     )
 
-    def combine(reports: DataFrame) -> DataFrame:
-        return reports.groupBy("trial_alias", "patient", "visit_date").agg(
-            F.sum("reports").alias("reports"),
-            F.min("first_reported").alias("first_reported"),
-            F.max("last_reported").alias("last_reported"),
-        )
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_batch(feed.table(QUARANTINE), batch.where("reason IS NOT NULL").hint("rebalance"), batch_id)
         reports = batch.where("reason IS NULL").selectExpr(
             "trial_alias",
             "patient",
-            "CAST(visit_date AS DATE) AS visit_date",
+            "try_cast(visit_date AS DATE) AS visit_date",
             "1 AS reports",
             "reported_at AS first_reported",
             "reported_at AS last_reported",
         )
-        upsert_batch(feed.table(UNIQUE_VISITS), reports, batch_id, month_key("visit_date"), combine)
+        unique_visits(feed).upsert(reports, batch_id)
 
     return feed.start(feed.parquet(VISITS).withColumn("reason", reason).writeStream.foreachBatch(apply))
 
 
 def start_monthly_demand(feed: Feed, policy: Policy = STRICT) -> StreamingQuery:
-    """Keep visits, patients and packages per trial and month current in ``MONTHLY_DEMAND``.
-
-    ``PATIENT_MONTHS`` remembers who was seen in each month, which keeps the patient counts exact.
-    """
-    month = F.col("visit_month")
-
-    def combine(visits: DataFrame) -> DataFrame:
-        return visits.groupBy("trial_alias", month, "patient").agg(F.sum("visit_count").alias("visit_count"))
-
-    def demand(patient_months: DataFrame) -> DataFrame:
-        return patient_months.groupBy("trial_alias", month).agg(
-            F.sum("visit_count").alias("visit_count"),
-            F.count("patient").alias("patients"),
-            (F.sum("visit_count") * policy.packages_per_visit).alias("packages"),
-        )
+    """Keep ``monthly_demand`` current. A second table remembers each month's patients, to count them exactly."""
+    trial_month = ["trial_alias", "visit_month"]
+    seen = KeyedTable(feed.table("patient_months"), [*trial_month, "patient"], F.col("visit_month"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(feed.table(PATIENT_MONTHS), batch, batch_id, month, combine)
-        refresh_derived(feed.table(MONTHLY_DEMAND), feed.table(PATIENT_MONTHS), month, demand)
+        seen.upsert(batch, batch_id)
+        changed = seen.read(seen.changed_since(seen.storage.current().number - 1))
+        patients = changed.groupBy(*trial_month).agg(F.count("patient").alias("patients"))
+        added = batch.groupBy(*trial_month).agg(
+            F.count("*").alias("visit_count"), (F.count("*") * policy.packages_per_visit).alias("packages")
+        )
+        monthly_demand(feed).upsert(pinned(added.unionByName(patients, allowMissingColumns=True)), batch_id)
 
-    visits = feed.parquet(VISITS).select(
-        "trial_alias", month_key(iso_date("visit_date")).alias("visit_month"), "patient", F.lit(1).alias("visit_count")
-    )
-    return feed.start(visits.where(month.isNotNull()).writeStream.foreachBatch(apply))
+    month = F.col("visit_date").substr(1, 7).alias("visit_month")
+    visits = feed.parquet(VISITS).where(iso_date("visit_date").isNotNull()).select("trial_alias", month, "patient")
+    return feed.start(visits.writeStream.foreachBatch(apply))

@@ -1,5 +1,6 @@
 """The streaming jobs, with late and repeated rows, restarts, and failures in the middle of a batch."""
 
+from collections import Counter
 from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
@@ -9,15 +10,16 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfward import schemas
 from shelfward.operators.alerts import detect
 from shelfward.operators.expiry import expiry_alerts
 from shelfward.operators.shipments import SHIPMENT_EXTRACT, shipments_by_trial
 from shelfward.sources.files import Files
-from shelfward.streaming import alerts, extracts, follow_up, visits
+from shelfward.streaming import alerts, extracts, follow_up, upserts, visits
 from shelfward.streaming.batches import Feed
-from tests.support import NOW, allocation, finding, holding, rows_of, supply, table, update, visit
+from tests.support import NOW, allocation, finding, holding, in_order, rows_of, supply, table, update, visit
 
 HOUR = timedelta(hours=1)
 
@@ -46,19 +48,41 @@ def run_with_failure(start, after_publishing=1):
     start().awaitTermination()
 
 
+@pytest.mark.parametrize("merge", [{"total": F.sum}, {}], ids=["sums", "set"])
+def test_upserts_equal_one_aggregate_and_spare_segments_without_repeats(spark, feed, monkeypatch, merge):
+    monkeypatch.setattr(upserts, "MAX_SEGMENTS", 3)
+    totals = upserts.KeyedTable(feed.table("totals"), ["month", "key"], F.col("month"), merge)
+    seen = Counter()
+
+    def files_after(batch_id, *keys):
+        rows = table(spark, "month string, key int, total int", [("old", key, 1) for key in keys])
+        totals.upsert(rows.select("month", "key", *merge), batch_id)
+        seen.update(keys)
+        expected = [(key, total)[: 1 + len(merge)] for key, total in seen.items()]
+        assert rows_of(totals.read(), "key", *merge) == in_order(expected)
+        return set(totals.read().inputFiles())
+
+    bulk = files_after(0, *range(100))
+    assert bulk < files_after(1, None, 100, 100)
+    assert bulk < files_after(2, None, 100)
+    patched = files_after(3, 7, 101)
+    assert (bulk < patched) == (not merge) and len(totals.storage.partitions()) == 3
+    assert not patched & files_after(4, 7, 102) and len(totals.storage.partitions()) == 1
+
+
 def test_visit_repeats_are_recognised_however_late(feed):
     old, new = visit(day="2024-01-05"), visit(day="2025-11-01")
     deliver(feed, schemas.VISITS, old | {"reported_at": NOW}, new, new, visit(patient=None))
     visits.start_visit_dedup(feed).awaitTermination()
-    untouched = feed.table(visits.UNIQUE_VISITS).partitions()["2025-11"]
+    untouched = visits.unique_visits(feed).read(["2025-11"]).inputFiles()
 
     deliver(feed, schemas.VISITS, old | {"reported_at": NOW - HOUR}, visit(day="TBD"))
     run_with_failure(lambda: visits.start_visit_dedup(feed), after_publishing=2)
-    assert rows_of(feed.table(visits.UNIQUE_VISITS).read()) == [
+    assert rows_of(visits.unique_visits(feed).read()) == [
         ("T", "P1", date(2024, 1, 5), 2, NOW - HOUR, NOW),
         ("T", "P1", date(2025, 11, 1), 2, None, None),
     ]
-    assert feed.table(visits.UNIQUE_VISITS).partitions()["2025-11"] == untouched
+    assert visits.unique_visits(feed).read(["2025-11"]).inputFiles() == untouched
     set_aside = rows_of(feed.table(visits.QUARANTINE).read(), "reason")
     assert set_aside == [("missing or unreadable visit_date",), ("missing patient",)]
 
@@ -69,8 +93,8 @@ def test_a_late_visit_corrects_its_month(feed):
     visits.start_monthly_demand(feed).awaitTermination()
     deliver(feed, schemas.VISITS, visit(day="2024-01-31"), visit("T", "P2", "2024-01-01"))
     run_with_failure(lambda: visits.start_monthly_demand(feed))
-    assert rows_of(feed.table(visits.MONTHLY_DEMAND).read()) == [(None, "2025-11", 1, 0, 2), ("T", "2024-01", 3, 2, 6)]
-    assert [Path(folder).name for folder in feed.table(visits.MONTHLY_DEMAND).superseded()] == ["v00000002"]
+    assert rows_of(visits.monthly_demand(feed).read()) == [(None, "2025-11", 1, 0, 2), ("T", "2024-01", 3, 2, 6)]
+    assert [Path(folder).name for folder in visits.monthly_demand(feed).storage.superseded()] == ["v00000002"]
 
 
 def test_an_older_update_never_overwrites_a_newer_one(feed):
