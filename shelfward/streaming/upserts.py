@@ -21,8 +21,8 @@ from shelfward.streaming.batches import has_batch
 
 SEGMENT = "stored_in_batch"
 
-# A partition is rewritten as one segment when a batch grows it by this share, or it has this many.
-REWRITE_SHARE = 0.25
+# From this size of a batch, relative to the partitions it touches, searching them costs more than it saves.
+LARGE_BATCH_SHARE = 0.25
 MAX_SEGMENTS = 32
 
 
@@ -56,14 +56,9 @@ class KeyedTable:
         """Merge the batch into the table, unless that was done before."""
         if has_batch(self.storage, batch_id):
             return
-        arriving, received = partitions_of(rows, self.partition), Counter(self.storage.notes().get("received"))
-        segment_counts = Counter(map(_partition_of, self.storage.partitions()))
-        whole = {
-            name
-            for name, count in arriving.items()
-            if count >= REWRITE_SHARE * received[name] or segment_counts[name] >= MAX_SEGMENTS
-        }
-        rows, patched = self._find_repeats(rows, arriving.keys() - whole)
+        touched = partitions_of(rows, self.partition) if self.storage.partitions() else Counter()
+        whole = self._worth_rewriting(touched)
+        rows, patched = self._find_repeats(rows, touched.keys() - whole)
         if folded := self._segments(whole):
             rows = rows.unionByName(self.read(whole))
         rows = rows.withColumn(SEGMENT, F.lit(batch_id).cast("bigint"))
@@ -72,7 +67,14 @@ class KeyedTable:
 
         merges = {**self.merge, SEGMENT: F.min}
         merged = rows.groupBy(*self.keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
-        self.storage.write(merged, self._segment(), folded, batch_id=batch_id, received=received + arriving)
+        self.storage.write(merged, self._segment(), folded, batch_id=batch_id)
+
+    def _worth_rewriting(self, touched: Counter[str]) -> set[str]:
+        """The touched partitions to rewrite as one segment: all if the batch is large, else the fragmented."""
+        if touched and touched.total() >= LARGE_BATCH_SHARE * self.read(touched).count():
+            return set(touched)
+        segment_counts = Counter(map(_partition_of, self._segments(touched)))
+        return {name for name, count in segment_counts.items() if count >= MAX_SEGMENTS}
 
     def _find_repeats(self, rows: DataFrame, partitions: set[str]) -> tuple[DataFrame, Collection[str]]:
         """The rows that change something, and the segments of these partitions that they change."""
