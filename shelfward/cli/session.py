@@ -13,6 +13,7 @@ def command_line_session() -> SparkSession:
     return SparkSession.getActiveSession() or (
         SparkSession.builder.appName("shelfward")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .enableHiveSupport()
         .getOrCreate()

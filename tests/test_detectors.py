@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from shelfward.operators.alerts import RISK, alert_counts, detect
 from shelfward.operators.expiry import expiry_alerts
 from shelfward.operators.replay import REPLAY_COLUMNS, daily_replay
 from shelfward.operators.shortfall import consumption_rates, shortfall_predictions
-from shelfward.policy import LENIENT, STRICT, Wording
+from shelfward.policy import LENIENT, SEVERITIES, STRICT, Wording
 from shelfward.sources.tables import SupplyTables
 from tests.support import NOW, allocation, holding, in_order, rows_of, supply, table, visit
 
@@ -196,3 +197,14 @@ def test_replay_equals_single_runs(spark, odd_folder):
     times = [NOW.replace(day=30, hour=0) + timedelta(days=day) for day in range(3)]
     expected = [(now, *row) for now in times for row in rows_of(detect(tables, now, LENIENT), *shared)]
     assert rows_of(daily_replay(tables, times[0], 3, LENIENT), "run_timestamp", *shared) == in_order(expected)
+
+
+def test_an_expiry_alert_never_eases_or_goes_away(spark):
+    days = [str(date(2025, 11, 1) + timedelta(days=7 * week)) for week in range(30)]
+    tables = supply(spark, [allocation(day) for day in days], [holding(day, day) for day in days])
+    replayed = rows_of(daily_replay(tables, NOW, 45), "batch_lot", "run_timestamp", "severity")
+    for _, alerts in groupby(replayed, key=lambda row: row[0]):
+        _, times, severities = zip(*alerts)
+        assert list(times) == [NOW + timedelta(days=day) for day in range(45 - len(times), 45)]
+        assert list(severities) == sorted(severities, key=SEVERITIES.index, reverse=True)
+    assert {severity for _, _, severity in replayed} == set(SEVERITIES)

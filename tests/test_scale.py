@@ -11,14 +11,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfward.errors import InputError
+from shelfward.operators.alerts import detect
 from shelfward.plans import demand, detection, extension, history, orders, quality, stock
 from shelfward.scale import graphs
 from shelfward.scale.joins import fan_out_join, lookup
 from shelfward.scale.ordering import histogram_quantile, with_row_numbers, with_running
 from shelfward.scale.scratch import scratch_path, shared_folder
-from tests.support import data_folder, final_plan, in_order, rows_of, settings, table
+from shelfward.sources.tables import SupplyTables
+from tests.support import NOW, data_folder, final_plan, in_order, rows_of, settings, table
 
 EDGES = "src string, dst string"
+SMALL_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    "spark.sql.shuffle.partitions": 32,
+}
 
 
 def test_lookup_matches_null_keys_only_on_request(spark):
@@ -32,15 +39,26 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, as_if_large)
     numbers = spark.range(60_000, numPartitions=8)
     rows = numbers.selectExpr("IF(id < 30000, 0, id) AS key", "sha2(string(id), 512) AS text")
     per_key = rows.groupBy("key").count()
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, small_limits):
+    with settings(spark, SMALL_SKEW_LIMITS):
         assert "skew=true" in final_plan(lookup(rows, per_key, "key").agg(F.max("text"), F.sum("count")))
         assert "skew=true" not in final_plan(rows.join(per_key, "key", "left").agg(F.max("text"), F.sum("count")))
 
 
+def test_both_detectors_split_a_lot_or_trial_that_holds_a_third_of_the_rows(spark, as_if_large):
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "string(id) AS lot_number",
+        "string(IF(id < 20000, 0, id)) AS trial_alias",
+        "trial_alias AS material_component_batch",
+        *(f"sha2(string(id), 256) AS {name}" for name in ("order_id", "warehouse_name", "patient")),
+        *(f"'2025-11-20' AS {name}" for name in ("expiration_date", "visit_date")),
+        *(f"'Tablets' AS {name}" for name in ("description", "material_description")),
+        "'Created' AS order_status",
+        "'1' AS actual_qty",
+    )
+    alerts = detect(SupplyTables(rows, rows, rows), NOW)
+    assert final_plan(alerts.agg(F.max("details"), F.max("location"))).count("skew=true") == 2
+
+
 def test_fan_out_join_keeps_every_pair_and_spreads_a_crowded_key(spark, as_if_large):
     keys = ["hot"] * 200 + ["few", "few", None, None]
     left = table(spark, "key string, a int", [(key, at // 2) for at, key in enumerate([*keys, "left only"])])
