@@ -109,7 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("ask", commands.ask_command, catalog, result).add_argument("sql")
 
     query = add("query", commands.query_command, result)
-    query.add_argument("name", choices=all_plans(), metavar="NAME", help="one of: %(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {plan.__doc__.splitlines()[0]}" for name, plan in all_plans().items())
+    query.add_argument("name", choices=all_plans(), metavar="PLAN", help="one of those listed below")
     query.add_argument("data", help="folder of Parquet tables")
     query.add_argument("parameters", nargs="*", metavar="NAME=VALUE", help="such as as_of=2025-11-13T08:00")
     return parser
