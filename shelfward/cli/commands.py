@@ -6,11 +6,12 @@ import argparse
 import logging
 import os
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.cli.parameters import plan_arguments
-from shelfward.errors import LoadError
+from shelfward.errors import InputError, LoadError
 from shelfward.jobs import cycle, daily, load
 from shelfward.jobs.follow_up import Outbox, describe_messages, merge_status_updates
 from shelfward.jobs.questions import QuestionDesk
@@ -91,7 +92,9 @@ def copy_to_database_command(spark: SparkSession, options: Options) -> None:
 
 def daily_command(spark: SparkSession, options: Options) -> int:
     """Run the cycle at --start and then daily. The same --start again resumes where it stopped."""
-    runs = daily.daily_runs(options.start or utc_now(), options.last_day, options.hour, options.minute)
+    if options.no_wait and options.last_day is None:
+        raise InputError("--no-wait needs a --last-day")
+    runs = daily.daily_runs(options.start or utc_now(), options.last_day or date.max, options.hour, options.minute)
     failed = daily.run_all(
         runs if options.no_wait else daily.when_due(runs),
         lambda: _tables(spark, options),

@@ -80,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     each_day = add("daily", commands.daily_command, inputs, dates, findings, reports)
     each_day.add_argument("--start", type=datetime.fromisoformat, metavar="TIME", help="in UTC (default: now)")
-    each_day.add_argument("--last-day", type=date.fromisoformat, default=date.max, metavar="DATE")
+    each_day.add_argument("--last-day", type=date.fromisoformat, metavar="DATE", help="(default: never stop)")
     each_day.add_argument("--hour", type=int, choices=range(24), default=8, metavar="0-23", help="in UTC")
     each_day.add_argument("--minute", type=int, choices=range(60), default=0, metavar="0-59")
     each_day.add_argument("--no-wait", action="store_true", help="make future runs now")

@@ -81,11 +81,14 @@ def visit_forecast(visits: DataFrame, cutoff: datetime, horizon_days: int = 56)
         .where("started")
     )
 
+    # The model learns the change from the baseline, so where it learns nothing the baseline stands.
     # Counts vary in proportion to their size; unweighted, the largest trial would decide the model.
-    examples = periods.where("origin < 0").withColumn("weight", 1 / (F.col("baseline_visits") + 5))
-    predicted = F.col("baseline_visits")
+    predicted = baseline = F.col("baseline_visits")
+    examples = periods.where("origin < 0").withColumns(
+        {"change": F.col("actual_visits") - baseline, "weight": 1 / (baseline + 5)}
+    )
     if examples.count() >= MIN_EXAMPLES:
-        predicted = fit_linear(examples, list(spans), label="actual_visits", weight="weight")
+        predicted = baseline + fit_linear(examples, list(spans), label="change", weight="weight")
     return periods.where("origin = 0").select(
         "trial_alias", "baseline_visits", "actual_visits", F.greatest(predicted, F.lit(0.0)).alias("predicted_visits")
     )

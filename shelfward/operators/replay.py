@@ -31,17 +31,20 @@ REPLAY_COLUMNS = (
 )
 
 
-def daily_replay(tables: SupplyTables, first_run: datetime, days: int, policy: Policy = STRICT) -> DataFrame:
+def daily_replay(
+    tables: SupplyTables, first_run: datetime, days: int, policy: Policy = STRICT, later_visits: bool = True
+) -> DataFrame:
     """The alerts of ``days`` daily runs from ``first_run`` on, if stock, orders and visits stood still.
 
     Each join happens once; the rows are multiplied by the days only after the last shuffle.
+    To replay the past without hindsight, turn off ``later_visits``: a run then sees none after its day.
     """
     if days < 1:
         raise ValueError("a replay covers at least one day")
     times = [in_utc(first_run) + timedelta(days=day) for day in range(days)]
     each_run = F.explode(F.array(*map(instant, times)))
     expiring = _replay_expiry(tables, each_run, times[-1], policy)
-    short = _replay_shortfalls(tables, each_run, times[0], policy)
+    short = _replay_shortfalls(tables, each_run, times[0], policy, later_visits)
     return expiring.unionByName(short, allowMissingColumns=True).select(*REPLAY_COLUMNS)
 
 
@@ -56,15 +59,16 @@ def _replay_expiry(tables: SupplyTables, each_run: Column, last_run: datetime, p
 
 
 def _replay_shortfalls(
-    tables: SupplyTables, each_run: Column, first_run: datetime, policy: Policy
+    tables: SupplyTables, each_run: Column, first_run: datetime, policy: Policy, later_visits: bool
 ) -> DataFrame:
     visits = require(tables.visits, "visits", "trial_alias", "visit_date")
+    day, run_day = F.col("visit_date"), utc_date("run_timestamp")
     rates_by_run = (
         shortfall.recent_visits(visits, first_run, policy)
         .groupBy("trial_alias", "visit_date")
         .count()
         .withColumn("run_timestamp", each_run)
-        .where(F.col("visit_date") >= lookback_start(utc_date("run_timestamp"), policy))
+        .where((day >= lookback_start(run_day, policy)) & ((day <= run_day) | later_visits))
         .groupBy("trial_alias", "run_timestamp")
         .agg(safe_ratio(F.sum("count"), shortfall.active_months()).alias("visits_per_month"))
         .groupBy("trial_alias")

@@ -35,6 +35,7 @@ def with_running(
             {name: as_column(value), "_range": F.spark_partition_id(), "_carried": F.lit(False)}
         )
     )
+    # The only window over a whole group, or without keys over everything; it has one row per range.
     earlier_ranges = (
         Window.partitionBy(*keys, "_carried").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )

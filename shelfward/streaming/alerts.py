@@ -51,7 +51,8 @@ def start_monitor(
 
     Stock is summed once and expiry alerts are found once a day, since visits change neither. A batch is
     checked before it is kept, so later runs can skip the files from before the lookback unread. The
-    time of its run is kept with it, which makes a replayed batch a retry of the same run.
+    time of its run is kept with it, which makes a replayed batch a retry of the same run. Under a
+    strict policy an unreadable date stops the stream until its file is repaired.
     """
     findings.create()
     stock = stored(stock_on_hand(inventory, policy))

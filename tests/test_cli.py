@@ -38,6 +38,7 @@ def test_a_day_of_operation(spark, database, tmp_path, capsys):
     assert run("load", extracts) == 0
     assert "reserved_lots\t1" in capsys.readouterr().out
     assert run("setup") == 0
+    assert run("daily", *inputs, *reports, "--no-wait") == 1
     assert run("run", *inputs, *reports, "--as-of", "2025-11-13T08:00") == 0
     assert list(Path(capsys.readouterr().out.split("file:")[-1].strip()).glob("*.json"))
     assert run("daily", *inputs, *reports, "--start", "2025-11-13T08:00", "--last-day", "2025-11-14", "--hour", 6) == 0

@@ -208,3 +208,9 @@ def test_an_expiry_alert_never_eases_or_goes_away(spark):
         assert list(times) == [NOW + timedelta(days=day) for day in range(45 - len(times), 45)]
         assert list(severities) == sorted(severities, key=SEVERITIES.index, reverse=True)
     assert {severity for _, _, severity in replayed} == set(SEVERITIES)
+
+
+def test_a_replay_can_do_without_hindsight(spark):
+    tables = supply(spark, inventory=[holding(qty="1")], visits=[visit(day="2025-11-14")])
+    replayed = daily_replay(tables, NOW, 2, later_visits=False)
+    assert rows_of(replayed, "run_timestamp", "weeks_until_stockout") == [(NOW, 0.1), (NOW + timedelta(1), 2.165)]

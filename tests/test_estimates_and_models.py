@@ -1,7 +1,7 @@
 """Estimates against exact values, and learned models against held-out outcomes."""
 
 import math
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from shelfward.operators.delivery_risk import late_delivery_risk
 from shelfward.operators.forecast import visit_forecast
 from shelfward.plans import demand, demand_sql, orders, orders_sql, stock, stock_sql
 from shelfward.sources.tables import parquet_table
-from tests.support import assert_matches_sql, data_folder, rows_of, run_sql, supply, visit
+from tests.support import assert_matches_sql, data_folder, rows_of, run_sql, supply, table, visit
 
 
 @pytest.fixture(params=["sf0.1", "odd"])
@@ -84,3 +84,28 @@ def test_scores_ignore_statuses_and_later_deliveries(spark):
     blinded = real.withColumns({"status": F.lit("?"), "actual_delivery_date": F.when(known_then, delivered)})
     seeing, blind = (rows_of(late_delivery_risk(rows, *others, cutoff).drop("late")) for rows in (real, blinded))
     assert seeing == blind and len({risk for _, risk in seeing}) > 100
+
+
+@pytest.mark.parametrize("days_with_visits", [range(400, 401), range(1, 400, 7)], ids=["ended", "steady"])
+def test_the_forecast_copes_with_trials_that_are_all_alike(spark, days_with_visits):
+    cutoff = datetime(2025, 9, 1)
+    days = [str(cutoff.date() - timedelta(day)) for day in days_with_visits]
+    rows = [visit(f"T{trial}", day=day) for trial in range(9) for day in days]
+    for baseline, predicted in rows_of(
+        visit_forecast(supply(spark, visits=rows).visits, cutoff), "baseline_visits", "predicted_visits"
+    ):
+        assert predicted == pytest.approx(baseline, abs=0.1)
+
+
+def test_the_risk_model_copes_with_outcomes_that_it_can_separate_perfectly(spark):
+    past = [(f"O{n}", "S", "2025-06-02", f"2025-06-{5 + n % 20:02d}", "2025-06-15") for n in range(60)]
+    coming = [("tight", "S", "2025-08-04", "2025-08-06", None), ("ample", "S", "2025-08-04", "2025-08-30", None)]
+    dates = "order_date string, requested_delivery_date string, actual_delivery_date string"
+    scored = late_delivery_risk(
+        table(spark, f"order_number string, site_id string, {dates}", past + coming),
+        table(spark, "site_id string, country string", [("S", "Aland")]),
+        table(spark, "country_name string, ip_timeline string", []),
+        datetime(2025, 8, 1),
+    )
+    risk = dict(rows_of(scored, "order_number", "late_risk"))
+    assert 0 <= risk["ample"] < 0.1 and 0.9 < risk["tight"] <= 1
