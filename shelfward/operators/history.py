@@ -80,6 +80,7 @@ def findings_by_order(findings: DataFrame) -> DataFrame:
     """How often and how long each order was flagged, from the JSON details of the expiry findings.
 
     Run after run stores the same details, so they are grouped first and each text is parsed once.
+    What a group gathers is one time per run, however many findings it has.
     """
     flagged = (
         findings.where(F.col("alert_type") == EXPIRY_ALERT)

@@ -155,6 +155,8 @@ def test_faulty_records_can_be_skipped_and_codes_kept_as_text(spark, write, data
     path = write("codes.csv", b"code\n007\n1,2\ncaf\xe9\n")
     assert load.load_file(spark, path, database, load.LoadRules(infer_types=False, skip_faulty=True)).row_count == 1
     assert rows_of(spark.table(f"{database}.codes")) == [("007",)]
+    load.load_file(spark, path, database, load.LoadRules(skip_faulty=True))
+    assert rows_of(spark.table(f"{database}.codes")) == [(7,)]
 
 
 def test_rows_that_do_not_add_up_never_replace_a_table(spark, database):
