@@ -1,8 +1,10 @@
 """The command line, from a folder of extracts to reports and messages."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfward.cli import main
 from shelfward.cli.parameters import plan_arguments
@@ -70,6 +72,24 @@ def test_a_day_of_operation(spark, database, tmp_path, capsys):
     assert DatabaseFindings(relational).read().count() == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "output"),
+    [
+        ("monitor", "visits", "reports/report_20251113_080000_batch000000000"),
+        ("expiry-alerts", "allocations", "expiry_alerts"),
+        ("monthly-demand", "visits", "monthly_demand"),
+        ("escalations", "finding_updates", "first_responses"),
+    ],
+)
+def test_streams_start_by_name(spark, database, tmp_path, job, source, output):
+    data, incoming = data_folder("sf0.001"), tmp_path / "incoming"
+    incoming.mkdir()
+    shutil.copy(f"{data}/{source}.parquet", incoming)
+    options = ["--data", data, "--database", database, "--as-of", "2025-11-13T08:00", "--lenient", "--allow-long-text"]
+    assert main(["stream", job, str(incoming), str(tmp_path / "output"), *options]) == 0
+    assert list((tmp_path / "output" / output).rglob("part-*"))
+
+
 def test_a_failed_file_or_missing_folder_gives_a_failure_status(spark, database, tmp_path):
     (tmp_path / "good.csv").write_text("a\n1\n")
     (tmp_path / "empty.csv").touch()

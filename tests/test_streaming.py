@@ -1,6 +1,7 @@
 """The streaming jobs, with late and repeated rows, restarts, and failures in the middle of a batch."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
@@ -31,7 +32,9 @@ def feed(spark, tmp_path):
 
 
 def deliver(feed, schema, *rows):
-    pq.write_table(table(feed.spark, schema, rows).toArrow(), f"{feed.incoming}/{uuid4().hex}.parquet")
+    hidden = Path(feed.incoming, "_arriving")
+    pq.write_table(table(feed.spark, schema, rows).toArrow(), hidden)
+    hidden.rename(hidden.with_name(f"{uuid4().hex}.parquet"))
 
 
 def run_with_failure(start, after_publishing=1):
@@ -167,6 +170,24 @@ def test_a_strict_monitor_keeps_no_batch_with_an_unreadable_date(spark, feed, fi
         alerts.start_monitor(feed, *supply(spark)[:2], findings, reports).awaitTermination()
     assert (feed.table(alerts.RECEIVED_VISITS).partitions(), reports.runs()) == ({}, [])
 
+    (delivered,) = Path(feed.incoming).iterdir()
+    pq.write_table(table(spark, schemas.VISITS, [visit()]).toArrow(), delivered)
+    alerts.start_monitor(feed, *supply(spark)[:2], findings, reports).awaitTermination()
+    assert (feed.table(alerts.RECEIVED_VISITS).read().count(), len(reports.runs())) == (1, 1)
+
+
+def test_a_watching_stream_takes_files_as_they_land(feed):
+    query = visits.start_visit_dedup(replace(feed, every="1 second"))
+    try:
+        for reports in (1, 2):
+            deliver(feed, schemas.VISITS, visit())
+            # The first call may end on a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(visits.unique_visits(feed).read(), "reports") == [(reports,)]
+    finally:
+        query.stop()
+
 
 def test_a_running_monitor_counts_expiry_down_from_day_to_day(spark, feed, findings, reports):
     tables = supply(spark, [allocation()], [holding(expires="2025-12-14")])
