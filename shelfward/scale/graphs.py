@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfward.scale.joins import lookup
+from shelfward.scale.joins import fan_out_join, lookup
 from shelfward.scale.scratch import stored
 
 SHORTCUT_GROWTH = 4
@@ -18,14 +18,15 @@ SHORTCUT_GROWTH = 4
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes that the undirected ``(src, dst)`` edges link to another.
 
-    A component is named after one of its nodes. In each pass every node merges into its neighbour
-    with the lowest hash, which removes a steady share of the nodes whatever the graph's shape
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    A component is named after one of its nodes. In each pass every node merges into its lowest neighbour.
+    Two passes in three go by the nodes themselves, which finishes stars and cliques at once. The third
+    goes by a hash, which removes a steady share of the nodes whatever the graph's shape (Boegeholz,
+    Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = stored(_without_loops_or_repeats(edges))
     merges = []
     while True:
-        merge = _lowest_neighbours(edges, seed=len(merges))
+        merge = stored(_lowest_neighbours(edges, seed=len(merges) if len(merges) % 3 == 2 else None))
         merges.append(merge)
         for end in ("src", "dst"):
             edges = lookup(edges, merge.withColumnRenamed("node", end), end, "inner")
@@ -77,11 +78,12 @@ def _without_loops_or_repeats(edges: DataFrame) -> DataFrame:
     return linking.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def hashed(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+def _lowest_neighbours(edges: DataFrame, seed: int | None) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
-    lower_end = F.least(hashed("src"), hashed("dst"))
+    lower_end = F.least(ranked("src"), ranked("dst"))
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), lower_end.alias("lower_end"))
     return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("component"))
 
@@ -104,5 +106,5 @@ def _count_paths(first: DataFrame, second: DataFrame) -> float:
 
 
 def _fuse(first: DataFrame, second: DataFrame) -> DataFrame:
-    joined = first.withColumnRenamed("dst", "via").join(second.withColumnRenamed("src", "via"), "via")
+    joined = fan_out_join(first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via"), "via")
     return joined.select("src", "dst").where("src <> dst").distinct()
