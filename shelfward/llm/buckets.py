@@ -53,6 +53,13 @@ def similar_groups(
     return regrouped.select("node", F.coalesce("merged", "component").alias("component")).unionByName(newcomers)
 
 
+def least_in_group(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct ``(node, own)`` rows with ``least``: the smallest ``own`` in the node's group, if it has one."""
+    linked = settled(nodes.join(groups, "node"))
+    least = lookup(linked, linked.groupBy("component").agg(F.min("own").alias("least")), "component")
+    return nodes.join(least.select("node", "least"), "node", "left").withColumn("least", F.coalesce("least", "own"))
+
+
 def _distinct_buckets(keyed: DataFrame) -> DataFrame:
     """``(key, size)`` of the buckets with several nodes. Similar nodes share many keys; one of those is enough."""
     roster = F.bit_xor(F.xxhash64("node")).alias("roster")
@@ -72,7 +79,8 @@ def _stray_tiles(crowded: DataFrame, groups: DataFrame, slice_size: int) -> Data
     """Tiles in which each node outside the largest component of a bucket meets every node of that bucket."""
     label = F.coalesce("component", "node").alias("label")
     labelled = settled(lookup(crowded, groups, "node").select("key", "size", "node", label))
-    largest = labelled.groupBy("key", "label").count().groupBy("key").agg(F.max(F.struct("count", "label")).alias("top"))
+    shares = labelled.groupBy("key", "label").count()
+    largest = shares.groupBy("key").agg(F.max(F.struct("count", "label")).alias("top"))
     size, strays = F.col("size"), F.col("size") - F.col("top.count")
     divided = lookup(labelled, largest, "key", "inner").where(strays > 0)
     rows = divided.where("label <> top.label").withColumns(

@@ -41,8 +41,9 @@ def boxed(documents: DataFrame, **beside: Column) -> DataFrame:
 
 
 def document_key() -> Column:
-    """What tells documents apart even where ``doc_id`` is null or repeats. Repeated rows share it."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """What tells documents apart even where ids are null or repeat, in the order of the ids with null last."""
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def first_per(rows: DataFrame, key: str, order: Column) -> DataFrame:

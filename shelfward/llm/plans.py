@@ -8,10 +8,32 @@ from pyspark.sql import functions as F
 from shelfward.llm.exact_dedup import exact_duplicates
 from shelfward.llm.language_id import fit_language_model, identify_languages
 from shelfward.llm.license_scan import scan_licenses
+from shelfward.llm.packing import placement_manifest
 from shelfward.llm.secret_scan import DETECTORS, scan_secrets
+from shelfward.llm.sentence_pieces import encode_documents
 from shelfward.llm.simhash import near_duplicates
+from shelfward.llm.substring_dedup import remove_repeated_passages
+from shelfward.llm.tokens import vocabulary_file
+from shelfward.llm.top_k import quantised, top_k
+from shelfward.llm.toxicity import class_prior, fit_toxicity_model, score_toxicity
 from shelfward.sources.tables import parquet_table
 
+# This tokenizer drops white space, so it can be applied word by word.
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that occur earlier, with the spans that were cut and their sizes."""
+    shortened = remove_repeated_passages(_documents(spark, folder))
+    return shortened.selectExpr(
+        "doc_id",
+        "size(removed) AS n_removed",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS removed_chars",
+        "removed",
+        "text",
+    )
+
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document is or names, and the strictest of their categories."""
@@ -25,6 +47,35 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in sequences of 4096 tokens."""
+    return placement_manifest(_documents(spark, folder), vocabulary_file(WORD_TOKENIZER, tokenizers), by_word=True)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, by a model that never saw the third of them marked ``held_out``.
+
+    Labels that say "not toxic" serve only to estimate the class prior.
+    """
+    documents, held_out = _documents(spark, folder), _in_fold(1, of=3)
+    reviewed = parquet_table(spark, folder, "labels").where(~held_out)
+    model = fit_toxicity_model(documents.where(~held_out), reviewed.where("toxic = 1"), class_prior(reviewed))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = encode_documents(_documents(spark, folder), vocabulary_file(PIECE_MODEL, tokenizers))
+    return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "round_trip")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product in steps of 1/1024."""
+    embeddings = parquet_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 1024).alias("vector"))
+    return top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the one that stays of all that have the same text."""
     return exact_duplicates(_documents(spark, folder))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfward.llm.batches import chunked_udf, whole_text
-from shelfward.llm.buckets import similar_groups
+from shelfward.llm.buckets import least_in_group, similar_groups
 from shelfward.llm.frames import boxed, document_key, first_per, settled, spread
 from shelfward.llm.golay import GolayKeys
 from shelfward.scale.joins import lookup
@@ -72,8 +72,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one whole row of each group of ``near_duplicates``: the one with the smallest id, null last."""
     prints = settled(documents.select(document_key().alias("key"), simhash(shingle_words).alias("fingerprint")))
-    rank = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    keepers = _least_reachable(prints, rank, max_distance).where("own = least").select("least.key")
+    keepers = _least_reachable(prints, F.col("key"), max_distance).where("own = least").selectExpr("own AS key")
     rows = first_per(boxed(documents, key=document_key()), "key", F.col("key"))
     return rows.join(keepers, "key", "semi").select("row.*")
 
@@ -97,8 +96,4 @@ def fingerprint_groups(nodes: DataFrame, max_distance: int = MAX_DISTANCE, slice
 def _least_reachable(prints: DataFrame, value: Column, max_distance: int) -> DataFrame:
     """For each distinct ``fingerprint``, the smallest ``value`` of its ``own`` rows and the ``least`` in its group."""
     nodes = settled(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(value).alias("own")))
-    linked = settled(nodes.join(fingerprint_groups(nodes, max_distance), "node"))
-    least = lookup(linked, linked.groupBy("component").agg(F.min("own").alias("least")), "component")
-    return nodes.join(least.select("node", "least"), "node", "left").select(
-        F.col("node").alias("fingerprint"), "own", F.coalesce("least", "own").alias("least")
-    )
+    return least_in_group(nodes, fingerprint_groups(nodes, max_distance)).withColumnRenamed("node", "fingerprint")
