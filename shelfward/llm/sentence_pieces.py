@@ -19,7 +19,7 @@ class SentencePieces:
         content = tokens.read_vocabulary(model_file)
         try:
             PieceModel.parse(content)
-        except ValueError as error:
+        except (ValueError, TypeError, KeyError) as error:
             raise InputError(f"cannot use {model_file}: {error}") from error
         encoder, decoder = per_worker(spark, Encoder, content), per_worker(spark, Decoder, content)
         self._encode = chunked_udf(lambda texts: encoder()(texts), "array<int>", tokens.CHUNK_BYTES)

@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfward.llm.batches import lists_of, offsets_of
-from shelfward.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, UNKNOWN, Piece, PieceModel
+from shelfward.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, Piece, PieceModel
 from shelfward.llm.tokens import WordMemo
 
 _GRAMMAR_ARCS = 1 << 18
@@ -114,20 +114,25 @@ class Decoder:
                 return bytes([_byte_of(piece)])
             return {NORMAL: _surface(piece).encode(), UNKNOWN: model.unknown_surface}.get(piece.kind, b"")
 
-        self._surfaces = pa.array(map(written, model.pieces), pa.binary())
-        self._is_silent = pc.binary_length(self._surfaces).to_numpy() == 0
-        self._unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
+        # Until a text has begun, a piece writes its opening form, which lacks the space that the normaliser added.
         has_prefix = model.dummy_prefix or model.squeeze_spaces
-        self._prefix_lengths = [int(has_prefix and piece.text.startswith(SPACE_MARK)) for piece in model.pieces]
+        usual = [written(piece) for piece in model.pieces]
+        opening = [written(piece)[has_prefix and piece.text.startswith(SPACE_MARK) :] for piece in model.pieces]
+        self._surfaces = pa.array(usual + opening, pa.binary())
+        self._begins_text = np.array([*map(bool, opening if model.squeeze_spaces else usual)])
+        self._kinds = np.array([piece.kind for piece in model.pieces])
 
     def __call__(self, lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
-        spoken = np.flatnonzero(~self._is_silent[ids])
-        ids, offsets = ids[spoken], spoken.searchsorted(offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
-        joined = pc.binary_join(lists_of(self._surfaces.take(ids), np.diff(offsets)), b"").to_pylist()
-        texts = (data and data[self._prefix_lengths[ids[first]] :] for data, first in zip(joined, offsets))
-        return pa.array([*map(_text_of, texts)], pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        ids, lengths = lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, np.argmax(self._kinds == UNKNOWN))
+        bounds, begun = offsets_of(lengths), offsets_of(self._begins_text[ids])
+        is_opening = begun[:-1] == np.repeat(begun[bounds[:-1]], lengths)
+        surfaces = self._surfaces.take(ids + is_opening * len(self._kinds))
+        # A control piece writes nothing, but the bytes before and after it do not join into a character.
+        cuts = np.union1d(bounds, np.flatnonzero(self._kinds[ids] == CONTROL))
+        runs = [*map(_text_of, pc.binary_join(lists_of(surfaces, np.diff(cuts)), b"").to_pylist())]
+        texts = ["".join(runs[first:last]) for first, last in pairwise(cuts.searchsorted(bounds))]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
 
 def _words(texts: list[bytes]) -> pa.ListArray:
