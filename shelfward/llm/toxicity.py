@@ -63,9 +63,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is ``confirmed`` as toxic, against the corpus as a whole.
 
-    ``prior`` is the toxic share of the corpus. The fit sees at most ``max_positives`` confirmed documents and
-    ``max_unlabelled`` of all, drawn by a hash and each read whole, as at most ``max_features`` numbers.
-    Confirmed ids that are null, repeated or unknown add nothing. Without any, every text scores the prior.
+    ``prior`` is the toxic share of the corpus, and the confirmed documents should be typical of it. The fit
+    sees at most ``max_positives`` of them and ``max_unlabelled`` of all documents, drawn by a hash and each
+    read whole, as at most ``max_features`` numbers. Confirmed ids that are null, repeated or unknown add
+    nothing. Without any, every text scores the prior.
     """
     if not 0 < prior < 1:
         raise InputError("the class prior must lie between 0 and 1")

@@ -1,6 +1,7 @@
 """Removing repeated passages, against comparing every two paragraphs and every run of words."""
 
 import re
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from tests.llm.support import by_id, corpus, edited, groups_by_brute_force, pros
 from tests.support import data_folder, rows_of
 
 PARAGRAPH, PASSAGE, SHORT, LONG = prose(1, 104), prose(2, 50), prose(3, 35), prose(4, 60_000)
-CROWD = [edited(prose(5, 150), seed % 150, seed * 7 % 150, seed * 13 % 40) for seed in range(120)]
+CROWD = [edited(prose(5, 150), *Random(seed).sample(range(150), 3)) for seed in range(120)]
 ROWS = [
     (1, f"Heading\n{PARAGRAPH}\n{SHORT}\n{prose(10, 20)} {PASSAGE} {prose(11, 90)}"),
     (2, f"😀 first\n {edited(PARAGRAPH, 30, 65).upper()} \n{prose(12, 60)}\n{SHORT}"),

@@ -27,9 +27,9 @@ def ids(spark, values):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    """Only a third of the toxic documents is confirmed; the others hide among the unlabelled."""
+    """Only a quarter of the toxic documents is confirmed; the others hide among the unlabelled."""
     documents = corpus(spark, [*((seed, text_of(seed)) for seed in range(900)), (None, None), (900, ""), (900, "")])
-    return fit_toxicity_model(documents, ids(spark, [*range(0, 900, 15), 0, None, 900, -1]), 0.2, max_unlabelled=600)
+    return fit_toxicity_model(documents, ids(spark, [*range(0, 900, 20), 0, None, 900, -1]), 0.2, max_unlabelled=600)
 
 
 @pytest.mark.parametrize("positive_margin", [-1.0, 6.0], ids=["plausible", "overfitted"])
