@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfward.cli.parameters import plan_arguments
 from shelfward.errors import InputError, LoadError
 from shelfward.jobs import cycle, daily, load
-from shelfward.jobs.follow_up import Outbox, describe_messages, merge_status_updates
+from shelfward.jobs.follow_up import Outbox, merge_status_updates
 from shelfward.jobs.questions import QuestionDesk
 from shelfward.jobs.register import RiskRegister
 from shelfward.operators.history import search
@@ -144,7 +144,7 @@ def merge_status_command(spark: SparkSession, options: Options) -> None:
 def outbox_command(spark: SparkSession, options: Options) -> None:
     """Write a message per trial for the last run's unsent findings, and mark them as sent."""
     messages = Outbox(spark, options.folder).send_latest_run(_findings(spark, options))
-    log.info("the outbox holds %d messages for the last run", describe_messages(messages).count())
+    log.info("the outbox holds %d messages for the last run", messages.count())
 
 
 def register_command(spark: SparkSession, options: Options) -> None:

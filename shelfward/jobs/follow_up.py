@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfward.operators.follow_up import ENTRIES_PER_PART, MESSAGE_ENTRY, finding_status, trial_messages
+from shelfward.operators.follow_up import MESSAGE_ENTRY, finding_status, message_entries, trial_messages
 from shelfward.policy import CRITICAL
 from shelfward.runs import Run
+from shelfward.scale.joins import lookup
 from shelfward.schemas import BIGINT, FINDINGS, TEXT, TIMESTAMP, struct_of
 from shelfward.sources.findings_table import FindingsTable
 from shelfward.sources.publishing import VersionedFolder
 from shelfward.sources.tables import literal_table
 
-MESSAGE = struct_of(
-    message_id=BIGINT,
-    run_timestamp=TIMESTAMP,
-    trial_alias=TEXT,
-    total_entries=BIGINT,
-    part=BIGINT,
-    entries=T.ArrayType(T.StructType([FINDINGS[name] for name in MESSAGE_ENTRY])),
-)
+MESSAGE = struct_of(message_id=BIGINT, run_timestamp=TIMESTAMP, trial_alias=TEXT, total_entries=BIGINT)
+ENTRY = struct_of(message_id=BIGINT, **{name: FINDINGS[name].dataType for name in MESSAGE_ENTRY})
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -40,59 +35,64 @@ def merge_status_updates(findings: FindingsTable, updates: DataFrame) -> int:
 
 
 class Outbox:
-    """A folder of JSON messages for the email system, one per run and trial. Nothing is delivered here."""
+    """A folder of JSON messages for the email system, one per run and trial. Nothing is delivered here.
 
-    def __init__(self, spark: SparkSession, path: str, entries_per_part: int = ENTRIES_PER_PART) -> None:
+    Whatever its size, a message is one document in ``messages``. Its findings are the JSON Lines in
+    ``entries`` that carry its ``message_id``; they stand together, in the order of their ids.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.entries_per_part = entries_per_part
 
     def send_latest_run(self, findings: FindingsTable) -> DataFrame:
-        """Post the newest run's unsent findings, mark them as sent, and return the run's messages.
+        """Post the newest run's unsent findings, mark them as sent, and ``describe`` the run's messages.
 
         Posting skips what the outbox holds already and marking follows the outbox, so a stop between
         the two neither loses nor doubles a message.
         """
         run = findings.latest_run()
-        if run is None:
-            return literal_table(self.spark, [], MESSAGE)
-        self.post(findings.read_run(run), run)
-        findings.update(self._posted_ids(run), {"email_sent": F.lit(True)}, run)
-        return self.messages(run)
+        if run is not None:
+            self.post(findings.read_run(run), run)
+            findings.update(self.entries(run).select("id"), {"email_sent": F.lit(True)}, run)
+        return self.describe(run)
 
     def post(self, findings: DataFrame, run: Run) -> None:
         """Write messages for the run's findings that are neither sent nor in the outbox."""
         unsent = findings.where(~F.col("email_sent").eqNullSafe(True))
-        new = unsent.join(self._posted_ids(run), "id", "left_anti")
+        new = unsent.join(self.entries(run), "id", "left_anti")
         if new.isEmpty():
             return
+        messages = trial_messages(new)
         with self._folder(run).next_version() as version:
-            trial_messages(new, self.entries_per_part).write.options(**_JSON_OPTIONS).json(version.path)
-
-    def messages(self, run: Run) -> DataFrame:
-        """All messages that were posted for the run, one row per part."""
-        folders = [version.path for version in self._folder(run).published()]
-        if not folders:
-            return literal_table(self.spark, [], MESSAGE)
-        return self.spark.read.schema(MESSAGE).options(**_JSON_OPTIONS).json(folders, mode="FAILFAST")
-
-    def _posted_ids(self, run: Run) -> DataFrame:
-        return self.messages(run).select(F.explode("entries.id").alias("id"))
+            messages.select(*MESSAGE.names).write.options(**_JSON_OPTIONS).json(f"{version.path}/messages")
+            entries = message_entries(new, messages).orderBy("message_id", "id")
+            entries.write.options(**_JSON_OPTIONS).json(f"{version.path}/entries")
 
-    def _folder(self, run: Run) -> VersionedFolder:
-        return VersionedFolder(self.spark, f"{self.path}/messages_{run.key}")
+    def messages(self, run: Run | None) -> DataFrame:
+        """All messages that were posted for the run."""
+        return self._read(run, "messages", MESSAGE)
 
+    def entries(self, run: Run | None) -> DataFrame:
+        """The entries of those messages."""
+        return self._read(run, "entries", ENTRY)
 
-def describe_messages(messages: DataFrame) -> DataFrame:
-    """One row per message: its trial and run, how many findings it lists, and their range of ids."""
-    return (
-        messages.select("message_id", "trial_alias", "run_timestamp", F.inline("entries"))
-        .groupBy("message_id", "trial_alias", "run_timestamp")
-        .agg(
+    def describe(self, run: Run | None) -> DataFrame:
+        """One row per message: its trial and run, how many findings it lists, and their range of ids."""
+        listed = self.entries(run).groupBy("message_id").agg(
             F.count("*").alias("findings"),
             F.count_if(F.col("severity") == CRITICAL).alias("critical"),
             F.min("id").alias("first_id"),
             F.max("id").alias("last_id"),
         )
-        .drop("message_id")
-    )
+        headings = self.messages(run).select("message_id", "trial_alias", "run_timestamp")
+        return lookup(headings, listed, "message_id").drop("message_id")
+
+    def _read(self, run: Run | None, part: str, schema: T.StructType) -> DataFrame:
+        folders = [f"{version.path}/{part}" for version in self._folder(run).published()] if run else []
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).options(**_JSON_OPTIONS).json(folders, mode="FAILFAST")
+
+    def _folder(self, run: Run) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/messages_{run.key}")

@@ -22,7 +22,6 @@ ACKNOWLEDGED = "acknowledged"
 REOPENED = "reopened"
 
 MESSAGE_ENTRY = ("id", "alert_type", "severity", "recommended_action")
-ENTRIES_PER_PART = 10_000
 
 
 def usable_updates(updates: DataFrame) -> DataFrame:
@@ -109,20 +108,16 @@ def acknowledgement_latency(findings: DataFrame, updates: DataFrame) -> DataFram
     )
 
 
-def trial_messages(findings: DataFrame, entries_per_part: int = ENTRIES_PER_PART) -> DataFrame:
-    """One message per run and trial that lists its findings as ``entries``.
+def trial_messages(findings: DataFrame) -> DataFrame:
+    """One message per run and trial, named after its first finding, with the number of its entries."""
+    per_trial = findings.groupBy("run_timestamp", "trial_alias")
+    return per_trial.agg(F.min("id").alias("message_id"), F.count("*").alias("total_entries"))
 
-    A message with more than ``entries_per_part`` findings comes in several rows, which share its
-    ``message_id`` and ``total_entries``, so that the largest trial is never gathered in one task.
-    """
-    message = ["run_timestamp", "trial_alias"]
-    sizes = findings.groupBy(*message).agg(F.min("id").alias("message_id"), F.count("*").alias("total_entries"))
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("total_entries") / entries_per_part)) + 1
-    return (
-        lookup(findings, sizes, message, "inner", nulls_match=True)
-        .groupBy("message_id", *message, "total_entries", part.alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*MESSAGE_ENTRY))).alias("entries"))
-    )
+
+def message_entries(findings: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each finding as an entry of its message. Entries stay rows, so the largest trial is never gathered."""
+    listed = lookup(findings, messages, ["run_timestamp", "trial_alias"], "inner", nulls_match=True)
+    return listed.select("message_id", *MESSAGE_ENTRY)
 
 
 def _is(update_type: str) -> Column:

@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.functions.clock import file_stamp, iso_timestamp, run_id
-from shelfward.jobs.follow_up import Outbox, describe_messages, merge_status_updates
+from shelfward.jobs.follow_up import Outbox, merge_status_updates
 from shelfward.jobs.register import RiskRegister
 from shelfward.operators import follow_up, history
 from shelfward.operators.alerts import alert_counts
@@ -112,7 +112,7 @@ def email_outbox(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write one message per trial for the last run's unsent findings, mark them as sent, and list them."""
     findings = findings_table(spark, output, _history(spark, data_dir))
     outbox = Outbox(spark, f"{output_folder(spark, output)}/outbox")
-    return describe_messages(outbox.send_latest_run(findings))
+    return outbox.send_latest_run(findings)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Status updates, the outbox, the risk register and quarantines, with repeats and interruptions."""
 
+import json
 from datetime import timedelta
 
 import pytest
 
-from shelfward.jobs.follow_up import Outbox, describe_messages, merge_status_updates
+from shelfward.jobs.follow_up import Outbox, merge_status_updates
 from shelfward.jobs.quarantine import quarantine_malformed_records, quarantine_unreadable_rows
 from shelfward.jobs.register import RiskRegister
+from shelfward.runs import Run
 from shelfward.schemas import FINDING_UPDATES, FINDINGS
 from shelfward.sources.files import Files
 from shelfward.sources.findings_table import FindingsTable
@@ -51,17 +53,31 @@ def test_each_unsent_finding_lands_in_one_message_despite_a_stop(spark, findings
     history = [finding(1), finding(2, DAYS[1], email_sent=True), finding(3, DAYS[1], trial_alias=None)]
     history += [finding(number, DAYS[1], severity="CRITICAL", email_sent=False) for number in range(10, 70)]
     findings.insert(table(spark, FINDINGS, history))
-    outbox = Outbox(spark, str(tmp_path / "outbox"), entries_per_part=20)
+    outbox = Outbox(spark, str(tmp_path / "outbox"))
     with stopped_at(*stop):
         outbox.send_latest_run(findings)
 
     for _ in range(2):
-        messages = outbox.send_latest_run(findings)
-        assert rows_of(describe_messages(messages)) == [(None, DAYS[1], 1, 0, 3, 3), ("T", DAYS[1], 60, 60, 10, 69)]
-    assert rows_of(messages, "message_id", "part") == [(3, 1), (10, 1), (10, 2), (10, 3)]
+        assert rows_of(outbox.send_latest_run(findings)) == [(None, DAYS[1], 1, 0, 3, 3), ("T", DAYS[1], 60, 60, 10, 69)]
     assert rows_of(findings.read().where("email_sent IS NOT TRUE"), "id") == [(1,)]
 
 
+def test_one_finding_and_25000_are_written_in_the_same_layout(spark, tmp_path):
+    unsent = [finding(0, trial_alias="small"), *(finding(number) for number in range(1, 25_001))]
+    Outbox(spark, str(tmp_path)).post(table(spark, FINDINGS, unsent), Run(NOW))
+    messages, entries = (
+        [json.loads(line) for path in sorted(tmp_path.glob(f"*/*/{part}/*.json")) for line in path.open()]
+        for part in ("messages", "entries")
+    )
+    heading = {"run_timestamp": "2025-11-13T08:00:00.000000Z"}
+    assert sorted(messages, key=lambda message: message["message_id"]) == [
+        {"message_id": 0, "trial_alias": "small", "total_entries": 1} | heading,
+        {"message_id": 1, "trial_alias": "T", "total_entries": 25_000} | heading,
+    ]
+    entry = {"alert_type": "EXPIRY_ALERT", "severity": "HIGH", "recommended_action": None}
+    assert entries == [{"message_id": min(number, 1), "id": number} | entry for number in range(25_001)]
+
+
 def test_the_register_takes_runs_in_any_order_and_only_once(spark, tmp_path):
     register = RiskRegister(spark, str(tmp_path))
     runs = [
