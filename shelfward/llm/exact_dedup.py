@@ -53,13 +53,12 @@ def frequent_groups(digests: DataFrame, max_frequent: int = MAX_FREQUENT) -> Dat
 
     There are fewer than ``max_frequent`` of those at any size, which is what makes them safe to broadcast.
     """
-    total = digests.count()
-    if not total:
-        return _groups(digests)
-    counters = _COUNTERS_PER_FREQUENT * max_frequent
+    total, counters = digests.count(), _COUNTERS_PER_FREQUENT * max_frequent
     candidates = (
         digests.groupBy(F.spark_partition_id() % _MERGING_TASKS)
         .agg(F.expr(f"approx_top_k_accumulate(xxhash64(digest), {counters}) AS summary"))
+        # Without a key, a task that has no summary would still hand one on, and Spark fails to serialise it.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(summary, {counters}) AS summary"))
         .selectExpr(f"inline(approx_top_k_estimate(summary, {counters}))")
     )
