@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,10 @@ from shelfward.operators.models import fit_logistic
 from shelfward.scale.joins import lookup
 from shelfward.scale.scratch import pinned
 
+log = logging.getLogger(__name__)
+
 # A country's quoted lead time weighs as much as this many observed deliveries.
 QUOTE_WEIGHT = 5
-MIN_EXAMPLES_PER_OUTCOME = 10
 
 
 def late_delivery_risk(orders: DataFrame, sites: DataFrame, timelines: DataFrame, cutoff: datetime) -> DataFrame:
@@ -25,8 +27,8 @@ def late_delivery_risk(orders: DataFrame, sites: DataFrame, timelines: DataFrame
 
     The model sees only orders that were placed and delivered before ``cutoff``. It compares the days
     an order allows with the usual transit time to its country, and accounts for the weekday.
-    ``sites`` is any table with ``site_id`` and ``country``. With too few examples of either outcome,
-    every order gets the overall share of late deliveries.
+    ``sites`` is any table with ``site_id`` and ``country``. Without an example of each outcome no
+    model is defined; that is logged, and every order gets the overall share of late deliveries.
     """
     dated = pinned(lookup(_one_row_per_order(orders), _site_countries(sites), "site_id"))
     is_example = (F.col("ordered") < day_of(cutoff)) & (F.col("delivered") < day_of(cutoff))
@@ -38,9 +40,11 @@ def late_delivery_risk(orders: DataFrame, sites: DataFrame, timelines: DataFrame
     examples = pinned(described.where(is_example).groupBy("late", *features).agg(F.count("*").alias("orders")))
     outcomes = dict(examples.groupBy("late").sum("orders").collect())
     late, total = outcomes.get(True, 0), sum(outcomes.values())
-    risk = F.lit((late + 1) / (total + 2))
-    if min(late, total - late) >= MIN_EXAMPLES_PER_OUTCOME:
+    if 0 < late < total:
         risk = fit_logistic(examples, list(features), label="late", weight="orders")
+    else:
+        log.warning("%d of %d past deliveries were late, so all orders get the same score", late, total)
+        risk = F.lit((late + 1) / (total + 2))
     return described.where(F.col("ordered") >= day_of(cutoff)).select("order_number", "late", risk.alias("late_risk"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -16,12 +17,12 @@ from shelfward.policy import STRICT, Policy
 from shelfward.runs import in_utc
 from shelfward.scale.scratch import pinned
 
+log = logging.getLogger(__name__)
+
 # The forecast weighs a trial's visits in these spans of days before the forecast is made.
 LOOKBACK_SPANS = ((0, 14), (14, 28), (28, 56), (56, 112))
-# It is trained on forecasts for this many earlier days, this far apart.
-TRAINING_ORIGINS = 6
+# It is trained on forecasts for earlier days this far apart, back to the first visit.
 ORIGIN_SPACING_DAYS = 28
-MIN_EXAMPLES = 20
 
 
 def demand_backtest(visits: DataFrame, checks: Sequence[datetime], policy: Policy = STRICT) -> DataFrame:
@@ -60,17 +61,17 @@ def demand_backtest(visits: DataFrame, checks: Sequence[datetime], policy: Polic
 def visit_forecast(visits: DataFrame, cutoff: datetime, horizon_days: int = 56) -> DataFrame:
     """Each trial's visits in the ``horizon_days`` from ``cutoff``, forecast only from earlier visits.
 
-    One linear model, shared by all trials, learns from earlier periods how recent visits carry
+    One linear model, shared by all trials, learns from their whole history how recent visits carry
     forward; unlike a flat rate it follows a trial that is ramping up or winding down. The result also
-    has the flat ``baseline_visits`` and the ``actual_visits`` so far, for comparison. With too little
-    history to learn from, the baseline is the forecast.
+    has the flat ``baseline_visits`` and the ``actual_visits`` so far, for comparison. If no visit is
+    a whole horizon old there is nothing to learn from; that is logged, and the baseline is the forecast.
     """
-    origins = [0, *(-horizon_days - ORIGIN_SPACING_DAYS * step for step in range(TRAINING_ORIGINS))]
-    ahead = F.datediff("day", day_of(cutoff)) - F.col("origin")
+    day, ahead = F.col("day_number"), F.col("day_number") - F.col("origin")
     spans = {f"days_{near}_to_{far}": ahead.between(-far, -near - 1) for near, far in LOOKBACK_SPANS}
     periods = pinned(
         _daily_visits(visits)
-        .withColumn("origin", F.explode(F.lit(origins)))
+        .withColumn("day_number", F.datediff("day", day_of(cutoff)))
+        .withColumn("origin", F.explode(F.array_append(_training_origins(day, horizon_days), 0)))
         .groupBy("trial_alias", "origin")
         .agg(
             F.bool_or(ahead < 0).alias("started"),
@@ -87,13 +88,23 @@ def visit_forecast(visits: DataFrame, cutoff: datetime, horizon_days: int = 56)
     examples = periods.where("origin < 0").withColumns(
         {"change": F.col("actual_visits") - baseline, "weight": 1 / (baseline + 5)}
     )
-    if examples.count() >= MIN_EXAMPLES:
+    if examples.isEmpty():
+        log.warning("no visit is over %d days old, so the forecast is the flat rate", horizon_days)
+    else:
         predicted = baseline + fit_linear(examples, list(spans), label="change", weight="weight")
     return periods.where("origin = 0").select(
         "trial_alias", "baseline_visits", "actual_visits", F.greatest(predicted, F.lit(0.0)).alias("predicted_visits")
     )
 
 
+def _training_origins(day: Column, horizon_days: int) -> Column:
+    """The few training days whose lookback or horizon holds ``day``. All count from the cutoff."""
+    reach = max(horizon_days, LOOKBACK_SPANS[-1][1])
+    latest = day + reach - F.pmod(day + reach + horizon_days, F.lit(ORIGIN_SPACING_DAYS))
+    around = F.sequence(latest, latest - reach - horizon_days, F.lit(-ORIGIN_SPACING_DAYS))
+    return F.filter(around, lambda origin: (origin > day - horizon_days) & (origin <= -horizon_days))
+
+
 def _daily_visits(visits: DataFrame, *keys: Column) -> DataFrame:
     """``visits`` per trial and ``day``, which is null for an unreadable date and so meets no condition."""
     named = visits.where(F.col("trial_alias").isNotNull())

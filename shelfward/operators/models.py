@@ -9,15 +9,24 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfward.schemas import DOUBLE, struct_of
+from shelfward.sources.tables import literal_table
+
 # Partial sums arrive in any order, which shows in a coefficient's last digits. Dropping them makes a
 # model depend on its examples alone.
 COEFFICIENT_DIGITS = 6
 
 
-def fit_linear(examples: DataFrame, features: Sequence[str], label: str, weight: str) -> Column:
-    """The weighted least-squares prediction of ``label`` from ``features``, without an intercept."""
-    learner = LinearRegression(labelCol=label, weightCol=weight, fitIntercept=False)
-    return _fitted_score(learner, examples, features)
+def fit_linear(examples: DataFrame, features: Sequence[str], label: str, weight: str, ridge: float = 0.1) -> Column:
+    """The weighted ridge regression of ``label`` on ``features``, without an intercept.
+
+    The penalty is given as one more example per feature, so the fit is defined for any number of examples.
+    MLlib's own penalty is not, if they all have the same label.
+    """
+    schema = struct_of(**dict.fromkeys([*features, label, weight], DOUBLE))
+    penalties = [[*(float(name == feature) for name in features), 0.0, ridge] for feature in features]
+    examples = examples.select(*schema.names).union(literal_table(examples.sparkSession, penalties, schema))
+    return _fitted_score(LinearRegression(labelCol=label, weightCol=weight, fitIntercept=False), examples, features)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str, weight: str) -> Column:

@@ -55,10 +55,18 @@ def test_the_forecast_ignores_later_visits_and_row_order(spark):
     assert with_later == without
 
 
-def test_without_history_the_forecast_is_the_flat_rate(spark):
+def test_without_history_the_forecast_is_the_flat_rate(spark, caplog):
     rows = [visit(day="2025-08-31"), visit(day="2025-09-01"), visit("new", day="2025-09-02")]
     visits = supply(spark, visits=rows).visits
     assert rows_of(visit_forecast(visits, datetime(2025, 9, 1))) == [("T", 1, 1, 1.0)]
+    assert "the forecast is the flat rate" in caplog.text
+
+
+def test_the_forecast_learns_from_a_handful_of_periods_however_old(spark):
+    burst_long_ago = [visit("old", day="2019-03-01")] * 100
+    visits = supply(spark, visits=[*burst_long_ago, *[visit(day="2025-08-01")] * 100]).visits
+    forecast = visit_forecast(visits, datetime(2025, 9, 1)).where("trial_alias = 'T'").first()
+    assert forecast.baseline_visits == 100 and forecast.predicted_visits < 1
 
 
 def test_late_orders_outscore_punctual_ones(spark, folder):
@@ -97,8 +105,9 @@ def test_the_forecast_copes_with_trials_that_are_all_alike(spark, days_with_visi
         assert predicted == pytest.approx(baseline, abs=0.1)
 
 
-def test_the_risk_model_copes_with_outcomes_that_it_can_separate_perfectly(spark):
-    past = [(f"O{n}", "S", "2025-06-02", f"2025-06-{5 + n % 20:02d}", "2025-06-15") for n in range(60)]
+def risks_after(spark, requested_days):
+    """The scores of a tight and an ample order, after deliveries on June 15 that were requested for these days."""
+    past = [(f"O{n}", "S", "2025-06-02", f"2025-06-{day:02d}", "2025-06-15") for n, day in enumerate(requested_days)]
     coming = [("tight", "S", "2025-08-04", "2025-08-06", None), ("ample", "S", "2025-08-04", "2025-08-30", None)]
     dates = "order_date string, requested_delivery_date string, actual_delivery_date string"
     scored = late_delivery_risk(
@@ -107,5 +116,15 @@ def test_the_risk_model_copes_with_outcomes_that_it_can_separate_perfectly(spark
         table(spark, "country_name string, ip_timeline string", []),
         datetime(2025, 8, 1),
     )
-    risk = dict(rows_of(scored, "order_number", "late_risk"))
+    return dict(rows_of(scored, "order_number", "late_risk"))
+
+
+@pytest.mark.parametrize("requested_days", [[*range(5, 25)] * 3, [5, 24]], ids=["sixty orders", "two orders"])
+def test_the_risk_model_copes_with_outcomes_that_it_can_separate_perfectly(spark, requested_days):
+    risk = risks_after(spark, requested_days)
     assert 0 <= risk["ample"] < 0.1 and 0.9 < risk["tight"] <= 1
+
+
+def test_with_one_outcome_all_orders_get_its_share_and_a_warning(spark, caplog):
+    assert risks_after(spark, [5, 6]) == {"ample": 0.75, "tight": 0.75}
+    assert "2 of 2 past deliveries were late" in caplog.text
