@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfward.functions.parsing import as_column
+from shelfward.functions.sql_text import quoted
 
 # Spark leaves null fields out of JSON unless told otherwise; readers of alerts expect every key.
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -16,16 +16,28 @@ def details_json(*columns: str) -> Column:
     return F.to_json(F.struct(*columns), KEEP_NULLS)
 
 
-def json_object(text: Column | str) -> Column:
-    """The text as a variant if it is one well-formed JSON object, else the empty object."""
-    text = as_column(text)
+def json_object(column: str) -> Column:
+    """The text as a variant if it is one well-formed JSON object, else the empty object.
+
+    A variant cannot repeat a key, so such an object is read as a map and keeps the last value. If the repeat
+    lies deeper, the object's values are kept as text.
+    """
+    text = quoted(column)
+    readings = f"try_parse_json({text}), {_last_values(text, 'VARIANT')}, {_last_values(text, 'STRING')}"
     # The JSON reader stops after the first value; inside brackets it also sees what trails it.
-    single_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    braced = F.btrim(text, F.lit(" \t\r\n")).like("{%}")
-    return F.coalesce(F.when(braced & single_value, F.try_parse_json(text)), F.parse_json(F.lit("{}")))
+    single_value = f"json_array_length('[' || {text} || ']') = 1"
+    braced = rf"btrim({text}, ' \t\r\n') LIKE '{{%}}'"
+    return F.expr(f"coalesce(CASE WHEN {braced} AND {single_value} THEN coalesce({readings}) END, parse_json('{{}}'))")
 
 
 def string_field(variant: Column | str, key: str) -> Column:
     """The string under ``key``; null if the key is absent or holds anything but a string."""
     value = F.try_variant_get(variant, f"$.{key}", "variant")
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _last_values(text: str, value_type: str) -> str:
+    strictly = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    entries = f"map_entries(from_json({text}, 'MAP<STRING, {value_type}>', {strictly}))"
+    last = "filter(entries, (entry, at) -> NOT array_contains(slice(entries.key, at + 2, size(entries)), entry.key))"
+    return f"to_variant_object(transform(array({entries}), entries -> map_from_entries({last}))[0])"

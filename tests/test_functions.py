@@ -103,6 +103,17 @@ def test_only_a_string_in_a_json_object_is_a_string_field(spark):
     assert apply(spark, string_field(json_object("value"), "k"), expected) == expected
 
 
+def test_an_object_with_a_repeated_key_is_kept(spark):
+    expected = {
+        '{"k": "A", "x": 1, "y": null, "x": [2]}': '{"k":"A","x":[2],"y":null}',
+        '{"k": "A", "x": {"y": 1, "y": 2}}': r'{"k":"A","x":"{\"y\":1,\"y\":2}"}',
+        '{"k": "A", "k": }': "{}",
+        '{"k": "A", "x": \'single\'}': "{}",
+        '{"k": "A", "x": "raw\ttab"}': "{}",
+    }
+    assert apply(spark, json_object("value").cast("string"), expected) == expected
+
+
 @given(TIMES, st.sampled_from(["", "batch7"]))
 def test_a_run_survives_its_key(moment, label):
     assert Run.from_key(Run(moment, label).key) == Run(moment, label)
