@@ -17,6 +17,7 @@ from shelfward.operators.expiry import horizon_end
 from shelfward.operators.trial_names import resolve_trial_names
 from shelfward.policy import STRICT, Policy
 from shelfward.scale.joins import lookup
+from shelfward.scale.scratch import stored
 
 CHECKS = ("technical", "regulatory", "logistics")
 
@@ -63,12 +64,11 @@ def regulatory_check(markets: DataFrame, submissions: DataFrame) -> DataFrame:
 
     A filing that is marked both approved and refused is no approval.
     """
-    approved = F.col("status_v").eqNullSafe("Approved") & ~F.col("submission_outcome").eqNullSafe("Refused")
-    day, name = F.col("approved_on"), F.col("filename_v")
+    approved, day, name = _is_approved(), F.col("approved_on"), F.col("filename_v")
     newest_first = F.struct(day.isNull(), -F.unix_date(day), name.isNull(), name, day)
     cited = F.min(F.when(approved, newest_first))
     filings = (
-        submissions.where(F.col("type_v") == "Shelf-Life Extension")
+        submissions.where(_is_extension())
         .withColumn("approved_on", iso_date("approved_date_c"))
         .groupBy(F.col("clinical_study_v").alias("trial_alias"), "country")
         .agg(
@@ -91,11 +91,13 @@ def approvals_hidden_by_spelling(inventory: DataFrame, submissions: DataFrame) -
 
     A name counts only if it resolves to exactly one known trial.
     """
-    filings = submissions.withColumnRenamed("clinical_study_v", "raw_name")
-    corrections = resolve_trial_names(filings, inventory).where("candidates = 1 AND raw_name <> trial_alias")
+    approvals = stored(submissions.where(_is_extension() & _is_approved()))
+    markets = stored(inventory.select("trial_alias", "country").distinct())
+    filings = approvals.withColumnRenamed("clinical_study_v", "raw_name")
+    corrections = resolve_trial_names(filings, markets).where("candidates = 1 AND raw_name <> trial_alias")
     corrected = lookup(filings, corrections.selectExpr("raw_name", "trial_alias AS clinical_study_v"), "raw_name")
-    unapproved = regulatory_check(stocked_markets(inventory), submissions).where("NOT regulatory_ok")
-    rechecked = regulatory_check(unapproved.select("trial_alias", "country"), corrected)
+    approved = approvals.selectExpr("clinical_study_v AS trial_alias", "country").distinct()
+    rechecked = regulatory_check(markets.join(approved, approved.columns, "left_anti"), corrected)
     return rechecked.where("regulatory_ok").select("trial_alias", "country", "evidence", "approved_on")
 
 
@@ -128,6 +130,14 @@ def extension_verdicts(
     )
 
 
+def _is_extension() -> Column:
+    return F.col("type_v") == "Shelf-Life Extension"
+
+
+def _is_approved() -> Column:
+    return F.col("status_v").eqNullSafe("Approved") & ~F.col("submission_outcome").eqNullSafe("Refused")
+
+
 def _explanation() -> Column:
     def shown(column: str, missing: str) -> Column:
         return F.coalesce(F.col(column).cast("string"), F.lit(missing))

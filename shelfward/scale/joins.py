@@ -39,6 +39,7 @@ def fan_out_join(
     many rows on both sides looks small and then keeps one task busy. So ``right`` is counted first.
     Where a key has more than ``partners_per_slice`` rows there, they are salted into slices of about
     that size and the left rows go to each slice, which makes the output proportional to the input.
+    All other keys are joined as usual.
     """
     counts = right.where(F.col(key).isNotNull()).groupBy(key).count()
     crowded = counts.where(F.col("count") > partners_per_slice)
@@ -46,9 +47,10 @@ def fan_out_join(
         return left.join(right, key)
 
     slices = stored(crowded.select(key, F.ceil(F.col("count") / partners_per_slice).alias("_slices")))
-    slice_count = F.coalesce("_slices", F.lit(1))
     # Salting by position parts identical rows too. The checkpoint keeps a recomputed task from changing it.
-    placed = pinned(right.withColumn("_slice", F.xxhash64(F.monotonically_increasing_id())))
-    salted = lookup(placed, slices, key).withColumn("_slice", F.pmod("_slice", slice_count))
-    copied = lookup(left, slices, key).withColumn("_slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
-    return copied.drop("_slices").join(salted.drop("_slices").hint("merge"), [key, "_slice"]).drop("_slice")
+    own_slice = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_slices")
+    salted = pinned(lookup(right, slices, key, "inner").withColumn("_slice", own_slice))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    copied = lookup(left, slices, key, "inner").withColumn("_slice", every_slice)
+    spread = copied.join(salted.hint("merge"), [key, "_slices", "_slice"]).drop("_slices", "_slice")
+    return left.join(lookup(right, slices, key, "left_anti"), key).unionByName(spread)
