@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.cli.parameters import plan_arguments
 from shelfward.errors import InputError, LoadError
+from shelfward.functions.parsing import ISO_PATTERN
 from shelfward.jobs import cycle, daily, load
 from shelfward.jobs.follow_up import Outbox, merge_status_updates
 from shelfward.jobs.questions import QuestionDesk
@@ -186,8 +187,12 @@ def _reader(spark: SparkSession, options: Options) -> Callable[[str], DataFrame]
 
 
 def _tables(spark: SparkSession, options: Options) -> SupplyTables:
-    tables = SupplyTables.read(_reader(spark, options))
-    return tables.with_date_format(options.date_format) if options.date_format else tables
+    return _with_dates(SupplyTables.read(_reader(spark, options)), options)
+
+
+def _with_dates(tables: SupplyTables, options: Options) -> SupplyTables:
+    either = [options.date_format, ISO_PATTERN] if options.date_format else []
+    return tables.with_date_patterns(options.expiry_pattern or either, options.visit_pattern or either)
 
 
 def _findings(spark: SparkSession, options: Options) -> FindingsTable:

@@ -38,6 +38,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     dates = argparse.ArgumentParser(add_help=False)
     dates.add_argument("--date-format", metavar="PATTERN", help="also accept dates such as dd/MM/yyyy")
+    for column in ("expiry", "visit"):
+        only = f"read {column} dates only by this pattern; may be repeated (default: yyyy-MM-dd)"
+        dates.add_argument(f"--{column}-pattern", action="append", default=[], metavar="PATTERN", help=only)
 
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument("--as-of", type=datetime.fromisoformat, metavar="TIME", help="in UTC (default: now)")

@@ -6,13 +6,16 @@ plausible values. These readers give null for anything that is not spelt exactly
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfward.functions.sql_text import quoted
 
+ISO_PATTERN = "yyyy-MM-dd"
+
 # Quantities are summed as decimals, so that 0.1 + 0.2 - 0.3 is no stock at all.
 QUANTITY = "decimal(28,6)"
 
@@ -53,6 +56,21 @@ def iso_date(column: str) -> Column:
     return F.expr(iso_date_sql(quoted(column)))
 
 
+def patterned_time(column: str, pattern: str) -> Column:
+    """The UTC time, if all of the text fits a Spark pattern without a zone, such as ``d/M/yyyy HH:mm``."""
+
+    # Spark alone would also take a sign, or any number of digits where the pattern has one letter.
+    def shape(part: re.Match) -> str:
+        if part["digits"]:
+            return "[0-9]{1,2}" if len(part[0]) == 1 else f"[0-9]{{{len(part[0])}}}"
+        return ".+?" if part["words"] else {"[": "(?:", "]": ")?"}.get(part[0], re.escape(part[0]))
+
+    parts = r"(?P<digits>y+|M{1,2}+(?!M)|d+|H+|h+|m+|s+)|(?P<words>([A-Za-z])\3*|'[^']*')|."
+    text = plain_text(column)
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X"))
+    return F.when(text.rlike(rf"\A{re.sub(parts, shape, pattern)}\z"), in_utc)
+
+
 def dated_from(column: str, first_day: Column) -> Column:
     """Whether the text is a readable date on or after ``first_day``.
 
@@ -89,6 +107,11 @@ def stop_if_unreadable(column: str, reader: Reader, result: Column) -> Column:
     return F.when(is_unreadable(column, reader), F.raise_error(message)).otherwise(result)
 
 
+def require_readable(rows: DataFrame, column: str, reader: Reader) -> None:
+    """Fail on any unreadable value. This scans only the one column, and leaves later filters free to be pushed down."""
+    rows.where(stop_if_unreadable(column, reader, F.lit(False))).select().collect()
+
+
 def read_column(column: str, reader: Reader, strict: bool) -> Column:
     """The column as ``reader`` reads it. An unreadable value fails the job if ``strict``, else is null."""
     value = reader(column)

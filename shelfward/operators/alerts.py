@@ -90,14 +90,14 @@ def due_date() -> Column:
     return F.coalesce("expiry_date", "projected_shortage_date")
 
 
-def summary_counts() -> list[Column]:
+def summary_counts(alerts_per_row: str = "1") -> list[Column]:
     """The aggregates of a report's summary: ``total_alerts``, ``critical``, ``high`` and ``medium``."""
-    known_type = F.col("alert_type").isin(*ALERT_TYPES)
-    by_severity = [
-        F.count_if(known_type & (F.col("severity") == severity)).alias(severity.lower())
-        for severity in SEVERITIES
+    counted = {"total_alerts": "true"}
+    counted |= {severity.lower(): f"alert_type IN {ALERT_TYPES} AND severity = '{severity}'" for severity in SEVERITIES}
+    return [
+        F.expr(f"coalesce(sum({alerts_per_row}) FILTER (WHERE {condition}), 0) AS {name}")
+        for name, condition in counted.items()
     ]
-    return [F.count("*").alias("total_alerts"), *by_severity]
 
 
 def for_every_bucket(per_bucket: DataFrame) -> DataFrame:

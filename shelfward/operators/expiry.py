@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from shelfward.functions.clock import days_until, instant, next_midnight
 from shelfward.functions.demand import or_zero
 from shelfward.functions.grading import expiry_recommendation, expiry_severity, is_open
-from shelfward.functions.parsing import dated_until, iso_date, plain_decimal, read_column, stop_if_unreadable
+from shelfward.functions.parsing import dated_until, iso_date, plain_decimal, read_column, require_readable
 from shelfward.policy import EXPIRY_ALERT, STRICT, Policy
 from shelfward.scale.joins import fan_out_join
-from shelfward.schemas import require
+from shelfward.schemas import EXPIRY_TIME, conform, require
 
 ORDER_LINE_INPUTS = (
     "material_component_batch",
@@ -37,21 +37,25 @@ def horizon_end(as_of: datetime, policy: Policy = STRICT) -> Column:
 
 
 def holdings(inventory: DataFrame, policy: Policy = STRICT) -> DataFrame:
-    """Each inventory row as ``batch_lot, location, expiry_date, quantity``."""
-    return require(inventory, "inventory", *HOLDING_INPUTS).select(
+    """Each inventory row as ``batch_lot, location, expiry_date, quantity``, and its ``EXPIRY_TIME`` if it has one."""
+    return conform(inventory, "inventory", *HOLDING_INPUTS).select(
         F.col("lot_number").alias("batch_lot"),
         F.col("warehouse_name").alias("location"),
         iso_date("expiration_date").alias("expiry_date"),
         read_column("actual_qty", plain_decimal, policy.strict).cast("double").alias("quantity"),
+        *{EXPIRY_TIME}.intersection(inventory.columns),
     )
 
 
 def expiring_holdings(inventory: DataFrame, as_of: datetime, policy: Policy = STRICT) -> DataFrame:
     """The ``holdings`` that expire within the horizon or have expired, however long ago."""
-    expiring = dated_until("expiration_date", horizon_end(as_of, policy))
+    inventory = conform(inventory, "inventory", *HOLDING_INPUTS)
     if policy.strict:
-        expiring = stop_if_unreadable("actual_qty", plain_decimal, expiring)
-    return holdings(require(inventory, "inventory", *HOLDING_INPUTS).where(expiring), policy)
+        require_readable(inventory, "actual_qty", plain_decimal)
+    expiring = holdings(inventory.where(dated_until("expiration_date", horizon_end(as_of, policy))), policy)
+    if EXPIRY_TIME in expiring.columns:
+        return expiring.where(_days_left(expiring, instant(as_of)) <= policy.expiry_horizon_days)
+    return expiring
 
 
 def allocated_lots(allocations: DataFrame, lot_holdings: DataFrame, policy: Policy = STRICT) -> DataFrame:
@@ -64,16 +68,24 @@ def allocated_lots(allocations: DataFrame, lot_holdings: DataFrame, policy: Poli
     return fan_out_join(order_lines, lot_holdings, "batch_lot")
 
 
+def pairs_per_lot(allocations: DataFrame, lot_holdings: DataFrame, policy: Policy = STRICT) -> DataFrame:
+    """How many ``pairs`` ``allocated_lots`` gives for each lot, by multiplying counts instead of building them."""
+    order_lines = open_allocations(allocations, policy).groupBy("batch_lot").agg(F.count("*").alias("order_lines"))
+    held = lot_holdings.groupBy("batch_lot").agg(F.count("*").alias("holdings"))
+    return order_lines.join(held, "batch_lot").selectExpr("batch_lot", "order_lines * holdings AS pairs")
+
+
 def open_allocated_lots(
     allocations: DataFrame, inventory: DataFrame, as_of: datetime, policy: Policy = STRICT
 ) -> DataFrame:
     """Where the lots of all open orders lie and how long they last, at risk or not."""
-    return allocated_lots(allocations, holdings(inventory, policy), policy).select(
+    lots = allocated_lots(allocations, holdings(inventory, policy), policy)
+    return lots.select(
         "batch_lot",
         "trial_alias",
         "material_description",
         "expiry_date",
-        days_until("expiry_date", instant(as_of)).alias("days_until_expiry"),
+        _days_left(lots, instant(as_of)).alias("days_until_expiry"),
         "location",
         "quantity",
         "order_id",
@@ -83,7 +95,7 @@ def open_allocated_lots(
 
 def with_urgency(lots: DataFrame, now: Column, policy: Policy = STRICT) -> DataFrame:
     """Add ``days_until_expiry`` and ``severity`` to rows whose ``expiry_date`` is within the horizon."""
-    timed = lots.withColumn("days_until_expiry", days_until("expiry_date", now))
+    timed = lots.withColumn("days_until_expiry", _days_left(lots, now))
     return timed.withColumn("severity", expiry_severity("days_until_expiry", policy))
 
 
@@ -119,3 +131,19 @@ def expiry_alerts(
 ) -> DataFrame:
     """One graded alert per open allocation and expiring holding of its lot."""
     return alerts_on_holdings(allocations, expiring_holdings(inventory, as_of, policy), as_of, policy)
+
+
+def expiry_advice(allocations: DataFrame, inventory: DataFrame, as_of: datetime, policy: Policy = STRICT) -> DataFrame:
+    """The distinct recommendations of ``expiry_alerts``. They do not depend on the order, so no pairs are built."""
+    dates = expiring_holdings(inventory, as_of, policy).drop("location", "quantity").distinct()
+    reserved = dates.join(open_allocations(allocations, policy).select("batch_lot").distinct(), "batch_lot", "semi")
+    grounds = ("batch_lot", "severity", "days_until_expiry")
+    graded = with_urgency(reserved, instant(as_of), policy).select(*grounds).distinct()
+    action = expiry_recommendation("severity", "batch_lot", "days_until_expiry", policy)
+    return graded.withColumn("recommended_action", action)
+
+
+def _days_left(lots: DataFrame, now: Column) -> Column:
+    if EXPIRY_TIME in lots.columns:
+        now = F.timestamp_micros(F.unix_micros(now) - F.col(EXPIRY_TIME))
+    return days_until("expiry_date", now)

@@ -16,7 +16,7 @@ from shelfward.functions.demand import (
     weeks_of_cover,
 )
 from shelfward.functions.grading import shortfall_recommendation, shortfall_severity
-from shelfward.functions.parsing import dated_from, iso_date, plain_decimal, read_column, stop_if_unreadable
+from shelfward.functions.parsing import dated_from, iso_date, plain_decimal, read_column, require_readable
 from shelfward.policy import SHORTFALL_PREDICTION, STRICT, Policy
 from shelfward.scale.joins import lookup
 from shelfward.schemas import require
@@ -30,7 +30,7 @@ def recent_visits(visits: DataFrame, as_of: datetime, policy: Policy = STRICT) -
     """The visits since the start of the lookback, bookings included, with ``visit_date`` as a date."""
     recent = dated_from("visit_date", lookback_start(day_of(as_of), policy))
     if policy.strict:
-        recent = stop_if_unreadable("visit_date", iso_date, recent)
+        require_readable(visits, "visit_date", iso_date)
     return visits.where(recent).withColumn("visit_date", F.col("visit_date").try_cast("date"))
 
 

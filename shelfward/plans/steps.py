@@ -61,13 +61,14 @@ def allocation_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocation_inventory_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs of an open allocation and a holding each lot gives."""
-    return allocation_projection(spark, data_dir).groupBy("batch_lot").agg(F.count("*").alias("pairs"))
+    holdings = expiry.holdings(parquet_table(spark, data_dir, "inventory"), LENIENT)
+    return expiry.pairs_per_lot(parquet_table(spark, data_dir, "allocations"), holdings, LENIENT)
 
 
 def expiry_recommendation(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Each distinct piece of advice on an expiring lot."""
-    found = detection.expiry_alerts(spark, data_dir, as_of)
-    return found.select("batch_lot", "severity", "days_until_expiry", "recommended_action").distinct()
+    allocations, inventory = (parquet_table(spark, data_dir, name) for name in ("allocations", "inventory"))
+    return expiry.expiry_advice(allocations, inventory, as_of, LENIENT)
 
 
 def expiry_alert_record(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
@@ -183,7 +184,8 @@ def details_json(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TI
 
 def severity_summary(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """The four counts at the head of the report."""
-    return _detect(spark, data_dir, as_of).agg(*alerts.summary_counts())
+    counts = alerts.alert_counts(SupplyTables.from_parquet(spark, data_dir), as_of, LENIENT)
+    return counts.agg(*alerts.summary_counts(alerts_per_row="alerts"))
 
 
 def alert_bucket_split(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:

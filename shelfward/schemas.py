@@ -46,6 +46,8 @@ INVENTORY = struct_of(
     package_status=TEXT,
     dnsa=BIGINT,
 )
+# A further column of inventory whose expiry dates have a time of day: the microseconds after midnight UTC.
+EXPIRY_TIME = "expiry_time_of_day"
 VISITS = struct_of(
     trial_alias=TEXT,
     patient=TEXT,

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfward.errors import InputError
+from shelfward.functions.clock import MICROS_PER_DAY, utc_date
+from shelfward.functions.parsing import ISO_PATTERN, computed_once, is_unreadable, iso_date, patterned_time
 from shelfward.functions.sql_text import qualified
-from shelfward.schemas import conform
+from shelfward.schemas import EXPIRY_TIME, conform
+
+DATE_COLUMNS = {"inventory": "expiration_date", "visits": "visit_date"}
 
 
 def parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,17 +68,38 @@ class SupplyTables(NamedTuple):
         """The tables of a catalog database."""
         return cls.read(lambda name: catalog_table(spark, database, name), names)
 
-    def with_date_format(self, pattern: str) -> SupplyTables:
-        """The tables of a source that writes its dates by a Spark pattern, such as ``dd/MM/yyyy``.
+    def with_date_patterns(self, expiry: Sequence[str] = (), visit: Sequence[str] = ()) -> SupplyTables:
+        """The tables of a source that writes its dates by other Spark patterns than ``yyyy-MM-dd``.
 
-        Dates that fit the pattern become ISO text; all other values stay as they are.
+        A value must fit one of its column's patterns, or it is unreadable. If expiry dates have a time of
+        day, the expiry detector counts the days up to that time.
         """
+        inventory, visits = self.inventory, self.visits
+        if expiry:
+            time_of_day = F.pmod(F.unix_micros("_time"), F.lit(MICROS_PER_DAY))
+            inventory = _in_iso(inventory, "inventory", expiry).withColumn(EXPIRY_TIME, time_of_day).drop("_time")
+        if visit:
+            visits = _in_iso(visits, "visits", visit).drop("_time")
+        return self._replace(inventory=inventory, visits=visits)
 
-        def respelt(rows: DataFrame, table: str, column: str) -> DataFrame:
-            day = F.try_to_date(column, pattern).cast("string")
-            return conform(rows, table, column).withColumn(column, F.coalesce(day, column))
-
-        return self._replace(
-            inventory=respelt(self.inventory, "inventory", "expiration_date"),
-            visits=respelt(self.visits, "visits", "visit_date"),
+    def with_date_format(self, pattern: str) -> SupplyTables:
+        """The tables of a source whose dates all follow ``pattern``, such as ``dd/MM/yyyy``, or else ISO."""
+        return self.with_date_patterns([pattern, ISO_PATTERN], [pattern, ISO_PATTERN])
+
+    def unreadable_dates(self) -> dict[str, int]:
+        """How many values of each of the ``DATE_COLUMNS`` cannot be read, so that their rows raise no alert."""
+        inventory, visits = (
+            conform(getattr(self, table), table, column).where(is_unreadable(column, iso_date)).select(F.lit(column))
+            for table, column in DATE_COLUMNS.items()
         )
+        counts = inventory.union(visits).toDF("column").groupBy("column").count()
+        return dict.fromkeys(DATE_COLUMNS.values(), 0) | dict(counts.collect())
+
+
+def _in_iso(rows: DataFrame, table: str, patterns: Sequence[str]) -> DataFrame:
+    """The table with its dates as ISO text, and as ``_time``. Other values get a remark that keeps them unreadable."""
+    column = DATE_COLUMNS[table]
+    time = computed_once(F.coalesce(*(patterned_time(column, pattern) for pattern in patterns)))
+    misfit = F.concat(column, F.lit(f" (not {' or '.join(patterns)})"))
+    timed = conform(rows, table, column).withColumn("_time", time)
+    return timed.withColumn(column, F.coalesce(utc_date("_time").cast("string"), misfit))

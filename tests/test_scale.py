@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfward.errors import InputError
 from shelfward.operators.alerts import detect
-from shelfward.plans import demand, detection, extension, history, orders, quality, stock
+from shelfward.plans import demand, detection, extension, history, orders, quality, steps, stock
 from shelfward.scale import graphs
 from shelfward.scale.joins import fan_out_join, lookup
 from shelfward.scale.ordering import histogram_quantile, with_row_numbers, with_running
@@ -202,3 +202,25 @@ def test_filters_reach_the_parquet_scan(spark, plan, pushed):
         text = plan(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert pushed in text
     assert "wh_lpn_number" not in text
+
+
+def test_filters_reach_the_parquet_scan_of_a_strict_run_too(spark):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        alerts = detect(SupplyTables.from_parquet(spark, data_folder("sf0.001")), NOW)
+        text = alerts._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(expiration_date,2026-02-12)" in text and "GreaterThanOrEqual(visit_date,2025-08-13)" in text
+
+
+def test_steps_count_ten_billion_pairs_without_building_them(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr(
+        *(f"'L' AS {name}" for name in ("lot_number", "material_component_batch", "trial_alias", "warehouse_name")),
+        *(f"'Tablets' AS {name}" for name in ("description", "material_description")),
+        *(f"string(id) AS {name}" for name in ("order_id", "patient", "actual_qty")),
+        *(f"'2025-12-20' AS {name}" for name in ("expiration_date", "visit_date")),
+        "'Created' AS order_status",
+    )
+    for name in SupplyTables._fields:
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert rows_of(steps.allocation_inventory_join(spark, str(tmp_path))) == [("L", 10**10)]
+    assert rows_of(steps.severity_summary(spark, str(tmp_path))) == [(10**10, 0, 10**10, 0)]
+    assert rows_of(steps.expiry_recommendation(spark, str(tmp_path)), "batch_lot", "days_until_expiry") == [("L", 36)]
