@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from shelfward.errors import InputError, RefusedFindingsError
 from shelfward.functions.clock import instant, run_key
 from shelfward.functions.sql_text import qualified, text_literal
+from shelfward.operators.alerts import summary_counts
+from shelfward.operators.report import SUMMARY_FIELDS, Summary
 from shelfward.runs import Run, utc_now
 from shelfward.scale.ordering import with_row_numbers
 from shelfward.scale.scratch import stored
@@ -37,14 +39,17 @@ DEFAULTS = {
     "created_at": "now",
 }
 
+# The same for rows that are inserted by SQL. Parquet tables have no identity columns, so those get no id.
+_SQL_DEFAULTS = {"now": "DEFAULT current_timestamp()", "false": "DEFAULT false"}
 _ATTACHED = "shelfward.attached_version"
 
 
 class Appended(NamedTuple):
-    """How many findings an append ``saved``, and the run's ``alerts``, which need no detecting again."""
+    """How many findings an append ``saved``, the run's ``alerts``, and their ``summary`` if they were saved now."""
 
     saved: int
     alerts: DataFrame
+    summary: Summary | None = None
 
 
 class FindingsTable:
@@ -72,8 +77,12 @@ class FindingsTable:
         Runs that were stored in its folder but never reached the catalog are attached as well.
         """
         absent = not self.spark.catalog.tableExists(self.name)
+        columns = ", ".join(
+            f"{field.name} {field.dataType.simpleString()} {_SQL_DEFAULTS.get(DEFAULTS.get(field.name), '')}"
+            for field in FINDINGS
+        )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({FINDINGS.toDDL()}, run_key STRING) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, run_key STRING) USING parquet "
             f"PARTITIONED BY (run_key) LOCATION {text_literal(self._runs.path)}"
         )
         expected = [(field.name, field.dataType.simpleString()) for field in FINDINGS] + [("run_key", "string")]
@@ -110,22 +119,27 @@ class FindingsTable:
         if self.holds(run):
             return Appended(0, self.read_run(run))
         numbered, count = self._with_ids(alerts)
-        if count:
-            self._store(_complete(numbered.withColumn("run_timestamp", instant(run.at))), F.lit(run.key))
-        return Appended(count, numbered)
+        if not count:
+            return Appended(0, numbered)
+        stamped = _complete(numbered.withColumn("run_timestamp", instant(run.at)))
+        return Appended(count, numbered, self._store(stamped, F.lit(run.key)))
 
     def insert(self, rows: DataFrame) -> int:
-        """Store findings of any number of runs, such as an existing history, and count them.
+        """Store findings of any number of runs, such as an existing history, and count those that are new.
 
-        Missing columns get their ``DEFAULTS`` or null, and given ids are kept. Runs that the table
-        holds already are skipped, so an import can be repeated.
+        Missing columns get their ``DEFAULTS`` or null, and given ids are kept. A finding that its run holds
+        already is skipped and the others join that run, so an import can be repeated or come in pieces.
         """
         self._attach_runs()
-        ids_given = "id" in rows.columns
-        rows = _complete(rows if ids_given else self._with_ids(rows)[0])
-        key = F.coalesce(run_key("run_timestamp"), F.lit("none"))
-        new_runs = rows.where(~key.isin(list(self._runs.partitions())))
-        return self._store(clustered(new_runs, F.col("run_timestamp")), key, ids_given)
+        rows = _complete(rows if "id" in rows.columns else self._with_ids(rows)[0])
+        key, table = F.coalesce(run_key("run_timestamp"), F.lit("none")), self.spark.table(self.name)
+        carried_over = 0
+        if self._runs.partitions():
+            rows = stored(rows.join(table, ["id", "run_timestamp"], "left_anti"))
+            is_extended = F.col("run_key").isin([name for (name,) in rows.select(key).distinct().collect()])
+            earlier, table = table.where(is_extended).drop("run_key"), table.where(~is_extended)
+            rows, carried_over = rows.unionByName(earlier), earlier.count()
+        return self._store(clustered(rows, F.col("run_timestamp")), key, table).total_alerts - carried_over
 
     def update(self, source: DataFrame, assignments: Mapping[str, Column], run: Run | None = None) -> int:
         """Set columns of the findings whose ``id`` is in ``source``, and count those that changed.
@@ -176,30 +190,30 @@ class FindingsTable:
         numbered, count = with_row_numbers(rows, "id")
         return numbered.withColumn("id", F.col("id") + self._runs.notes().get("last_id", 0)), count
 
-    def _store(self, rows: DataFrame, key: Column, ids_given: bool = False) -> int:
+    def _store(self, rows: DataFrame, key: Column, others: DataFrame | None = None) -> Summary:
         with self._runs.staged(rows, key) as version:
             written = self.spark.read.schema(FINDINGS).parquet(version.path)
-            count, last_id = self._audit(written, ids_given)
+            summary, last_id = self._audit(written, others)
             version.notes["last_id"] = max(last_id or 0, version.notes.get("last_id", 0))
         self._attach_runs()
-        return count
+        return summary
 
-    def _audit(self, written: DataFrame, ids_given: bool) -> tuple[int, int | None]:
-        """The number of rows and their greatest id, if all of them keep the table's rules."""
+    def _audit(self, written: DataFrame, others: DataFrame | None) -> tuple[Summary, int | None]:
+        """The summary and greatest id of rows that all keep the table's rules and share no id with ``others``."""
         rules = {f"lack {name}": f"{name} IS NULL" for name in (*REQUIRED, "run_timestamp")}
         if self.enforce_widths:
             for name, width in FINDINGS_WIDTHS.items():
                 rules[f"have a {name} of over {width} characters"] = f"length({name}) > {width}"
-        offences = (f"count_if({broken})" for broken in rules.values())
-        count, last_id, *offenders = written.selectExpr("count(*)", "max(id)", *offences).first()
-        broken = [f"{rows} rows {rule}" for rule, rows in zip(rules, offenders) if rows]
-        if ids_given and count:
-            uses = written.select("id").unionByName(self.read().select("id")).groupBy("id").count()
+        offences = F.expr(f"array({', '.join(f'count_if({broken})' for broken in rules.values())}) AS offenders")
+        found = written.agg(offences, F.max("id").alias("last_id"), *summary_counts()).first()
+        broken = [f"{rows} rows {rule}" for rule, rows in zip(rules, found.offenders) if rows]
+        if others is not None and found.total_alerts:
+            uses = written.select("id").unionByName(others.select("id")).groupBy("id").count()
             if repeated := uses.where("count > 1").first():
                 broken.append(f"a row has an id that is taken ({repeated.id})")
         if broken:
             raise RefusedFindingsError(f"nothing was stored in {self.name}: {'; '.join(broken)}")
-        return count, last_id
+        return Summary(*(found[name] for name in SUMMARY_FIELDS)), found.last_id
 
     def _attach_runs(self) -> None:
         """Point the catalog at the runs that were published since it was last brought up to date."""

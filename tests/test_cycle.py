@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from shelfward.errors import DatabaseError, InputError, LoadError
 from shelfward.jobs import cycle, daily
+from shelfward.policy import LENIENT
 from shelfward.runs import Run
 from shelfward.sources.csv_extract import write_extract
 from shelfward.sources.database import Database, DatabaseFindings
@@ -42,6 +43,23 @@ def test_a_failed_detector_stores_and_reports_nothing(spark, tables, findings, r
     assert (findings.read().count(), reports.runs()) == (0, [])
 
 
+def test_each_date_column_has_its_own_pattern_and_misfits_are_counted(spark, findings, reports, caplog):
+    readable = {"2025-11-13 18:30:00": 0, "2025-11-13 07:59:59": -1, "2026-02-12 07:59:59": 90}
+    expiries = [*readable, "2026-02-12 08:00:00", None, "2025-12-01", "2025-12-01 24:00:00", " 2025-12-01 18:30:00"]
+    days = ["2025-9-5", "2025-10-05", None, "2025-009-5", "+12025-9-5", "2025-2-30", "0000-1-1"]
+    inventory = [holding(expires=expires, qty="0.1") for expires in expiries]
+    tables = supply(spark, [allocation()], inventory, [visit(day=day) for day in days])
+    tables = tables.with_date_patterns(["yyyy-MM-dd HH:mm:ss"], ["yyyy-M-d"])
+    with pytest.raises(PySparkException, match="unreadable visit_date"):
+        cycle.run_cycle(tables, findings, reports, Run(NOW))
+
+    done = cycle.run_cycle(tables, findings, reports, Run(NOW), LENIENT)
+    assert rows_of(findings.read(), "days_until_expiry") == [(None,), *zip(sorted(readable.values()))]
+    assert findings.read().where("batch_lot IS NULL").first().weekly_consumption_rate == 2 / 4.33
+    assert done.dropped_dates == {"expiration_date": 3, "visit_date": 4}
+    assert "dropped 3 rows with an unreadable expiration_date" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("start_hour", "days"), [(6, [13, 14, 15]), (8, [14, 15]), (14, [14, 15])], ids=["before", "at", "after"]
 )

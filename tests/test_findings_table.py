@@ -36,6 +36,18 @@ def test_history_is_stored_unchanged_and_only_once(spark, database, odd_folder):
     assert rows_of(findings.read()) == rows_of(history)
 
 
+def test_a_run_that_is_imported_in_pieces_is_whole(spark, findings):
+    pieces = [[finding(1), finding(2), finding(9, TOMORROW)], [finding(2), finding(3), finding(4)], [finding(4)]]
+    assert [findings.insert(table(spark, FINDINGS, piece)) for piece in pieces] == [3, 2, 0]
+    assert rows_of(findings.read(), "id", "run_timestamp") == [(1, NOW), (2, NOW), (3, NOW), (4, NOW), (9, TOMORROW)]
+
+
+def test_the_table_itself_declares_its_defaults(spark, findings):
+    spark.sql(f"INSERT INTO {findings.name} (id, alert_type, run_key) VALUES (1, 'EXPIRY_ALERT', 'by_hand')")
+    stored = findings.read().first()
+    assert (stored.email_sent, stored.acknowledged) == (False, False) and stored.created_at and stored.run_timestamp
+
+
 def test_missing_columns_get_their_defaults(spark, findings):
     before = utc_now()
     findings.insert(alerts(spark, 2))
