@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from types import UnionType
+from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from shelfward.errors import InputError
@@ -22,16 +22,22 @@ _READERS = {
 def plan_arguments(plan: Callable, settings: Sequence[str]) -> dict[str, Any]:
     """The settings as keyword arguments of the types that the plan declares.
 
-    Lists are separated by commas, and an empty value lifts an optional filter. ``as_of`` defaults to now.
+    Lists are separated by commas. The times and filters that describe the sample export are never assumed:
+    ``as_of`` is now and a filter is off unless they are set, and any other time must be set.
     """
     kinds = {name: kind for name, kind in get_type_hints(plan).items() if name not in ("spark", "data_dir", "return")}
-    arguments = {"as_of": utc_now()} if "as_of" in kinds else {}
+    arguments = {name: None for name, kind in kinds.items() if NoneType in get_args(kind)}
+    if "as_of" in kinds:
+        arguments["as_of"] = utc_now()
     for setting in settings:
         name, _, text = setting.partition("=")
         try:
             arguments[name] = _read(text, kinds[name])
         except (KeyError, ValueError) as error:
             raise InputError(f"cannot use {setting!r}; {plan.__name__} has the parameters {list(kinds)}") from error
+    times = {name for name, kind in kinds.items() if datetime in (kind, *get_args(kind))}
+    if unset := times - arguments.keys():
+        raise InputError(f"{plan.__name__} needs a time for {sorted(unset)}")
     return arguments
 
 

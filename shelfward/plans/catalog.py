@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.jobs.questions import QuestionDesk
-from shelfward.plans.defaults import EXPORT_TIME, empty_database
+from shelfward.plans.defaults import EXPORT_TIME, temporary_database
 from shelfward.sources.catalog import register_parquet_tables, row_counts
 from shelfward.sources.tables import catalog_table
 
@@ -27,30 +28,37 @@ ALL_TABLES = (*SOURCE_TABLES, "findings_history", "finding_updates")
 
 def catalog_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source table in name order with its exact row count, to verify a load."""
-    return row_counts(spark, _database(spark, data_dir, SOURCE_TABLES))
+    with _database(spark, data_dir, SOURCE_TABLES) as database:
+        return row_counts(spark, database)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of every table, the findings and their updates included."""
-    return row_counts(spark, _database(spark, data_dir, ALL_TABLES)).drop("position")
+    with _database(spark, data_dir, ALL_TABLES) as database:
+        return row_counts(spark, database).drop("position")
 
 
 def sorted_table_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tables sorted by name, each with its place in that order and its row count."""
-    return row_counts(spark, _database(spark, data_dir, ALL_TABLES)).orderBy("position")
+    with _database(spark, data_dir, ALL_TABLES) as database:
+        return row_counts(spark, database).orderBy("position")
 
 
 def table_scan(spark: SparkSession, data_dir: str, table: str = "inventory") -> DataFrame:
     """All rows of one table, read through the catalog by its name."""
-    return catalog_table(spark, _database(spark, data_dir, [table]), table)
+    with _database(spark, data_dir, [table]) as database:
+        return catalog_table(spark, database, table)
 
 
 def adhoc_catalog_questions(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Answers to supply managers' standing questions, each citing the row that it rests on."""
-    return QuestionDesk(spark, _database(spark, data_dir, ALL_TABLES)).answer(as_of)
+    with _database(spark, data_dir, ALL_TABLES) as database:
+        return QuestionDesk(spark, database).answer(as_of)
 
 
-def _database(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
-    database = empty_database(spark)
-    register_parquet_tables(spark, database, data_dir, tables)
-    return database
+@contextmanager
+def _database(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> Iterator[str]:
+    """A query that was made within the block has found its files, and can still run afterwards."""
+    with temporary_database(spark) as database:
+        register_parquet_tables(spark, database, data_dir, tables)
+        yield database

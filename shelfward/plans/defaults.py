@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -20,17 +22,26 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or scratch_path(spark, "output")
 
 
-def empty_database(spark: SparkSession, output: str | None = None) -> str:
-    """The name of a new catalog database whose tables go to the output folder."""
+@contextmanager
+def temporary_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a catalog database that lasts as long as the block, for tables whose files lie elsewhere."""
     name = f"shelfward_{uuid4().hex}"
-    create_database(spark, name, f"{output_folder(spark, output)}/tables")
-    return name
-
-
-def findings_table(spark: SparkSession, output: str | None, history: DataFrame | None = None) -> FindingsTable:
-    """A findings table in a new database that takes text of any length, empty or holding ``history``."""
-    findings = FindingsTable(spark, empty_database(spark, output), enforce_widths=False)
-    findings.create()
-    if history is not None:
-        findings.insert(history)
-    return findings
+    create_database(spark, name, scratch_path(spark, "database"))
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+@contextmanager
+def findings_table(spark: SparkSession, output: str | None, history: DataFrame | None = None) -> Iterator[FindingsTable]:
+    """A findings table that takes text of any length, empty or holding ``history``.
+
+    Its files stay in the output folder. The catalog knows it only within the block, so store what is read from it.
+    """
+    with temporary_database(spark) as database:
+        findings = FindingsTable(spark, database, path=f"{output_folder(spark, output)}/findings", enforce_widths=False)
+        findings.create()
+        if history is not None:
+            findings.insert(history)
+        yield findings

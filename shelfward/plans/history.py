@@ -14,6 +14,7 @@ from shelfward.operators.alerts import alert_counts
 from shelfward.operators.report import SUMMARY_FIELDS
 from shelfward.plans.defaults import EXPORT_TIME, findings_table, output_folder
 from shelfward.policy import CRITICAL, EXPIRY_ALERT, HIGH, LENIENT
+from shelfward.scale.scratch import stored
 from shelfward.sources.reports import ReportFolder
 from shelfward.sources.tables import SupplyTables, parquet_table
 
@@ -97,9 +98,9 @@ def risk_register_upsert(
 
 def finding_status_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge email and acknowledgement updates into the stored findings, and return their state."""
-    findings = findings_table(spark, output, _history(spark, data_dir))
-    merge_status_updates(findings, parquet_table(spark, data_dir, "finding_updates"))
-    return findings.read().select("id", "email_sent", "acknowledged", "acknowledged_by", "acknowledged_at")
+    with findings_table(spark, output, _history(spark, data_dir)) as findings:
+        merge_status_updates(findings, parquet_table(spark, data_dir, "finding_updates"))
+        return stored(findings.read().select("id", "email_sent", "acknowledged", "acknowledged_by", "acknowledged_at"))
 
 
 def acknowledgement_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +111,9 @@ def acknowledgement_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def email_outbox(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one message per trial for the last run's unsent findings, mark them as sent, and list them."""
-    findings = findings_table(spark, output, _history(spark, data_dir))
-    outbox = Outbox(spark, f"{output_folder(spark, output)}/outbox")
-    return outbox.send_latest_run(findings)
+    with findings_table(spark, output, _history(spark, data_dir)) as findings:
+        outbox = Outbox(spark, f"{output_folder(spark, output)}/outbox")
+        return stored(outbox.send_latest_run(findings))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

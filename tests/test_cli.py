@@ -8,7 +8,9 @@ import pytest
 
 from shelfward.cli import main
 from shelfward.cli.parameters import plan_arguments
+from shelfward.errors import InputError
 from shelfward.jobs.register import RiskRegister
+from shelfward.plans.demand import visit_demand_forecast
 from shelfward.plans.history import findings_lookup
 from shelfward.schemas import FINDING_UPDATES
 from shelfward.sources.database import Database, DatabaseFindings
@@ -107,4 +109,19 @@ def test_a_plan_runs_by_name(spark, capsys):
 def test_plan_parameters_get_their_declared_types():
     settings = ["since=2025-11-13T08:00Z", "trial=", "severities=HIGH,MEDIUM", "acknowledged=false"]
     expected = {"since": NOW, "trial": None, "severities": ("HIGH", "MEDIUM"), "acknowledged": False}
-    assert plan_arguments(findings_lookup, settings) == expected
+    assert plan_arguments(findings_lookup, settings) == expected | {"until": None, "alert_type": None}
+
+
+def test_no_date_or_trial_of_the_sample_export_is_assumed():
+    assert set(plan_arguments(findings_lookup, []).values()) == {None}
+    with pytest.raises(InputError, match="needs a time for .'cutoff'."):
+        plan_arguments(visit_demand_forecast, [])
+
+
+@pytest.mark.parametrize("plan", ["table_scan", "findings_table_setup"])
+def test_a_plan_leaves_no_database_behind_and_its_input_in_place(spark, tmp_path, plan):
+    for name in ("inventory", "findings_history"):
+        shutil.copy(f"{data_folder('sf0.001')}/{name}.parquet", tmp_path)
+    before = spark.catalog.listDatabases()
+    assert main(["query", plan, str(tmp_path)]) == 0
+    assert spark.catalog.listDatabases() == before and len(list(tmp_path.glob("*.parquet"))) == 2
