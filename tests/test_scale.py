@@ -18,7 +18,19 @@ from shelfward.scale.joins import fan_out_join, lookup
 from shelfward.scale.ordering import histogram_quantile, with_row_numbers, with_running
 from shelfward.scale.scratch import scratch_path, shared_folder
 from shelfward.sources.tables import SupplyTables
-from tests.support import NOW, data_folder, final_plan, in_order, rows_of, settings, table
+from tests.support import (
+    NOW,
+    allocation,
+    data_folder,
+    final_plan,
+    holding,
+    in_order,
+    rows_of,
+    settings,
+    supply,
+    table,
+    visit,
+)
 
 EDGES = "src string, dst string"
 SMALL_SKEW_LIMITS = {
@@ -204,9 +216,11 @@ def test_filters_reach_the_parquet_scan(spark, plan, pushed):
     assert "wh_lpn_number" not in text
 
 
-def test_filters_reach_the_parquet_scan_of_a_strict_run_too(spark):
+def test_filters_reach_the_parquet_scan_of_a_strict_run_too(spark, tmp_path):
+    for name, rows in supply(spark, [allocation()], [holding()], [visit()])._asdict().items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        alerts = detect(SupplyTables.from_parquet(spark, data_folder("sf0.001")), NOW)
+        alerts = detect(SupplyTables.from_parquet(spark, str(tmp_path)), NOW)
         text = alerts._jdf.queryExecution().executedPlan().toString()
     assert "LessThanOrEqual(expiration_date,2026-02-12)" in text and "GreaterThanOrEqual(visit_date,2025-08-13)" in text
 
