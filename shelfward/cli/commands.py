@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +22,9 @@ from shelfward.operators.shipments import SHIPMENT_EXTRACT
 from shelfward.plans.index import all_plans
 from shelfward.runs import Run, utc_now
 from shelfward.sources.catalog import create_database, row_counts
-from shelfward.sources.database import Database
+from shelfward.sources.database import Database, DatabaseFindings
 from shelfward.sources.findings_table import FindingsTable
+from shelfward.sources.publishing import PartitionedTable
 from shelfward.sources.reports import ReportFolder
 from shelfward.sources.tables import SupplyTables, catalog_table, parquet_table
 from shelfward.streaming import alerts, extracts, follow_up, visits
@@ -42,13 +43,17 @@ STREAMS = ("monitor", "expiry-alerts", "visit-dedup", "monthly-demand", "status"
 def load_command(spark: SparkSession, options: Options) -> int:
     """Load a folder of CSV extracts, one table per file, and list the tables with their row counts."""
     create_database(spark, options.database)
-    rules = load.LoadRules(options.mode, not options.as_text, options.skip_faulty)
-    loads = load.load_folder(spark, options.folder, options.database, rules)
-    summary = load.summarize_loads(load.manifest(spark, loads))
-    summary.show(truncate=False)
-    for table in row_counts(spark, options.database).collect():
-        print(f"{table.table_name}\t{table.row_count}")
-    return summary.first().exit_status
+    status = _load_folder(spark, options, options.database)
+    _print_counts({table.table_name: table.row_count for table in row_counts(spark, options.database).collect()})
+    return status
+
+
+def load_into_database_command(spark: SparkSession, options: Options) -> int:
+    """Load a folder of CSV extracts straight into a relational database, and list all of its tables."""
+    database = _relational_database(spark, options)
+    status = _load_folder(spark, options, database)
+    _print_counts(database.row_counts())
+    return status
 
 
 def setup_command(spark: SparkSession, options: Options) -> None:
@@ -76,9 +81,17 @@ def run_from_csv_command(spark: SparkSession, options: Options) -> None:
 
 
 def run_in_database_command(spark: SparkSession, options: Options) -> None:
-    """Run the detectors on the tables of a relational database, and append the findings there."""
-    database = _relational_database(spark, options)
-    cycle.run_in_database(database, _run(options), options.policy, _table_names(options), options.findings_table)
+    """Run the cycle on the tables of a relational database, append the findings there, and write the report."""
+    database, reports = _relational_database(spark, options), ReportFolder(spark, options.reports)
+    done = cycle.run_in_database(
+        DatabaseFindings(database, options.findings_table, enforce_widths=not options.allow_long_text),
+        reports,
+        _run(options),
+        options.policy,
+        _with_dates(SupplyTables.read(database.read, _table_names(options)), options),
+        options.quarantine and PartitionedTable(spark, options.quarantine),
+    )
+    print(reports.location(done.run))
 
 
 def copy_to_database_command(spark: SparkSession, options: Options) -> None:
@@ -171,6 +184,18 @@ def query_command(spark: SparkSession, options: Options) -> None:
     _deliver(plan(spark, options.data, **plan_arguments(plan, options.parameters)), options)
 
 
+def _load_folder(spark: SparkSession, options: Options, database: str | Database) -> int:
+    rules = load.LoadRules(options.mode, not options.as_text, options.skip_faulty)
+    summary = load.summarize_loads(load.manifest(spark, load.load_folder(spark, options.folder, database, rules)))
+    summary.show(truncate=False)
+    return summary.first().exit_status
+
+
+def _print_counts(counts: Mapping[str, int]) -> None:
+    for table, rows in counts.items():
+        print(f"{table}\t{rows}")
+
+
 def _run(options: Options) -> Run:
     return Run(options.as_of or utc_now())
 
@@ -206,7 +231,8 @@ def _findings(spark: SparkSession, options: Options) -> FindingsTable:
 
 def _relational_database(spark: SparkSession, options: Options) -> Database:
     login = {key: os.environ[variable] for key, variable in LOGIN_VARIABLES.items() if variable in os.environ}
-    return Database(spark, options.jdbc_url, login, options.connections)
+    split_by = dict(setting.partition("=")[::2] for setting in options.split_by)
+    return Database(spark, options.jdbc_url, login, options.connections, split_by)
 
 
 def _deliver(rows: DataFrame, options: Options) -> None:

@@ -17,13 +17,14 @@ def build_parser() -> argparse.ArgumentParser:
     catalog = argparse.ArgumentParser(add_help=False)
     catalog.add_argument("--database", default="supply", help="catalog database (default: %(default)s)")
 
-    findings = argparse.ArgumentParser(add_help=False, parents=[catalog])
-    findings.add_argument("--findings-table", default="findings", metavar="NAME")
-    findings.add_argument("--allow-long-text", action="store_true", help="store text over the column widths")
+    table = argparse.ArgumentParser(add_help=False)
+    table.add_argument("--findings-table", default="findings", metavar="NAME")
+    table.add_argument("--allow-long-text", action="store_true", help="store text over the column widths")
+    findings = argparse.ArgumentParser(add_help=False, parents=[catalog, table])
 
     detectors = argparse.ArgumentParser(add_help=False)
-    for table in SupplyTables._fields:
-        detectors.add_argument(f"--{table}-table", default=table, metavar="NAME")
+    for name in SupplyTables._fields:
+        detectors.add_argument(f"--{name}-table", default=name, metavar="NAME")
     detectors.add_argument(
         "--lenient",
         dest="policy",
@@ -52,10 +53,17 @@ def build_parser() -> argparse.ArgumentParser:
     login = " and ".join(commands.LOGIN_VARIABLES.values())
     jdbc.add_argument("--jdbc-url", required=True, help=f"the login comes from the variables {login}")
     jdbc.add_argument("--connections", type=int, default=8, help="tasks per table (default: %(default)s)")
+    split = "read a table without a number column in parallel, such as visits=hashtext(patient)"
+    jdbc.add_argument("--split-by", action="append", default=[], metavar="TABLE=SQL", help=split)
 
     modes = argparse.ArgumentParser(add_help=False)
     modes.add_argument("--mode", choices=LOAD_MODES, default="replace", help="if a table exists")
 
+    loader = argparse.ArgumentParser(add_help=False, parents=[modes])
+    loader.add_argument("folder")
+    loader.add_argument("--as-text", action="store_true", help="do not infer column types")
+    loader.add_argument("--skip-faulty", action="store_true", help="leave malformed records out")
+
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing some")
     result.add_argument("--show", type=int, default=20, metavar="N", help="rows to show (default: %(default)s)")
@@ -69,17 +77,14 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    loader = add("load", commands.load_command, catalog, modes)
-    loader.add_argument("folder")
-    loader.add_argument("--as-text", action="store_true", help="do not infer column types")
-    loader.add_argument("--skip-faulty", action="store_true", help="leave malformed records out")
-
+    add("load", commands.load_command, catalog, loader)
+    add("load-into-database", commands.load_into_database_command, jdbc, loader)
     add("setup", commands.setup_command, findings).add_argument("--history", metavar="PARQUET")
     add("run", commands.run_command, inputs, dates, findings, reports, timed)
     add("run-from-csv", commands.run_from_csv_command, detectors, findings, reports, timed).add_argument("folder")
     add("copy-to-database", commands.copy_to_database_command, catalog, jdbc, modes).add_argument("tables", nargs="+")
-    in_database = add("run-in-database", commands.run_in_database_command, detectors, jdbc, timed)
-    in_database.add_argument("--findings-table", default="findings", metavar="NAME")
+    relational = add("run-in-database", commands.run_in_database_command, detectors, dates, jdbc, table, reports, timed)
+    relational.add_argument("--quarantine", metavar="FOLDER", help="set too long alerts aside and store the rest")
 
     each_day = add("daily", commands.daily_command, inputs, dates, findings, reports)
     each_day.add_argument("--start", type=datetime.fromisoformat, metavar="TIME", help="in UTC (default: now)")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -104,3 +106,10 @@ def for_every_bucket(per_bucket: DataFrame) -> DataFrame:
     """Exactly one row per type and severity, with zero counts where ``per_bucket`` has no row."""
     buckets = literal_table(per_bucket.sparkSession, BUCKETS, struct_of(alert_type=TEXT, severity=TEXT))
     return buckets.join(per_bucket, list(BUCKET), "left").fillna(0)
+
+
+def bucket_counts(sides: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per type and severity, with a column for each of the ``sides`` that counts its alerts."""
+    tagged = [rows.select(*BUCKET, F.lit(side).alias("side")) for side, rows in sides.items()]
+    per_side = [F.count_if(F.col("side") == side).alias(side) for side in sides]
+    return for_every_bucket(reduce(DataFrame.unionByName, tagged).groupBy(*BUCKET).agg(*per_side))

@@ -61,3 +61,13 @@ FROM runs LEFT JOIN alerts USING (run_time) GROUP BY run_time"""
 DATABASE_MONITORING_CYCLE = f"""WITH {DETECTORS}
 SELECT alert_type, severity, trial_alias, count(*) AS findings, min({DUE}) AS first_due
 FROM alerts GROUP BY ALL"""
+
+DATABASE_TO_REPORT_RUN = f"""WITH {DETECTORS},
+measured AS (
+    SELECT *, (length(trial_alias) > 100 OR length(location) > 200 OR length(batch_lot) > 100
+               OR length(material_description) > 500) IS TRUE AS too_long
+    FROM alerts)
+SELECT {_RUN_ID}, alert_type, severity,
+       {count_where("NOT too_long AND NOT (SELECT bool_or(too_long) FROM measured)")} AS stored_at_first,
+       {count_where("NOT too_long")} AS stored, {count_where("too_long")} AS set_aside, count(too_long) AS reported
+FROM buckets LEFT JOIN measured USING (alert_type, severity) GROUP BY alert_type, severity"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,6 +126,12 @@ def require(rows: DataFrame, table: str, *columns: str) -> DataFrame:
     return conform(rows, table, *columns).selectExpr(*columns)
 
 
+def exceeds_widths(columns: Collection[str]) -> Column:
+    """Whether a finding with these columns has a text that is longer than ``FINDINGS_WIDTHS`` allows."""
+    tests = (f"length({name}) > {width}" for name, width in FINDINGS_WIDTHS.items() if name in columns)
+    return F.expr(f"({' OR '.join(['false', *tests])}) IS TRUE")
+
+
 def _snake_case(header: str) -> str:
     return re.sub("[^a-z0-9]+", "_", header.lower()).strip("_")
 

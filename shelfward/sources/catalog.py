@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,30 @@ from shelfward.sources.publishing import PartitionedTable, VersionedFolder
 from shelfward.sources.tables import literal_table
 
 
+@dataclass(frozen=True)
+class CatalogDatabase:
+    """A database of the catalog, with the methods by which the loader also fills a relational one."""
+
+    spark: SparkSession
+    name: str
+
+    def has_table(self, table: str) -> bool:
+        """Whether the table exists."""
+        return self.spark.catalog.tableExists(qualified(self.name, table))
+
+    def read(self, table: str) -> DataFrame:
+        """The table's rows."""
+        return self.spark.table(qualified(self.name, table))
+
+    def replace(self, rows: DataFrame, table: str, expected_rows: int | None = None) -> None:
+        """See ``replace_table``."""
+        replace_table(rows, self.name, table, expected_rows)
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        """See ``append_to_table``."""
+        append_to_table(rows, self.name, table)
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists. Its tables go to ``location``, or to Spark's warehouse."""
     where = f" LOCATION {text_literal(location)}" if location else ""

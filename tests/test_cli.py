@@ -70,8 +70,10 @@ def test_a_day_of_operation(spark, database, tmp_path, capsys):
 
     relational = Database.embedded(spark)
     assert run("copy-to-database", "reserved_lots", "inventory", "visits", "--jdbc-url", relational.url) == 0
-    assert main(["run-in-database", *inputs, "--jdbc-url", relational.url]) == 0
-    assert DatabaseFindings(relational).read().count() == 2
+    assert main(["run-in-database", *inputs, "--jdbc-url", relational.url, "--reports", str(tmp_path / "second")]) == 0
+    assert DatabaseFindings(relational).read().count() == 2 and list(tmp_path.glob("second/report_*/*/*.json"))
+    assert main(["load-into-database", str(extracts), "--jdbc-url", relational.url, "--mode", "append"]) == 0
+    assert "findings\t2\ninventory\t2\nreserved_lots\t2\nvisits\t2" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

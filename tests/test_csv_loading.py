@@ -9,11 +9,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from shelfward.errors import InputError, LoadError
+from shelfward.errors import DatabaseError, InputError, LoadError
 from shelfward.jobs import load
-from shelfward.sources import csv_extract
+from shelfward.sources import csv_extract, csv_records
 from shelfward.sources.catalog import replace_table, row_counts
 from shelfward.sources.csv_extract import CsvExtract, write_extract
+from shelfward.sources.database import Database
 from shelfward.sources.files import Files
 from tests.support import in_order, rows_of, settings, stopped_at, table
 
@@ -53,6 +54,23 @@ def test_an_unclosed_quote_costs_only_its_own_record(spark, write):
     assert rows_of(extract.rows({"id": "bigint"}), "id") == [(number,) for number in (*range(2, 31), 32)]
 
 
+@pytest.mark.parametrize("split_bytes", [16, 1 << 20])
+def test_a_quote_closes_on_a_later_line_unless_it_stands_where_a_field_opens(spark, write, database, split_bytes):
+    records = ['1,"two\nlines" left,x', '2,"cut', '3,"ok",y', '4,"one\nmore\nline","cut', "5,plain,z", '"6","a,\n",w']
+    path = write("data.csv", "\n".join(["a,b,c", *records]))
+    with in_splits_of(spark, split_bytes):
+        found = load.load_extract(CsvExtract(spark, path), database, "data", load.LoadRules(skip_faulty=True))
+    assert found.outcome() == "4 rows, 2 records skipped, 3 joined"
+    expected = [(1, "two\nlines left", "x"), (3, "ok", "y"), (5, "plain", "z"), (6, "a,\n", "w")]
+    assert rows_of(spark.table(f"{database}.data")) == expected
+
+
+def test_two_stray_quotes_far_apart_fail_the_file_instead_of_a_task(spark, write, database, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
+    path = write("data.csv", 'a,b\n1,"open\n' + "2,plain\n" * 20 + '3,tube 5"\n')
+    assert "runs on for over 100 bytes" in load.load_file(spark, path, database).error
+
+
 def test_a_file_with_one_record_per_line_is_not_shuffled(spark, write):
     path = write("data.csv", '﻿a,b\r\n1,"x, ""y"""\r\n\r\n2\r\n 3 ,5" vial')
     with patch.object(csv_extract, "join_lines", side_effect=AssertionError):
@@ -129,13 +147,31 @@ def test_unusable_folders_are_refused(spark, write, database, tmp_path):
     write("notes.txt", "a\n")
     with pytest.raises(InputError, match="no CSV file"):
         load.load_folder(spark, folder, database)
-    write("a-b.csv", "a\n")
-    write("A_b.csv", "a\n")
-    with pytest.raises(InputError, match="replace each other"):
-        load.load_folder(spark, folder, database)
     assert rows_of(row_counts(spark, database)) == []
 
 
+def test_files_whose_names_clash_fail_alone(spark, write, database, tmp_path):
+    for name in ("a b.csv", "a.b.csv", "good.csv"):
+        write(name, "a\n1\n")
+    loads = load.load_folder(spark, str(tmp_path / "extracts"), database)
+    assert ["replace each other" in str(each.error) for each in loads] == [True, True, False]
+    assert rows_of(row_counts(spark, database)) == [("good", 1, 1)]
+
+
+def test_a_folder_loads_straight_into_a_relational_database(spark, write, tmp_path):
+    last_sound = 'Wt. (kg),ok,"a,b"\n2.5,true,é \n,,\n'
+    contents = {"a-b-c.csv": "x\n1\n", "a-b_c.csv": last_sound, "a_b_c.csv": "", "old.csv": '"'}
+    for name, content in contents.items():
+        write(name, content)
+    folder, relational = str(tmp_path / "extracts"), Database.embedded(spark)
+    relational.replace(spark.range(5), "old")
+    assert [each.row_count for each in load.load_folder(spark, folder, relational)] == [1, 2, -1, -1]
+    assert relational.row_counts() == {"a_b_c": 2, "old": 5}
+    assert rows_of(relational.read("a_b_c"), "Wt. (kg)", "ok", "a,b") == [(None, None, None), (2.5, True, "é ")]
+    with pytest.raises(DatabaseError, match="cannot connect"):
+        load.load_folder(spark, folder, Database(spark, "jdbc:derby:memory:absent"))
+
+
 def test_load_modes(spark, write, database):
     def after(mode, content):
         outcome = load.load_file(spark, write("lots.csv", content), database, load.LoadRules(mode))

@@ -1,19 +1,22 @@
 """The monitoring cycle, alone, daily, from CSV files and in a relational database."""
 
 import logging
+from dataclasses import replace
 from datetime import date, timedelta
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from shelfward.errors import DatabaseError, InputError, LoadError
+from shelfward.errors import DatabaseError, InputError, LoadError, RefusedFindingsError
 from shelfward.jobs import cycle, daily
 from shelfward.policy import LENIENT
 from shelfward.runs import Run
 from shelfward.sources.csv_extract import write_extract
 from shelfward.sources.database import Database, DatabaseFindings
 from shelfward.sources.findings_table import FindingsTable
+from shelfward.sources.publishing import PartitionedTable
 from shelfward.sources.reports import ReportFolder
 from tests.support import NOW, allocation, holding, rows_of, stopped_at, supply, table, visit
 
@@ -113,7 +116,7 @@ def test_text_and_nulls_survive_the_database(spark):
     assert database.read("texts").where("text = 'a'").count() == 4
 
 
-def test_a_run_in_the_database_is_stored_once_even_if_a_task_writes_twice(spark, tables):
+def test_a_run_in_the_database_is_stored_once_even_if_a_task_writes_twice(spark, tables, reports):
     database = Database.embedded(spark)
     for name, rows in tables._asdict().items():
         database.replace(rows, name)
@@ -124,7 +127,8 @@ def test_a_run_in_the_database_is_stored_once_even_if_a_task_writes_twice(spark,
         copies.append(name)
 
     with patch.object(Database, "_copy", first_copy_doubled):
-        assert [cycle.run_in_database(database, Run(NOW)) for _ in range(2)] == [2, 0]
+        attempts = [cycle.run_in_database(DatabaseFindings(database), reports, Run(NOW)) for _ in range(2)]
+    assert [done.saved for done in attempts] == [2, 0] and reports.summary(Run(NOW)) == (2, 0, 2, 0)
     stored = DatabaseFindings(database).read()
     assert rows_of(stored, "id", "run_timestamp", "email_sent") == [(1, NOW, False), (2, NOW, False)]
     assert len(copies) == 2 and not any(map(database.has_table, copies))
@@ -138,11 +142,39 @@ def test_the_database_takes_a_run_whole_or_not_at_all(spark):
     assert findings.read().count() == 0
 
 
-def test_a_missing_database_or_table_is_a_clear_error(spark):
+def test_one_long_text_refuses_the_run_but_not_its_report_unless_it_is_set_aside(spark, reports, tmp_path):
+    fitting, too_long = "\U0001f600" * 500, "x" * 500 + " "
+    orders = [allocation(material_description=text) for text in (fitting, too_long)]
+    tables = supply(spark, orders, [holding(expires="2025-12-01")])
+    findings, quarantine = DatabaseFindings(Database.embedded(spark)), PartitionedTable(spark, str(tmp_path / "aside"))
+    with pytest.raises(RefusedFindingsError, match="1 alerts have too long"):
+        cycle.run_in_database(findings, reports, Run(NOW), tables=tables)
+    assert (findings.read().count(), reports.summary(Run(NOW)).total_alerts) == (0, 2)
+
+    for saved in (1, 0):
+        done = cycle.run_in_database(findings, reports, Run(NOW), tables=tables, quarantine=quarantine)
+        assert (done.saved, done.alerts.count()) == (saved, 2)
+    texts = [rows_of(rows, "material_description") for rows in (findings.read(), quarantine.read())]
+    assert texts == [[(fitting,)], [(too_long,)]]
+    with pytest.raises(DatabaseError, match="truncation"):
+        findings.database.execute(f"""INSERT INTO "findings" ("alert_type") VALUES ('{"x" * 101}')""")
+
+
+def test_a_callers_table_of_text_is_read_in_parallel_by_an_expression(spark):
+    database = replace(Database.embedded(spark), connections=3, split_by={"visits": '-LENGTH("patient")'})
+    database.execute(
+        'CREATE TABLE "visits" ("patient" VARCHAR(9))',
+        """INSERT INTO "visits" VALUES ('a'), ('bb'), ('bb'), ('ccc'), (NULL)""",
+    )
+    read = database.read("visits").withColumn("task", F.spark_partition_id())
+    assert rows_of(read) == [(None, 0), ("a", 1), ("bb", 2), ("bb", 2), ("ccc", 0)]
+
+
+def test_a_missing_database_or_table_is_a_clear_error(spark, reports):
     # The password is made up for the test.
     absent = Database(spark, "jdbc:derby:memory:absent", {"password": "made-up"})
     assert "made-up" not in repr(absent)
     with pytest.raises(DatabaseError, match="cannot connect"):
-        cycle.run_in_database(absent, Run(NOW))
+        cycle.run_in_database(DatabaseFindings(absent), reports, Run(NOW))
     with pytest.raises(InputError, match="no table allocations"):
-        cycle.run_in_database(Database.embedded(spark), Run(NOW))
+        cycle.run_in_database(DatabaseFindings(Database.embedded(spark)), reports, Run(NOW))
