@@ -127,9 +127,9 @@ def stream_command(spark: SparkSession, options: Options) -> None:
     match options.job:
         case "monitor":
             outputs = _findings(spark, options), ReportFolder(spark, f"{options.output}/reports")
-            query = alerts.start_monitor(feed, read("allocations"), read("inventory"), *outputs, policy, clock)
+            query = alerts.start_monitor(feed, read, *outputs, policy, clock)
         case "expiry-alerts":
-            query = alerts.start_expiry_alerts(feed, read("inventory"), clock(), policy)
+            query = alerts.start_expiry_alerts(feed, read, policy, clock)
         case "visit-dedup":
             query = visits.start_visit_dedup(feed)
         case "monthly-demand":
@@ -137,7 +137,7 @@ def stream_command(spark: SparkSession, options: Options) -> None:
         case "status":
             query = follow_up.start_finding_status(feed)
         case "escalations":
-            query = follow_up.start_escalations(feed, _findings(spark, options).read(), clock=clock)
+            query = follow_up.start_escalations(feed, _findings(spark, options).read, clock=clock)
         case _:
             query = extracts.start_extract_ingest(feed, SHIPMENT_EXTRACT)
     query.awaitTermination()

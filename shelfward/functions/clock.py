@@ -18,9 +18,14 @@ MICROS_PER_WEEK = 7 * MICROS_PER_DAY
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+def epoch_micros(moment: datetime) -> int:
+    """The microseconds since 1970."""
+    return (in_utc(moment) - _EPOCH) // timedelta(microseconds=1)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
-    return F.timestamp_micros(F.lit((in_utc(moment) - _EPOCH) // timedelta(microseconds=1)))
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def day_of(moment: datetime) -> Column:

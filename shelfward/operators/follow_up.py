@@ -6,12 +6,12 @@ updates and their event times.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfward.functions.clock import hours_between, instant
+from shelfward.functions.clock import hours_between
 from shelfward.operators.alerts import BUCKET
 from shelfward.policy import CRITICAL
 from shelfward.scale.joins import lookup
@@ -78,12 +78,11 @@ def critical_findings(findings: DataFrame) -> DataFrame:
     return critical.select(F.col("id").alias("finding_id"), "trial_alias", "alert_type")
 
 
-def unanswered(responses: DataFrame, critical: DataFrame, as_of: datetime, allowed: timedelta) -> DataFrame:
-    """The ``critical_findings`` that nobody acknowledged within ``allowed`` of their first email."""
+def with_deadline(responses: DataFrame, allowed: timedelta) -> DataFrame:
+    """The emailed ``first_responses`` with their ``deadline``, and whether they were ``answered`` by then."""
     deadline = F.timestamp_micros(F.unix_micros("emailed_at") + allowed // timedelta(microseconds=1))
-    missed = F.col("answered_at").isNull() | (F.col("answered_at") > F.col("deadline"))
-    overdue = responses.withColumn("deadline", deadline).where((F.col("deadline") <= instant(as_of)) & missed)
-    return critical.join(overdue.drop("answered_at"), "finding_id")
+    emailed = responses.where("emailed_at IS NOT NULL").withColumn("deadline", deadline)
+    return emailed.withColumn("answered", F.expr("(answered_at <= deadline) IS TRUE")).drop("answered_at")
 
 
 def acknowledgement_latency(findings: DataFrame, updates: DataFrame) -> DataFrame:

@@ -42,17 +42,28 @@ def active_months() -> Column:
 def consumption_rates(visits: DataFrame, as_of: datetime, policy: Policy = STRICT) -> DataFrame:
     """Patients, visits and weekly package consumption of each trial with recent visits."""
     visits = require(visits, "visits", "trial_alias", "patient", "visit_date")
-    return (
-        recent_visits(visits, as_of, policy)
-        .groupBy("trial_alias")
-        .agg(
-            F.count_distinct("patient").alias("total_patients"),
-            F.count("*").alias("total_visits"),
-            active_months().alias("active_months"),
-        )
-        .withColumn("visits_per_month", safe_ratio("total_visits", "active_months"))
-        .withColumn("packages_per_week", weekly_consumption("visits_per_month", policy))
-    )
+    return _rates(recent_visits(visits, as_of, policy), F.count("*"), policy)
+
+
+def visit_tallies(visits: DataFrame, policy: Policy = STRICT) -> DataFrame:
+    """All that the rates of any lookback need: each trial's ``visits`` per day, and each patient's latest day."""
+    day = read_column("visit_date", iso_date, policy.strict).alias("visit_date")
+    dated = visits.select("trial_alias", "patient", day).where("visit_date IS NOT NULL")
+    both = "inline(array(struct(string(NULL) AS patient, 1L AS visits), struct(patient, 0L AS visits)))"
+    return merged_tallies(dated.selectExpr("trial_alias", "visit_date", both))
+
+
+def merged_tallies(tallies: DataFrame) -> DataFrame:
+    """Several ``visit_tallies`` as one."""
+    own_day = F.when(F.col("patient").isNull(), F.col("visit_date")).alias("own_day")
+    merges = F.max("visit_date").alias("visit_date"), F.sum("visits").alias("visits")
+    return tallies.groupBy("trial_alias", "patient", own_day).agg(*merges).drop("own_day")
+
+
+def rates_from_tallies(tallies: DataFrame, as_of: datetime, policy: Policy = STRICT) -> DataFrame:
+    """The ``consumption_rates`` of the visits behind these ``visit_tallies``, merged or not."""
+    recent = tallies.where(F.col("visit_date") >= lookback_start(day_of(as_of), policy))
+    return _rates(recent, F.sum("visits"), policy)
 
 
 def net_stock(inventory: DataFrame, policy: Policy = STRICT) -> DataFrame:
@@ -132,3 +143,16 @@ def shortfall_predictions(
     """One graded alert per position that runs out within the horizon."""
     rates = consumption_rates(visits, as_of, policy)
     return predictions_for_stock(stock_on_hand(inventory, policy), rates, as_of, policy)
+
+
+def _rates(recent: DataFrame, total_visits: Column, policy: Policy) -> DataFrame:
+    return (
+        recent.groupBy("trial_alias")
+        .agg(
+            F.count_distinct("patient").alias("total_patients"),
+            total_visits.alias("total_visits"),
+            active_months().alias("active_months"),
+        )
+        .withColumn("visits_per_month", safe_ratio("total_visits", "active_months"))
+        .withColumn("packages_per_week", weekly_consumption("visits_per_month", policy))
+    )

@@ -1,81 +1,94 @@
-"""Alerts raised as new allocations and visits arrive."""
+"""Alerts raised as new allocations and visits arrive. The tables that are not streamed are read anew each day."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
-from datetime import datetime, timedelta
-from functools import lru_cache
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfward.functions.parsing import iso_date, stop_if_unreadable
 from shelfward.jobs.cycle import store_and_report
 from shelfward.operators.alerts import union_alerts
 from shelfward.operators.expiry import alerts_on_holdings, expiring_holdings, expiry_alerts
-from shelfward.operators.shortfall import consumption_rates, predictions_for_stock, stock_on_hand
+from shelfward.operators.shortfall import (
+    merged_tallies,
+    predictions_for_stock,
+    rates_from_tallies,
+    stock_on_hand,
+    visit_tallies,
+)
 from shelfward.policy import STRICT, Policy
 from shelfward.runs import Run, utc_now
 from shelfward.scale.scratch import stored
 from shelfward.schemas import ALLOCATIONS, VISITS
 from shelfward.sources.findings_table import FindingsTable
+from shelfward.sources.publishing import PartitionedTable
 from shelfward.sources.reports import ReportFolder
-from shelfward.streaming.batches import Feed, append_batch
+from shelfward.streaming.batches import Clock, Feed, append_batch, has_batch, once_a_day
 
 EXPIRY_ALERTS = "expiry_alerts"
-RECEIVED_VISITS = "received_visits"
+VISIT_TALLIES = "visit_tallies"
 
+TableReader = Callable[[str], DataFrame]
 
-def start_expiry_alerts(feed: Feed, inventory: DataFrame, as_of: datetime, policy: Policy = STRICT) -> StreamingQuery:
-    """Append an alert to the Parquet folder ``EXPIRY_ALERTS`` as soon as an order reserves an expiring lot.
 
-    Inventory is reduced to its expiring holdings once, so a batch does not scan it again.
+def start_expiry_alerts(
+    feed: Feed, read: TableReader, policy: Policy = STRICT, clock: Clock = utc_now
+) -> StreamingQuery:
+    """Append an alert to the table ``EXPIRY_ALERTS`` as soon as an order reserves a lot that is expiring by then.
+
+    Inventory is reduced to its expiring holdings once a day, so a batch does not scan it again.
     """
-    expiring = stored(expiring_holdings(inventory, as_of, policy))
-    alerts = alerts_on_holdings(feed.parquet(ALLOCATIONS), expiring, as_of, policy)
-    return feed.start(alerts.writeStream.format("parquet").option("path", f"{feed.output}/{EXPIRY_ALERTS}"))
+    expiring = once_a_day(lambda midnight: stored(expiring_holdings(read("inventory"), midnight, policy)))
+
+    def apply(allocations: DataFrame, batch_id: int) -> None:
+        now = clock()
+        append_batch(feed.table(EXPIRY_ALERTS), alerts_on_holdings(allocations, expiring(now), now, policy), batch_id)
+
+    return feed.start(feed.parquet(ALLOCATIONS).writeStream.foreachBatch(apply))
 
 
 def start_monitor(
     feed: Feed,
-    allocations: DataFrame,
-    inventory: DataFrame,
+    read: TableReader,
     findings: FindingsTable,
     reports: ReportFolder,
     policy: Policy = STRICT,
-    clock: Callable[[], datetime] = utc_now,
+    clock: Clock = utc_now,
 ) -> StreamingQuery:
     """After each batch of visits, run the monitoring cycle on all visits received so far.
 
-    Stock is summed once and expiry alerts are found once a day, since visits change neither. A batch is
-    checked before it is kept, so later runs can skip the files from before the lookback unread. The
-    time of its run is kept with it, which makes a replayed batch a retry of the same run. Under a
-    strict policy an unreadable date stops the stream until its file is repaired.
+    Stock is summed and expiry alerts are found once a day, since visits change neither. Of the visits only
+    their tallies are kept, so no run reads an earlier visit again. The time of a batch's run is kept with
+    them, which makes a replayed batch a retry of the same run. Under a strict policy an unreadable date
+    stops the stream until its file is repaired.
     """
     findings.create()
-    stock = stored(stock_on_hand(inventory, policy))
-
-    @lru_cache(maxsize=1)
-    def expiring_by(midnight: datetime) -> DataFrame:
-        return stored(expiry_alerts(allocations, inventory, midnight, policy))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        received = feed.table(RECEIVED_VISITS)
-        append_batch(received, batch, batch_id, run=Run(clock(), f"batch{batch_id:09d}").key)
-        run = Run.from_key(received.notes()["run"])
-        rates = consumption_rates(received.read(), run.at, replace(policy, strict=False))
-        short = predictions_for_stock(stock, rates, run.at, policy)
-        store_and_report(union_alerts(expiring_by(_next_midnight(run.at)), short), findings, reports, run)
-
-    visits = feed.parquet(VISITS).select("trial_alias", "patient", "visit_date")
-    if policy.strict:
-        visits = visits.withColumn("visit_date", stop_if_unreadable("visit_date", iso_date, F.col("visit_date")))
-    return feed.start(visits.writeStream.foreachBatch(apply))
-
-
-def _next_midnight(moment: datetime) -> datetime:
-    """Days until expiry are floored, so all runs up to and including this time count the same."""
-    midnight = moment.replace(hour=0, minute=0, second=0, microsecond=0)
-    return midnight if midnight == moment else midnight + timedelta(days=1)
+    tallies = feed.table(VISIT_TALLIES)
+
+    @once_a_day
+    def supply(midnight: datetime) -> tuple[DataFrame, DataFrame]:
+        inventory = read("inventory")
+        expiring = expiry_alerts(read("allocations"), inventory, midnight, policy)
+        return stored(expiring), stored(stock_on_hand(inventory, policy))
+
+    def apply(visits: DataFrame, batch_id: int) -> None:
+        if not has_batch(tallies, batch_id):
+            _add_tallies(tallies, visit_tallies(visits, policy), batch_id, Run(clock(), f"batch{batch_id:09d}"))
+        run = Run.from_key(tallies.notes()["run"])
+        expiring, stock = supply(run.at)
+        short = predictions_for_stock(stock, rates_from_tallies(tallies.read(), run.at, policy), run.at, policy)
+        store_and_report(union_alerts(expiring, short), findings, reports, run)
+
+    arriving = feed.parquet(VISITS).select("trial_alias", "patient", "visit_date")
+    return feed.start(arriving.writeStream.foreachBatch(apply))
+
+
+def _add_tallies(table: PartitionedTable, tallies: DataFrame, batch_id: int, run: Run) -> None:
+    """Append the batch's tallies. The first batch of a new day also merges all earlier ones into its own."""
+    last_run, merged = table.notes().get("run"), ()
+    if last_run and Run.from_key(last_run).at.date() < run.at.date():
+        tallies, merged = merged_tallies(tallies.unionByName(table.read())), table.partitions()
+    table.write(tallies, F.lit(str(batch_id)), merged, batch_id=batch_id, run=run.key)

@@ -1,22 +1,36 @@
 """What the streaming jobs share: starting a query, and applying a batch to a table exactly once.
 
-Records may arrive months late and must still be counted, so no watermark could ever clear Spark's
-state store. The jobs keep their state in their output tables instead. Each write is published with
-the number of its batch, so a batch that Spark replays after a failure is recognised and skipped.
+Records may arrive months late and must still be counted, so no job has a watermark. Their state is kept
+in RocksDB, which may outgrow memory. Each write is published under the number of its batch, so a batch
+that Spark replays after a failure counts once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Any
+from datetime import datetime, timedelta
+from functools import lru_cache
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from shelfward.runs import in_utc
+from shelfward.scale.scratch import settings
 from shelfward.sources.publishing import PartitionedTable
 
+Clock = Callable[[], datetime]
+Computed = TypeVar("Computed")
+
+_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -41,6 +55,10 @@ class Feed:
         """The incoming Parquet files as a stream."""
         return self.reader().schema(schema).parquet(self.incoming)
 
+    def ticks(self) -> DataFrame:
+        """One row at every trigger, so that a batch runs even when no file has come."""
+        return self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
     def table(self, name: str) -> PartitionedTable:
         """One of the job's tables."""
         return PartitionedTable(self.spark, f"{self.output}/{name}")
@@ -48,7 +66,22 @@ class Feed:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query, or resume it where it stopped."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
+        with settings(self.spark, _STATE_ON_DISK):
+            return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
+
+
+def once_a_day(compute: Callable[[datetime], Computed]) -> Callable[[datetime], Computed]:
+    """``compute`` for the midnight at or after a time, remembered until a time after that midnight is asked for.
+
+    Days until expiry are floored, so all of those times count the same.
+    """
+    remembered = lru_cache(maxsize=1)(compute)
+
+    def for_day_of(moment: datetime) -> Computed:
+        midnight = in_utc(moment).replace(hour=0, minute=0, second=0, microsecond=0)
+        return remembered(midnight if midnight == in_utc(moment) else midnight + timedelta(days=1))
+
+    return for_day_of
 
 
 def has_batch(table: PartitionedTable, batch_id: int) -> bool:

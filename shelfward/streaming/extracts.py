@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfward.functions.parsing import Reader
-from shelfward.sources.csv_extract import to_rows
+from shelfward.sources.csv_extract import profile_of, to_rows
 from shelfward.sources.csv_records import join_lines, read_lines
 from shelfward.streaming.batches import Feed, append_batch
 
+log = logging.getLogger(__name__)
+
 DELIVERED_ROWS = "rows"
 
 
@@ -19,12 +22,15 @@ def start_extract_ingest(feed: Feed, schema: Mapping[str, Reader]) -> StreamingQ
     """Append the records of each delivered CSV file to ``DELIVERED_ROWS``, exactly once.
 
     ``schema`` declares the columns in file order, each with the function that reads its text. Every
-    file starts with a header. Records with too many fields or an unclosed quote are left out.
+    file starts with a header. Records with too many fields or an unclosed quote are left out. Each
+    batch logs how many those were, and how many records it joined from several lines.
     """
 
     def apply(lines: DataFrame, batch_id: int) -> None:
-        rows = to_rows(join_lines(lines), list(schema))
-        typed = rows.select(*(read(name).alias(name) for name, read in schema.items()))
+        records = join_lines(lines)
+        found = profile_of(records, list(schema))
+        log.log(logging.WARNING if found.faulty_records else logging.INFO, "batch %d: %s", batch_id, found.outcome())
+        typed = to_rows(records, list(schema)).select(*(read(name).alias(name) for name, read in schema.items()))
         append_batch(feed.table(DELIVERED_ROWS), typed, batch_id)
 
     return feed.start(read_lines(feed.reader(), feed.incoming).writeStream.foreachBatch(apply))

@@ -3,84 +3,80 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
-from functools import partial
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfward.functions.clock import instant
+from shelfward.functions.clock import epoch_micros
 from shelfward.operators.follow_up import (
     critical_findings,
     finding_status,
+    first_responses,
     response_times,
-    unanswered,
     usable_updates,
+    with_deadline,
 )
-from shelfward.runs import in_utc, utc_now
+from shelfward.runs import utc_now
+from shelfward.scale.scratch import stored
 from shelfward.schemas import FINDING_UPDATES
-from shelfward.streaming.batches import Feed
-from shelfward.streaming.upserts import KeyedTable, partitions_of, refresh_derived
+from shelfward.streaming.batches import Clock, Feed, has_batch
+from shelfward.streaming.upserts import BATCH, DELETED, KeyedTable
 
-STATUS = "status"
-ESCALATIONS = "escalations"
 
-# Updates mostly concern recent findings, so partitions by ranges of ids confine a batch to a few.
-ID_RANGE_BITS = 20
-ID_RANGES = 1024
+def status(feed: Feed) -> KeyedTable:
+    """One row per finding, with its email and acknowledgement state."""
+    return KeyedTable(feed.table("status"), ["finding_id"])
+
+
+def escalations(feed: Feed) -> KeyedTable:
+    """One row per critical finding that was not acknowledged in time."""
+    return KeyedTable(feed.table("escalations"), ["finding_id"])
 
 
 def start_finding_status(feed: Feed) -> StreamingQuery:
-    """Keep each finding's email and acknowledgement state current in ``STATUS``.
+    """Keep ``status`` current.
 
     The state is derived from all of a finding's distinct updates, so an update that arrives late
     or twice cannot overwrite a newer one.
     """
-    distinct_updates = KeyedTable(feed.table("distinct_updates"), FINDING_UPDATES.names, _id_range())
-
-    def status(updates: DataFrame) -> DataFrame:
-        return finding_status(updates).drop("acknowledged_at", "decided")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        distinct_updates.upsert(batch, batch_id)
-        refresh_derived(feed.table(STATUS), distinct_updates, status)
-
-    return feed.start(usable_updates(feed.parquet(FINDING_UPDATES)).writeStream.foreachBatch(apply))
+    distinct = usable_updates(feed.parquet(FINDING_UPDATES)).dropDuplicates(["finding_id", "update_id"])
+    current = finding_status(distinct).drop("acknowledged_at", "decided")
+    return feed.start(current.writeStream.outputMode("update").foreachBatch(status(feed).upsert))
 
 
 def start_escalations(
-    feed: Feed,
-    findings: DataFrame,
-    allowed: timedelta = timedelta(hours=48),
-    clock: Callable[[], datetime] = utc_now,
+    feed: Feed, read_findings: Callable[[], DataFrame], allowed: timedelta = timedelta(hours=48), clock: Clock = utc_now
 ) -> StreamingQuery:
-    """Keep ``ESCALATIONS`` at the critical findings not acknowledged within ``allowed`` of their email.
+    """Keep ``escalations`` at the critical findings not acknowledged within ``allowed`` of their email.
 
-    A timely acknowledgement that arrives late withdraws the escalation. Deadlines are checked against
-    ``clock`` at every start and after every batch. A different ``allowed`` needs an output of its own.
+    Deadlines are checked against ``clock`` at every trigger, whether or not a file has come, and only in
+    the batches that still have one ahead. A timely acknowledgement that arrives late withdraws the
+    escalation. A different ``allowed`` needs an output of its own.
     """
-    earliest = {"emailed_at": F.min, "answered_at": F.min}
-    responses = KeyedTable(feed.table("first_responses"), ["finding_id"], _id_range(), earliest)
-    escalations = feed.table(ESCALATIONS)
-
-    def refresh() -> None:
-        now, fell_due = in_utc(clock()), set()
-        checked = datetime.fromisoformat(escalations.notes().get("checked", now.isoformat()))
-        if checked != now:
-            emailed = F.col("emailed_at").between(*(instant(time - allowed) for time in sorted([checked, now])))
-            fell_due = partitions_of(responses.read().where(emailed), _id_range())
-        escalate = partial(unanswered, critical=critical_findings(findings), as_of=now, allowed=allowed)
-        refresh_derived(escalations, responses, escalate, fell_due, checked=now.isoformat())
+    deadlines, escalated = KeyedTable(feed.table("deadlines"), ["finding_id"]), escalations(feed)
+    due = F.unix_micros("deadline")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        responses.upsert(batch, batch_id)
-        refresh()
-
-    if responses.storage.latest():
-        refresh()
-    return feed.start(response_times(feed.parquet(FINDING_UPDATES)).writeStream.foreachBatch(apply))
-
-
-def _id_range() -> Column:
-    return F.pmod(F.shiftright("finding_id", ID_RANGE_BITS), F.lit(ID_RANGES)).cast("string")
+        changed = stored(with_deadline(batch, allowed))
+        if has_batch(escalated.storage, batch_id):
+            return
+        notes = escalated.storage.notes()
+        now = max(epoch_micros(clock()), notes.get("checked", 0))
+        last_deadlines = dict(notes.get("last_deadlines", []))
+        lowest, highest, last_deadline = changed.agg(F.min("finding_id"), F.max("finding_id"), F.max(due)).first()
+        if lowest is not None or not notes:
+            critical = critical_findings(read_findings().where(F.col("id").between(lowest, highest)))
+            deadlines.upsert(critical.join(changed, "finding_id"), batch_id)
+            last_deadlines[batch_id] = last_deadline or now
+        if not last_deadlines:
+            return
+        is_news = (F.col(BATCH) == batch_id) | (due > notes.get("checked", 0))
+        passed = deadlines.changed_since(min(last_deadlines)).where(is_news & (due <= now))
+        ahead = [(number, last) for number, last in last_deadlines.items() if last > now]
+        escalated.upsert(passed.withColumnRenamed("answered", DELETED), batch_id, checked=now, last_deadlines=ahead)
+
+    responses = first_responses(response_times(feed.parquet(FINDING_UPDATES)))
+    with_ticks = responses.unionByName(feed.ticks().select(), allowMissingColumns=True)
+    return feed.start(with_ticks.writeStream.outputMode("update").foreachBatch(apply))

@@ -1,114 +1,54 @@
-"""Upserting batches into a table without rewriting much more than they change.
+"""The table into which a stream in update mode writes its changes.
 
-Nearly every batch brings a few late rows for each of many old partitions. Rewriting those partitions
-would cost far more than the batch. So a partition consists of segments, one per batch that added keys
-to it: late rows with new keys become a new segment, and only segments with a repeated key are rewritten.
+Spark's state store knows each key's totals and hands over the keys that a batch changed. Those rows are
+all that the batch writes. A reader takes the newest row of each key.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfward.scale.joins import lookup
 from shelfward.sources.publishing import PartitionedTable
-from shelfward.streaming.batches import has_batch
 
-SEGMENT = "stored_in_batch"
-
-# From this size of a batch, relative to the partitions it touches, searching them costs more than it saves.
-LARGE_BATCH_SHARE = 0.25
-MAX_SEGMENTS = 32
-
-
-def partitions_of(rows: DataFrame, partition: Column) -> Counter[str]:
-    """The partitions that the rows fall into, and how many rows fall into each."""
-    return Counter(dict(rows.groupBy(partition).count().collect()))
+BATCH = "changed_in_batch"
+DELETED = "deleted"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per combination of ``keys``.
-
-    ``partition`` depends only on the keys and has a modest number of values. ``merge`` gives each other
-    column an aggregate that accepts its own results, such as ``F.sum`` or ``F.min``.
-    """
+    """A table with one row per combination of ``keys``."""
 
     storage: PartitionedTable
     keys: Sequence[str]
-    partition: Column
-    merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of all partitions, or of some."""
-        return self.storage.read(None if partitions is None else self._segments(partitions)).drop(SEGMENT)
-
-    def changed_since(self, version: int) -> set[str]:
-        """The partitions that were written after that version of the storage."""
-        return {_partition_of(segment) for segment in self.storage.partitions(after=version)}
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge the batch into the table, unless that was done before."""
-        if has_batch(self.storage, batch_id):
-            return
-        touched = partitions_of(rows, self.partition) if self.storage.partitions() else Counter()
-        whole = self._worth_rewriting(touched)
-        rows, patched = self._find_repeats(rows, touched.keys() - whole)
-        if folded := self._segments(whole):
-            rows = rows.unionByName(self.read(whole))
-        rows = rows.withColumn(SEGMENT, F.lit(batch_id).cast("bigint"))
-        if patched:
-            rows = rows.unionByName(self.storage.read(patched))
-
-        merges = {**self.merge, SEGMENT: F.min}
-        merged = rows.groupBy(*self.keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
-        self.storage.write(merged, self._segment(), folded, batch_id=batch_id)
-
-    def _worth_rewriting(self, touched: Counter[str]) -> set[str]:
-        """The touched partitions to rewrite as one segment: all if the batch is large, else the fragmented."""
-        if touched and touched.total() >= LARGE_BATCH_SHARE * self.read(touched).count():
-            return set(touched)
-        segment_counts = Counter(map(_partition_of, self._segments(touched)))
-        return {name for name, count in segment_counts.items() if count >= MAX_SEGMENTS}
-
-    def _find_repeats(self, rows: DataFrame, partitions: set[str]) -> tuple[DataFrame, Collection[str]]:
-        """The rows that change something, and the segments of these partitions that they change."""
-        if not partitions:
-            return rows, ()
-        late = rows.where(self.partition.isin(*partitions)).select(*self.keys).distinct()
-        known = lookup(self.storage.read(self._segments(partitions)), late, self.keys, "left_semi", nulls_match=True)
-        if self.merge:
-            return rows, partitions_of(known, self._segment())
-        return lookup(rows, known.select(*self.keys), self.keys, "left_anti", nulls_match=True), ()
-
-    def _segment(self) -> Column:
-        return F.concat_ws("_", self.partition, F.col(SEGMENT).cast("string"))
-
-    def _segments(self, partitions: Collection[str]) -> set[str]:
-        return {segment for segment in self.storage.partitions() if _partition_of(segment) in partitions}
-
-
-def refresh_derived(
-    derived: PartitionedTable,
-    source: KeyedTable,
-    derive: Callable[[DataFrame], DataFrame],
-    also: Collection[str] = (),
-    **notes: Any,
-) -> None:
-    """Recompute the partitions of ``derived`` that changed in ``source`` since the last refresh.
-
-    Those in ``also`` are recomputed in any case. Rows that ``derive`` no longer gives are deleted.
-    """
-    newest, seen = source.storage.current().number, derived.notes().get("source_version", 0)
-    if newest > seen or also:
-        stale = source.changed_since(seen).union(also)
-        derived.write(derive(source.read(stale)), source.partition, stale, source_version=newest, **notes)
-
 
-def _partition_of(segment: str) -> str:
-    return segment.rpartition("_")[0]
+    def upsert(self, rows: DataFrame, batch_id: int, **notes: Any) -> None:
+        """Publish the rows in place of earlier ones with their keys; where ``DELETED`` is true, nothing stays.
+
+        A replayed batch replaces its own first attempt. It is not skipped, since reading it updates the state store.
+        """
+        stamped = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        self.storage.write(stamped, F.lit(str(batch_id)), batch_id=batch_id, **notes)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        rows = self.changed_since(0)
+        return (rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows).drop(BATCH, DELETED)
+
+    def changed_since(self, batch_id: int) -> DataFrame:
+        """The newest row of each key that this batch or a later one wrote, with its ``BATCH``."""
+        batches = [name for name in self.storage.partitions() if int(name) >= batch_id]
+        rows = self.storage.read(batches).where(F.col(BATCH) >= batch_id)
+        if len(batches) <= 1:
+            return rows
+        newest = F.max_by(F.struct(*rows.drop(*self.keys).columns), BATCH).alias("newest")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+
+    def compact(self) -> None:
+        """Keep only the newest rows, which spares readers the search for them. Stop the stream meanwhile."""
+        if batches := self.storage.partitions():
+            self.storage.write(self.changed_since(0), F.lit(max(batches, key=int)), emptied=batches)

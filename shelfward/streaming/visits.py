@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfward.functions.clock import month_key
 from shelfward.functions.parsing import iso_date
 from shelfward.policy import STRICT, Policy
-from shelfward.scale.scratch import pinned
+from shelfward.scale.scratch import stored
 from shelfward.schemas import VISITS
 from shelfward.streaming.batches import Feed, append_batch
 from shelfward.streaming.upserts import KeyedTable
@@ -19,16 +18,12 @@ QUARANTINE = "quarantine"
 
 def unique_visits(feed: Feed) -> KeyedTable:
     """One row per trial, patient and day, with how often and when it was reported."""
-    merge = {"reports": F.sum, "first_reported": F.min, "last_reported": F.max}
-    keys = ["trial_alias", "patient", "visit_date"]
-    return KeyedTable(feed.table("unique_visits"), keys, month_key("visit_date"), merge)
+    return KeyedTable(feed.table("unique_visits"), ["trial_alias", "patient", "visit_date"])
 
 
 def monthly_demand(feed: Feed) -> KeyedTable:
     """One row per trial and month, with its visits, distinct patients and packages."""
-    merge = {"visit_count": F.sum, "patients": F.max, "packages": F.sum}
-    year = F.col("visit_month").substr(1, 4)
-    return KeyedTable(feed.table("monthly_demand"), ["trial_alias", "visit_month"], year, merge)
+    return KeyedTable(feed.table("monthly_demand"), ["trial_alias", "visit_month"])
 
 
 def start_visit_dedup(feed: Feed) -> StreamingQuery:
@@ -41,36 +36,36 @@ def start_visit_dedup(feed: Feed) -> StreamingQuery:
         .when(F.col("patient").isNull(), "missing patient")
         .when(iso_date("visit_date").isNull(), "missing or unreadable visit_date")
     )
+    visits = feed.parquet(VISITS).withColumn("reason", reason)
+    unique = (
+        visits.where("reason IS NULL")
+        .groupBy("trial_alias", "patient", iso_date("visit_date").alias("visit_date"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.min("reported_at").alias("first_reported"),
+            F.max("reported_at").alias("last_reported"),
+        )
+    )
+    set_aside = visits.where("reason IS NOT NULL").select(F.struct("*").alias("set_aside"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_batch(feed.table(QUARANTINE), batch.where("reason IS NOT NULL").hint("rebalance"), batch_id)
-        reports = batch.where("reason IS NULL").selectExpr(
-            "trial_alias",
-            "patient",
-            "try_cast(visit_date AS DATE) AS visit_date",
-            "1 AS reports",
-            "reported_at AS first_reported",
-            "reported_at AS last_reported",
-        )
-        unique_visits(feed).upsert(reports, batch_id)
+        batch = stored(batch)
+        append_batch(feed.table(QUARANTINE), batch.where("set_aside IS NOT NULL").select("set_aside.*"), batch_id)
+        unique_visits(feed).upsert(batch.where("set_aside IS NULL").drop("set_aside"), batch_id)
 
-    return feed.start(feed.parquet(VISITS).withColumn("reason", reason).writeStream.foreachBatch(apply))
+    both = unique.unionByName(set_aside, allowMissingColumns=True)
+    return feed.start(both.writeStream.outputMode("update").foreachBatch(apply))
 
 
 def start_monthly_demand(feed: Feed, policy: Policy = STRICT) -> StreamingQuery:
-    """Keep ``monthly_demand`` current. A second table remembers each month's patients, to count them exactly."""
-    trial_month = ["trial_alias", "visit_month"]
-    seen = KeyedTable(feed.table("patient_months"), [*trial_month, "patient"], F.col("visit_month"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        seen.upsert(batch, batch_id)
-        changed = seen.read(seen.changed_since(seen.storage.current().number - 1))
-        patients = changed.groupBy(*trial_month).agg(F.count("patient").alias("patients"))
-        added = batch.groupBy(*trial_month).agg(
-            F.count("*").alias("visit_count"), (F.count("*") * policy.packages_per_visit).alias("packages")
-        )
-        monthly_demand(feed).upsert(pinned(added.unionByName(patients, allowMissingColumns=True)), batch_id)
-
+    """Keep ``monthly_demand`` current. A patient counts the first time that they are seen in a month."""
     month = F.col("visit_date").substr(1, 7).alias("visit_month")
     visits = feed.parquet(VISITS).where(iso_date("visit_date").isNotNull()).select("trial_alias", month, "patient")
-    return feed.start(visits.writeStream.foreachBatch(apply))
+    new_patients = visits.where("patient IS NOT NULL").dropDuplicates()
+    demand = (
+        new_patients.unionByName(visits.drop("patient"), allowMissingColumns=True)
+        .groupBy("trial_alias", "visit_month")
+        .agg(F.count_if(F.col("patient").isNull()).alias("visit_count"), F.count("patient").alias("patients"))
+        .withColumn("packages", F.col("visit_count") * policy.packages_per_visit)
+    )
+    return feed.start(demand.writeStream.outputMode("update").foreachBatch(monthly_demand(feed).upsert))

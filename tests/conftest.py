@@ -2,11 +2,12 @@ from uuid import uuid4
 
 import pytest
 
+from shelfward.scale.scratch import settings
 from shelfward.sources.catalog import create_database
 from shelfward.sources.findings_table import FindingsTable
 from shelfward.sources.reports import ReportFolder
 from tests.odd_tables import write_odd_tables
-from tests.support import AS_IF_LARGE, settings, start_session
+from tests.support import AS_IF_LARGE, start_session
 
 
 @pytest.fixture(scope="session")

@@ -164,22 +164,6 @@ def stopped_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
         yield
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 # Makes small tables behave like large ones: nothing is broadcast and no partitions are merged.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,

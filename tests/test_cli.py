@@ -82,7 +82,7 @@ def test_a_day_of_operation(spark, database, tmp_path, capsys):
         ("monitor", "visits", "reports/report_20251113_080000_batch000000000"),
         ("expiry-alerts", "allocations", "expiry_alerts"),
         ("monthly-demand", "visits", "monthly_demand"),
-        ("escalations", "finding_updates", "first_responses"),
+        ("escalations", "finding_updates", "escalations"),
     ],
 )
 def test_streams_start_by_name(spark, database, tmp_path, job, source, output):

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfward.errors import DatabaseError, InputError, LoadError
 from shelfward.jobs import load
+from shelfward.scale.scratch import settings
 from shelfward.sources import csv_extract, csv_records
 from shelfward.sources.catalog import replace_table, row_counts
 from shelfward.sources.csv_extract import CsvExtract, write_extract
 from shelfward.sources.database import Database
 from shelfward.sources.files import Files
-from tests.support import in_order, rows_of, settings, stopped_at, table
+from tests.support import in_order, rows_of, stopped_at, table
 
 
 @pytest.fixture

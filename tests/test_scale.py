@@ -16,21 +16,9 @@ from shelfward.plans import demand, detection, extension, history, orders, quali
 from shelfward.scale import graphs
 from shelfward.scale.joins import fan_out_join, lookup
 from shelfward.scale.ordering import histogram_quantile, with_row_numbers, with_running
-from shelfward.scale.scratch import scratch_path, shared_folder
+from shelfward.scale.scratch import scratch_path, settings, shared_folder
 from shelfward.sources.tables import SupplyTables
-from tests.support import (
-    NOW,
-    allocation,
-    data_folder,
-    final_plan,
-    holding,
-    in_order,
-    rows_of,
-    settings,
-    supply,
-    table,
-    visit,
-)
+from tests.support import NOW, allocation, data_folder, final_plan, holding, in_order, rows_of, supply, table, visit
 
 EDGES = "src string, dst string"
 SMALL_SKEW_LIMITS = {

@@ -1,6 +1,6 @@
 """The streaming jobs, with late and repeated rows, restarts, and failures in the middle of a batch."""
 
-from collections import Counter
+import time
 from dataclasses import replace
 from datetime import date, timedelta
 from itertools import count
@@ -11,7 +11,6 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from shelfward import schemas
 from shelfward.operators.alerts import detect
@@ -51,33 +50,52 @@ def run_with_failure(start, after_publishing=1):
     start().awaitTermination()
 
 
-@pytest.mark.parametrize("merge", [{"total": F.sum}, {}], ids=["sums", "set"])
-def test_upserts_equal_one_aggregate_and_spare_segments_without_repeats(spark, feed, monkeypatch, merge):
-    monkeypatch.setattr(upserts, "MAX_SEGMENTS", 3)
-    totals = upserts.KeyedTable(feed.table("totals"), ["month", "key"], F.col("month"), merge)
-    seen = Counter()
+def last_written(keyed):
+    """How many rows the latest batch wrote to the table."""
+    return keyed.storage.spark.read.parquet(keyed.storage.current().path).count()
 
-    def files_after(batch_id, *keys):
-        rows = table(spark, "month string, key int, total int", [("old", key, 1) for key in keys])
-        totals.upsert(rows.select("month", "key", *merge), batch_id)
-        seen.update(keys)
-        expected = [(key, total)[: 1 + len(merge)] for key, total in seen.items()]
-        assert rows_of(totals.read(), "key", *merge) == in_order(expected)
-        return set(totals.read().inputFiles())
 
-    bulk = files_after(0, *range(100))
-    assert bulk < files_after(1, None, 100, 100)
-    assert bulk < files_after(2, None, 100)
-    patched = files_after(3, 7, 101)
-    assert (bulk < patched) == (not merge) and len(totals.storage.partitions()) == 3
-    assert not patched & files_after(4, 7, 102) and len(totals.storage.partitions()) == 1
+def test_the_newest_row_of_each_key_counts_before_and_after_compaction(spark, feed):
+    keyed = upserts.KeyedTable(feed.table("keyed"), ["key"])
+    batches = {8: [(None, 1, False), (1, 1, False), (2, 1, False)], 10: [(None, 2, False), (2, 2, True)]}
+    for batch_id in (8, 10, 10):
+        keyed.upsert(table(spark, "key int, value int, deleted boolean", batches[batch_id]), batch_id)
+    assert rows_of(keyed.read()) == [(None, 2), (1, 1)]
+    keyed.compact()
+    assert rows_of(keyed.read()) == [(None, 2), (1, 1)] and len(keyed.storage.superseded()) == 3
+
+
+def test_after_a_large_batch_ten_rows_write_only_their_own_keys(spark, tmp_path):
+    critical = spark.range(3000).selectExpr("id", "'CRITICAL' AS severity", "'T' AS trial_alias", "'X' AS alert_type")
+
+    def a_visit(number, batch):
+        return visit(f"T{number}", reported_at=NOW + batch * HOUR)
+
+    def an_email(number, batch):
+        return update(2 * number + batch, number, "email_sent", NOW - batch * HOUR)
+
+    def start_escalations(feed):
+        return follow_up.start_escalations(feed, lambda: critical, clock=lambda: NOW + 99 * HOUR)
+
+    for start, keyed, schema, row in (
+        (visits.start_visit_dedup, visits.unique_visits, schemas.VISITS, a_visit),
+        (visits.start_monthly_demand, visits.monthly_demand, schemas.VISITS, a_visit),
+        (follow_up.start_finding_status, follow_up.status, schemas.FINDING_UPDATES, an_email),
+        (start_escalations, follow_up.escalations, schemas.FINDING_UPDATES, an_email),
+    ):
+        (incoming := tmp_path / keyed.__name__).mkdir()
+        feed = Feed(spark, str(incoming), f"{incoming}-output")
+        for batch, size in enumerate([3000, 10]):
+            deliver(feed, schema, *(row(number, batch) for number in range(size)))
+            start(feed).awaitTermination()
+        assert (last_written(keyed(feed)), keyed(feed).read().count()) == (10, 3000)
 
 
 def test_visit_repeats_are_recognised_however_late(feed):
     old, new = visit(day="2024-01-05"), visit(day="2025-11-01")
     deliver(feed, schemas.VISITS, old | {"reported_at": NOW}, new, new, visit(patient=None))
     visits.start_visit_dedup(feed).awaitTermination()
-    untouched = visits.unique_visits(feed).read(["2025-11"]).inputFiles()
+    untouched = set(visits.unique_visits(feed).read().inputFiles())
 
     deliver(feed, schemas.VISITS, old | {"reported_at": NOW - HOUR}, visit(day="TBD"))
     run_with_failure(lambda: visits.start_visit_dedup(feed), after_publishing=2)
@@ -85,7 +103,7 @@ def test_visit_repeats_are_recognised_however_late(feed):
         ("T", "P1", date(2024, 1, 5), 2, NOW - HOUR, NOW),
         ("T", "P1", date(2025, 11, 1), 2, None, None),
     ]
-    assert visits.unique_visits(feed).read(["2025-11"]).inputFiles() == untouched
+    assert set(visits.unique_visits(feed).read().inputFiles()) > untouched
     set_aside = rows_of(feed.table(visits.QUARANTINE).read(), "reason")
     assert set_aside == [("missing or unreadable visit_date",), ("missing patient",)]
 
@@ -97,7 +115,8 @@ def test_a_late_visit_corrects_its_month(feed):
     deliver(feed, schemas.VISITS, visit(day="2024-01-31"), visit("T", "P2", "2024-01-01"))
     run_with_failure(lambda: visits.start_monthly_demand(feed))
     assert rows_of(visits.monthly_demand(feed).read()) == [(None, "2025-11", 1, 0, 2), ("T", "2024-01", 3, 2, 6)]
-    assert [Path(folder).name for folder in visits.monthly_demand(feed).storage.superseded()] == ["v00000002"]
+    empty_and_replayed = {Path(folder).name for folder in visits.monthly_demand(feed).storage.superseded()}
+    assert empty_and_replayed == {"v00000002", "v00000003"}
 
 
 def test_an_older_update_never_overwrites_a_newer_one(feed):
@@ -107,7 +126,7 @@ def test_an_older_update_never_overwrites_a_newer_one(feed):
     late = [update(9, 1, "reopened", NOW - HOUR), update(2, 1, "email_sent", NOW), update(7, -(2**40), "reopened", NOW)]
     deliver(feed, schemas.FINDING_UPDATES, newer, *late, update(8, 3, "archived", NOW))
     run_with_failure(lambda: follow_up.start_finding_status(feed))
-    status = rows_of(feed.table(follow_up.STATUS).read())
+    status = rows_of(follow_up.status(feed).read())
     assert status == [(-(2**40), 2, False, False, None), (1, 3, True, True, "planner")]
 
 
@@ -116,33 +135,56 @@ def test_escalations_are_withdrawn_by_late_news_and_raised_by_the_clock(spark, f
     findings = table(spark, schemas.FINDINGS, history)
 
     def escalated(now):
-        follow_up.start_escalations(feed, findings, clock=lambda: now).awaitTermination()
-        return rows_of(feed.table(follow_up.ESCALATIONS).read(), "finding_id", "deadline")
+        follow_up.start_escalations(feed, lambda: findings, clock=lambda: now).awaitTermination()
+        return rows_of(follow_up.escalations(feed).read(), "finding_id", "deadline")
 
     emailed = {1: NOW - 48 * HOUR, 2: NOW - 47 * HOUR, 3: NOW - 99 * HOUR}
     deliver(feed, schemas.FINDING_UPDATES, *(update(key, key, "email_sent", at) for key, at in emailed.items()))
     assert escalated(NOW) == [(1, NOW)]
     deliver(feed, schemas.FINDING_UPDATES, update(4, 1, "acknowledged", NOW))
-    run_with_failure(lambda: follow_up.start_escalations(feed, findings, clock=lambda: NOW))
+    run_with_failure(lambda: follow_up.start_escalations(feed, lambda: findings, clock=lambda: NOW))
     assert escalated(NOW) == []
     assert escalated(NOW + HOUR) == [(2, NOW + HOUR)]
 
 
+def test_an_escalation_appears_on_a_silent_feed(spark, feed):
+    findings, times = table(spark, schemas.FINDINGS, [finding(1, severity="CRITICAL")]), iter([NOW])
+    deliver(feed, schemas.FINDING_UPDATES, update(1, 1, "email_sent", NOW))
+    query = follow_up.start_escalations(
+        replace(feed, every="1 second"), lambda: findings, clock=lambda: next(times, NOW + 120 * HOUR)
+    )
+    try:
+        while query.isActive and len(query.recentProgress) < 2:
+            time.sleep(0.1)
+    finally:
+        query.stop()
+    assert rows_of(follow_up.escalations(feed).changed_since(0), "finding_id", upserts.BATCH) == [(1, 1)]
+
+
 def test_streamed_expiry_alerts_equal_the_batch_result(spark, feed):
     orders = [allocation(), allocation(), allocation(order="O2"), allocation(status="Closed")]
     tables = supply(spark, orders, [holding(expires="2025-12-01", warehouse=name) for name in "AB"])
     for delivery in (orders[:1], orders[1:], []):
         deliver(feed, schemas.ALLOCATIONS, *delivery)
-        alerts.start_expiry_alerts(feed, tables.inventory, NOW).awaitTermination()
-    streamed = rows_of(spark.read.parquet(f"{feed.output}/{alerts.EXPIRY_ALERTS}"))
+        alerts.start_expiry_alerts(feed, tables._asdict().get, clock=lambda: NOW).awaitTermination()
+    streamed = rows_of(feed.table(alerts.EXPIRY_ALERTS).read())
     assert streamed == rows_of(expiry_alerts(tables.allocations, tables.inventory, NOW)) and len(streamed) == 6
 
 
+def test_a_running_expiry_stream_grades_by_each_days_clock_and_inventory(spark, feed):
+    exports = (supply(spark, inventory=[holding(expires="2026-02-13", qty=qty)]).inventory for qty in "12")
+    times = iter([NOW, NOW + HOUR, NOW + 24 * HOUR])
+    for _ in range(3):
+        deliver(feed, schemas.ALLOCATIONS, allocation())
+    alerts.start_expiry_alerts(feed, lambda name: next(exports), clock=times.__next__).awaitTermination()
+    assert rows_of(feed.table(alerts.EXPIRY_ALERTS).read(), "days_until_expiry", "current_quantity") == [(90, 2)]
+
+
 def test_a_crowded_lot_is_salted_in_a_stream_too(spark, feed):
     inventory = supply(spark, inventory=[holding(expires="2025-12-01", qty=str(qty)) for qty in range(600)]).inventory
     deliver(feed, schemas.ALLOCATIONS, allocation(), allocation(order="O2"))
-    alerts.start_expiry_alerts(feed, inventory, NOW).awaitTermination()
-    assert spark.read.parquet(f"{feed.output}/{alerts.EXPIRY_ALERTS}").distinct().count() == 1200
+    alerts.start_expiry_alerts(feed, lambda name: inventory, clock=lambda: NOW).awaitTermination()
+    assert feed.table(alerts.EXPIRY_ALERTS).read().distinct().count() == 1200
 
 
 def test_the_monitor_makes_one_run_per_batch_even_if_it_is_replayed_later(spark, feed, findings, reports):
@@ -151,7 +193,7 @@ def test_the_monitor_makes_one_run_per_batch_even_if_it_is_replayed_later(spark,
     times = (NOW + timedelta(seconds=second) for second in count())
 
     def start():
-        return alerts.start_monitor(feed, tables.allocations, tables.inventory, findings, reports, clock=times.__next__)
+        return alerts.start_monitor(feed, tables._asdict().get, findings, reports, clock=times.__next__)
 
     deliver(feed, schemas.VISITS, arriving[0])
     run_with_failure(start, after_publishing=2)
@@ -167,13 +209,14 @@ def test_the_monitor_makes_one_run_per_batch_even_if_it_is_replayed_later(spark,
 def test_a_strict_monitor_keeps_no_batch_with_an_unreadable_date(spark, feed, findings, reports):
     deliver(feed, schemas.VISITS, visit(), visit(day="TBD"))
     with pytest.raises(StreamingQueryException, match="unreadable visit_date"):
-        alerts.start_monitor(feed, *supply(spark)[:2], findings, reports).awaitTermination()
-    assert (feed.table(alerts.RECEIVED_VISITS).partitions(), reports.runs()) == ({}, [])
+        alerts.start_monitor(feed, supply(spark)._asdict().get, findings, reports).awaitTermination()
+    assert (feed.table(alerts.VISIT_TALLIES).partitions(), reports.runs()) == ({}, [])
 
     (delivered,) = Path(feed.incoming).iterdir()
     pq.write_table(table(spark, schemas.VISITS, [visit()]).toArrow(), delivered)
-    alerts.start_monitor(feed, *supply(spark)[:2], findings, reports).awaitTermination()
-    assert (feed.table(alerts.RECEIVED_VISITS).read().count(), len(reports.runs())) == (1, 1)
+    alerts.start_monitor(feed, supply(spark)._asdict().get, findings, reports).awaitTermination()
+    tallies = rows_of(feed.table(alerts.VISIT_TALLIES).read(), "patient", "visits")
+    assert (tallies, len(reports.runs())) == ([(None, 1), ("P1", 0)], 1)
 
 
 def test_a_watching_stream_takes_files_as_they_land(feed):
@@ -194,11 +237,13 @@ def test_a_running_monitor_counts_expiry_down_from_day_to_day(spark, feed, findi
     times = iter([NOW, NOW + 16 * HOUR, NOW + 17 * HOUR])
     for _ in range(3):
         deliver(feed, schemas.VISITS, visit())
-    alerts.start_monitor(feed, *tables[:2], findings, reports, clock=times.__next__).awaitTermination()
+    alerts.start_monitor(feed, tables._asdict().get, findings, reports, clock=times.__next__).awaitTermination()
     assert rows_of(findings.read(), "id", "days_until_expiry") == [(1, 30), (2, 30), (3, 29)]
+    merged_at_midnight_and_since = [(None, 1), (None, 2), ("P1", 0), ("P1", 0)]
+    assert rows_of(feed.table(alerts.VISIT_TALLIES).read(), "patient", "visits") == merged_at_midnight_and_since
 
 
-def test_each_delivered_file_is_loaded_once(feed):
+def test_each_delivered_file_is_loaded_once(feed, caplog):
     def deliver_csv(name, *records):
         Path(feed.incoming, name).write_text("\n".join([",".join(SHIPMENT_EXTRACT), *records]) + "\n")
 
@@ -213,3 +258,4 @@ def test_each_delivered_file_is_loaded_once(feed):
     start().awaitTermination()
     loaded = feed.table(extracts.DELIVERED_ROWS).read()
     assert rows_of(shipments_by_trial(loaded)) == [(None, 1, 0, None), ("T", 2, 6, date(2025, 10, 1))]
+    assert "batch 0: 1 rows, 2 records skipped, 1 joined" in caplog.text
