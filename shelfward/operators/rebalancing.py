@@ -1,20 +1,23 @@
-"""Remedies from stock that exists already: another lot for an order, or a transfer between warehouses."""
+"""Remedies: another lot for an order, a transfer between warehouses, and a resupply order for the rest."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfward.functions.clock import date_after_weeks, day_of, instant
 from shelfward.functions.demand import or_zero
 from shelfward.functions.parsing import iso_date
 from shelfward.operators.expiry import horizon_end, open_allocations
+from shelfward.operators.extension import shipping_lead_times
+from shelfward.operators.shortfall import POSITION, POSITION_NAMES, running_short, stock_cover
 from shelfward.operators.stock import USABLE, quantity_where, with_quantity
 from shelfward.policy import STRICT, Policy
 from shelfward.scale.joins import lookup
 from shelfward.scale.ordering import with_running
-from shelfward.scale.scratch import pinned
+from shelfward.scale.scratch import pinned, stored
 
 
 def reallocation_candidates(
@@ -59,7 +62,6 @@ def transfer_plan(cover: DataFrame, policy: Policy = STRICT) -> DataFrame:
     the surpluses of a material each cut one line into stretches, and every overlap is a transfer. The
     windows hold one row per warehouse.
     """
-    target = F.ceil(policy.shortfall_horizon_weeks * F.col("packages_per_week"))
     gives, amount = F.col("surplus") > 0, F.abs("surplus")
     material = Window.partitionBy("trial_alias", "material")
     greatest_first = material.orderBy(amount.desc(), "location")
@@ -69,7 +71,7 @@ def transfer_plan(cover: DataFrame, policy: Policy = STRICT) -> DataFrame:
     backwards = material.orderBy(F.desc("stretch_end"), "location")
     return (
         cover.dropna(subset=["trial_alias", "location", "material"])
-        .withColumn("surplus", F.floor("total_stock") - target)
+        .withColumn("surplus", _surplus(policy))
         .where(F.col("surplus") != 0)
         .withColumn("stretch_end", stretch_end)
         .select(
@@ -84,6 +86,38 @@ def transfer_plan(cover: DataFrame, policy: Policy = STRICT) -> DataFrame:
     )
 
 
+def replenishment_orders(
+    inventory: DataFrame, visits: DataFrame, timelines: DataFrame, as_of: datetime, policy: Policy = STRICT
+) -> DataFrame:
+    """For each short position: the packages ``to_order`` after the ``transfer_plan``, and the days left to do so.
+
+    Those days allow for the slowest quoted route. Below 0, an order placed today arrives after the stock-out.
+    """
+    position, cover = list(POSITION), stored(stock_cover(inventory, visits, as_of, policy))
+    transfers = transfer_plan(cover, policy).withColumnRenamed("to_location", "location")
+    incoming = transfers.groupBy(position).agg(F.sum("packages").alias("transferred"))
+    countries = inventory.withColumnsRenamed(POSITION_NAMES).groupBy(position).agg(F.min("country").alias("country"))
+    slowest = shipping_lead_times(timelines).selectExpr("country_name AS country", "max_days AS lead_days")
+    short = running_short(cover, policy).join(countries, position).join(incoming, position, "left")
+    needed, runs_out = -_surplus(policy).cast("bigint"), date_after_weeks(instant(as_of), "weeks_of_cover")
+    return lookup(short, slowest, "country").select(
+        *POSITION,
+        "severity",
+        runs_out.alias("projected_shortage_date"),
+        needed.alias("needed"),
+        or_zero("transferred").alias("transferred"),
+        (needed - or_zero("transferred")).alias("to_order"),
+        "country",
+        "lead_days",
+        (F.datediff(runs_out, day_of(as_of)) - F.col("lead_days")).alias("days_to_order"),
+    )
+
+
+def _surplus(policy: Policy) -> Column:
+    """The whole packages that a position holds beyond its demand up to the horizon."""
+    return F.floor("total_stock") - F.ceil(policy.shortfall_horizon_weeks * F.col("packages_per_week"))
+
+
 def _first_large_enough(requests: DataFrame, lots: DataFrame) -> DataFrame:
     """Per material and ``needed`` quantity, the ``best`` lot that holds at least as much.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfward.functions.clock import day_of, days_until, instant
 from shelfward.functions.demand import or_zero, rate_or_default, safe_ratio, weekly_consumption, weeks_of_cover
 from shelfward.functions.grading import expiry_severity, shortfall_severity
-from shelfward.functions.parsing import dated_until, iso_date, plain_decimal, read_column
+from shelfward.functions.parsing import dated_from, dated_until, iso_date, plain_decimal, read_column
 from shelfward.operators.expiry import horizon_end, open_allocations
 from shelfward.operators.shortfall import (
     POSITION,
@@ -24,6 +24,8 @@ from shelfward.operators.shortfall import (
 )
 from shelfward.policy import STRICT, Policy
 from shelfward.scale.joins import lookup
+from shelfward.scale.ordering import with_running
+from shelfward.scale.scratch import stored
 
 USABLE = "Usable"
 
@@ -119,20 +121,33 @@ def country_stock_cover(
         .groupBy("trial_alias", "country")
         .agg(weekly_consumption(safe_ratio(F.count("*"), active_months()), policy).alias("packages_per_week"))
     )
-    place = ["trial_alias", "country", "material_number"]
-    stock = with_quantity(inventory, policy).groupBy(*place).agg(F.sum("quantity").alias("stock"))
-    materials = inventory.select("trial_alias", "material_number").dropna().distinct()
     weeks = F.col("weeks_of_cover")
     return (
-        lookup(materials, demand, "trial_alias", "inner")
-        .join(stock, place, "left")
-        .withColumn("country_stock", F.greatest("stock", F.lit(0)).cast("double"))
-        .select(*place, "country_stock", "packages_per_week")
+        _with_country_stock(demand, inventory, policy)
+        .select("trial_alias", "country", "material_number", F.col("country_stock").cast("double"), "packages_per_week")
         .withColumn("weeks_of_cover", weeks_of_cover("country_stock", "packages_per_week"))
         .withColumn("severity", F.when(weeks < policy.shortfall_horizon_weeks, shortfall_severity(weeks, policy)))
     )
 
 
+def booked_visits_at_risk(
+    inventory: DataFrame, visits: DataFrame, as_of: datetime, policy: Policy = STRICT
+) -> DataFrame:
+    """The bookings that their country's stock cannot serve in turn, each with the materials it would lack."""
+    market = ["trial_alias", "country"]
+    booked = visits.where(dated_from("visit_date", day_of(as_of)))
+    bookings = stored(booked.select(*market, "patient", iso_date("visit_date").alias("visit_date")).dropna().distinct())
+    queued = with_running(bookings, "position", F.sum, F.lit(1), order=["visit_date", "patient"], keys=market)
+    shelves = (
+        _with_country_stock(bookings.select(market).distinct(), inventory, policy)
+        .groupBy(market)
+        .agg(F.sort_array(F.collect_list(F.struct("material_number", "country_stock"))).alias("shelf"))
+    )
+    short = F.filter("shelf", lambda held: held["country_stock"] < F.col("position") * policy.packages_per_visit)
+    served = lookup(queued, shelves, market, "inner").withColumn("short_materials", short["material_number"])
+    return served.drop("shelf").where("size(short_materials) > 0")
+
+
 def expiry_waste_projection(
     inventory: DataFrame, visits: DataFrame, as_of: datetime, policy: Policy = STRICT
 ) -> DataFrame:
@@ -167,3 +182,12 @@ def expiry_waste_projection(
             wasted.cast("double").alias("wasted"),
         )
     )
+
+
+def _with_country_stock(markets: DataFrame, inventory: DataFrame, policy: Policy) -> DataFrame:
+    """Each trial and country once for every material of the trial, with its ``country_stock`` of at least 0."""
+    place = ["trial_alias", "country", "material_number"]
+    stock = with_quantity(inventory, policy).groupBy(*place).agg(F.sum("quantity").alias("stock"))
+    materials = inventory.select("trial_alias", "material_number").dropna().distinct()
+    stocked = lookup(materials, markets, "trial_alias", "inner").join(stock, place, "left")
+    return stocked.withColumn("country_stock", F.greatest("stock", F.lit(0)))

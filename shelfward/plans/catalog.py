@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfward.jobs.questions import QuestionDesk
+from shelfward.operators.column_links import column_links
 from shelfward.plans.defaults import EXPORT_TIME, temporary_database
-from shelfward.sources.catalog import register_parquet_tables, row_counts
+from shelfward.sources.catalog import all_tables, register_parquet_tables, row_counts
 from shelfward.sources.tables import catalog_table
 
 SOURCE_TABLES = (
@@ -50,6 +51,12 @@ def table_scan(spark: SparkSession, data_dir: str, table: str = "inventory") ->
         return catalog_table(spark, database, table)
 
 
+def catalog_column_links(spark: SparkSession, data_dir: str, min_containment: float = 0.5) -> DataFrame:
+    """The columns of different source tables that hold the same identifiers, and how safely they join."""
+    with _database(spark, data_dir, SOURCE_TABLES) as database:
+        return column_links(all_tables(spark, database), min_containment)
+
+
 def adhoc_catalog_questions(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Answers to supply managers' standing questions, each citing the row that it rests on."""
     with _database(spark, data_dir, ALL_TABLES) as database:

@@ -1,7 +1,8 @@
-"""Stock at risk beyond the alerts, and remedies from stock that exists already."""
+"""Stock at risk beyond the alerts, and its remedies."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,14 @@ def country_stock_cover(spark: SparkSession, data_dir: str, as_of: datetime = EX
     return stock.country_stock_cover(*_stock_and_visits(spark, data_dir), as_of, LENIENT)
 
 
+def booked_visits_at_risk(
+    spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME, packages_per_visit: int = 2
+) -> DataFrame:
+    """Booked visits that the stock in their country cannot serve, and the materials they would lack."""
+    policy = replace(LENIENT, packages_per_visit=packages_per_visit)
+    return stock.booked_visits_at_risk(*_stock_and_visits(spark, data_dir), as_of, policy)
+
+
 def expiry_waste_projection(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """The stock that will expire unused at the current rate, even if the oldest goes first."""
     return stock.expiry_waste_projection(*_stock_and_visits(spark, data_dir), as_of, LENIENT)
@@ -59,5 +68,11 @@ def transfer_plan(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_T
     return rebalancing.transfer_plan(cover, LENIENT)
 
 
+def replenishment_orders(spark: SparkSession, data_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
+    """What each short position must still order after those transfers, and how many days it has to do so."""
+    timelines = parquet_table(spark, data_dir, "shipping_timelines")
+    return rebalancing.replenishment_orders(*_stock_and_visits(spark, data_dir), timelines, as_of, LENIENT)
+
+
 def _stock_and_visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return parquet_table(spark, data_dir, "inventory"), parquet_table(spark, data_dir, "visits")

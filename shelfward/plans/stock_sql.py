@@ -1,5 +1,6 @@
 """The results of ``stock`` at the default time, in DuckDB SQL."""
 
+from shelfward.plans.extension_sql import SHIPPING_LEAD_TIMES
 from shelfward.plans.shared_sql import (
     DETECTORS,
     HELD,
@@ -99,6 +100,34 @@ SELECT trial_alias, material, d.location AS from_location, r.location AS to_loca
 FROM queued d JOIN queued r USING (trial_alias, material)
 WHERE d.surplus > 0 AND r.surplus < 0 AND d.upto - d.surplus < r.upto AND r.upto + r.surplus < d.upto"""
 
+REPLENISHMENT_ORDERS = f"""WITH {DETECTORS},
+incoming AS (
+    SELECT trial_alias, material, to_location AS location, sum(packages)::BIGINT AS packages
+    FROM ({TRANSFER_PLAN}) GROUP BY ALL),
+countries AS (
+    SELECT trial_alias, warehouse_name AS location, description AS material, min(country) AS country
+    FROM inventory GROUP BY ALL)
+SELECT trial_alias, location, material, severity, projected_shortage_date,
+       (ceil(8 * weekly_consumption_rate) - floor(current_quantity))::BIGINT AS needed,
+       coalesce(packages, 0) AS transferred, needed - transferred AS to_order, country, max_days AS lead_days,
+       projected_shortage_date - {TODAY} - max_days AS days_to_order
+FROM (SELECT *, material_description AS material FROM short)
+JOIN countries USING (trial_alias, location, material)
+LEFT JOIN incoming USING (trial_alias, location, material)
+LEFT JOIN ({SHIPPING_LEAD_TIMES}) ON country_name = country"""
+
+BOOKED_VISITS_AT_RISK = f"""WITH {HELD}, {SEEN},
+bookings AS (
+    SELECT *, row_number() OVER (PARTITION BY trial_alias, country ORDER BY visit_day, patient) AS place
+    FROM (SELECT DISTINCT trial_alias, country, patient, visit_day FROM seen)
+    WHERE country IS NOT NULL AND patient IS NOT NULL AND visit_day >= {TODAY}),
+stock AS (SELECT trial_alias, country, material_number, sum(qty) AS packages FROM held GROUP BY ALL)
+SELECT trial_alias, country, patient, visit_day AS visit_date, place AS position,
+       list(material_number ORDER BY material_number) AS short_materials
+FROM bookings JOIN (SELECT DISTINCT trial_alias, material_number FROM held) USING (trial_alias)
+LEFT JOIN stock USING (trial_alias, country, material_number)
+WHERE material_number IS NOT NULL AND 2 * place > coalesce(packages, 0) GROUP BY ALL"""
+
 # The values whose quantiles approx_shelf_life_quantiles estimates.
 SORTED_SHELF_LIVES = f"""WITH {HELD}
 SELECT warehouse_name AS location, list_sort(list({days_until("expiry_date")})) AS days_left

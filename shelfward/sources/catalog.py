@@ -98,14 +98,16 @@ def table_names(spark: SparkSession, database: str) -> DataFrame:
     return listed.select(F.col("tableName").alias("table_name")).orderBy("table_name")
 
 
+def all_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Every table of the database under its name, in name order."""
+    return {name: spark.table(qualified(database, name)) for (name,) in table_names(spark, database).collect()}
+
+
 def row_counts(spark: SparkSession, database: str) -> DataFrame:
     """``table_name, position, row_count`` for every table of the database, counted in one query."""
-    names = [row.table_name for row in table_names(spark, database).collect()]
     counts = [
-        spark.table(qualified(database, name)).agg(
-            F.lit(name).alias("table_name"), F.lit(position).alias("position"), F.count("*").alias("row_count")
-        )
-        for position, name in enumerate(names, start=1)
+        rows.agg(F.lit(name).alias("table_name"), F.lit(position).alias("position"), F.count("*").alias("row_count"))
+        for position, (name, rows) in enumerate(all_tables(spark, database).items(), start=1)
     ]
     if not counts:
         return literal_table(spark, [], struct_of(table_name=TEXT, position=INT, row_count=BIGINT))
