@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfward.scale.scratch import stored
+from shelfward.scale.scratch import settings, stored
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def settled(rows: DataFrame) -> DataFrame:
@@ -16,13 +16,8 @@ def settled(rows: DataFrame) -> DataFrame:
     Spark would keep those files until it next collects garbage, so a job of several steps would need
     disk for all of them instead of for its largest.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return stored(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
