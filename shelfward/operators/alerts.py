@@ -82,11 +82,6 @@ def alert_counts(tables: SupplyTables, as_of: datetime, policy: Policy = STRICT)
     return both.select(*RISK, "severity", "weeks_until_stockout", "alerts")
 
 
-def in_bucket(alert_type: str, severity: str) -> Column:
-    """Whether an alert has exactly this type and severity."""
-    return (F.col("alert_type") == alert_type) & (F.col("severity") == severity)
-
-
 def due_date() -> Column:
     """The day on which an alert's risk comes true."""
     return F.coalesce("expiry_date", "projected_shortage_date")

@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from shelfward.functions.clock import instant, iso_timestamp, run_id
 from shelfward.functions.json_text import json_object
-from shelfward.operators.alerts import BUCKETS, in_bucket, summary_counts
+from shelfward.operators.alerts import BUCKETS, summary_counts
 from shelfward.policy import EXPIRY_ALERT, SEVERITIES, SHORTFALL_PREDICTION
+from shelfward.runs import Run, in_utc
 from shelfward.scale.joins import lookup
 from shelfward.schemas import BIGINT, DATE, DOUBLE, FINDINGS, TEXT, struct_of
 
@@ -79,7 +80,8 @@ def report_pages(
     findings: DataFrame, summaries: DataFrame, entries_per_page: int = ENTRIES_PER_PAGE
 ) -> DataFrame:
     """``run_timestamp`` and a ``page`` struct for each page of the report of each run in ``summaries``."""
-    return _pages(lookup(findings, summaries, "run_timestamp", "inner"), summaries, entries_per_page)
+    names = run_id("run_timestamp"), iso_timestamp("run_timestamp")
+    return _pages(lookup(findings, summaries, "run_timestamp", "inner"), summaries, *names, entries_per_page)
 
 
 def pages_of_run(
@@ -88,7 +90,8 @@ def pages_of_run(
     """``report_pages`` for one run. Without findings it still gets a page, with six empty lists."""
     heading = {"run_timestamp": instant(at)} | {name: F.lit(count) for name, count in summary._asdict().items()}
     only_heading = findings.sparkSession.range(1, numPartitions=1).withColumns(heading)
-    return _pages(findings.withColumns(heading), only_heading, entries_per_page)
+    names = F.lit(Run(at).run_id), F.lit(in_utc(at).replace(tzinfo=None).isoformat())
+    return _pages(findings.withColumns(heading), only_heading, *names, entries_per_page)
 
 
 def report_schema() -> T.StructType:
@@ -119,7 +122,7 @@ def report_entries(pages: DataFrame) -> DataFrame:
     )
 
 
-def _pages(findings: DataFrame, summaries: DataFrame, entries_per_page: int) -> DataFrame:
+def _pages(findings: DataFrame, summaries: DataFrame, name: Column, time: Column, entries_per_page: int) -> DataFrame:
     """Deal findings that carry their run's summary to pages by ``id``, so that identical ones spread too."""
     pages = F.greatest(F.ceil(F.col("total_alerts") / entries_per_page), F.lit(1))
     dealt = findings.withColumns(
@@ -127,10 +130,10 @@ def _pages(findings: DataFrame, summaries: DataFrame, entries_per_page: int) ->
     )
     first_pages = summaries.withColumn("page_number", F.lit(0))
     page = F.struct(
-        run_id("run_timestamp").alias("run_id"),
-        iso_timestamp("run_timestamp").alias("run_timestamp"),
+        name.alias("run_id"),
+        time.alias("run_timestamp"),
         F.struct(*SUMMARY_FIELDS).alias("summary"),
-        *(_section(alert_type).alias(name) for alert_type, name in SECTIONS.items()),
+        *(_section(alert_type).alias(section) for alert_type, section in SECTIONS.items()),
     )
     return (
         dealt.unionByName(first_pages, allowMissingColumns=True)
@@ -142,10 +145,9 @@ def _pages(findings: DataFrame, summaries: DataFrame, entries_per_page: int) ->
 
 
 def _section(alert_type: str) -> Column:
-    entry = F.struct(*ENTRY_FIELDS[alert_type])
-    return F.struct(
-        *(
-            F.collect_list(F.when(in_bucket(alert_type, severity), entry)).alias(severity.lower())
-            for severity in SEVERITIES
-        )
+    entries = f"collect_list(struct({', '.join(ENTRY_FIELDS[alert_type])}))"
+    lists = (
+        f"{entries} FILTER (WHERE alert_type = '{alert_type}' AND severity = '{severity}') AS {severity.lower()}"
+        for severity in SEVERITIES
     )
+    return F.expr(f"struct({', '.join(lists)})")

@@ -34,7 +34,9 @@ def temporary_database(spark: SparkSession) -> Iterator[str]:
 
 
 @contextmanager
-def findings_table(spark: SparkSession, output: str | None, history: DataFrame | None = None) -> Iterator[FindingsTable]:
+def findings_table(
+    spark: SparkSession, output: str | None, history: DataFrame | None = None
+) -> Iterator[FindingsTable]:
     """A findings table that takes text of any length, empty or holding ``history``.
 
     Its files stay in the output folder. The catalog knows it only within the block, so store what is read from it.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from shelfward.operators.shortfall import (
 from shelfward.policy import STRICT, Policy
 from shelfward.runs import Run, utc_now
 from shelfward.scale.scratch import stored
+from shelfward.scale.threads import side_by_side
 from shelfward.schemas import ALLOCATIONS, VISITS
 from shelfward.sources.findings_table import FindingsTable
 from shelfward.sources.publishing import PartitionedTable
@@ -67,18 +69,19 @@ def start_monitor(
     """
     findings.create()
     tallies = feed.table(VISIT_TALLIES)
+    stock_on = once_a_day(lambda midnight: stored(stock_on_hand(read("inventory"), policy)))
 
     @once_a_day
-    def supply(midnight: datetime) -> tuple[DataFrame, DataFrame]:
-        inventory = read("inventory")
-        expiring = expiry_alerts(read("allocations"), inventory, midnight, policy)
-        return stored(expiring), stored(stock_on_hand(inventory, policy))
+    def expiring_on(midnight: datetime) -> DataFrame:
+        return stored(expiry_alerts(read("allocations"), read("inventory"), midnight, policy))
 
     def apply(visits: DataFrame, batch_id: int) -> None:
-        if not has_batch(tallies, batch_id):
-            _add_tallies(tallies, visit_tallies(visits, policy), batch_id, Run(clock(), f"batch{batch_id:09d}"))
-        run = Run.from_key(tallies.notes()["run"])
-        expiring, stock = supply(run.at)
+        is_replay = has_batch(tallies, batch_id)
+        run = Run.from_key(tallies.notes()["run"]) if is_replay else Run(clock(), f"batch{batch_id:09d}")
+        steps = [partial(expiring_on, run.at), partial(stock_on, run.at)]
+        if not is_replay:
+            steps.append(partial(_add_tallies, tallies, visit_tallies(visits, policy), batch_id, run))
+        expiring, stock, *_ = side_by_side(feed.spark, steps)
         short = predictions_for_stock(stock, rates_from_tallies(tallies.read(), run.at, policy), run.at, policy)
         store_and_report(union_alerts(expiring, short), findings, reports, run)
 

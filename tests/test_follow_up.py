@@ -58,7 +58,8 @@ def test_each_unsent_finding_lands_in_one_message_despite_a_stop(spark, findings
         outbox.send_latest_run(findings)
 
     for _ in range(2):
-        assert rows_of(outbox.send_latest_run(findings)) == [(None, DAYS[1], 1, 0, 3, 3), ("T", DAYS[1], 60, 60, 10, 69)]
+        messages = outbox.send_latest_run(findings)
+        assert rows_of(messages) == [(None, DAYS[1], 1, 0, 3, 3), ("T", DAYS[1], 60, 60, 10, 69)]
     assert rows_of(findings.read().where("email_sent IS NOT TRUE"), "id") == [(1,)]
 
 

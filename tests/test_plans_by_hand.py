@@ -72,8 +72,8 @@ def test_urgent_lots_go_by_days_then_orders_then_name(run):
     days = [("gone", 13), ("a", 14), ("B", 14), ("c", 14), ("d", 13), ("d", 20), ("e", 21), ("f", 22)]
     inventory = [holding(lot, f"2025-11-{day}", warehouse=None) for lot, day in days]
     lines = [*(allocation(lot) for lot, _ in days), allocation("c", "O2"), allocation("a"), allocation("a", None)]
-    found = run(detection.most_urgent_lots, allocations=lines, inventory=inventory)
-    assert [row[1:] for row in found] == [(1, "c", 0, 2), (2, "B", 0, 1), (3, "a", 0, 1), (4, "d", 6, 1), (5, "e", 7, 1)]
+    found = [row[1:] for row in run(detection.most_urgent_lots, allocations=lines, inventory=inventory)]
+    assert found == [(1, "c", 0, 2), (2, "B", 0, 1), (3, "a", 0, 1), (4, "d", 6, 1), (5, "e", 7, 1)]
 
 
 def test_tied_trials_share_a_rank_and_the_next_is_skipped(run):
@@ -139,18 +139,19 @@ def test_a_run_without_the_risk_ends_an_episode_but_a_day_without_a_run_does_not
 
 
 def test_a_wait_ends_at_the_earliest_acknowledgement_stored_or_streamed(run):
-    stored = [finding(1, acknowledged_at=NOW + 9 * HOUR), finding(2, acknowledged_at=NOW - HOUR), finding(3), finding(4)]
+    stored = [finding(1, acknowledged_at=NOW + 9 * HOUR), finding(2, acknowledged_at=NOW - HOUR)]
     updates = [update(1, 1, "acknowledged", NOW + 2 * HOUR), *2 * [update(2, 3, "acknowledged", NOW + 12 * HOUR)]]
     assert run(
         history.acknowledgement_latency,
-        findings_history=[*stored, finding(5, severity=None)],
+        findings_history=[*stored, finding(3), finding(4), finding(5, severity=None)],
         finding_updates=[*updates, update(3, 3, "reopened", NOW), update(4, 4, "acknowledged", None)],
     ) == [("EXPIRY_ALERT", None, 1, 0, None, None), ("EXPIRY_ALERT", "HIGH", 4, 3, 2.0, approx(10.0))]
 
 
 def test_exposure_counts_a_holding_once_however_many_orders_reserve_it(run):
-    held = [("L1", "2025-11-13", "0.1"), ("L1", "2025-11-13", "0.2"), (None, "2025-11-14", "4"), ("L2", "2025-12-14", "x")]
-    inventory = [holding(*row) for row in (*held, ("L2", "2026-02-12", "-5"), ("L1", "2026-02-13", "6"))]
+    held = [("L1", "2025-11-13", "0.1"), ("L1", "2025-11-13", "0.2"), (None, "2025-11-14", "4")]
+    held += [("L2", "2025-12-14", "x"), ("L2", "2026-02-12", "-5"), ("L1", "2026-02-13", "6")]
+    inventory = [holding(*row) for row in held]
     lines = [allocation(), allocation(order="O2"), allocation(None), allocation("L2", status="Closed")]
     assert run(stock.expiry_exposure, inventory=inventory, allocations=lines) == [
         ("T", "CRITICAL", 0, 0, 4),
@@ -211,13 +212,14 @@ def test_what_transfers_cannot_bring_is_ordered(run):
 
 def test_an_unreadable_count_shifts_no_month_and_revisions_do_not_add_up(run):
     rates = [enrolled(" 3 ,n/a,0,-1,,,,,,,1234567890,7,9"), enrolled("2,1.0"), enrolled("5", year=None), enrolled(None)]
-    assert run(demand.enrollment_by_month, "month_number", "enrolled", enrollment_rates=rates) == [(1, 3), (3, 0), (12, 7)]
+    found = run(demand.enrollment_by_month, "month_number", "enrolled", enrollment_rates=rates)
+    assert found == [(1, 3), (3, 0), (12, 7)]
 
 
 def test_enrollment_demand_is_that_of_the_last_three_full_months(run):
     rates = [enrolled(",,,,,,50,1,,2,50", trial_alias=None), enrolled(",,,,,,,0,0,0")]
-    inventory = [holding(qty=qty, warehouse=qty, trial_alias=None) for qty in ("0", "9", "36", "37")] + [holding(qty="1")]
-    assert run(demand.enrollment_shortfall, enrollment_rates=rates, inventory=inventory) == [
+    inventory = [holding(qty=qty, warehouse=qty, trial_alias=None) for qty in ("0", "9", "36", "37")]
+    assert run(demand.enrollment_shortfall, enrollment_rates=rates, inventory=[*inventory, holding(qty="1")]) == [
         (None, "36", "Tablets", 36, 3, 20 / 4.33, approx(7.794), "MEDIUM"),
         (None, "9", "Tablets", 9, 3, 20 / 4.33, approx(1.9485), "CRITICAL"),
     ]
@@ -292,13 +294,18 @@ def test_a_name_resolves_to_the_smallest_of_the_nearest_trials(run):
         inventory=[holding(trial_alias=name) for name in ("AB-12", "AB-13", "--")],
         enrollment_rates=[enrolled("1", trial_alias=name) for name in ("ab 13_v2", "AB1", None)],
         submissions=[filing(name) for name in ("AB-133", "BA-12", "?")],
-    ) == [("?", None, None, 0), ("AB-133", "AB-13", 1, 1), ("AB1", "AB-12", 1, 2), ("BA-12", None, None, 0)] + [
-        ("ab 13_v2", "AB-13", 0, 1)
+    ) == [
+        ("?", None, None, 0),
+        ("AB-133", "AB-13", 1, 1),
+        ("AB1", "AB-12", 1, 2),
+        ("BA-12", None, None, 0),
+        ("ab 13_v2", "AB-13", 0, 1),
     ]
 
 
 def test_a_lot_is_over_allocated_only_beyond_its_stock(run):
-    lines = [*2 * [allocation("exact"), allocation("short")], allocation("vague"), allocation("new", allocated_qty=None)]
+    lines = 2 * [allocation("exact"), allocation("short")]
+    lines += [allocation("vague"), allocation("new", allocated_qty=None)]
     inventory = [holding("exact", qty="2"), holding("short", qty="1.5"), holding("vague", qty="12 EA")]
     assert run(quality.allocation_stock_reconciliation, allocations=lines, inventory=inventory) == [
         ("new", 1, 0, None, "unknown_lot"),
@@ -361,7 +368,7 @@ def test_every_standing_question_finds_its_row_and_not_the_one_beside_it(run):
         visits=[visit(day="2025-11-14"), *pair(lambda name, day: visit(name, day=day), "2025-11-14", "2025-11-13")],
         enrollment_rates=pair(lambda site, country: enrolled("1", site_id=site, country=country), "far", "near"),
         shipping_timelines=[{"country_name": "near"}],
-        findings_history=pair(lambda name, at: finding(at.day, at, trial_alias=name, severity="CRITICAL"), NOW, RUNS[0]),
+        findings_history=pair(lambda name, at: finding(at, RUNS[at], trial_alias=name, severity="CRITICAL"), 1, 0),
     )
     assert answers == sorted((question.text, "yes") for question in STANDING_QUESTIONS)
 
@@ -376,7 +383,8 @@ def test_columns_are_linked_by_their_values_in_each_direction(spark):
 def test_attainment_sums_only_whole_numbers(spark):
     columns = ["trial_alias", "country_name", *(f"total_enrolled_{name}" for name in ("forecast", "planned", "actual"))]
     rows = [*2 * [("T", "A", "1.5", "4", "1")], ("T", None, None, "x", "4"), (None, "B", "3", "0", "2")]
-    assert rows_of(plan_attainment(texts(spark, columns, rows))) == [(None, 1, 3, 0, 2, None), ("T", 1, None, 8, 6, 0.75)]
+    found = plan_attainment(texts(spark, columns, rows))
+    assert rows_of(found) == [(None, 1, 3, 0, 2, None), ("T", 1, None, 8, 6, 0.75)]
 
 
 def test_gateway_lots_are_listed_if_they_differ_or_cannot_be_true(spark):
