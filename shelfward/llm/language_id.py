@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfward.errors import InputError
 from shelfward.llm.batches import chunked_udf, chunks, whole_text
-from shelfward.llm.letters import Letters, letters_of
+from shelfward.llm.letters import GAP, Letters, letters_of
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
@@ -77,9 +77,10 @@ def fit_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, lang_pred, score)`` for every row, from its whole text alone, however long.
 
-    ``score`` is the posterior probability of the likeliest language; a tie goes to the first by name. A
-    text that is null or has no letter is ``und`` with score 0, as is any text if the model knows no
-    language. Ids are passed through, null or repeated.
+    ``score`` is the posterior probability of the likeliest language, times the share of the letters that
+    are usual in any learned language, so a text in a foreign script scores near 0. A tie goes to the first
+    language by name. A text that is null or has no letter is ``und`` with score 0, as is any text if the
+    model knows no language. Ids are passed through, null or repeated, and no rows give no rows.
     """
     return documents.select("doc_id", _prediction(documents.sparkSession, model).alias("best")).select(
         "doc_id", "best.*"
@@ -122,11 +123,20 @@ def _log_probabilities(counts: np.ndarray, smoothing: float) -> np.ndarray:
     return matrix
 
 
+def _usual_share(letters: Letters, is_usual: np.ndarray) -> np.ndarray:
+    """The share of each text's letters whose bucket some language fills more than an even spread would."""
+    is_letter, starts = letters.points != GAP, letters.offsets[:-1]
+    usual = is_letter & is_usual.take(next(_gram_buckets(letters)))
+    return np.add.reduceat(usual, starts, dtype=int) / np.add.reduceat(is_letter, starts, dtype=int).clip(min=1)
+
+
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     names, log_priors = np.array(model.languages), model.log_priors
     matrix = spark.sparkContext.broadcast(model.log_probabilities)
+    likeliest = model.log_probabilities.max(axis=0)
+    is_usual = (likeliest != 0) & (likeliest > -np.log(_NO_GRAM))
 
     def predict(texts: pa.Array) -> pa.Array:
         letters = letters_of(texts)
@@ -135,7 +145,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
             evidence += [np.add.reduceat(row.take(buckets), letters.offsets[:-1], dtype=float) for row in matrix.value]
         # Each n-gram length explains the whole text once, so their mean counts it once.
         joint = log_priors[:, None] + evidence / _LONGEST_GRAM
-        scores = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+        scores = _usual_share(letters, is_usual) / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         best = np.where(lettered, names[joint.argmax(axis=0)], UNDETERMINED)
         return pa.StructArray.from_arrays([best, np.where(lettered, scores, 0.0)], ["lang_pred", "score"])

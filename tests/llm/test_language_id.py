@@ -22,7 +22,7 @@ def model(spark):
 
 
 def test_letters_are_folded_and_parted_by_single_gaps():
-    points, offsets = letters_of(pa.array(["Ét3, ÉTÉ!", "", "?!", "𝐀"]))
+    points, offsets = letters_of(pa.array(["E\u0301t3, ÉTÉ!", "", "?!", "𝐀"]))
     assert ("".join(map(chr, points)), list(offsets)) == (" ét été    𝐀 ", [0, 8, 9, 10, 13])
 
 
@@ -40,17 +40,18 @@ def test_scores_are_those_of_naive_bayes_over_unhashed_grams(spark):
         total = counts.total() + SMOOTHING * len(seen)
         return len(own) * math.prod((counts[gram] + SMOOTHING) / total for gram in grams(text) if gram in seen) ** 0.25
 
-    texts = ["hat", "Der, 1 cat", "x"]
+    texts = {"hat": 1, "Der, 1 cat": 1, "x": 0, "taxi": 0.5}
     found = by_id(identify_languages(corpus(spark, enumerate(texts)), fit_language_model(corpus(spark, labelled))))
-    for number, text in enumerate(texts):
+    for number, (text, usual_letters) in enumerate(texts.items()):
         english = joint(text, "en") / (joint(text, "en") + joint(text, "de"))
         assert found[number]["lang_pred"] == ("en" if english > 0.5 else "de")
-        assert found[number]["score"] == pytest.approx(max(english, 1 - english), abs=1e-5)
+        assert found[number]["score"] == pytest.approx(usual_letters * max(english, 1 - english), abs=1e-5)
 
 
 def test_every_row_is_judged_by_its_whole_text_without_a_shuffle(spark, model):
     mostly_german = f"{prose(1, 20_000)} {prose(2, 150_000, 'de')}"
-    rows = [(1, None), (2, ""), (3, "12 € ́ ?"), (4, mostly_german, "en"), *2 * [(None, prose(7, 3, "ru").upper())]]
+    rows = [(1, None), (2, ""), (3, "12 € \u0301 ?"), (4, mostly_german, "en")]
+    rows += 2 * [(None, prose(7, 3, "ru").upper())]
     result = identify_languages(corpus(spark, rows), model)
     assert [(doc_id, language, round(score, 2)) for doc_id, language, score in rows_of(result)] == [
         *2 * [(None, "ru", 1)],
@@ -68,7 +69,7 @@ def test_a_tie_goes_to_the_first_language_by_name(spark):
 
 
 def test_filtering_keeps_whole_rows_in_the_wanted_languages(spark, model):
-    documents = corpus(spark, [(1, prose(8, 9)), (2, prose(8, 9, "de")), (3, None), (4, "..."), (5, "日本語")])
+    documents = corpus(spark, [(1, prose(8, 9)), (2, prose(8, 9, "de")), (3, None), (4, "..."), (5, "日本語 " * 99)])
     assert rows_of(keep_languages(documents, model), "doc_id") == [(1,), (2,)]
     assert rows_of(keep_languages(documents, model, wanted=("de",)), "doc_id") == [(2,)]
     assert_keeps_columns(keep_languages(documents, model), documents)
