@@ -1,8 +1,8 @@
 """Operators that turn a text corpus into training data. Nothing else in the library depends on them.
 
-A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Operators that report on documents
-ignore all other columns. Those that filter or rewrite documents return every column under its own
-name, whatever it is called.
+A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. The functions named ``keep_``, ``drop_``
+and ``redact_`` return every column of it under its own name, whatever that is. The others ignore all
+further columns.
 """
 
 import sys

@@ -3,6 +3,9 @@
 A Misra-Gries summary names the digests that may be frequent. Those are counted exactly, and their winners
 are broadcast, so their copies are settled where they are read. Only the other digests are shuffled, and
 none of them holds more than a known share of the rows.
+
+The summary is Spark's ``approx_top_k``: a fixed number of counters that are all lowered whenever they run
+out (Anderson et al., "A high-performance algorithm for identifying frequent items in data streams", 2017).
 """
 
 from __future__ import annotations

@@ -82,11 +82,11 @@ def fit_toxicity_model(
         lengths = np.bincount(matrix.rows, minlength=matrix.size)
         return lists_of(pa.StructArray.from_arrays(entries, ["column", "value"]), lengths)
 
-    vector = chunked_udf(vectorise, "array<struct<column: int, value: float>>")("text").alias("vector")
-    toxic, unlabelled = (
-        settled(sample.where(F.col("positive") == positive).select("draw", vector)).orderBy("draw").limit(most).toArrow()
-        for positive, most in ((True, max_positives), (False, max_unlabelled))
-    )
+    def collected(side: str, most: int) -> pa.Table:
+        vector = chunked_udf(vectorise, "array<struct<column: int, value: float>>")("text")
+        return settled(sample.where(side).select("draw", vector.alias("vector"))).orderBy("draw").limit(most).toArrow()
+
+    toxic, unlabelled = collected("positive", max_positives), collected("NOT positive", max_unlabelled)
     vectors = pa.concat_tables([toxic, unlabelled])["vector"].combine_chunks()
     entries = (pc.list_parent_indices(vectors), *vectors.flatten().flatten())
     examples = SparseRows(len(vectors), *(part.to_numpy() for part in entries))

@@ -20,7 +20,7 @@ def commented(text, width):
 BRITISH_MIT = MIT.replace("sublicense", "sub-licence").replace(" and ", " & ").replace("HOLDERS", "OWNERS")
 CASES = {
     "as published": (MIT, ["MIT"], "permissive", True),
-    "titled": (f"The MIT License (MIT)\r\n\r\nCopyright (c) 2031 Nobody Ltd.\r\n\r\n{MIT}", ["MIT"], "permissive", True),
+    "titled": (f"The MIT License (MIT)\r\n\r\nCopyright (c) 2031 Nobody\r\n\r\n{MIT}", ["MIT"], "permissive", True),
     "wrapped in a comment": (f"/*\n * © Nobody\n{commented(MIT.upper(), 21)}\n */", ["MIT"], "permissive", True),
     "respelt": (BRITISH_MIT.replace('"', "“"), ["MIT"], "permissive", True),
     "other bullets": (

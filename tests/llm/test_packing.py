@@ -20,7 +20,8 @@ from shelfward.llm.tokens import TextEncoder, WordMemo, read_vocabulary, vocabul
 from tests.llm.support import corpus, prose
 from tests.support import data_folder, in_order, rows_of, table
 
-FRAGMENTS = ["It", "'s", "ΟΔΟΣ", "İ", "e", "́", " ", "\n", "\xa0", "\x1c", "\x0b", "42", "?!", "😀", "<|endoftext|>"]
+FRAGMENTS = ["It", "'s", "ΟΔΟΣ", "İ", "e", "\u0301", " ", "\n", "\xa0", "\x1c", "\x0b"]
+FRAGMENTS += ["42", "?!", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

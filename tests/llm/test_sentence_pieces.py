@@ -64,7 +64,8 @@ def test_any_ids_decode_as_in_the_library(spark, model_file):
     lists = [[random.randrange(random.choice([3, 259, 400, 32_000])) for _ in range(size % 7)] for size in range(2000)]
     expected = [library.decode(ids) for ids in lists] + [None, " ⁇ " * 3]
     rows = table(spark, "number int, ids array<int>", enumerate([*lists, None, [None, -1, 32_000]]))
-    assert rows_of(rows.select("number", SentencePieces(spark, model_file).decode(F.col("ids")))) == [*enumerate(expected)]
+    decoded = SentencePieces(spark, model_file).decode(F.col("ids"))
+    assert rows_of(rows.select("number", decoded)) == [*enumerate(expected)]
 
 
 def test_odd_rows_are_encoded_whole_without_a_shuffle(spark, model_file):
