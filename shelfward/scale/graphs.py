@@ -1,4 +1,4 @@
-"""Graph searches as repeated joins, in a number of passes that grows with the logarithm of the depth.
+"""Graph searches as repeated joins, each of which covers more of the graph than the one before.
 
 Every pass is written to shared storage, so plans stay small and a lost executor costs at most the
 pass in progress.
