@@ -1,7 +1,7 @@
 """Graph searches as repeated joins, each of which covers more of the graph than the one before.
 
-Every pass is written to shared storage, so plans stay small and a lost executor costs at most the
-pass in progress.
+What a pass finds is written to shared storage, so plans stay small and a lost executor costs at
+most the pass in progress.
 """
 
 from __future__ import annotations
@@ -58,14 +58,14 @@ def nearest_sources(
     """
     legs = (stored(first_leg.distinct()), stored(second_leg.distinct()))
     affordable = shortcut_growth * legs[0].unionByName(legs[1]).count()
-    reached = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
+    reached = stored(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct())
     stride, depth, fusing = 1, 0, True
     while True:
         found = reached.where(F.col("hops") > depth - stride).withColumn("hops", F.col("hops") + stride)
-        found = _follow(_nearest(_follow(found, legs[0])), legs[1])
-        reached = stored(_nearest(reached.unionByName(found)))
-        depth += stride
-        if reached.where(F.col("hops") == depth).isEmpty():
+        found = _nearest(_follow(_nearest(_follow(found, legs[0])), legs[1]))
+        new = stored(found.join(reached, "node", "left_anti"))
+        reached, depth = reached.unionByName(new), depth + stride
+        if new.where(F.col("hops") == depth).isEmpty():
             return reached
         fusing = fusing and _count_paths(*legs) <= affordable
         if fusing:

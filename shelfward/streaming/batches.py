@@ -38,6 +38,7 @@ class Feed:
 
     Without ``every`` a query handles the files that are there and stops; with an interval such as
     ``"10 minutes"`` it keeps watching. ``files_per_batch`` cuts a backlog into several batches.
+    The first start fixes the number of ``state_partitions``, by default at the session's shuffle partitions.
     """
 
     spark: SparkSession
@@ -45,6 +46,7 @@ class Feed:
     output: str
     files_per_batch: int | None = None
     every: str | None = None
+    state_partitions: int | None = None
 
     def reader(self) -> DataStreamReader:
         """A reader for the incoming files."""
@@ -66,7 +68,8 @@ class Feed:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start the query, or resume it where it stopped."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with settings(self.spark, _STATE_ON_DISK):
+        partitions = {"spark.sql.shuffle.partitions": self.state_partitions} if self.state_partitions else {}
+        with settings(self.spark, _STATE_ON_DISK | partitions):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
 
 

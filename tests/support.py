@@ -48,6 +48,8 @@ def start_session(folder: Path) -> SparkSession:
 
 def data_folder(name: str) -> str:
     """One of the folders of test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
