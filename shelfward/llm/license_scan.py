@@ -73,6 +73,16 @@ def builtin_licenses(spark: SparkSession) -> DataFrame:
     return notices.unionByName(table(known_licenses.license_wordings()))
 
 
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """``(license, category, text)`` for a folder of files named after their licences, like the SPDX list's texts.
+
+    The category is null for a licence that is not built in.
+    """
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    texts = spark.read.text(folder, wholetext=True).select(name.alias("license"), F.col("value").alias("text"))
+    return texts.join(builtin_licenses(spark).select("license", "category").distinct(), "license", "left")
+
+
 def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``(doc_id, canonical_sha256, licenses, category, whole_text)`` for every document.
 

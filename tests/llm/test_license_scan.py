@@ -8,7 +8,7 @@ import pytest
 
 from shelfward.llm import license_scan, plans
 from shelfward.llm.known_licenses import BSD, BSD_THIRD_CLAUSE, MIT, MOZILLA_HEADER
-from shelfward.llm.license_scan import scan_licenses
+from shelfward.llm.license_scan import read_licenses, scan_licenses
 from tests.llm.support import by_id, corpus, prose
 from tests.support import data_folder, final_plan, rows_of, table
 
@@ -77,6 +77,15 @@ def test_a_callers_catalogue_may_be_odd_and_too_large_to_broadcast(spark, as_if_
     assert scan_licenses(corpus(spark, []), known).count() == 0
 
 
+def test_long_licences_are_read_from_a_folder(spark, tmp_path):
+    # Made-up wordings stand in for the long ones.
+    for seed, name in enumerate(["Apache-2.0.txt", "Own"]):
+        (tmp_path / name).write_text(textwrap.fill(prose(seed, 3000), 70))
+    documents = corpus(spark, [(seed, commented(prose(seed, 3000), 50)) for seed in range(3)])
+    found = rows_of(scan_licenses(documents, read_licenses(spark, str(tmp_path))), "doc_id", "licenses", "category")
+    assert found == [(0, ["Apache-2.0"], "permissive"), (1, ["Own"], None), (2, [], None)]
+
+
 def test_the_plan_finds_every_notice_that_has_a_line_to_itself(spark):
     notices = {
         "Released under the MIT License.": "MIT",
