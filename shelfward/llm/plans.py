@@ -58,8 +58,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     Labels that say "not toxic" serve only to estimate the class prior.
     """
     documents, held_out = _documents(spark, folder), _in_fold(1, of=3)
-    reviewed = parquet_table(spark, folder, "labels").where(~held_out)
-    model = fit_toxicity_model(documents.where(~held_out), reviewed.where("toxic = 1"), class_prior(reviewed))
+    labels = parquet_table(spark, folder, "labels").where(~held_out)
+    model = fit_toxicity_model(documents.where(~held_out), labels.where("toxic = 1"), class_prior(labels))
     return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

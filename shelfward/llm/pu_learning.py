@@ -8,16 +8,21 @@ Niu, du Plessis and Sugiyama, "Positive-unlabeled learning with non-negative ris
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-STEPS = 300
+STEPS = 200
 LEARNING_RATE = 0.2
 RIDGE = 0.005
 
 _MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 
+# Takes margins, and returns what each costs if its example is negative, and the slope of that.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 class SparseRows(NamedTuple):
     """A matrix of ``size`` rows, as the row, column and value of each entry that is not zero."""
@@ -37,29 +42,54 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
-    """The slope of the non-negative risk under the sigmoid loss, by each example's margin."""
+def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A loss that never gives up on an example, not even a mislabelled one."""
+    return np.logaddexp(0, margins), sigmoid(margins)
+
+
+def sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A bounded loss, close to counting mistakes. It has poor local minima if it starts from nothing."""
     scores = sigmoid(margins)
+    return scores, scores * (1 - scores)
+
+
+def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float, loss: Loss) -> np.ndarray:
+    """The slope of the non-negative risk by each example's margin."""
     as_positive = prior * is_positive / is_positive.sum()
     as_negative = ~is_positive / (~is_positive).sum() - as_positive
-    is_overfitted = as_negative @ scores < 0
-    return scores * (1 - scores) * (-as_negative if is_overfitted else as_negative - as_positive)
+    costs, slopes = loss(margins)
+    # By chance the sample may hold this many more positives than the prior says. They are not to be unlearned.
+    sampling_error = np.sqrt(prior * (1 - prior) / (~is_positive).sum())
+    if as_negative @ costs < sampling_error:
+        return -as_negative * slopes
+    return as_negative * slopes - as_positive * loss(-margins)[1]
 
 
 def fit_weights(
     examples: SparseRows, width: int, is_positive: np.ndarray, prior: float, ridge: float = RIDGE
 ) -> tuple[np.ndarray, float]:
-    """The weights and the intercept that Adam finds. No weight is negative, so no added feature lowers a score."""
-    parameters = np.append(np.zeros(width), np.log(prior / (1 - prior)))
-    direction, scale = np.zeros((2, width + 1))
-    for step in range(1, STEPS + 1 if width else 0):
+    """The weights and the intercept, by the logistic and then the sigmoid loss. No weight is negative."""
+
+    def gradient(parameters: np.ndarray, loss: Loss) -> np.ndarray:
         weights, intercept = parameters[:-1], parameters[-1]
-        slopes = risk_gradient(examples.times(weights) + intercept, is_positive, prior)
+        slopes = risk_gradient(examples.times(weights) + intercept, is_positive, prior, loss)
         by_weight = np.bincount(examples.columns, examples.values * slopes[examples.rows], width)
-        gradient = np.append(by_weight + ridge * weights / is_positive.sum(), slopes.sum())
-        direction = _MOMENTUM * direction + (1 - _MOMENTUM) * gradient
-        scale = _SCALE_MOMENTUM * scale + (1 - _SCALE_MOMENTUM) * gradient**2
+        return np.append(by_weight + ridge * weights / is_positive.sum(), slopes.sum())
+
+    parameters = np.append(np.zeros(width), np.log(prior / (1 - prior)))
+    for loss in (logistic_loss, sigmoid_loss) if width else ():
+        parameters = _descend(parameters, partial(gradient, loss=loss))
+    return parameters[:-1], float(parameters[-1])
+
+
+def _descend(parameters: np.ndarray, gradient: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Adam with a step that shrinks to zero, keeping all parameters but the last from going negative."""
+    direction, scale = np.zeros((2, len(parameters)))
+    for step in range(1, STEPS + 1):
+        slopes = gradient(parameters)
+        direction = _MOMENTUM * direction + (1 - _MOMENTUM) * slopes
+        scale = _SCALE_MOMENTUM * scale + (1 - _SCALE_MOMENTUM) * slopes**2
         change = direction / (1 - _MOMENTUM**step) / (np.sqrt(scale / (1 - _SCALE_MOMENTUM**step)) + 1e-8)
         parameters = parameters - LEARNING_RATE * (1 - step / STEPS) * change
         parameters[:-1] = parameters[:-1].clip(min=0)
-    return parameters[:-1], float(parameters[-1])
+    return parameters

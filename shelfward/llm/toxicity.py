@@ -31,8 +31,8 @@ _PLACE_MULTIPLIERS = scrambled(np.arange(1, 65, dtype=np.uint64)) | 1
 _SIEVE_BITS = 18
 # A feature must be this much more common in toxic texts, with at least this log-likelihood ratio against chance.
 _MIN_LIFT, _MIN_EVIDENCE = 2, 3
-# A feature that occurs once counts as one in a text of this many words. Very short texts count as a little longer.
-_USUAL_WORDS, _ADDED_WORDS = 200, 20
+# Texts much shorter than this are judged by how often a feature occurs, and much longer ones by its rate.
+_USUAL_WORDS = 400
 
 
 @dataclass(frozen=True)
@@ -44,13 +44,13 @@ class ToxicityModel:
     intercept: float
 
 
-def class_prior(reviewed: DataFrame) -> float:
-    """The share of toxic documents in a random set of ``(doc_id, toxic)`` reviews, never quite 0 or 1.
+def class_prior(labels: DataFrame) -> float:
+    """The toxic share of randomly chosen documents, from their ``(doc_id, toxic)`` labels; never quite 0 or 1.
 
-    A document is toxic if any of its reviews says 1. Reviews with a null in them are ignored.
+    A document is toxic if any of its labels is 1. Rows with a null in them are ignored.
     """
-    verdicts = reviewed.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return verdicts.selectExpr("(count_if(toxic = 1) + 1) / (count(*) + 2)").first()[0]
+    per_document = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return per_document.selectExpr("(count_if(toxic = 1) + 1) / (count(*) + 2)").first()[0]
 
 
 def fit_toxicity_model(
@@ -152,7 +152,7 @@ def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _feature_matrix(texts: pa.Array, features: np.ndarray) -> SparseRows:
-    """Repeats count by their square root, and length weakens a feature only by its fourth root."""
+    """The damped rate of each feature, so that a long text does not become toxic by chance occurrences."""
     hashes, offsets, words = _words_and_stems(texts)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[features >> (64 - _SIEVE_BITS)] = True
@@ -161,4 +161,4 @@ def _feature_matrix(texts: pa.Array, features: np.ndarray) -> SparseRows:
     cells = (offsets.searchsorted(found, "right") - 1) * len(features) + columns
     cells, counts = np.unique_counts(cells[features[columns] == hashes[found]])
     rows, columns = np.divmod(cells, len(features) or 1)
-    return SparseRows(len(texts), rows, columns, counts**0.5 * (_USUAL_WORDS / (words[rows] + _ADDED_WORDS)) ** 0.25)
+    return SparseRows(len(texts), rows, columns, np.log2(1 + counts * 2 / (1 + words[rows] / _USUAL_WORDS)))

@@ -7,7 +7,7 @@ import pytest
 
 from shelfward.errors import InputError
 from shelfward.llm import plans
-from shelfward.llm.pu_learning import risk_gradient, sigmoid
+from shelfward.llm.pu_learning import logistic_loss, risk_gradient, sigmoid, sigmoid_loss
 from shelfward.llm.toxicity import class_prior, fit_toxicity_model, score_toxicity
 from tests.llm.support import corpus, prose
 from tests.support import data_folder, final_plan, rows_of, table
@@ -33,18 +33,19 @@ def model(spark):
 
 
 @pytest.mark.parametrize("positive_margin", [-1.0, 6.0], ids=["plausible", "overfitted"])
-def test_the_gradient_lowers_the_corrected_risk_unless_its_negative_part_is_below_zero(positive_margin):
+@pytest.mark.parametrize("loss", [logistic_loss, sigmoid_loss])
+def test_the_gradient_lowers_the_corrected_risk_unless_its_negative_part_is_below_zero(positive_margin, loss):
     is_positive, prior = np.arange(6) < 2, 0.4
 
     def objective(margins):
         positives, unlabelled = margins[is_positive], margins[~is_positive]
-        negative_risk = sigmoid(unlabelled).mean() - prior * sigmoid(positives).mean()
+        negative_risk = loss(unlabelled)[0].mean() - prior * loss(positives)[0].mean()
         assert (negative_risk < 0) == (positive_margin > 0)
-        return -negative_risk if negative_risk < 0 else prior * sigmoid(-positives).mean() + negative_risk
+        return -negative_risk if negative_risk < 0 else prior * loss(-positives)[0].mean() + negative_risk
 
     margins = np.array([positive_margin, positive_margin + 1, -3, -2, -1, 0])
     numeric = [(objective(margins + step) - objective(margins - step)) / 2e-6 for step in np.eye(6) * 1e-6]
-    assert risk_gradient(margins, is_positive, prior) == pytest.approx(numeric, abs=1e-8)
+    assert risk_gradient(margins, is_positive, prior, loss) == pytest.approx(numeric, abs=1e-8)
 
 
 def test_unconfirmed_and_unseen_toxic_documents_are_found(spark, model):
@@ -69,9 +70,9 @@ def test_with_nothing_to_learn_from_every_text_scores_the_prior(spark, rows):
         fit_toxicity_model(corpus(spark, rows), ids(spark, []), prior=1)
 
 
-def test_the_prior_counts_each_reviewed_document_once(spark):
-    reviews = [(1, 1), (1, 0), (1, 1), (2, 0), (3, 0), (4, None), (None, 1)]
-    assert class_prior(table(spark, "doc_id long, toxic int", reviews)) == 2 / 5
+def test_the_prior_counts_each_labelled_document_once(spark):
+    labels = [(1, 1), (1, 0), (1, 1), (2, 0), (3, 0), (4, None), (None, 1)]
+    assert class_prior(table(spark, "doc_id long, toxic int", labels)) == 2 / 5
 
 
 def test_the_plan_is_right_on_held_out_documents(spark):
