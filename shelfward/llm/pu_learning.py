@@ -53,14 +53,14 @@ def sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return scores, scores * (1 - scores)
 
 
-def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float, loss: Loss) -> np.ndarray:
-    """The slope of the non-negative risk by each example's margin."""
+def risk_gradient(
+    margins: np.ndarray, is_positive: np.ndarray, prior: float, loss: Loss, floor: float = 0
+) -> np.ndarray:
+    """The slope of the risk by each example's margin, or the way back if its negative part is below ``floor``."""
     as_positive = prior * is_positive / is_positive.sum()
     as_negative = ~is_positive / (~is_positive).sum() - as_positive
     costs, slopes = loss(margins)
-    # By chance the sample may hold this many more positives than the prior says. They are not to be unlearned.
-    sampling_error = np.sqrt(prior * (1 - prior) / (~is_positive).sum())
-    if as_negative @ costs < sampling_error:
+    if as_negative @ costs < floor:
         return -as_negative * slopes
     return as_negative * slopes - as_positive * loss(-margins)[1]
 
@@ -69,10 +69,12 @@ def fit_weights(
     examples: SparseRows, width: int, is_positive: np.ndarray, prior: float, ridge: float = RIDGE
 ) -> tuple[np.ndarray, float]:
     """The weights and the intercept, by the logistic and then the sigmoid loss. No weight is negative."""
+    # By chance the sample may hold this many more positives than the prior says. They are not to be unlearned.
+    sampling_error = np.sqrt(prior * (1 - prior) / max(1, (~is_positive).sum()))
 
     def gradient(parameters: np.ndarray, loss: Loss) -> np.ndarray:
         weights, intercept = parameters[:-1], parameters[-1]
-        slopes = risk_gradient(examples.times(weights) + intercept, is_positive, prior, loss)
+        slopes = risk_gradient(examples.times(weights) + intercept, is_positive, prior, loss, sampling_error)
         by_weight = np.bincount(examples.columns, examples.values * slopes[examples.rows], width)
         return np.append(by_weight + ridge * weights / is_positive.sum(), slopes.sum())
 
