@@ -29,6 +29,7 @@ _STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 
