@@ -21,10 +21,11 @@ from shelfward.scale.joins import lookup
 
 # Takes the payloads of n items and says, in an n by n matrix, which of them are similar.
 Comparison = Callable[[pa.Array], np.ndarray]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def similar_groups(
-    keyed: DataFrame, with_payloads: Callable[[DataFrame], DataFrame], compare: Comparison, slice_size: int
+    keyed: DataFrame, with_payloads: Step, compare: Comparison, slice_size: int, linkable: Step | None = None
 ) -> DataFrame:
     """``(node, component)`` for the nodes that a chain of similar nodes, each two sharing a key, leads to.
 
@@ -33,7 +34,8 @@ def similar_groups(
 
     A bucket of more than ``slice_size`` nodes is cut into slices. At first each slice is compared within
     itself, which takes linear time and connects nearly all of a crowd of near copies. Then only the nodes
-    outside a bucket's largest component still have to meet the other slices.
+    outside a bucket's largest component still have to meet the other slices. Before that, ``linkable`` may
+    drop the ``(node, label, payload)`` rows that it can prove to be similar to none with another label.
     """
     members = settled(lookup(keyed, _distinct_buckets(keyed), "key", "inner"))
     payloads = settled(with_payloads(members.select("node").distinct()))
@@ -47,7 +49,10 @@ def similar_groups(
     if crowded.isEmpty():
         return groups
 
-    merged = settled(components(_stray_tiles(crowded, groups, slice_size)))
+    nodes = payloads.join(crowded.select("node").distinct(), "node").join(groups, "node", "left")
+    nodes = nodes.select("node", F.coalesce("component", "node").alias("label"), "payload")
+    unsettled = crowded.join(linkable(nodes) if linkable else nodes, "node").select("key", "node", "label")
+    merged = settled(components(_stray_tiles(settled(unsettled), slice_size)))
     newcomers = merged.join(groups, "node", "anti")
     regrouped = lookup(groups, merged.toDF("component", "merged"), "component")
     return regrouped.select("node", F.coalesce("merged", "component").alias("component")).unionByName(newcomers)
@@ -71,23 +76,21 @@ def _slice_of(size: Column, slice_size: int) -> Column:
     return F.pmod(F.xxhash64("key", "node"), F.ceil(size / slice_size))
 
 
-def _all_slices(size: Column, slice_size: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.ceil(size / slice_size) - 1))
+def _stray_tiles(labelled: DataFrame, slice_size: int) -> DataFrame:
+    """Tiles in which each node outside the largest component of a bucket meets every node of that bucket.
 
-
-def _stray_tiles(crowded: DataFrame, groups: DataFrame, slice_size: int) -> DataFrame:
-    """Tiles in which each node outside the largest component of a bucket meets every node of that bucket."""
-    label = F.coalesce("component", "node").alias("label")
-    labelled = settled(lookup(crowded, groups, "node").select("key", "size", "node", label))
+    Those strays fill a bucket's first slices. A tile is two slices, of which at least one holds strays.
+    """
     shares = labelled.groupBy("key", "label").count()
-    largest = shares.groupBy("key").agg(F.max(F.struct("count", "label")).alias("top"))
-    size, strays = F.col("size"), F.col("size") - F.col("top.count")
+    largest = shares.groupBy("key").agg(F.max(F.struct("count", "label")).alias("top"), F.sum("count").alias("size"))
+    joined, strays = F.col("top.count"), F.col("size") - F.col("top.count")
+    is_stray, stray_slices = F.col("label") != F.col("top.label"), F.ceil(strays / slice_size)
+    own = F.when(is_stray, _slice_of(strays, slice_size)).otherwise(stray_slices + _slice_of(joined, slice_size))
+    partners = stray_slices + F.when(is_stray, F.ceil(joined / slice_size)).otherwise(0)
+    tile = F.struct("key", F.least("own", "partner").alias("first"), F.greatest("own", "partner").alias("second"))
     divided = lookup(labelled, largest, "key", "inner").where(strays > 0)
-    rows = divided.where("label <> top.label").withColumns(
-        {"row": _slice_of(strays, slice_size), "column": _all_slices(size, slice_size)}
-    )
-    columns = divided.withColumns({"row": _all_slices(strays, slice_size), "column": _slice_of(size, slice_size)})
-    return rows.unionByName(columns).select(F.struct("key", "row", "column").alias("tile"), "node", "label")
+    paired = divided.withColumns({"own": own, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
+    return paired.select(tile.alias("tile"), "node", "label")
 
 
 def _links(tiles: DataFrame, compare: Comparison) -> DataFrame:

@@ -11,6 +11,7 @@ document with a smaller id has it too.
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -70,11 +71,23 @@ def _paragraph_cuts(documents: DataFrame, sketches: DataFrame, passages: Passage
         return first_per(sets.where("array_contains(wanted, node)").drop("wanted"), "node", F.col("node"))
 
     keyed = nodes.select(F.explode("bands").alias("key"), "node")
-    firsts = least_in_group(nodes.drop("bands"), similar_groups(keyed, with_shingles, passages.similar, slice_size))
+    groups = similar_groups(keyed, with_shingles, passages.similar, slice_size, partial(_linkable, passages.threshold))
+    firsts = least_in_group(nodes.drop("bands"), groups)
     repeats = lookup(paragraphs, firsts, "node", "inner").where("place <> least")
     return repeats.select("key", "start", "end", F.col("least.key.doc_id").alias("source_id"))
 
 
+def _linkable(threshold: float, paragraphs: DataFrame) -> DataFrame:
+    """The paragraphs that share enough of their shingles with other groups to be similar to one of those.
+
+    This clears a bucket that is crowded only because its paragraphs all contain the same passage.
+    """
+    shingles = paragraphs.select("node", "label", F.size("payload").alias("own"), F.explode("payload").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("shared")).where("shared")
+    counted = lookup(shingles, shared, "shingle", "inner").groupBy("node", "label", "own").count()
+    return counted.where(F.col("count") / F.col("own") >= threshold)
+
+
 def _window_cuts(sketches: DataFrame, passages: Passages) -> DataFrame:
     windows = sketches.select("key", F.inline("windows"))
     sources = windows.groupBy("digest").agg(F.min("key.doc_id").alias("source_id"), F.count("*").alias("uses"))
