@@ -89,6 +89,9 @@ def test_streams_start_by_name(spark, database, tmp_path, job, source, output):
     data, incoming = data_folder("sf0.001"), tmp_path / "incoming"
     incoming.mkdir()
     shutil.copy(f"{data}/{source}.parquet", incoming)
+    if job == "escalations":
+        history = ["--history", f"{data}/findings_history.parquet"]
+        assert main(["setup", *history, "--database", database, "--allow-long-text"]) == 0
     options = ["--data", data, "--database", database, "--as-of", "2025-11-13T08:00", "--lenient", "--allow-long-text"]
     assert main(["stream", job, str(incoming), str(tmp_path / "output"), *options]) == 0
     assert list((tmp_path / "output" / output).rglob("part-*"))
