@@ -84,6 +84,8 @@ class TextEncoder:
         return lists_of(np.fromiter(chain(*ids), np.int32), [*map(len, ids)])
 
     def _word_ids(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-        return lists_of(np.array(encoding.ids, np.int32), lengths)
+        # One text with offsets takes half as long as the same words passed as a list.
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_ends = np.cumsum([len(word) + 1 for word in words])
+        owners = word_ends.searchsorted([start for start, _ in encoding.offsets], "right")
+        return lists_of(np.array(encoding.ids, np.int32), np.bincount(owners, minlength=len(words)))
