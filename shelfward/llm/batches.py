@@ -13,14 +13,16 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfward.functions.parsing import as_column
+
 CHUNK_BYTES = 1 << 19
 
 Built = TypeVar("Built")
 
 
-def whole_text() -> Column:
-    """The ``text`` column with null as the empty text, and bytes that are not UTF-8 as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+def whole_text(text: Column | str = "text") -> Column:
+    """The column with null as the empty text, and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
 def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfward.errors import InputError
 from shelfward.llm import tokens
-from shelfward.llm.batches import chunked_udf, per_worker
+from shelfward.llm.batches import chunked_udf, chunks, per_worker, whole_text
 from shelfward.llm.piece_model import PieceModel
 from shelfward.llm.transducer import Decoder, Encoder
 
@@ -21,21 +22,34 @@ class SentencePieces:
             PieceModel.parse(content)
         except (ValueError, TypeError, KeyError) as error:
             raise InputError(f"cannot use {model_file}: {error}") from error
-        encoder, decoder = per_worker(spark, Encoder, content), per_worker(spark, Decoder, content)
-        self._encode = chunked_udf(lambda texts: encoder()(texts), "array<int>", tokens.CHUNK_BYTES)
-        self._decode = chunked_udf(lambda lists: decoder()(lists), "string")
+        self._machines = per_worker(spark, lambda model: (Encoder(model), Decoder(model)), content)
 
-    def encode(self, text: Column) -> Column:
+    def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, however long. A null or empty text has none."""
-        return self._encode(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        machines = self._machines
+        return chunked_udf(lambda texts: machines()[0](texts), "array<int>", tokens.CHUNK_BYTES)(whole_text(text))
 
-    def decode(self, ids: Column) -> Column:
+    def encode_and_verify(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and of ``round_trip``: whether decoding them gives the text back."""
+        machines = self._machines
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            encode, decode = machines()
+            ids = encode(texts)
+            restored = pa.concat_arrays([*map(decode, chunks(ids))])
+            return pa.StructArray.from_arrays([ids, pc.equal(restored, texts)], ["ids", "round_trip"])
+
+        returns = "struct<ids: array<int>, round_trip: boolean>"
+        return chunked_udf(there_and_back, returns, tokens.CHUNK_BYTES)(whole_text(text))
+
+    def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids, or null for null.
 
         Control ids write nothing. A null or unknown id reads as the model's unknown piece, and a byte that
         is not part of a character as U+FFFD.
         """
-        return self._decode(ids)
+        machines = self._machines
+        return chunked_udf(lambda lists: machines()[1](lists), "string")(ids)
 
 
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
@@ -45,8 +59,5 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     the round trip, since that reads back as a space. Ids are passed through, null or repeated, and no rows
     give no rows.
     """
-    pieces = SentencePieces(documents.sparkSession, model_file)
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    encoded = documents.select("doc_id", F.sha2(text, 256).alias("digest"), pieces.encode(text).alias("ids"))
-    restored = F.sha2(pieces.decode(F.col("ids")), 256) == F.col("digest")
-    return encoded.select("doc_id", "ids", restored.alias("round_trip"))
+    encoded = SentencePieces(documents.sparkSession, model_file).encode_and_verify("text")
+    return documents.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")

@@ -19,8 +19,6 @@ CHUNK_BYTES = 1 << 22
 REMEMBERED_WORDS = 1 << 19
 MAX_VOCABULARY_BYTES = 1 << 26
 
-_WORDS_PER_CALL = 256
-
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -48,15 +46,17 @@ class WordMemo:
     It remembers the first ``capacity`` different words. The frequent ones are among those.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = REMEMBERED_WORDS) -> None:
-        self._encode, self._capacity = encode, capacity
+    def __init__(
+        self, encode: Callable[[list[str]], pa.ListArray], capacity: int = REMEMBERED_WORDS, words_per_call: int = 256
+    ) -> None:
+        self._encode, self._capacity, self._step = encode, capacity, words_per_call
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.ListArray) -> pa.ListArray:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, texts.flatten().cast(pa.string())]).dictionary_encode()
         new = numbered.dictionary[known:]
-        calls = (new[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(new), _WORDS_PER_CALL))
+        calls = (new[at : at + self._step].to_pylist() for at in range(0, len(new), self._step))
         ids = pa.concat_arrays([self._ids, *map(self._encode, calls)])
         self._words, self._ids = numbered.dictionary[: self._capacity], ids[: self._capacity]
         by_word = ids.take(numbered.indices[known:])

@@ -8,15 +8,17 @@ path in the tropical semiring, where weights add up along a path and the least s
 For a unigram model a piece weighs its negated score. The scores of a BPE model are merge ranks, and their
 sum says nothing. But a sequence is the one that BPE gives exactly if each two neighbours in it are what BPE
 gives for their own characters (Berglund, Martens and van der Merwe, "Constructing a BPE tokenization DFA",
-2024). So the grammar weighs all other neighbours with infinity, and the one finite path is BPE's.
+2024). So those weigh zero and all other neighbours infinity, and the one finite path is BPE's.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 from math import inf
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from shelfward.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE_MARK, UN
 from shelfward.llm.tokens import WordMemo
 
 _GRAMMAR_ARCS = 1 << 18
+_WORDS_SORTED_TOGETHER = 1 << 16
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -39,11 +42,11 @@ class Encoder:
         self._ids = {_surface(piece): id for id, piece in normal}
         self._scores = {_surface(piece): piece.score for _, piece in normal}
         self._byte_ids = {_byte_of(piece): id for id, piece in enumerate(model.pieces) if piece.kind == BYTE}
-        # A state maps each character to the next state, and None to the piece that ends there.
+        # Pieces are read backwards. A state maps a character to the next state, and None to the piece read so far.
         self._root: dict = {}
         for piece in self._ids:
             state = self._root
-            for character in piece:
+            for character in reversed(piece):
                 state = state.setdefault(character, {})
             state[None] = piece
         for character, state in self._root.items():
@@ -52,24 +55,38 @@ class Encoder:
         self._fallback_score = min(self._scores.values(), default=0) - 10
         # The grammar has an arc for every two pieces, so only those that texts reach are built.
         self._weight = lru_cache(_GRAMMAR_ARCS)(self._bpe_weight if model.model_type == BPE else self._unigram_weight)
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(self._encode_words, words_per_call=_WORDS_SORTED_TOGETHER)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         return self._memo(_words(self._normalised(texts)))
 
-    def shortest_path(self, word: str) -> list[int]:
-        """The ids along the best path of the composition with ``word``, whose states are the places in it."""
-        distance, arriving = [0.0] + [inf] * len(word), [""] * (len(word) + 1)
-        for start, first in enumerate(word):
-            state, end = self._root.get(first) or {None: first}, start + 1
-            while state:
-                if piece := state.get(None):
-                    total = distance[start] + self._weight(arriving[start], piece)
-                    if total < distance[end]:
-                        distance[end], arriving[end] = total, piece
-                state, end = state.get(word[end : end + 1]), end + 1
-
-        ids, end = [], len(word)
+    def shortest_paths(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """The ids along the best path of the composition with each word, whose states are the places in it.
+
+        The best way to a place depends only on what stands before it, so sorted words share most of the work.
+        """
+        root, weight = self._root, self._weight
+        previous, distance, arriving = "", [0.0], [""]
+        for word in words:
+            known = len(commonprefix((previous, word)))
+            del distance[known + 1 :], arriving[known + 1 :]
+            for start in range(known, len(word)):
+                state, best, last = root.get(word[start]) or {None: word[start]}, inf, ""
+                # No weight is negative, so nothing beats a distance of zero.
+                while state and best:
+                    if piece := state.get(None):
+                        total = distance[start] + weight(arriving[start], piece)
+                        if total < best:
+                            best, last = total, piece
+                    state = start and state.get(word[start - 1])
+                    start -= 1
+                distance.append(best)
+                arriving.append(last)
+            yield self._output(arriving)
+            previous = word
+
+    def _output(self, arriving: list[str]) -> list[int]:
+        ids, end = [], len(arriving) - 1
         while piece := arriving[end]:
             ids += [self._ids[piece]] if piece in self._ids else map(self._byte_ids.get, reversed(piece.encode()))
             end -= len(piece)
@@ -86,8 +103,9 @@ class Encoder:
         return normalised
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        paths = [self.shortest_path(word) for word in words]
-        return lists_of(np.fromiter(chain(*paths), np.int32), [*map(len, paths)])
+        order = sorted(range(len(words)), key=words.__getitem__)
+        paths = list(self.shortest_paths(map(words.__getitem__, order)))
+        return lists_of(np.fromiter(chain(*paths), np.int32), [*map(len, paths)]).take(np.argsort(order))
 
     def _unigram_weight(self, before: str, piece: str) -> float:
         return -self._scores.get(piece, self._fallback_score)
@@ -98,7 +116,7 @@ class Encoder:
             scores = [self._scores.get(left + right, -inf) for left, right in pairwise(symbols)]
             best = max(scores, default=-inf)
             if best == -inf:
-                return 1.0 if symbols == ([before, piece] if before else [piece]) else inf
+                return 0.0 if symbols == ([before, piece] if before else [piece]) else inf
             at = scores.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
