@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfward.errors import InputError
 from shelfward.llm.batches import chunked_udf, chunks, whole_text
-from shelfward.llm.letters import GAP, Letters, letters_of
+from shelfward.llm.letters import GAP, Block, letter_blocks
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
@@ -60,7 +61,7 @@ def fit_language_model(
         for batch in batches:
             for language in batch["lang"].unique().to_pylist():
                 for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language))):
-                    for buckets in _gram_buckets(letters_of(texts)):
+                    for buckets in chain.from_iterable(map(_gram_buckets, _blocks(texts))):
                         tallies[language] += np.bincount(buckets, minlength=_NO_GRAM + 1)
         for language, tally in tallies.items():
             seen = np.flatnonzero(tally[:_NO_GRAM])
@@ -101,8 +102,13 @@ def keep_languages(
     return documents.where(best["lang_pred"].isin(accepted) & (best["score"] >= min_score))
 
 
-def _gram_buckets(letters: Letters) -> Iterator[np.ndarray]:
-    """For each n-gram length, the bucket of the n-gram that starts at each position."""
+def _blocks(texts: pa.Array) -> Iterator[Block]:
+    return letter_blocks(texts, overlap=_LONGEST_GRAM - 1)
+
+
+def _gram_buckets(block: Block) -> Iterator[np.ndarray]:
+    """For each n-gram length, the bucket of the n-gram that starts at each position, unless another block has it."""
+    letters = block.letters
     points = np.pad(letters.points, (0, _LONGEST_GRAM))
     size = len(letters.points)
     hashes = np.zeros(size, np.uint32)
@@ -111,6 +117,7 @@ def _gram_buckets(letters: Letters) -> Iterator[np.ndarray]:
         buckets = (hashes >> (32 - _BUCKET_BITS)).astype(np.intp)
         for back in range(1, last + 1):
             buckets[np.maximum(letters.offsets[1:] - back, letters.offsets[:-1])] = _NO_GRAM
+        buckets[: max(0, block.repeated - last)] = _NO_GRAM
         yield buckets
 
 
@@ -123,11 +130,12 @@ def _log_probabilities(counts: np.ndarray, smoothing: float) -> np.ndarray:
     return matrix
 
 
-def _usual_share(letters: Letters, is_usual: np.ndarray) -> np.ndarray:
-    """The share of each text's letters whose bucket some language fills more than an even spread would."""
-    is_letter, starts = letters.points != GAP, letters.offsets[:-1]
-    usual = is_letter & is_usual.take(next(_gram_buckets(letters)))
-    return np.add.reduceat(usual, starts, dtype=int) / np.add.reduceat(is_letter, starts, dtype=int).clip(min=1)
+def _letter_counts(block: Block, is_usual: np.ndarray) -> np.ndarray:
+    """Per text, the letters whose bucket some language fills more than an even spread would, and all its letters."""
+    is_letter = block.letters.points != GAP
+    is_letter[: block.repeated] = False
+    usual = is_letter & is_usual.take(next(_gram_buckets(block)))
+    return np.array([np.add.reduceat(counted, block.letters.offsets[:-1], dtype=int) for counted in (usual, is_letter)])
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
@@ -139,13 +147,17 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     is_usual = (likeliest != 0) & (likeliest > -np.log(_NO_GRAM))
 
     def predict(texts: pa.Array) -> pa.Array:
-        letters = letters_of(texts)
-        evidence = np.zeros((len(names), len(texts)))
-        for buckets in _gram_buckets(letters):
-            evidence += [np.add.reduceat(row.take(buckets), letters.offsets[:-1], dtype=float) for row in matrix.value]
+        evidence, counts = np.zeros((len(names), len(texts))), np.zeros((2, len(texts)), int)
+        for block in _blocks(texts):
+            starts = block.letters.offsets[:-1]
+            counts[:, block.rows] += _letter_counts(block, is_usual)
+            for buckets in _gram_buckets(block):
+                sums = [np.add.reduceat(row.take(buckets), starts, dtype=float) for row in matrix.value]
+                evidence[:, block.rows] += sums
+        usual, letters = counts
         # Each n-gram length explains the whole text once, so their mean counts it once.
         joint = log_priors[:, None] + evidence / _LONGEST_GRAM
-        scores = _usual_share(letters, is_usual) / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+        scores = usual / letters.clip(min=1) / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         best = np.where(lettered, names[joint.argmax(axis=0)], UNDETERMINED)
         return pa.StructArray.from_arrays([best, np.where(lettered, scores, 0.0)], ["lang_pred", "score"])

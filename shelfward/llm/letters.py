@@ -1,16 +1,23 @@
-"""Texts as one array of lower-case letters, which is all that the classifiers look at."""
+"""Texts as arrays of lower-case letters, which is all that the classifiers look at."""
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfward.llm.batches import offsets_of
 
 GAP = ord(" ")
+BLOCK_SIZE = 1 << 18
+
+# All up to the next white space or ASCII character that is no letter. A cut there parts no word or accent.
+_REST_OF_WORD = r"[^\s\x00-@\[-`{-\x7f]*"
 
 
 class Letters(NamedTuple):
@@ -20,6 +27,31 @@ class Letters(NamedTuple):
     offsets: np.ndarray
 
 
+class Block(NamedTuple):
+    """The ``letters`` of the texts numbered ``rows``. The first ``repeated`` points also ended the block before."""
+
+    rows: np.ndarray
+    letters: Letters
+    repeated: int = 0
+
+
+def letter_blocks(texts: pa.Array, overlap: int = 1) -> Iterator[Block]:
+    """The ``letters_of`` the short texts in one block, and those of each long text in several, cut between words.
+
+    The classifiers need about a hundred bytes per letter, so they sum what they find over the blocks.
+    Consecutive blocks of a text share up to ``overlap`` points, of which the last is the gap between them.
+    """
+    is_long = pc.binary_length(texts).to_numpy() > BLOCK_SIZE
+    if not is_long.all():
+        yield Block(np.flatnonzero(~is_long), letters_of(texts.filter(~is_long)))
+    for row in np.flatnonzero(is_long):
+        before = np.zeros(0, np.uint32)
+        for part in re.finditer(f"(?s).{{1,{BLOCK_SIZE}}}{_REST_OF_WORD}", texts[row].as_py()):
+            points = np.append(before[:-1], letters_of(pa.array([part[0]])).points)
+            yield Block(np.array([row]), Letters(points, np.array([0, len(points)])), len(before))
+            before = points[-overlap:]
+
+
 def letters_of(texts: pa.Array) -> Letters:
     """The letters and combining marks of non-null texts. Each run of other characters becomes one gap."""
     padded = [f" {unicodedata.normalize('NFC', text)} " for text in texts.to_pylist()]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfward.errors import InputError
 from shelfward.llm.batches import chunked_udf, chunks, lists_of, scrambled, whole_text
 from shelfward.llm.frames import settled
-from shelfward.llm.letters import GAP, letters_of
+from shelfward.llm.letters import GAP, Letters, letter_blocks
 from shelfward.llm.pu_learning import SparseRows, fit_weights, sigmoid
 
 THRESHOLD = 0.7
@@ -117,9 +117,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
         for batch in batches:
             for positive in (True, False):
                 for texts in chunks(batch["text"].filter(pc.equal(batch["positive"], positive)), 1 << 21):
-                    hashes, offsets, _ = _words_and_stems(texts)
-                    once_per_text = np.concat([np.unique_counts(own).values for own in np.split(hashes, offsets[1:-1])])
-                    features, counts = np.unique_counts(once_per_text)
+                    features, counts = np.unique_counts(_once_per_text(texts))
                     columns = [features.view(np.int64), counts * positive, counts * (not positive)]
                     yield pa.record_batch(columns, ["feature", "toxic", "unlabelled"])
 
@@ -136,9 +134,19 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
     return np.sort(best["feature"].to_numpy().view(np.uint64))
 
 
-def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _once_per_text(texts: pa.Array) -> np.ndarray:
+    """The hash of each word and stem, as often as there are texts that have it."""
+    distinct = [np.zeros(0, np.uint64)] * len(texts)
+    for block in letter_blocks(texts):
+        hashes, offsets, _ = _words_and_stems(block.letters)
+        for row, own in zip(block.rows, np.split(hashes, offsets[1:-1])):
+            distinct[row] = np.unique_counts(np.append(distinct[row], own)).values
+    return np.concat(distinct)
+
+
+def _words_and_stems(letters: Letters) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of all words and of their proper beginnings, where each text's start, and its number of words."""
-    points, offsets = letters_of(texts)
+    points, offsets = letters
     is_gap = points == GAP
     gaps = np.flatnonzero(is_gap)
     lengths = np.diff(gaps, prepend=-1)
@@ -153,12 +161,16 @@ def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 def _feature_matrix(texts: pa.Array, features: np.ndarray) -> SparseRows:
     """The damped rate of each feature, so that a long text does not become toxic by chance occurrences."""
-    hashes, offsets, words = _words_and_stems(texts)
     sieve = np.zeros(1 << _SIEVE_BITS, bool)
     sieve[features >> (64 - _SIEVE_BITS)] = True
-    found = np.flatnonzero(sieve.take((hashes >> (64 - _SIEVE_BITS)).view(np.int64)))
-    columns = features.searchsorted(hashes[found], "right") - 1
-    cells = (offsets.searchsorted(found, "right") - 1) * len(features) + columns
-    cells, counts = np.unique_counts(cells[features[columns] == hashes[found]])
+    words, occurrences = np.zeros(len(texts), int), []
+    for block in letter_blocks(texts):
+        hashes, offsets, own_words = _words_and_stems(block.letters)
+        words[block.rows] += own_words
+        found = np.flatnonzero(sieve.take((hashes >> (64 - _SIEVE_BITS)).view(np.int64)))
+        columns = features.searchsorted(hashes[found], "right") - 1
+        cells = block.rows[offsets.searchsorted(found, "right") - 1] * len(features) + columns
+        occurrences.append(cells[features[columns] == hashes[found]])
+    cells, counts = np.unique_counts(np.concat(occurrences))
     rows, columns = np.divmod(cells, len(features) or 1)
     return SparseRows(len(texts), rows, columns, np.log2(1 + counts * 2 / (1 + words[rows] / _USUAL_WORDS)))

@@ -3,12 +3,16 @@
 import math
 import re
 from collections import Counter
+from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfward.errors import InputError
-from shelfward.llm import plans
+from shelfward.llm import language_id, letters, plans
 from shelfward.llm.language_id import SMOOTHING, fit_language_model, identify_languages, keep_languages
 from shelfward.llm.letters import letters_of
 from tests.llm.support import SYLLABLES, assert_keeps_columns, by_id, corpus, prose
@@ -26,6 +30,24 @@ def test_letters_are_folded_and_parted_by_single_gaps():
     assert ("".join(map(chr, points)), list(offsets)) == (" ét été    𝐀 ", [0, 8, 9, 10, 13])
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("abE\u0301é𝐀 .1\n", max_size=40), min_size=1, max_size=4), st.integers(1, 12))
+def test_cutting_long_texts_into_blocks_keeps_every_gram_and_letter_once(texts, block_size):
+    def found():
+        grams, letter_counts = Counter(), Counter()
+        for block in language_id._blocks(pa.array(texts)):
+            owners = block.rows.repeat(np.diff(block.letters.offsets))
+            for buckets in language_id._gram_buckets(block):
+                grams.update(gram for gram in zip(owners, buckets) if gram[1] != language_id._NO_GRAM)
+            counts = language_id._letter_counts(block, np.ones(language_id._NO_GRAM + 1, bool))
+            letter_counts.update(dict(zip(block.rows, counts.sum(axis=0))))
+        return grams, letter_counts
+
+    whole = found()
+    with patch.object(letters, "BLOCK_SIZE", block_size):
+        assert found() == whole
+
+
 def test_scores_are_those_of_naive_bayes_over_unhashed_grams(spark):
     labelled = [(1, "the cat", "en"), (1, "the cat", "en"), (2, "that hat", "en"), (3, "der Hut hat", "de")]
 

@@ -1,12 +1,14 @@
 """Positive-unlabelled learning of toxicity. The insults of the small corpus are made up."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfward.errors import InputError
-from shelfward.llm import plans
+from shelfward.llm import letters, plans, toxicity
 from shelfward.llm.pu_learning import logistic_loss, risk_gradient, sigmoid, sigmoid_loss
 from shelfward.llm.toxicity import class_prior, fit_toxicity_model, score_toxicity
 from tests.llm.support import corpus, prose
@@ -62,6 +64,29 @@ def test_odd_rows_are_scored_whole_without_a_shuffle(spark, model):
     assert "Exchange" not in final_plan(scored) and score_toxicity(corpus(spark, []), model).count() == 0
 
 
+@pytest.mark.parametrize("block_size", [1, 7, 300])
+def test_cutting_long_texts_into_blocks_leaves_their_features_alone(monkeypatch, block_size):
+    texts = pa.array([text_of(5), "", "short", "E\u0301te\u0301... " * 50, text_of(10)])
+
+    def features():
+        hashes = toxicity._once_per_text(texts)
+        return hashes, *toxicity._feature_matrix(texts, np.unique(hashes)[::2])
+
+    whole = features()
+    monkeypatch.setattr(letters, "BLOCK_SIZE", block_size)
+    np.testing.assert_equal(features(), whole)
+
+
+def test_a_very_long_text_takes_few_bytes_per_character():
+    text = f"{prose(1, 10_000)} " * 100
+    texts = pa.array([text])
+    tracemalloc.start()
+    toxicity._feature_matrix(texts, np.ones(1, np.uint64))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10 * len(text)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "words")]], ids=["no documents", "none confirmed"])
 def test_with_nothing_to_learn_from_every_text_scores_the_prior(spark, rows):
     model = fit_toxicity_model(corpus(spark, rows), ids(spark, [7]), prior=0.5)
