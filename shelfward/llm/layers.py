@@ -40,6 +40,8 @@ _DECOMPRESSORS = {
     "bzip2": bz2.BZ2Decompressor,
     "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
 }
+# A decompressor copies the input that it leaves over, and "x^" starts a formula more often than a stream.
+_FED_AT_ONCE = 1 << 12
 
 
 class Layer(NamedTuple):
@@ -60,7 +62,8 @@ def layers_of(original: bytes, budget: int) -> Iterator[Layer]:
     """The original and everything that can be decoded from it, outer layers first, until nothing new comes.
 
     Content that was already seen for the same span is a cycle, and is not opened again. Layers that no
-    longer fit into ``budget`` decoded bytes come marked ``beyond_budget`` and stay closed.
+    longer fit into ``budget`` decoded bytes come marked ``beyond_budget`` and stay closed. Each of those
+    halves what is left, so any number of decompression bombs together cost at most twice the budget.
     """
     places = np.arange(len(original) + 1, dtype=np.int32)
     worklist, seen = deque([Layer(original, places[:-1], places[1:])]), set()
@@ -76,6 +79,7 @@ def layers_of(original: bytes, budget: int) -> Iterator[Layer]:
                 continue
             seen.add(identity)
             if len(inner.data) > budget:
+                budget //= 2
                 yield inner._replace(beyond_budget=True)
             else:
                 budget -= len(inner.data)
@@ -132,11 +136,13 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
 
 def _decompressed(layer: Layer, magic: re.Match, limit: int) -> Layer | None:
     """Up to ``limit`` bytes of the stream that starts at ``magic``. Each of them stems from the whole stream."""
-    decompressor = _DECOMPRESSORS[magic.lastgroup]()
-    try:
-        data = decompressor.decompress(memoryview(layer.data)[magic.start() :], limit)
-    except (zlib.error, lzma.LZMAError, OSError):
-        return None
-    span = layer.origin(magic.start(), len(layer.data) - len(decompressor.unused_data))
+    decompressor, data, end = _DECOMPRESSORS[magic.lastgroup](), bytearray(), magic.start()
+    while len(data) < limit and not decompressor.eof and (fed := layer.data[end : end + _FED_AT_ONCE]):
+        end += len(fed)
+        try:
+            data += decompressor.decompress(fed, limit - len(data))
+        except (zlib.error, lzma.LZMAError, OSError):
+            return None
+    span = layer.origin(magic.start(), end - len(decompressor.unused_data) if decompressor.eof else len(layer.data))
     starts, ends = (np.broadcast_to(np.int32(place), len(data)) for place in span)
-    return Layer(data, starts, ends, (*layer.encodings, magic.lastgroup))
+    return Layer(bytes(data), starts, ends, (*layer.encodings, magic.lastgroup))
