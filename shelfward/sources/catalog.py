@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfward.errors import LoadError
 from shelfward.functions.sql_text import qualified, quoted, text_literal
+from shelfward.scale.threads import side_by_side
 from shelfward.schemas import BIGINT, INT, TEXT, struct_of
 from shelfward.sources.publishing import PartitionedTable, VersionedFolder
 from shelfward.sources.tables import literal_table
@@ -53,9 +54,12 @@ def table_folder(spark: SparkSession, database: str, table: str) -> str:
 
 def register_parquet_tables(spark: SparkSession, database: str, folder: str, tables: Iterable[str]) -> None:
     """Make each ``<folder>/<table>.parquet`` a table of the database, without copying it."""
-    for table in tables:
+
+    def register(table: str) -> None:
         spark.catalog.createTable(qualified(database, table), f"{folder}/{table}.parquet", "parquet")
 
+    side_by_side(spark, (partial(register, table) for table in tables))
+
 
 def replace_table(rows: DataFrame, database: str, table: str, expected_rows: int | None = None) -> None:
     """Make ``rows`` the content of the table.

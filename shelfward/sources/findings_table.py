@@ -24,6 +24,7 @@ from shelfward.operators.report import SUMMARY_FIELDS, Summary
 from shelfward.runs import Run, utc_now
 from shelfward.scale.ordering import with_row_numbers
 from shelfward.scale.scratch import stored
+from shelfward.scale.threads import side_by_side
 from shelfward.schemas import FINDINGS, FINDINGS_WIDTHS
 from shelfward.sources.catalog import table_folder
 from shelfward.sources.publishing import PARTITION, PartitionedTable, clustered
@@ -205,12 +206,13 @@ class FindingsTable:
             for name, width in FINDINGS_WIDTHS.items():
                 rules[f"have a {name} of over {width} characters"] = f"length({name}) > {width}"
         offences = F.expr(f"array({', '.join(f'count_if({broken})' for broken in rules.values())}) AS offenders")
-        found = written.agg(offences, F.max("id").alias("last_id"), *summary_counts()).first()
-        broken = [f"{rows} rows {rule}" for rule, rows in zip(rules, found.offenders) if rows]
-        if others is not None and found.total_alerts:
+        checks = [written.agg(offences, F.max("id").alias("last_id"), *summary_counts()).first]
+        if others is not None:
             uses = written.select("id").unionByName(others.select("id")).groupBy("id").count()
-            if repeated := uses.where("count > 1").first():
-                broken.append(f"a row has an id that is taken ({repeated.id})")
+            checks.append(uses.where("count > 1").first)
+        found, *repeated = side_by_side(self.spark, checks)
+        broken = [f"{rows} rows {rule}" for rule, rows in zip(rules, found.offenders) if rows]
+        broken += [f"a row has an id that is taken ({row.id})" for row in repeated if row and found.total_alerts]
         if broken:
             raise RefusedFindingsError(f"nothing was stored in {self.name}: {'; '.join(broken)}")
         return Summary(*(found[name] for name in SUMMARY_FIELDS)), found.last_id
