@@ -1,4 +1,4 @@
-"""What substring deduplication keeps of a text: MinHash bands of its paragraphs and a few window hashes."""
+"""What substring deduplication keeps of a text: MinHash bands of its paragraphs, and hashes of its stretches."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ from shelfward.llm.batches import lists_of, offsets_of, scrambled
 
 SKETCH_TYPE = """struct<
     paragraphs: array<struct<start: long, end: long, node: long, bands: array<long>>>,
-    windows: array<struct<start: long, digest: long>>>"""
+    stretches: array<struct<start: long, end: long, anchor: long, digest: long>>>"""
+RUNS_TYPE = "array<struct<start: long, digest: long>>"
 SHINGLE_SETS_TYPE = "array<struct<node: long, payload: array<long>>>"
 
 _COLUMNS_AT_ONCE = 1 << 13
@@ -29,6 +30,11 @@ class Passages:
     Paragraphs end at ``separator``, which is white space, and take part if they have ``min_words``. Two are
     similar if the Jaccard similarity of their sets of ``shingle_words`` words reaches ``threshold``. A pair
     right at the threshold shares a band with probability ``recall``; more similar pairs do so more surely.
+
+    A run is any ``min_words`` consecutive words. Its anchor is the lowest hash of ``window_words`` consecutive
+    words in it, so equal runs have equal anchors wherever they stand (Schleimer, Wilkerson and Aiken,
+    "Winnowing: local algorithms for document fingerprinting", 2003). Consecutive runs with one anchor make
+    up a stretch; by default about eight do.
     """
 
     min_words: int = 50
@@ -40,8 +46,8 @@ class Passages:
     separator: str = "\n"
 
     def __post_init__(self) -> None:
-        if not (0 < self.shingle_words <= self.min_words and 0 < self.window_words <= self.min_words):
-            raise ValueError("shingles and windows need from one to min_words words")
+        if not (0 < self.shingle_words <= self.min_words and self.min_words / 2 <= self.window_words <= self.min_words):
+            raise ValueError("shingles need from one to min_words words, and windows from half to all of that")
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.separator.encode().isspace()):
             raise ValueError("threshold and recall must be probabilities, and the separator white space")
 
@@ -60,15 +66,13 @@ class Passages:
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         """A ``SKETCH_TYPE`` for each text. Places count words, and equal paragraphs have the same ``node``."""
-        spans, nodes, signatures, anchors, digests = [], [], [], [], []
+        spans, nodes, signatures, stretches = [], [], [], []
         for text in texts.to_pylist():
             words, paragraphs = self._words(text)
             spans.append(paragraphs)
             nodes += (xxh3_64_intdigest(words[start:end]) for start, end in paragraphs)
             signatures += (self._signature(self._runs(words[a:b], self.shingle_words)) for a, b in paragraphs)
-            windows = self._runs(words, self.window_words) if len(words) >= self.min_words else words[:0]
-            anchors.append(self._anchors(windows))
-            digests.append(windows[anchors[-1]])
+            stretches.append(self._stretches(words))
 
         bands, rows = self.banding
         banded = np.array(signatures, np.uint64).reshape(-1, bands, rows)
@@ -78,12 +82,25 @@ class Passages:
             [starts, ends, _signed(nodes), lists_of(_signed(keys.ravel()), [bands] * len(keys))],
             ["start", "end", "node", "bands"],
         )
-        windows = pa.StructArray.from_arrays([np.concat(anchors), _signed(np.concat(digests))], ["start", "digest"])
+        all_stretches = pa.StructArray.from_arrays([*np.hstack(stretches)], ["start", "end", "anchor", "digest"])
         return pa.StructArray.from_arrays(
-            [lists_of(paragraphs, [*map(len, spans)]), lists_of(windows, [*map(len, anchors)])],
-            ["paragraphs", "windows"],
+            [lists_of(paragraphs, [*map(len, spans)]), lists_of(all_stretches, [own.shape[1] for own in stretches])],
+            ["paragraphs", "stretches"],
         )
 
+    def runs_within(self, texts: pa.Array, spans: pa.Array) -> pa.Array:
+        """A ``RUNS_TYPE`` for each text: the runs that lie in one of its ``(start, end)`` spans of words."""
+        starts, digests = [], []
+        for text, own in zip(texts, spans):
+            runs = self._runs(self._words(text.as_py())[0], self.min_words)
+            is_within = np.zeros(len(runs), bool)
+            for start, end in zip(*(bounds.to_numpy() for bounds in own.values.flatten())):
+                is_within[start : end - self.min_words + 1] = True
+            starts.append(np.flatnonzero(is_within))
+            digests.append(_signed(runs[is_within]))
+        runs = pa.StructArray.from_arrays([np.concat(starts), np.concat(digests)], ["start", "digest"])
+        return lists_of(runs, [*map(len, starts)])
+
     def shingle_sets(self, texts: pa.Array) -> pa.Array:
         """A ``SHINGLE_SETS_TYPE`` for each text: the distinct 64-bit shingle hashes of each of its paragraphs."""
         counts, nodes, sets = [], [], []
@@ -130,18 +147,18 @@ class Passages:
         blocks = range(0, len(shingles), _COLUMNS_AT_ONCE)
         return np.minimum.reduce([(orders * shingles[at : at + _COLUMNS_AT_ONCE]).min(axis=1) for at in blocks])
 
-    def _anchors(self, windows: np.ndarray) -> np.ndarray:
-        """The first and the last window, and the one with the lowest hash in each run of ``min_words`` words.
-
-        Two texts that share such a run choose the same window in it, wherever it stands (Schleimer,
-        Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting", 2003).
-        """
-        if not len(windows):
-            return np.zeros(0, np.int64)
-        lowest = sliding_window_view(windows, self.min_words - self.window_words + 1).argmin(axis=1)
-        chosen = np.zeros(len(windows), bool)
-        chosen[lowest + np.arange(len(lowest))] = chosen[0] = chosen[-1] = True
-        return np.flatnonzero(chosen)
+    def _stretches(self, words: np.ndarray) -> np.ndarray:
+        """Four rows with the start, the end, the anchor and a digest of all the words of each stretch."""
+        if len(words) < self.min_words:
+            return np.zeros((4, 0), np.int64)
+        windows, reach = self._runs(words, self.window_words), self.min_words - self.window_words
+        lowest = sliding_window_view(windows, reach + 1).argmin(axis=1) + np.arange(len(windows) - reach)
+        bounds = np.concat([[0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, [len(lowest)]])
+        first, anchor, last = bounds[:-1], lowest[bounds[:-1]], bounds[1:] - 1 + reach
+        # These three windows cover the stretch, so they and their distances tell all of its words.
+        distances = ((anchor - first) << 32 | (last - anchor)).view(np.uint64)
+        digests = scrambled(scrambled(windows[first] + distances) + windows[anchor]) + windows[last]
+        return np.array([first, last + self.window_words, _signed(windows[anchor]), _signed(digests)])
 
 
 def _signed(hashes: np.ndarray | list[int]) -> np.ndarray:

@@ -4,14 +4,14 @@ Equal paragraphs are reduced to one. Those that share a band are verified by the
 and of each connected group of similar paragraphs only the first occurrence stays.
 
 Paragraphs cannot show a passage that was pasted into the middle of one, or over several short ones. For
-those, each text also leaves the hashes of about an eighth of its word windows, and a window goes if a
-document with a smaller id has it too.
+those, each text is also cut into overlapping stretches, and a stretch goes if a document with a smaller id
+has it too. Only where stretches are alike but not equal, as at the ends of a passage, is each run compared.
 """
 
 from __future__ import annotations
 
 import re
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,12 +21,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 from shelfward.llm.batches import chunked_udf, whole_text
 from shelfward.llm.buckets import least_in_group, similar_groups
 from shelfward.llm.frames import document_key, first_per, settled
-from shelfward.llm.passages import SHINGLE_SETS_TYPE, SKETCH_TYPE, Passages
+from shelfward.llm.passages import RUNS_TYPE, SHINGLE_SETS_TYPE, SKETCH_TYPE, Passages
 from shelfward.scale.joins import lookup
 
 SLICE_SIZE = 128
 
 _WORD = re.compile(r"[^ \t-\r]+")
+_IS_LATER = "source_id IS NOT NULL AND NOT key.doc_id <=> source_id"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "source_id": pa.int64()})
 _SHORTENED = pa.struct({"text": pa.string(), "removed": pa.list_(_SPAN)})
 
@@ -37,9 +38,8 @@ def remove_repeated_passages(
     """``(doc_id, text, removed)`` for every row: its whole text without the passages that occur earlier.
 
     ``removed`` lists the ``(start, end, source_id)`` spans that were cut, in code points of the original,
-    each with a document that has the passage earlier. Similar paragraphs go whole. Any other run of
-    ``min_words`` words from an earlier document goes too, but for at most ``min_words - window_words``
-    words at each end. No repeat shorter than ``window_words`` is touched.
+    each with a document that has the passage earlier. Similar paragraphs go whole. So does every run of
+    ``min_words`` words that an earlier document has, from its first word to its last, and nothing shorter.
 
     Earlier means a smaller id, null last, then a smaller place. Null and empty texts stay as they are.
     Repeated rows are one document and get the same answer; different texts under one id lose only whole
@@ -48,7 +48,7 @@ def remove_repeated_passages(
     documents = documents.select("doc_id", "text", document_key().alias("key"))
     sketch = chunked_udf(passages.sketch, SKETCH_TYPE)
     sketches = settled(documents.select("key", sketch(whole_text()).alias("sketch")).select("key", "sketch.*"))
-    cuts = _paragraph_cuts(documents, sketches, passages, slice_size).unionByName(_window_cuts(sketches, passages))
+    cuts = _run_cuts(documents, sketches, passages).union(_paragraph_cuts(documents, sketches, passages, slice_size))
     cuts = settled(cuts.groupBy("key").agg(F.collect_set(F.struct("start", "end", "source_id")).alias("cuts")))
 
     shorten = F.arrow_udf(_shorten, from_arrow_type(_SHORTENED))
@@ -88,12 +88,33 @@ def _linkable(threshold: float, paragraphs: DataFrame) -> DataFrame:
     return counted.where(F.col("count") / F.col("own") >= threshold)
 
 
-def _window_cuts(sketches: DataFrame, passages: Passages) -> DataFrame:
-    windows = sketches.select("key", F.inline("windows"))
-    sources = windows.groupBy("digest").agg(F.min("key.doc_id").alias("source_id"), F.count("*").alias("uses"))
-    repeats = windows.join(settled(sources.where("uses > 1 AND source_id IS NOT NULL").drop("uses")), "digest")
-    later = repeats.where("NOT key.doc_id <=> source_id")
-    return settled(later.select("key", "start", (F.col("start") + passages.window_words).alias("end"), "source_id"))
+def _run_cuts(documents: DataFrame, sketches: DataFrame, passages: Passages) -> DataFrame:
+    """Spans that together cover exactly the runs that a document with a smaller id has too.
+
+    Equal runs lie in stretches with one anchor. A stretch that repeats an earlier one goes whole. If an
+    anchor has varied stretches, the first occurrence of each stands for it, and their runs are compared.
+    """
+    stretches = sketches.select("key", F.inline("stretches"))
+    anchors = stretches.groupBy("anchor").agg(
+        F.min("key.doc_id").alias("source_id"),
+        F.count("*").alias("uses"),
+        (F.min("digest") != F.max("digest")).alias("varied"),
+    )
+    anchors = settled(anchors.where("uses > 1 AND source_id IS NOT NULL").drop("uses"))
+    shared = settled(stretches.join(anchors, "anchor").drop("anchor"))
+    varied = settled(_with_sources(shared.where("varied").drop("source_id")))
+
+    firsts = varied.where(~F.expr(_IS_LATER)).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    within = F.arrow_udf(passages.runs_within, RUNS_TYPE)(whole_text(), "spans")
+    runs = settled(lookup(documents, firsts, "key", "inner").select("key", F.inline(within)))
+    runs = _with_sources(runs).withColumn("end", F.col("start") + passages.min_words)
+    spans = (part.select("key", "start", "end", "source_id") for part in (shared.where("NOT varied"), varied, runs))
+    return reduce(DataFrame.union, spans).where(_IS_LATER)
+
+
+def _with_sources(spans: DataFrame) -> DataFrame:
+    """Add ``source_id``: the smallest id of a document that has the span's ``digest``."""
+    return lookup(spans, spans.groupBy("digest").agg(F.min("key.doc_id").alias("source_id")), "digest", "inner")
 
 
 def _shorten(texts: pa.Array, cuts: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from shelfward.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import by_id, corpus, edited, groups_by_brute_force, prose
 from tests.support import data_folder, rows_of
 
-PARAGRAPH, PASSAGE, SHORT, LONG = prose(1, 104), prose(2, 50), prose(3, 35), prose(4, 60_000)
+PARAGRAPH, PASSAGE, SHORT, LONG = prose(1, 104), prose(2, 50), prose(3, 49), prose(4, 60_000)
 CROWD = [edited(prose(5, 150), *Random(seed).sample(range(150), 3)) for seed in range(120)]
 ROWS = [
     (1, f"Heading\n{PARAGRAPH}\n{SHORT}\n{prose(10, 20)} {PASSAGE} {prose(11, 90)}"),
@@ -77,7 +77,25 @@ def test_removals_follow_chains_of_similar_paragraphs(shortened):
 def test_a_passage_is_found_wherever_it_was_pasted(shortened):
     (span,) = shortened[5]["removed"]
     cut = dict(ROWS)[5][span["start"] : span["end"]].split()
-    assert span["source_id"] == 1 and len(cut) >= 36 and " ".join(cut) in PASSAGE
+    assert span["source_id"] == 1 and " ".join(cut) == PASSAGE
+
+
+@pytest.mark.parametrize("window_words", [6, 9])
+def test_exactly_the_words_of_runs_from_earlier_documents_go(spark, window_words):
+    # With a word on each line there are no paragraphs. The second and third source repeat themselves.
+    random, sources = Random(1), [prose(6, 900).split(), ["la"] * 60, ["tic", "tac", "toe"] * 20]
+    texts, seen, expected = [], set(), []
+    for doc_id in range(150):
+        drawn = random.choices(sources, weights=[8, 1, 1], k=random.randrange(4))
+        excerpts = (source[random.randrange(len(source)) :][: random.randrange(40)] for source in drawn)
+        words = sum(excerpts, []) if doc_id % 5 < 4 else random.choice(texts).split()
+        runs = [tuple(words[at : at + 12]) for at in range(len(words) - 11)]
+        gone = {at + step for at, run in enumerate(runs) if run in seen for step in range(12)}
+        expected.append([word for at, word in enumerate(words) if at not in gone])
+        texts.append("\n".join(words))
+        seen.update(runs)
+    result = remove_repeated_passages(corpus(spark, enumerate(texts)), Passages(12, window_words))
+    assert [text.split() for _, text in rows_of(result, "doc_id", "text")] == expected
 
 
 def test_a_crowd_of_near_copies_is_grouped_as_by_brute_force(spark):
@@ -91,14 +109,14 @@ def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(corpus(spark, [])).count() == 0
 
 
-def test_the_plan_cuts_into_every_long_repeat_and_spares_documents_without_one(spark):
+def test_the_plan_cuts_out_every_long_repeat_and_spares_documents_without_one(spark):
     folder = data_folder("sf0.01")
     found, first_seen, openings = by_id(plans.repeated_passages(spark, folder)), {}, {}
     for doc_id, text in rows_of(pq.read_table(f"{folder}/documents.parquet"), "doc_id", "text"):
         row, words, starts = found[doc_id], text.lower().split(), [word.start() for word in re.finditer(r"\S+", text)]
         for at in range(len(words) - 49):
             if first_seen.setdefault(hash(tuple(words[at : at + 50])), doc_id) != doc_id:
-                assert any(span["start"] <= starts[at + 25] < span["end"] for span in row["removed"])
+                assert any(span["start"] <= starts[at] and starts[at + 49] < span["end"] for span in row["removed"])
         runs = [hash(tuple(words[at : at + 20])) for at in range(len(words) - 19)]
         is_new = [openings.setdefault(run, (doc_id, at)) == (doc_id, at) for at, run in enumerate(runs)]
         assert row["text"] == text or not all(is_new)
