@@ -7,6 +7,7 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
 from collections import deque
@@ -32,13 +33,21 @@ _CONTROL_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t"}
 _BASE64 = re.compile(rb"[\w+/-]{22,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 
-# The first bytes of each compressed format.
-_MAGIC = re.compile(rb"\x1f(?P<gzip>\x8b\x08)|x(?P<zlib>[\x01\x5e\x9c\xda])|B(?P<bzip2>Zh[1-9]1AY)|\xfd(?P<xz>7zXZ\0)")
+# In UTF-16 of either byte order, as PowerShell encodes its commands, a zero byte stands between ASCII characters.
+_UTF16 = re.compile(rb"[\t-~](?:\0[\t-~]){15,}+")
+
+# The first bytes of each compressed format. Those of a zip entry end with the lengths of its name and extras.
+_MAGIC = re.compile(
+    rb"""\x1f(?P<gzip>\x8b\x08) | x(?P<zlib>[\x01\x5e\x9c\xda]) | B(?P<bzip2>Zh[1-9]1AY) | \xfd(?P<xz>7zXZ\0)
+    | PK\x03\x04.{4}\x08\0.{16}(?P<zip>.{4})""",
+    re.VERBOSE | re.DOTALL,
+)
 _DECOMPRESSORS = {
     "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS | 16),
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
     "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
+    "zip": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
 }
 # A decompressor copies the input that it leaves over, and "x^" starts a formula more often than a stream.
 _FED_AT_ONCE = 1 << 12
@@ -71,7 +80,7 @@ def layers_of(original: bytes, budget: int) -> Iterator[Layer]:
         layer = worklist.popleft()
         yield layer
         compressed = (_decompressed(layer, magic, budget + 1) for magic in _MAGIC.finditer(layer.data))
-        for inner in chain(_unescaped_lines(layer), _base64_runs(layer), compressed):
+        for inner in chain(_unescaped_lines(layer), _base64_runs(layer), _utf16_runs(layer), compressed):
             if not (inner and inner.data):
                 continue
             identity = (blake2b(inner.data).digest(), inner.origin(0, len(inner.data)))
@@ -134,9 +143,17 @@ def _base64_runs(layer: Layer) -> Iterator[Layer]:
             yield Layer(data, starts, ends, (*layer.encodings, "base64"))
 
 
+def _utf16_runs(layer: Layer) -> Iterator[Layer]:
+    for run in _UTF16.finditer(layer.data) if b"\0" in layer.data else ():
+        narrow = slice(*run.span(), 2)
+        yield Layer(layer.data[narrow], layer.starts[narrow], layer.ends[narrow], (*layer.encodings, "utf16"))
+
+
 def _decompressed(layer: Layer, magic: re.Match, limit: int) -> Layer | None:
     """Up to ``limit`` bytes of the stream that starts at ``magic``. Each of them stems from the whole stream."""
     decompressor, data, end = _DECOMPRESSORS[magic.lastgroup](), bytearray(), magic.start()
+    if magic["zip"]:
+        end = magic.end() + sum(struct.unpack("<HH", magic["zip"]))
     while len(data) < limit and not decompressor.eof and (fed := layer.data[end : end + _FED_AT_ONCE]):
         end += len(fed)
         try:
