@@ -72,6 +72,29 @@ of the MPL was not distributed with this file, You can obtain one at http://mozi
 
 RESERVATION = "All rights reserved."
 
+# The canonical SHA-256 of long licences as published. A second one is that without the appendix on how to apply it.
+LONG_TEXTS = (
+    ("Apache-2.0", "permissive", "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8"),
+    ("Apache-2.0", "permissive", "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a"),
+    ("Artistic-1.0-Perl", "copyleft", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("CC0-1.0", "public_domain", "c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572"),
+    ("GFDL-1.2-only", "copyleft", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3-only", "copyleft", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-1.0-only", "copyleft", "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8"),
+    ("GPL-1.0-only", "copyleft", "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b"),
+    ("GPL-2.0-only", "copyleft", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-2.0-only", "copyleft", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0-only", "copyleft", "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6"),
+    ("GPL-3.0-only", "copyleft", "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0"),
+    ("LGPL-2.0-only", "copyleft", "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4"),
+    ("LGPL-2.0-only", "copyleft", "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674"),
+    ("LGPL-2.1-only", "copyleft", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-2.1-only", "copyleft", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0-only", "copyleft", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "copyleft", "05473efb1d4b0d464200a7cc735a72d8cee99d3e146f1152d2b9007e1343b8cf"),
+    ("MPL-2.0", "copyleft", "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723"),
+)
+
 # Identifier, title and wording of the licences that are short enough to be known whole.
 _WHOLE_TEXTS = (
     ("MIT", "MIT License", MIT),

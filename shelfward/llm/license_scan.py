@@ -60,7 +60,10 @@ _IGNORED = (
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
-    """``(license, category, text)`` for the common short licences, standard headers and one-line notices."""
+    """``(license, category, text, canonical_sha256)`` for the common licences.
+
+    Short licences, standard headers and one-line notices have their text, and long licences only their digest.
+    """
 
     def table(entries: Iterable[tuple[str, str, list[str]]]) -> DataFrame:
         records = json.dumps([dict(zip(("license", "category", "text"), entry)) for entry in entries])
@@ -70,7 +73,9 @@ def builtin_licenses(spark: SparkSession) -> DataFrame:
     openings = F.explode(F.from_json(F.lit(json.dumps(known_licenses.notice_openings())), "array<string>"))
     notices = table(known_licenses.license_names()).withColumn("opening", openings)
     notices = notices.withColumn("text", F.concat_ws(" ", "opening", "text")).drop("opening")
-    return notices.unionByName(table(known_licenses.license_wordings()))
+    texts = notices.unionByName(table(known_licenses.license_wordings()))
+    digests = table((name, category, [digest]) for name, category, digest in known_licenses.LONG_TEXTS)
+    return texts.unionByName(digests.withColumnRenamed("text", "canonical_sha256"), allowMissingColumns=True)
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +95,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataF
     built-in ones. If it is a licence, ``whole_text`` is true. Otherwise each entire paragraph and line is
     looked up, which finds the notices within a document. ``licenses`` lists all that match, sorted, and
     ``category`` is the strictest of theirs; one that is not in ``CATEGORIES`` counts as the strictest.
+    A known row may give a ``canonical_sha256``, as this function returns it, instead of its text.
 
     Texts of any length are read whole. One without a licence, or null or empty, has an empty list and no
     category. Rows that agree in id, null included, and in canonical text give one row; no rows give none.
@@ -125,9 +131,11 @@ def _catalogue(known: DataFrame) -> DataFrame:
     """The ``digest`` of each known text that has any words, and the licence as ``match``."""
     ranks = F.lit(list(known_licenses.CATEGORIES))
     strictness = F.coalesce(F.nullifzero(F.array_position(ranks, F.col("category"))), F.size(ranks) + 1)
-    canonical = _with_canonical(known.where("license IS NOT NULL").select("license", "category", "text"))
+    given = F.col("canonical_sha256") if "canonical_sha256" in known.columns else F.lit(None)
+    named = known.where("license IS NOT NULL").select("license", "category", "text", given.alias("given"))
+    digest = F.coalesce("given", _digest(F.col("canonical")))
     match = F.struct(strictness.alias("strictness"), "category", "license")
-    entries = stored(canonical.select(_digest(F.col("canonical")).alias("digest"), match.alias("match")).distinct())
+    entries = stored(_with_canonical(named).select(digest.alias("digest"), match.alias("match")).distinct())
     return entries.where(F.col("digest") != _digest(F.lit("")))
 
 

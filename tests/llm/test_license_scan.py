@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,8 @@ from shelfward.llm.license_scan import read_licenses, scan_licenses
 from tests.llm.support import by_id, corpus, prose
 from tests.support import data_folder, final_plan, rows_of, table
 
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def commented(text, width):
     return textwrap.indent(textwrap.fill(text, width), " * ")
@@ -77,6 +80,20 @@ def test_a_callers_catalogue_may_be_odd_and_too_large_to_broadcast(spark, as_if_
     assert scan_licenses(corpus(spark, []), known).count() == 0
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no copies of the long licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")}
+    files |= {name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    files |= {name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")} | {"Artistic": "Artistic-1.0-Perl"}
+    cases = []
+    for file, name in files.items():
+        text = (PUBLISHED / file).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(text, name), (textwrap.indent(terms.upper(), "# "), name), (f"{text}\nOn weekdays only.", None)]
+    found = scan_licenses(corpus(spark, enumerate(text for text, _ in cases))).where("whole_text")
+    assert rows_of(found, "doc_id", "licenses") == [(number, [name]) for number, (_, name) in enumerate(cases) if name]
+
+
 def test_long_licences_are_read_from_a_folder(spark, tmp_path):
     # Made-up wordings stand in for the long ones.
     for seed, name in enumerate(["Apache-2.0.txt", "Own"]):
