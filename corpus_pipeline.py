@@ -1,24 +1,30 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage works on all that the one before it kept. Its result is written to shared storage as Parquet and
-read back, so a lost executor costs at most part of one stage.
+read back, so a lost executor costs at most part of one stage. ``run`` says where each piece goes;
+``export`` writes the sequences themselves, and can be resumed.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfward.llm.exact_dedup import drop_exact_duplicates
 from shelfward.llm.frames import settled
 from shelfward.llm.language_id import fit_language_model, keep_languages
-from shelfward.llm.packing import placement_manifest
+from shelfward.llm.packing import assemble_sequences, pack, placement_manifest, token_pieces
 from shelfward.llm.plans import WORD_TOKENIZER
 from shelfward.llm.secret_scan import redact_secrets
 from shelfward.llm.simhash import drop_near_duplicates
 from shelfward.llm.tokens import vocabulary_file
+from shelfward.sources.publishing import VersionedFolder
 from shelfward.sources.tables import parquet_table
 
+log = logging.getLogger(__name__)
+
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that more likely than not are in one of the languages that the corpus is labelled with.
@@ -48,6 +54,11 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return placement_manifest(docs, vocabulary_file(WORD_TOKENIZER), by_word=True)
 
 
+def as_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The rows packed as by ``packed``, but with their token ids and as one row per sequence."""
+    return assemble_sequences(pack(token_pieces(docs, vocabulary_file(WORD_TOKENIZER), by_word=True)))
+
+
 STAGES = [
     ("language_id", in_known_languages),
     ("exact_dedup", without_exact_copies),
@@ -63,3 +74,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settled(stage(spark, docs, sf_dir))
     return docs
+
+
+def export(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Publish what each cleaning stage keeps in ``output/<stage>``, then ``output/sequences``, and return those.
+
+    A call after a failure goes on with the first stage that is not published. A stage is made anew if its
+    input lies elsewhere than last time, so documents that were changed in place need a new ``output``.
+    """
+    docs, source = parquet_table(spark, sf_dir, "documents"), sf_dir
+    for name, stage in [*STAGES[:-1], ("sequences", as_sequences)]:
+        folder = VersionedFolder(spark, f"{output}/{name}")
+        if folder.notes().get("source") != source:
+            with folder.next_version() as version:
+                stage(spark, docs, sf_dir).write.parquet(version.path)
+                version.notes.update(source=source, rows=spark.read.parquet(version.path).count())
+        published = folder.current()
+        log.info("%s: %d rows in %s", name, published.notes["rows"], published.path)
+        docs, source = spark.read.parquet(published.path), published.path
+    return docs
