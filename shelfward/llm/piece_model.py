@@ -30,10 +30,11 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary, how its pieces are chosen, and what is done to spaces beforehand."""
+    """A vocabulary, how its pieces are chosen, and what is done to characters and spaces beforehand."""
 
     pieces: tuple[Piece, ...]
     model_type: int
+    character_map: bytes
     dummy_prefix: bool
     squeeze_spaces: bool
     unknown_surface: bytes
@@ -54,7 +55,7 @@ class PieceModel:
         unsupported = {
             "a type other than BPE or unigram": trainer.get(_MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE),
             "no byte fallback": not trainer.get(_BYTE_FALLBACK),
-            "a character map": normaliser.get(_CHARACTER_MAP) or merged(_DENORMALISER).get(_CHARACTER_MAP),
+            "rules that rewrite decoded text": merged(_DENORMALISER).get(_CHARACTER_MAP),
             "spaces unmarked or as suffixes": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, 1),
             "user-defined or unused pieces": {piece.kind for piece in pieces} - {NORMAL, UNKNOWN, CONTROL, BYTE},
             "pieces that span words": any(re.search(f"[^{SPACE_MARK}]{SPACE_MARK}", piece.text) for piece in pieces),
@@ -64,6 +65,7 @@ class PieceModel:
         return cls(
             pieces,
             trainer.get(_MODEL_TYPE, UNIGRAM),
+            normaliser.get(_CHARACTER_MAP, b""),
             bool(normaliser.get(_DUMMY_PREFIX, 1)),
             bool(normaliser.get(_SQUEEZE_SPACES, 1)),
             trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()),

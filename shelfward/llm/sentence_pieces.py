@@ -55,7 +55,7 @@ class SentencePieces:
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """``(doc_id, ids, round_trip)`` for every row: its ids, and whether decoding them gives its text back.
 
-    A null text counts as empty. Under a model that keeps all spaces, only a text with the mark ``▁`` fails
+    A null text counts as empty. Under a model that rewrites nothing, only a text with the mark ``▁`` fails
     the round trip, since that reads back as a space. Ids are passed through, null or repeated, and no rows
     give no rows.
     """

@@ -1,9 +1,9 @@
 """A SentencePiece model as a weighted finite-state transducer from characters to ids.
 
-Three machines are composed. The normaliser rewrites spaces. The lexicon is a trie that reads the characters
-of a piece, writes its id and returns to its root, with a fallback arc that writes the bytes of any character
-that is no piece. The grammar weighs each piece given the one before it. A text is encoded as its shortest
-path in the tropical semiring, where weights add up along a path and the least sum wins.
+Three machines are composed. The normaliser rewrites characters and spaces. The lexicon is a trie that reads
+the characters of a piece, writes its id and returns to its root, with a fallback arc that writes the bytes of
+any character that is no piece. The grammar weighs each piece given the one before it. A text is encoded as
+its shortest path in the tropical semiring, where weights add up along a path and the least sum wins.
 
 For a unigram model a piece weighs its negated score. The scores of a BPE model are merge ranks, and their
 sum says nothing. But a sequence is the one that BPE gives exactly if each two neighbours in it are what BPE
@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfward.llm.batches import lists_of, offsets_of
+from shelfward.llm.character_map import CharacterMap
 from shelfward.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, Piece, PieceModel
 from shelfward.llm.tokens import WordMemo
 
@@ -38,6 +39,7 @@ class Encoder:
 
     def __init__(self, content: bytes) -> None:
         self._model = model = PieceModel.parse(content)
+        self._rewritten = CharacterMap(model.character_map) if model.character_map else str
         normal = [(id, piece) for id, piece in enumerate(model.pieces) if piece.kind == NORMAL]
         self._ids = {_surface(piece): id for id, piece in normal}
         self._scores = {_surface(piece): piece.score for _, piece in normal}
@@ -94,10 +96,11 @@ class Encoder:
 
     def _normalised(self, texts: pa.Array) -> list[bytes]:
         prefix, normalised = " " * self._model.dummy_prefix, []
-        for text in texts.to_pylist():
+        for original in texts.to_pylist():
+            text = self._rewritten(original)
             if self._model.squeeze_spaces:
                 text = (prefix + re.sub(" +", " ", text.lstrip(" "))).rstrip(" " + SPACE_MARK)
-            elif text:
+            elif original:
                 text = prefix + text
             normalised.append(text.replace(SPACE_MARK, " ").encode())
         return normalised

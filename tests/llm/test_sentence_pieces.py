@@ -1,6 +1,7 @@
 """The transducer against the SentencePiece library."""
 
 import struct
+import unicodedata
 from random import Random
 
 import pyarrow as pa
@@ -9,11 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from shelfward.errors import InputError
 from shelfward.llm import plans
-from shelfward.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN
+from shelfward.llm.character_map import CharacterMap
+from shelfward.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from shelfward.llm.sentence_pieces import SentencePieces, encode_documents
 from shelfward.llm.tokens import read_vocabulary, vocabulary_file
 from shelfward.llm.transducer import Decoder, Encoder
@@ -21,6 +23,7 @@ from tests.llm.support import corpus, prose
 from tests.support import data_folder, final_plan, in_order, rows_of, table
 
 FRAGMENTS = ["a", "b", "ab", "c", "the", "tion", " ", "   ", " " * 19, "▁", "\n", "\r", "\0", "====", "日本", "🫠", "<s>"]
+FRAGMENTS += ["ﬁ", "Ａ", "㍿", "e", "\u0301", "\u0323", "\u00a8", "\u00a0", "\u200b", "\x01", "ｶﾞ"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=15).map("".join), min_size=1)
 
 
@@ -39,14 +42,23 @@ def unigram_model(byte_fallback=True):
     return b"".join(field(1, entry) for entry in entries) + field(2, bytes([0x98, 0x02, byte_fallback]))
 
 
+def normaliser(rules, marks_spaces, squeezes_spaces):
+    """One of the library's built-in sets of rules, in a form that can be appended to a model file."""
+    spaces = bytes([0x1A, 6, 0x18, marks_spaces, 0x20, squeezes_spaces, 0x28, marks_spaces])
+    return SentencePieceNormalizer(rule_name=rules).serialized_model_proto() + spaces
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return vocabulary_file(plans.PIECE_MODEL)
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram"])
+@pytest.fixture(scope="module", params=["bpe", "unigram", "bpe nmt_nfkc", "unigram nfkc_cf"])
 def machines(request, model_file):
-    content = read_vocabulary(model_file) if request.param == "bpe" else unigram_model()
+    kind, *rules = request.param.split()
+    content = read_vocabulary(model_file) if kind == "bpe" else unigram_model()
+    if rules:
+        content += normaliser(*rules, marks_spaces=True, squeezes_spaces=kind == "unigram")
     return Encoder(content), Decoder(content), SentencePieceProcessor(model_proto=content)
 
 
@@ -59,6 +71,15 @@ def test_the_shortest_path_is_what_the_library_gives(machines, texts):
     assert decode(ids).to_pylist() == [library.decode(each) for each in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_every_character_is_rewritten_as_in_the_library(rules):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    rewrite = CharacterMap(PieceModel.parse(unigram_model() + normaliser(rules, True, True)).character_map)
+    library = SentencePieceNormalizer(model_proto=normaliser(rules, marks_spaces=False, squeezes_spaces=False))
+    for form in (text, unicodedata.normalize("NFD", text)):
+        assert [*rewrite(form)] == [*library.normalize(form)]
+
+
 def test_any_ids_decode_as_in_the_library(spark, model_file):
     random, library = Random(1), SentencePieceProcessor(model_file=model_file)
     lists = [[random.randrange(random.choice([3, 259, 400, 32_000])) for _ in range(size % 7)] for size in range(2000)]
