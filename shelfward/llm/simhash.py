@@ -19,7 +19,7 @@ from shelfward.llm.batches import chunked_udf, whole_text
 from shelfward.llm.buckets import least_in_group, similar_groups
 from shelfward.llm.frames import boxed, document_key, first_per, settled, spread
 from shelfward.llm.golay import GolayKeys
-from shelfward.scale.joins import lookup
+from shelfward.scale.joins import lookup, measured_broadcasts
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -89,11 +89,17 @@ def fingerprint_groups(nodes: DataFrame, max_distance: int = MAX_DISTANCE, slice
         bits = fingerprints.to_numpy().view(np.uint64)
         return np.bitwise_count(bits[:, None] ^ bits) <= max_distance
 
+    def with_payloads(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("payload", F.col("node"))
+
     keyed = spread(nodes.select("node"), "node").mapInArrow(with_keys, "key long, node long")
-    return similar_groups(keyed, lambda rows: rows.withColumn("payload", F.col("node")), within_distance, slice_size)
+    # A fingerprint has dozens of keys, yet Spark estimates the keys to be no larger than the fingerprints.
+    with measured_broadcasts(nodes.sparkSession):
+        return similar_groups(keyed, with_payloads, within_distance, slice_size)
 
 
 def _least_reachable(prints: DataFrame, value: Column, max_distance: int) -> DataFrame:
     """For each distinct ``fingerprint``, the smallest ``value`` of its ``own`` rows and the ``least`` in its group."""
     nodes = settled(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(value).alias("own")))
-    return least_in_group(nodes, fingerprint_groups(nodes, max_distance)).withColumnRenamed("node", "fingerprint")
+    with measured_broadcasts(prints.sparkSession):
+        return least_in_group(nodes, fingerprint_groups(nodes, max_distance)).withColumnRenamed("node", "fingerprint")

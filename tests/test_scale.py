@@ -14,7 +14,7 @@ from shelfward.errors import InputError
 from shelfward.operators.alerts import detect
 from shelfward.plans import demand, detection, extension, history, orders, quality, steps, stock
 from shelfward.scale import graphs
-from shelfward.scale.joins import fan_out_join, lookup
+from shelfward.scale.joins import fan_out_join, lookup, measured_broadcasts
 from shelfward.scale.ordering import histogram_quantile, with_row_numbers, with_running
 from shelfward.scale.scratch import scratch_path, settings, shared_folder
 from shelfward.sources.tables import SupplyTables
@@ -44,6 +44,18 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, as_if_large)
         assert "skew=true" not in final_plan(rows.join(per_key, "key", "left").agg(F.max("text"), F.sum("count")))
 
 
+def test_measured_broadcasts_go_by_the_true_size_and_leave_the_session_as_it_was(spark):
+    def is_broadcast(copies):
+        keys = spark.range(100).repartition(4, "id").selectExpr(f"explode(sequence(id, id + {copies})) AS id")
+        return "BroadcastExchange" in final_plan(spark.range(50_000).join(keys, "id").agg(F.max("id")))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        with measured_broadcasts(spark), measured_broadcasts(spark):
+            assert is_broadcast(1) and not is_broadcast(500)
+        assert is_broadcast(500)
+        assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+
+
 def test_both_detectors_split_a_lot_or_trial_that_holds_a_third_of_the_rows(spark, as_if_large):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
         "string(id) AS lot_number",
