@@ -62,7 +62,8 @@ def near_duplicates(
     rows give no rows.
     """
     prints = settled(documents.select("doc_id", simhash(shingle_words).alias("fingerprint")))
-    return lookup(prints, _least_reachable(prints, F.col("doc_id"), max_distance), "fingerprint", "inner").select(
+    # Every row finds its group. An inner join would let Spark broadcast all rows if their files look small.
+    return lookup(prints, _least_reachable(prints, F.col("doc_id"), max_distance), "fingerprint", "left").select(
         "doc_id", "fingerprint", F.col("least").alias("component_id")
     )
 
