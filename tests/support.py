@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from shelfward import schemas
 from shelfward.runs import in_utc
+from shelfward.scale.scratch import settings, shared_folder
 from shelfward.sources.tables import SupplyTables
 
 NOW = datetime(2025, 11, 13, 8, tzinfo=UTC)
@@ -46,6 +47,16 @@ def start_session(folder: Path) -> SparkSession:
     return session
 
 
+@contextmanager
+def scratch_in(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Run a block as if the session had been started with ``folder`` as its ``spark.checkpoint.dir``."""
+    # The first folder in use holds the session's checkpoints for good, so that must not be this one.
+    shared_folder(spark)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": folder}):
+            yield
+
+
 def data_folder(name: str) -> str:
     """One of the folders of test tables."""
     if "TEST_DATA_DIR" not in os.environ:

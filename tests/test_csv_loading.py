@@ -17,7 +17,7 @@ from shelfward.sources.catalog import replace_table, row_counts
 from shelfward.sources.csv_extract import CsvExtract, write_extract
 from shelfward.sources.database import Database
 from shelfward.sources.files import Files
-from tests.support import in_order, rows_of, stopped_at, table
+from tests.support import in_order, rows_of, scratch_in, stopped_at, table
 
 
 @pytest.fixture
@@ -173,6 +173,26 @@ def test_a_folder_loads_straight_into_a_relational_database(spark, write, tmp_pa
         load.load_folder(spark, folder, Database(spark, "jdbc:derby:memory:absent"))
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_a_folder_loads_into_an_embedded_database_however_the_scratch_folder_is_spelled(spark, write, tmp_path, scheme):
+    write("lots.csv", "lot,qty\nL1,1\nL1,1\n")
+    with scratch_in(spark, f"{scheme}{tmp_path}/scratch space"):
+        relational = Database.embedded(spark)
+        load.load_folder(spark, str(tmp_path / "extracts"), relational)
+    assert rows_of(relational.read("lots")) == [("L1", 1), ("L1", 1)]
+    assert len(list(tmp_path.glob("scratch space/shelfward/*/database-*"))) == 1
+
+
+def test_a_folder_loads_into_an_embedded_database_if_the_scratch_folder_is_remote(spark, write, tmp_path):
+    write("lots.csv", "lot,qty\nL1,1\n")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./scratch", tmp_path.as_uri())
+    with scratch_in(spark, "viewfs://remote/scratch"):
+        relational = Database.embedded(spark)
+        load.load_folder(spark, str(tmp_path / "extracts"), relational)
+        assert Database.embedded(spark).table_names() == []
+    assert rows_of(relational.read("lots")) == [("L1", 1)]
+
+
 def test_load_modes(spark, write, database):
     def after(mode, content):
         outcome = load.load_file(spark, write("lots.csv", content), database, load.LoadRules(mode))
