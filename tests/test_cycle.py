@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfward.errors import DatabaseError, InputError, LoadError, RefusedFindingsError
 from shelfward.jobs import cycle, daily
+from shelfward.plans import monitoring
 from shelfward.policy import LENIENT
 from shelfward.runs import Run
 from shelfward.sources.csv_extract import write_extract
@@ -18,7 +19,7 @@ from shelfward.sources.database import Database, DatabaseFindings
 from shelfward.sources.findings_table import FindingsTable
 from shelfward.sources.publishing import PartitionedTable
 from shelfward.sources.reports import ReportFolder
-from tests.support import NOW, allocation, holding, rows_of, stopped_at, supply, table, visit
+from tests.support import NOW, allocation, holding, rows_of, scratch_in, stopped_at, supply, table, visit
 
 THREE_RUNS = [Run(NOW + timedelta(days=day)) for day in range(3)]
 
@@ -28,6 +29,13 @@ def tables(spark):
     return supply(spark, [allocation("007")], [holding("007", "2025-12-14", "1")], [visit()])
 
 
+@pytest.fixture
+def export(tables, tmp_path):
+    for name, rows in tables._asdict().items():
+        rows.write.parquet(str(tmp_path / "export" / f"{name}.parquet"))
+    return str(tmp_path / "export")
+
+
 def test_a_retry_reports_what_the_first_attempt_stored(spark, tables, findings, reports):
     with stopped_at(ReportFolder, "write"):
         cycle.run_cycle(tables, findings, reports, Run(NOW))
@@ -178,3 +186,10 @@ def test_a_missing_database_or_table_is_a_clear_error(spark, reports):
         cycle.run_in_database(DatabaseFindings(absent), reports, Run(NOW))
     with pytest.raises(InputError, match="no table allocations"):
         cycle.run_in_database(DatabaseFindings(Database.embedded(spark)), reports, Run(NOW))
+
+
+def test_the_database_cycle_runs_with_a_scratch_folder_given_as_a_url(spark, export, tmp_path):
+    with scratch_in(spark, (tmp_path / "scratch").as_uri()):
+        found = monitoring.database_monitoring_cycle(spark, export, NOW)
+    counts = rows_of(found, "alert_type", "severity", "trial_alias", "findings")
+    assert counts == [("EXPIRY_ALERT", "HIGH", "T", 1), ("SHORTFALL_PREDICTION", "HIGH", "T", 1)]
