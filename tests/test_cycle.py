@@ -193,3 +193,10 @@ def test_the_database_cycle_runs_with_a_scratch_folder_given_as_a_url(spark, exp
         found = monitoring.database_monitoring_cycle(spark, export, NOW)
     counts = rows_of(found, "alert_type", "severity", "trial_alias", "findings")
     assert counts == [("EXPIRY_ALERT", "HIGH", "T", 1), ("SHORTFALL_PREDICTION", "HIGH", "T", 1)]
+
+
+def test_the_database_run_is_reported_with_a_scratch_folder_given_as_a_url(spark, export, tmp_path):
+    with scratch_in(spark, (tmp_path / "scratch").as_uri()):
+        found = monitoring.database_to_report_run(spark, export, NOW)
+    counts = rows_of(found, "severity", "stored_at_first", "stored", "set_aside", "reported")
+    assert counts == [("CRITICAL", 0, 0, 0, 0)] * 2 + [("HIGH", 1, 1, 0, 1)] * 2 + [("MEDIUM", 0, 0, 0, 0)] * 2
