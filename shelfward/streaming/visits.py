@@ -50,8 +50,10 @@ def start_visit_dedup(feed: Feed) -> StreamingQuery:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = stored(batch)
-        append_batch(feed.table(QUARANTINE), batch.where("set_aside IS NOT NULL").select("set_aside.*"), batch_id)
-        unique_visits(feed).upsert(batch.where("set_aside IS NULL").drop("set_aside"), batch_id)
+        # Parquet keeps statistics for a field but not for its struct; by them each table skips the other's files.
+        is_set_aside = F.col("set_aside.reason").isNotNull()
+        append_batch(feed.table(QUARANTINE), batch.where(is_set_aside).select("set_aside.*"), batch_id)
+        unique_visits(feed).upsert(batch.where(~is_set_aside).drop("set_aside"), batch_id)
 
     both = unique.unionByName(set_aside, allowMissingColumns=True)
     return feed.start(both.writeStream.outputMode("update").foreachBatch(apply))

@@ -108,6 +108,22 @@ def test_visit_repeats_are_recognised_however_late(feed):
     assert set_aside == [("missing or unreadable visit_date",), ("missing patient",)]
 
 
+def test_the_quarantine_reads_only_its_own_rows_of_a_batch(feed):
+    odd = [visit(None), visit(None), visit(patient=None), visit(day=""), visit(None, None, None)]
+    deliver(feed, schemas.VISITS, *odd, visit("", ""), visit("", ""), *(visit(f"T{number}") for number in range(200)))
+    with patch.object(visits, "append_batch", wraps=visits.append_batch) as append:
+        visits.start_visit_dedup(feed).awaitTermination()
+    assert rows_of(visits.unique_visits(feed).read(), "reports") == 200 * [(1,)] + [(2,)]
+    assert rows_of(feed.table(visits.QUARANTINE).read().drop("reason")) == rows_of(
+        table(feed.spark, schemas.VISITS, odd)
+    )
+
+    set_aside = append.call_args.args[1]
+    set_aside.collect()
+    scan = set_aside._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == len(odd)
+
+
 def test_a_late_visit_corrects_its_month(feed):
     deliver(feed, schemas.VISITS, visit(day="2024-01-05"), visit(None, None))
     deliver(feed, schemas.VISITS, visit(day="TBD"))
