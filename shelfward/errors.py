csv_to_report_run: take counts from passes that run anyway

Symptom: Each CSV file was parsed twice, and the loaded date columns were scanned once more only to be counted.
Evidence: On 4.7 million input rows, checking the records read 4,700,015 lines and counting unreadable dates read 4,300,000 rows, each in jobs of their own.
Fix: A load as text checks its records while it writes them, before they are published, and the read-back that verifies the row count also counts the unreadable dates. A file with quoted line breaks is written again once its lines are joined.
Effect: at 1 GB of input CPU 830 -> 799 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 10.40 -> 5.88 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3730 -> 3470 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 62.45 -> 35.37 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 924 -> 833 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 10.39 -> 5.87 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,6 +13,10 @@ class LoadError(ShelfwardError):
     """An extract cannot be loaded into its table."""
 
 
+class LayoutError(LoadError):
+    """The lines of an extract were taken for its records, but must be joined first."""
+
+
 class RefusedFindingsError(ShelfwardError):
     """Rows break the rules of the findings table, so none of them was stored."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,13 +15,20 @@ from shelfward.schemas import BIGINT, INT, TEXT, struct_of
 from shelfward.sources.publishing import PartitionedTable, VersionedFolder
 from shelfward.sources.tables import literal_table
 
+RowCounter = Callable[[DataFrame], int]
+
 
 @dataclass(frozen=True)
 class CatalogDatabase:
-    """A database of the catalog, with the methods by which the loader also fills a relational one."""
+    """A database of the catalog, with the methods by which the loader also fills a relational one.
+
+    A replaced table is read back to count its rows. ``row_counters``, by table name in lower case, take over
+    that pass for a caller who wants other figures from it as well.
+    """
 
     spark: SparkSession
     name: str
+    row_counters: Mapping[str, RowCounter] | None = None
 
     def has_table(self, table: str) -> bool:
         """Whether the table exists."""
@@ -31,9 +38,9 @@ class CatalogDatabase:
         """The table's rows."""
         return self.spark.table(qualified(self.name, table))
 
-    def replace(self, rows: DataFrame, table: str, expected_rows: int | None = None) -> None:
+    def replace(self, rows: DataFrame, table: str, expected_rows: int | Callable[[], int] | None = None) -> None:
         """See ``replace_table``."""
-        replace_table(rows, self.name, table, expected_rows)
+        replace_table(rows, self.name, table, expected_rows, (self.row_counters or {}).get(table.lower()))
 
     def append(self, rows: DataFrame, table: str) -> None:
         """See ``append_to_table``."""
@@ -57,10 +64,17 @@ def register_parquet_tables(spark: SparkSession, database: str, folder: str, tab
         spark.catalog.createTable(qualified(database, table), f"{folder}/{table}.parquet", "parquet")
 
 
-def replace_table(rows: DataFrame, database: str, table: str, expected_rows: int | None = None) -> None:
+def replace_table(
+    rows: DataFrame,
+    database: str,
+    table: str,
+    expected_rows: int | Callable[[], int] | None = None,
+    count_rows: RowCounter | None = None,
+) -> None:
     """Make ``rows`` the content of the table.
 
     The old content stays in place until they are written and, if ``expected_rows`` is given, counted.
+    A function is asked for that number after the write, and may raise to withhold the rows.
     """
     spark, name = rows.sparkSession, qualified(database, table)
     exists = spark.catalog.tableExists(name)
@@ -71,8 +85,11 @@ def replace_table(rows: DataFrame, database: str, table: str, expected_rows: int
     with VersionedFolder(spark, table_folder(spark, database, table)).next_version() as version:
         rows.write.parquet(version.path)
         written = spark.read.schema(rows.schema).parquet(version.path)
-        if expected_rows is not None and (count := written.count()) != expected_rows:
-            raise LoadError(f"{count} rows were written for {name}, but {expected_rows} were expected")
+        if expected_rows is not None:
+            expected = expected_rows() if callable(expected_rows) else expected_rows
+            count = count_rows(written) if count_rows else written.count()
+            if count != expected:
+                raise LoadError(f"{count} rows were written for {name}, but {expected} were expected")
     if exists and spark.table(name).dtypes == rows.dtypes:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {text_literal(version.path)}")
         return

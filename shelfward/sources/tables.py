@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -86,14 +87,20 @@ class SupplyTables(NamedTuple):
         """The tables of a source whose dates all follow ``pattern``, such as ``dd/MM/yyyy``, or else ISO."""
         return self.with_date_patterns([pattern, ISO_PATTERN], [pattern, ISO_PATTERN])
 
-    def unreadable_dates(self) -> dict[str, int]:
-        """How many values of each of the ``DATE_COLUMNS`` cannot be read, so that their rows raise no alert."""
-        inventory, visits = (
+    def unreadable_dates(self, counted: Mapping[str, int] | None = None) -> dict[str, int]:
+        """How many values of each of the ``DATE_COLUMNS`` cannot be read, so that their rows raise no alert.
+
+        Columns that have been ``counted`` already are not read again.
+        """
+        counts = dict(counted or {})
+        unreadable = [
             conform(getattr(self, table), table, column).where(is_unreadable(column, iso_date)).select(F.lit(column))
             for table, column in DATE_COLUMNS.items()
-        )
-        counts = inventory.union(visits).toDF("column").groupBy("column").count()
-        return dict.fromkeys(DATE_COLUMNS.values(), 0) | dict(counts.collect())
+            if column not in counts
+        ]
+        if unreadable:
+            counts.update(reduce(DataFrame.union, unreadable).toDF("column").groupBy("column").count().collect())
+        return dict.fromkeys(DATE_COLUMNS.values(), 0) | counts
 
 
 def _in_iso(rows: DataFrame, table: str, patterns: Sequence[str]) -> DataFrame:

@@ -216,6 +216,45 @@ def test_faulty_records_can_be_skipped_and_codes_kept_as_text(spark, write, data
     assert rows_of(spark.table(f"{database}.codes")) == [(7,)]
 
 
+def test_a_plain_file_is_read_once_to_load_it_as_text(spark, write, database):
+    content = "a,b\n" + f"{'x' * 200},007\n" * 5000
+    path = write("data.csv", content)
+
+    def bytes_read():
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    assert load.load_file(spark, path, database, load.LoadRules(infer_types=False)).row_count == 5000
+    assert len(content) <= bytes_read() - before < 1.5 * len(content)
+
+
+@pytest.mark.parametrize(
+    "content",
+    [
+        "a,b\n",
+        '"a\nb",c\n',
+        b'\xef\xbb\xbfa,b\r\n1,NA\r\n1,NA\r\n\r\n,\r\n2\r\n1,2,3\r\ncaf\xe9\r\n"x, ""y""", 5" vial',
+        "a,b\n1,2\na,b\n",
+        'a,b\n1,"two\nlines"\n2,"cut\n3,last',
+    ],
+)
+def test_a_load_as_text_gives_the_rows_and_profile_of_separate_passes(spark, write, database, content):
+    path = write("data.csv", content)
+    rules = load.LoadRules(infer_types=False, skip_faulty=True)
+    found = load.load_extract(CsvExtract(spark, path), database, "data", rules)
+    extract = CsvExtract(spark, path)
+    assert found == extract.profile(infer_types=False)
+    assert rows_of(spark.table(f"{database}.data")) == rows_of(extract.rows())
+
+
+@pytest.mark.parametrize("faulty", ["1,2,3", '1,"cut'])
+def test_a_faulty_file_loaded_as_text_leaves_the_old_table(spark, write, database, faulty):
+    replace_table(spark.range(2), database, "data")
+    path = write("data.csv", f"a,b\n1,2\n{faulty}\n")
+    assert "1 records have" in load.load_file(spark, path, database, load.LoadRules(infer_types=False)).error
+    assert rows_of(spark.table(f"{database}.data")) == [(0,), (1,)]
+
+
 def test_rows_that_do_not_add_up_never_replace_a_table(spark, database):
     replace_table(spark.range(2), database, "numbers", expected_rows=2)
     with pytest.raises(LoadError, match="3 rows were written"):

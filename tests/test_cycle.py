@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfward.errors import DatabaseError, InputError, LoadError, RefusedFindingsError
+from shelfward.functions.parsing import is_unreadable
 from shelfward.jobs import cycle, daily
 from shelfward.plans import monitoring
 from shelfward.policy import LENIENT
@@ -114,6 +115,27 @@ def test_a_fresh_installation_goes_from_files_to_report(spark, tables, database,
     assert reports.runs() == [Run(NOW)]
 
 
+def test_dates_of_freshly_loaded_tables_are_not_read_again_to_count_them(spark, database, findings, reports, tmp_path):
+    visits = [visit(), visit(day=None), *2 * [visit(None, None, "TBD")]]
+    odd = supply(spark, [allocation()], [holding(expires="soon"), holding(expires=None)], visits)
+    for name, rows in zip(["allocations", "Stock", "visits"], odd):
+        write_extract(rows, str(tmp_path / "all" / f"{name}.csv"))
+    write_extract(odd.visits.limit(0), str(tmp_path / "only_visits" / "visits.csv"))
+
+    def dropped_and_read_again(folder, run):
+        with patch("shelfward.sources.tables.is_unreadable", wraps=is_unreadable) as check:
+            done = cycle.run_from_extracts(
+                str(tmp_path / folder), database, findings, reports, run, LENIENT, {"inventory": "STOCK"}
+            )
+        return done.dropped_dates, [call.args[0] for call in check.call_args_list]
+
+    assert dropped_and_read_again("all", THREE_RUNS[0]) == ({"expiration_date": 1, "visit_date": 2}, [])
+    assert dropped_and_read_again("only_visits", THREE_RUNS[1]) == (
+        {"expiration_date": 1, "visit_date": 0},
+        ["expiration_date"],
+    )
+
+
 def test_text_and_nulls_survive_the_database(spark):
     database = Database.embedded(spark)
     rows = table(spark, "text string", zip(["a", "a", "a ", "A", "", None, "治験\U0001f600" * 20_000]))
